@@ -1,0 +1,135 @@
+"""Divides feature space into cells, until no cell holds more training rows than one task should.
+
+A crowded cell gets a *router*: a small balanced tree whose thresholds come from a sample of the
+cell. All the cell's rows are then sent through it in the JVM and counted again, and cells that are
+still crowded get a router in turn. Only the thresholds rest on a sample; every row is trained on.
+This is the tree decomposition of Chang et al. (2010), used here for forests as well.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import deque
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from posewright.functions.sql import names, uniform
+from posewright.models.learner import Member, as_matrix
+from posewright.runtime.shaping import Lookup
+
+# A cell: its training set, its model, the member of that model, and the router leaves that lead to it.
+CELL = ("set_id", "model", "first", "second", "path")
+CELL_DDL = "set_id string, model string, first int, second int, path string"
+ROUTER_DDL = "cell_rows bigint, depth int, feature array<int>, threshold array<float>, child array<int>"
+
+# A router is grown from about this many rows, and each of its leaves rests on at least a few dozen.
+ROUTER_SAMPLE_ROWS = 16_384
+MIN_SAMPLE_PER_LEAF = 96
+# Routers aim below the limit, so that sampling error seldom costs another pass.
+TARGET_FILL = 0.75
+# The rows that one task sorts and works through, cell after cell.
+ROWS_PER_TASK = 250_000
+
+
+def divide(rows: DataFrame, max_rows: int) -> tuple[DataFrame, list[Lookup]]:
+    """Extend the ``path`` of distinct rows until no cell has over ``max_rows``; also return each level's routers."""
+    levels = []
+    while True:
+        crowded = count_cells(rows, more_than=max_rows)
+        if not crowded.totals["cells"]:
+            return rows, levels
+        draw = uniform("row_hash", "first", "second", "path")
+        sample = crowded.attach(rows, "row_hash").where(f"{draw} * cell_rows < {ROUTER_SAMPLE_ROWS}")
+        routers = map_cells(sample, crowded.totals["cells"] * ROUTER_SAMPLE_ROWS, _router_grower(max_rows), ROUTER_DDL)
+        levels.append(Lookup.of(routers, CELL, "cell_rows"))
+        rows = route(rows, levels[-1:])
+
+
+def route(rows: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
+    """Send rows through the routers on their way. A row whose cell has none keeps its path."""
+    leaf = """aggregate(array_repeat(0, depth), 0, (node, step) ->
+        if(feature[node] < 0, node, child[node] + int(x[feature[node]] > threshold[node])))"""
+    for routers in levels:
+        rows = routers.attach(rows, "row_hash", "left").selectExpr(
+            "* EXCEPT (path, cell_rows, depth, feature, threshold, child)", f"concat_ws('/', path, {leaf}) AS path"
+        )
+    return rows
+
+
+def count_cells(rows: DataFrame, more_than: int = 0) -> Lookup:
+    """The ``cell_rows`` of each cell that has ``more_than`` so many."""
+    counts = rows.groupBy(*CELL).agg(F.expr("count(*) AS cell_rows")).where(f"cell_rows > {more_than}")
+    return Lookup.of(counts, CELL, "cell_rows", cells="count(*)", row_count="coalesce(sum(cell_rows), 0)")
+
+
+def map_cells(rows: DataFrame, row_count: int, compute: Callable[[pa.Table], dict], result_ddl: str) -> DataFrame:
+    """One row for each cell: its key and the one-element columns that ``compute`` makes of its rows.
+
+    The rows are handed over in the order of their hash, so results do not depend on how they arrived.
+    """
+
+    def apply(cell: pa.Table) -> pa.Table:
+        key = {name: cell[name].slice(0, 1) for name in CELL}
+        return pa.table(key | compute(cell.sort_by("row_hash")))
+
+    return deal(rows, row_count).groupBy("task", *CELL).applyInArrow(apply, f"{CELL_DDL}, {result_ddl}")
+
+
+def deal(rows: DataFrame, row_count: int, offset: str = "0") -> DataFrame:
+    """Partition by cell into as many tasks as the work calls for, and add the ``task`` number.
+
+    A cell costs far more to fit than its bytes suggest, so the number of tasks is not left to Spark.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(row_count / ROWS_PER_TASK))
+    task = f"int(pmod(bigint(hash({names(CELL)})) + {offset}, {tasks})) AS task"
+    return rows.selectExpr("*", task).repartitionById(tasks, "task")
+
+
+def member_of(cell: pa.Table) -> Member:
+    return cell["first"][0].as_py(), cell["second"][0].as_py()
+
+
+def _router_grower(max_rows: int) -> Callable[[pa.Table], dict]:
+    def grow(sample: pa.Table) -> dict:
+        x, y, cell_rows = as_matrix(sample["x"]), sample["label_id"].to_numpy(), sample["cell_rows"][0].as_py()
+        random = np.random.default_rng([*member_of(sample), cell_rows])
+        leaf_rows = max(TARGET_FILL * max_rows * len(x) / cell_rows, min(MIN_SAMPLE_PER_LEAF, max_rows))
+        nodes, waiting = [], deque([(np.arange(len(x)), 0)])
+        while waiting:
+            inside, depth = waiting.popleft()
+            split = _halve(x[inside], y[inside], random) if len(inside) > leaf_rows else None
+            nodes.append((*(split or (-1, 0)), len(nodes) + len(waiting) + 1))
+            if split:
+                right = x[inside, split[0]] > split[1]
+                waiting += [(inside[~right], depth + 1), (inside[right], depth + 1)]
+        if len(nodes) == 1 and len(x) == cell_rows:
+            raise ValueError(f"{cell_rows} rows cannot be told apart; allow more than {max_rows} rows per cell.")
+        feature, threshold, child = zip(*nodes)
+        return {
+            "cell_rows": pa.array([cell_rows], pa.int64()),
+            "depth": pa.array([depth], pa.int32()),
+            "feature": pa.array([feature], pa.list_(pa.int32())),
+            "threshold": pa.array([threshold], pa.list_(pa.float32())),
+            "child": pa.array([child], pa.list_(pa.int32())),
+        }
+
+    return grow
+
+
+def _halve(x: np.ndarray, y: np.ndarray, random: np.random.Generator) -> tuple[int, float] | None:
+    """Of sqrt(features) random features, each cut at its median, the one that leaves the least Gini impurity."""
+    best, best_score = None, None
+    for feature in random.permutation(np.flatnonzero(np.ptp(x, axis=0)))[: math.isqrt(x.shape[1])]:
+        column = x[:, feature]
+        threshold = min(np.quantile(column, 0.5, method="lower"), column[column < column.max()].max())
+        sides = np.bincount(y[column <= threshold]), np.bincount(y[column > threshold])
+        balance = min(0.25, *(side.sum() / len(y) for side in sides))
+        score = balance, sum(side @ side / side.sum() for side in sides)
+        if best is None or score > best_score:
+            best, best_score = (int(feature), float(threshold)), score
+    return best
