@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posewright.functions.sql import names, uniform
+from posewright.functions.sql import uniform
 from posewright.models.learner import Member, as_matrix
 from posewright.runtime.shaping import Lookup
 
@@ -31,8 +31,9 @@ ROUTER_SAMPLE_ROWS = 16_384
 MIN_SAMPLE_PER_LEAF = 96
 # Routers aim below the limit, so that sampling error seldom costs another pass.
 TARGET_FILL = 0.75
-# The rows that one task sorts and works through, cell after cell.
-ROWS_PER_TASK = 250_000
+# A task works through about this many rows, cell after cell, unless that would make too many tasks.
+ROWS_PER_TASK = 32_768
+MAX_TASKS_PER_CORE = 64
 
 
 def divide(rows: DataFrame, max_rows: int) -> tuple[DataFrame, list[Lookup]]:
@@ -83,10 +84,12 @@ def deal(rows: DataFrame, row_count: int, offset: str = "0") -> DataFrame:
     """Partition by cell into as many tasks as the work calls for, and add the ``task`` number.
 
     A cell costs far more to fit than its bytes suggest, so the number of tasks is not left to Spark.
+    The members of a model are dealt to consecutive tasks, where a hash would put several in one.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(row_count / ROWS_PER_TASK))
-    task = f"int(pmod(bigint(hash({names(CELL)})) + {offset}, {tasks})) AS task"
+    tasks = cores * min(MAX_TASKS_PER_CORE, math.ceil((row_count + 1) / (cores * ROWS_PER_TASK)))
+    member_number = "second * (second - 1) div 2 + first"
+    task = f"int(pmod(hash(set_id, model, path) + {member_number} + {offset}, {tasks})) AS task"
     return rows.selectExpr("*", task).repartitionById(tasks, "task")
 
 

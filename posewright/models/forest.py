@@ -10,10 +10,10 @@ import numpy as np
 
 # A training set gets a further grove for every so many rows; tiny sets are not worth copying.
 ROWS_PER_GROVE = 128
-# Thresholds that a node examines, shared out among its candidate features.
-THRESHOLDS_PER_NODE = 384
+# The bins of a feature. With few features to choose from, each needs more of them to tell rows apart.
+MIN_BINS, MAX_BINS = 16, 256
 # Trees grow side by side as long as trees x rows x classes stays below this, which bounds memory.
-BATCH_BUDGET = 200_000
+BATCH_BUDGET = 400_000
 
 
 @dataclass(frozen=True)
@@ -27,16 +27,15 @@ class RandomForest:
     scaled: ClassVar[bool] = False
 
     def members(self, label_id: str | None) -> str:
-        """Every row serves every grove. A grove is the range [first, second) of its trees."""
+        """Every row serves every grove. A grove is number ``first`` of ``second``."""
         count = f"int(least({self.groves}, {self.trees}, ceil(train_rows / {ROWS_PER_GROVE})))"
-        return f"""transform(sequence(0, {count} - 1), grove -> struct(
-            int(grove * {self.trees} div {count}) AS first, int((grove + 1) * {self.trees} div {count}) AS second))"""
+        return f"transform(sequence(0, {count} - 1), grove -> struct(grove AS first, {count} AS second))"
 
     def fit(self, member: tuple[int, int], x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
         random = np.random.default_rng([self.seed, *member])
         classes, y = np.unique(y, return_inverse=True)
         thresholds, binned = _bin(x, random)
-        wanted = member[1] - member[0]
+        wanted = len(range(member[0], self.trees, member[1]))
         batch = max(1, BATCH_BUDGET // (len(x) * len(classes)))
         roots, features, cuts, targets, size = [], [], [], [], 0
         for done in range(0, wanted, batch):
@@ -73,7 +72,7 @@ class RandomForest:
 
 def _bin(x: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds at quantiles of each feature's distinct values. Each grove shifts them differently."""
-    bins = min(len(x), 256, max(32, THRESHOLDS_PER_NODE // math.isqrt(x.shape[1])))
+    bins = min(len(x), MAX_BINS, max(MIN_BINS, 2 * MAX_BINS // x.shape[1]))
     thresholds = np.full((x.shape[1], bins), np.inf, np.float32)
     binned = np.empty(x.shape, np.uint8)
     for j, column in enumerate(np.ascontiguousarray(x.T)):
@@ -97,7 +96,7 @@ def _grow(binned: np.ndarray, y: np.ndarray, draws: np.ndarray, bins: int, rando
     tries = math.isqrt(width)
     orders = random.permuted(np.tile(np.arange(width), (64, 1)), axis=1)
     slot, row = np.nonzero(draws)
-    weight = draws[slot, row].astype(np.float64)
+    weight, label, row_start = draws[slot, row].astype(np.float64), y[row], row * width
     feature = np.full(2 * len(row), -1)
     cut, target = np.zeros_like(feature), np.zeros_like(feature)
     size = len(draws)
@@ -105,49 +104,51 @@ def _grow(binned: np.ndarray, y: np.ndarray, draws: np.ndarray, bins: int, rando
     start, tried = random.integers(orders.size, size=size), np.zeros(size, int)
 
     while True:
-        counts = np.bincount(slot * classes + y[row], weight, len(node) * classes).reshape(-1, classes)
+        counts = np.bincount(slot * classes + label, weight, len(node) * classes).reshape(-1, classes)
         target[node] = counts.argmax(axis=1)
         is_open = (np.count_nonzero(counts, axis=1) > 1) & (tried < width)
         if not is_open.any():
             return feature[:size], cut[:size], target[:size]
-        stays = np.flatnonzero(is_open[slot])
-        slot, row, weight = (np.cumsum(is_open) - 1)[slot[stays]], row[stays], weight[stays]
-        node, start, tried, counts = node[is_open], start[is_open], tried[is_open], counts[is_open]
+        stays = is_open[slot]
+        slot, weight, label, row_start = (np.cumsum(is_open) - 1)[slot[stays]], weight[stays], label[stays], row_start[stays]
+        node, start, tried = node[is_open], start[is_open], tried[is_open]
 
-        candidates = orders[start // width, (start + tried + np.arange(tries)[:, None]) % width]
-        values = binned.take(candidates.take(slot, axis=1) + row * width)
-        found, best, best_cut = _best_splits(values, slot * classes + y[row], weight, counts, bins)
-        best_feature = candidates[best, np.arange(len(node))]
+        candidates = orders[start[:, None] // width, ((start + tried)[:, None] + np.arange(tries)) % width]
+        places = candidates.take(slot, axis=0, mode="clip")
+        places += row_start[:, None]
+        values = binned.take(places, mode="clip")
+        found, best, best_cut = _best_splits(values, label * len(node) + slot, weight, (classes, len(node), bins))
 
         parents = node[found]
-        feature[parents], cut[parents] = best_feature[found], best_cut[found]
+        feature[parents], cut[parents] = candidates[found, best[found]], best_cut[found]
         target[parents] = size + 2 * np.arange(len(parents))
         children = size + np.arange(2 * len(parents))
         size += len(children)
-        goes_right = binned.take(row * width + best_feature[slot]) > np.where(found, best_cut, bins)[slot]
+        goes_right = values.take(np.arange(0, values.size, tries) + best[slot]) > np.where(found, best_cut, bins)[slot]
         slot = np.where(found, 2 * np.cumsum(found) - 2, len(children) + np.cumsum(~found) - 1)[slot] + goes_right
         node = np.concatenate([children, node[~found]])
         start = np.concatenate([random.integers(orders.size, size=len(children)), start[~found]])
         tried = np.concatenate([np.zeros_like(children), tried[~found] + tries])
 
 
-def _best_splits(values: np.ndarray, node_class: np.ndarray, weight: np.ndarray, counts: np.ndarray, bins: int):
+def _best_splits(values: np.ndarray, class_and_node: np.ndarray, weight: np.ndarray, shape: tuple[int, int, int]):
     """For each node: whether it can be split, and the candidate and bin that leave the least Gini impurity."""
-    nodes, classes = counts.shape
-    running_sum = np.triu(np.ones((bins, bins)))
-    total, squares = counts.sum(axis=1)[:, None], (counts**2).sum(axis=1)[:, None]
-    sum_and_overlap = np.stack([np.ones_like(counts), counts], axis=1)
-    first_bin = node_class * bins
-    purity = np.empty((nodes, len(values), bins))
-    for candidate, binned in enumerate(values):
-        histogram = np.bincount(first_bin + binned, weight, nodes * classes * bins)
-        left = (histogram.reshape(-1, bins) @ running_sum).reshape(nodes, classes, bins)
-        left_rows, overlap = (sum_and_overlap @ left).transpose(1, 0, 2)
-        left_squares = np.einsum("ncb,ncb->nb", left, left)
-        right_rows = total - left_rows
-        weighted = left_squares * right_rows + (squares - 2 * overlap + left_squares) * left_rows
-        both = left_rows * right_rows
-        purity[:, candidate] = np.where(both > 0, weighted / np.maximum(both, 1), -1)
+    _, nodes, bins = shape
+    # Single precision is faster, and counts exactly up to 2**24.
+    counting = np.float32 if weight.sum() <= 2**24 else np.float64
+    histograms = np.empty((values.shape[1], math.prod(shape)), counting)
+    first_bin = class_and_node * bins
+    for histogram, binned in zip(histograms, values.T):
+        histogram[:] = np.bincount(first_bin + binned, weight, len(histogram))
+
+    def purity_of(side: np.ndarray) -> np.ndarray:
+        counts = (histograms.reshape(-1, bins) @ side).reshape(-1, *shape)
+        with np.errstate(invalid="ignore"):
+            return np.einsum("fcnb,fcnb->fnb", counts, counts) / counts.sum(axis=1)
+
+    up_to = np.triu(np.ones((bins, bins), counting))
+    # An empty side gives NaN, which becomes 0.
+    purity = np.fmax(purity_of(up_to) + purity_of(1 - up_to), 0).transpose(1, 0, 2)
     best = purity.reshape(nodes, -1).argmax(axis=1) // bins
     purity = purity[np.arange(nodes), best]
     top = purity.max(axis=1)

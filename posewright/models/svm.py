@@ -38,7 +38,7 @@ class KernelSvm:
         side = np.where(y == member[0], 1.0, -1.0)
         if (side == side[0]).all():
             return [x[:0], side[:0], side[:1]]
-        weights, intercept = _solve_dual(x.astype(np.float64), side, self.cost * copies, self.tolerance)
+        weights, intercept = _solve_dual(x, side, self.cost * copies, self.tolerance)
         support = np.flatnonzero(weights)
         return [x[support], weights[support], np.array([intercept])]
 
@@ -64,6 +64,8 @@ def gaussian_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _solve_dual(x: np.ndarray, side: np.ndarray, cost: np.ndarray, tolerance: float) -> tuple[np.ndarray, float]:
     """Signed dual weights and intercept, by pairwise steps with second-order selection (Fan et al., 2005)."""
+    # Single precision halves the memory traffic, but would blur the distances between far outliers.
+    x = x.astype(np.float32 if np.einsum("ij,ij->i", x, x).max() < 200 else np.float64)
     norms = np.einsum("ij,ij->i", x, x)
 
     @lru_cache(maxsize=max(2, CACHED_KERNEL_VALUES // len(x)))

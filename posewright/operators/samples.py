@@ -43,6 +43,21 @@ def name_features(samples: DataFrame, features: Sequence[str]) -> DataFrame:
     return samples.selectExpr("* EXCEPT (features)", *columns)
 
 
+def pick_features(samples: DataFrame, present: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """Rearrange ``features``, whose elements are called ``present``, into those that are ``wanted``."""
+    if list(present) == list(wanted):
+        return samples
+    return samples.selectExpr("* EXCEPT (features)", f"{picked(present, wanted)} AS features")
+
+
+def picked(present: Sequence[str], wanted: Sequence[str]) -> str:
+    """The expression behind ``pick_features``."""
+    places = {name: place for place, name in enumerate(present)}
+    if absent := [name for name in wanted if name not in places]:
+        raise ValueError(f"These features are missing: {', '.join(absent)}")
+    return f"transform(array({', '.join(str(places[name]) for name in wanted)}), place -> features[place])"
+
+
 def list_as_features(table: DataFrame, column: str) -> DataFrame:
     """Use a list column as ``features``. Lists shorter than the longest are padded with missing values."""
     width = table.selectExpr(f"max(array_size({quote(column)}))").first()[0]

@@ -68,6 +68,7 @@ class SplitPlan:
             _quotas(self._rows, design, by),
             self._class,
             "_rows",
+            row_count="coalesce(sum(_rows), 0)",
             largest="coalesce(max(_rows), 0)",
             problem="coalesce(min(problem), '')",
             short_classes=f"count_if(problem IS NULL AND kept < {design.folds or 0})",
@@ -101,6 +102,11 @@ class SplitPlan:
         split = f"array({texts(design.segments)})[_segment] AS split"
         return placed.selectExpr("* EXCEPT (_key, _rows, _starts, _segment)", split, *fold)
 
+    def assign_evenly(self, min_classes: int = 1) -> DataFrame:
+        """Like ``assign``, but a table with too few classes to occupy the cores is spread over them again."""
+        assigned, cores = self.assign(min_classes), self._rows.sparkSession.sparkContext.defaultParallelism
+        return assigned.repartition(cores) if self._quotas.totals["row_count"] <= cores * SORTED_ROWS else assigned
+
     def _by_rank(self, rows: DataFrame, quotas: Lookup) -> DataFrame:
         ranked = rows.selectExpr("*", f"row_number() {over(self._class, '_key')} - 1 AS _rank")
         ranked = quotas.attach(ranked, "_key")

@@ -18,9 +18,9 @@ from posewright.models.learner import Learner
 from posewright.models.training import LEARNERS, fit
 from posewright.operators import metrics
 from posewright.operators.profiles import class_distribution
+from posewright.operators.samples import picked
 from posewright.operators.splits import FOLDS, SplitDesign, SplitPlan
 from posewright.plans.reporting import is_reporting, log_table, logger
-from posewright.runtime.shaping import spread
 from posewright.runtime.storage import materialize
 from posewright.sources.csv_output import write_csv
 from posewright.sources.feature_csv import read_training_data
@@ -81,7 +81,7 @@ class Comparison:
 
 def assign(samples: DataFrame, id_column: str, design: SplitDesign = DESIGN) -> DataFrame:
     """Split the labelled samples once and keep the result, which every fit then reads."""
-    return _keep(SplitPlan(samples, id_column, design).check().assign())
+    return materialize(SplitPlan(samples, id_column, design).check().assign_evenly())
 
 
 def score_fits(
@@ -129,7 +129,8 @@ def compare_within_groups(
 ) -> DataFrame:
     """The summary of a separate comparison in every group. One that cannot be split has the status ``too_small``."""
     plan = SplitPlan(samples, id_column, design, by)
-    summary = score_fits(_keep(plan.assign(min_classes=2)), id_column, all_fits(design), learners, by).summary()
+    assigned = materialize(plan.assign_evenly(min_classes=2))
+    summary = score_fits(assigned, id_column, all_fits(design), learners, by).summary()
     expected = plan.groups().selectExpr(
         *map(quote, by),
         f"explode(array({texts(learner.name for learner in learners)})) AS model",
@@ -141,25 +142,19 @@ def compare_within_groups(
 def compare_feature_groups(
     samples: DataFrame,
     id_column: str,
-    groups: Mapping[str, Sequence[int]],
+    features: Sequence[str],
+    groups: Mapping[str, Sequence[str]],
     learner: Learner = RandomForest(),
     design: SplitDesign = DESIGN,
 ) -> DataFrame:
-    """Fit one learner on each group of feature places, on the same split, and score validation and test."""
-    views = ", ".join(
-        f"{text(name)}, transform(array({', '.join(map(str, places))}), place -> features[place])"
-        for name, places in groups.items()
-    )
+    """Fit one learner on each group of the samples' ``features``, on one split, and score validation and test."""
+    views = ", ".join(f"{text(name)}, {picked(features, members)}" for name, members in groups.items())
     assigned = assign(samples, id_column, replace(design, folds=None))
     grouped = assigned.selectExpr("* EXCEPT (features)", f"stack({len(groups)}, {views}) AS (feature_group, features)")
     summary = score_fits(grouped, id_column, [FINAL_FIT], [learner], ["feature_group"]).summary()
-    sizes = ", ".join(f"{text(name)}, {len(places)}" for name, places in groups.items())
+    sizes = ", ".join(f"{text(name)}, {len(members)}" for name, members in groups.items())
     scores = (f"{split}_{score}" for split in ("valid", "test") for score in ("accuracy", "f1_macro"))
     train_size = assigned.where("split = 'train'").count()
     return summary.selectExpr(
         "feature_group", f"map({sizes})[feature_group] AS feature_count", f"{train_size}L AS train_size", *scores
     )
-
-
-def _keep(assigned: DataFrame) -> DataFrame:
-    return spread(materialize(assigned))

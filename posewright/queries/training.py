@@ -111,8 +111,7 @@ def compare_models_per_collection(spark: SparkSession, data_dir: str) -> DataFra
 def compare_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the forest does on landmarks, angles or proportions alone, and on all features."""
     samples = gather_features(_table(spark, data_dir), FEATURES)
-    places = {group: [FEATURES.index(name) for name in members] for group, members in FEATURE_GROUPS.items()}
-    return comparison.compare_feature_groups(samples, "filepath", places)
+    return comparison.compare_feature_groups(samples, "filepath", FEATURES, FEATURE_GROUPS)
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:

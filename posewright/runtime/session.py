@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job generates several hundred classes; the default cache of 100 would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every Column operation dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -141,7 +141,7 @@ def _records(parsed: DataFrame, features: Sequence[str] | None, explode: str) ->
         "status",
         "records_before + line + 1 AS record_no",
         *(f"{csv_text.cell_text(f'get(cells, {name})')} AS {name}" for name in IDENTITY_COLUMNS),
-        f"transform(places, place -> double({csv_text.cell_text('get(cells, place)')})) AS features",
+        f"transform(places, place -> try_cast({csv_text.cell_text('get(cells, place)')} AS double)) AS features",
         "feature_names",
     )
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -21,8 +22,8 @@ def tuples_of(frame: DataFrame) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
-            files = f"{table}/*.parquet" if table.is_dir() else table
-            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
+            if table.stem in sql:
+                database.register(table.stem, pq.read_table(table))
         return pa.table(database.sql(sql))
 
 

@@ -1,0 +1,81 @@
+"""What one task does with one cell."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from posewright.models.forest import RandomForest, _best_splits
+from posewright.models.learner import pack, tally, unpack
+from posewright.models.svm import KernelSvm
+from tests.builders import blobs
+
+SEEDS = st.integers(0, 10**6)
+quickly = settings(max_examples=30, deadline=None, derandomize=True, database=None)
+
+
+def once(y: np.ndarray) -> np.ndarray:
+    return np.ones(len(y), int)
+
+
+@quickly
+@given(SEEDS)
+def test_the_chosen_split_leaves_the_least_gini_impurity(seed):
+    random = np.random.default_rng(seed)
+    values, y, weight = random.integers(8, size=(40, 3)), random.integers(4, size=40), random.integers(1, 4, size=40)
+
+    def impurity(candidate: int, cut: int) -> float:
+        left = values[:, candidate] <= cut
+        sides = [np.bincount(y[side], weight[side]) for side in (left, ~left) if side.any()]
+        return sum(counts.sum() * (1 - ((counts / counts.sum()) ** 2).sum()) for counts in sides)
+
+    (found,), (candidate,), (cut,) = _best_splits(values, y, weight.astype(float), (4, 1, 8))
+    assert found
+    assert impurity(candidate, cut) == pytest.approx(min(impurity(*split) for split in np.ndindex(3, 8)), abs=1e-4)
+
+
+def test_the_groves_hold_all_trees_and_learn_even_random_labels():
+    random, forest = np.random.default_rng(0), RandomForest()
+    x, y = random.normal(size=(200, 9)).astype("f"), random.choice([1, 4, 6], 200)
+    members = [(grove, 8) for grove in range(8)]
+    choices = np.hstack([forest.vote(one, unpack(pack(forest.fit(one, x, y, once(y)))), x) for one in members])
+    assert choices.shape == (200, 300)
+    assert (tally(choices, 7).argmax(axis=1) == y).all()
+    # A tree knows the 63% of rows in its bootstrap sample, and guesses a third of the others.
+    assert (choices == y[:, None]).mean() == pytest.approx(0.632 + 0.368 / 3, abs=0.03)
+
+
+def test_a_single_telling_feature_is_found_among_constant_ones():
+    y = np.arange(60) % 2
+    x = np.zeros((60, 100), "f")
+    x[:, 37] = y
+    forest = RandomForest(trees=20)
+    assert (forest.vote((0, 1), forest.fit((0, 1), x, y, once(y)), x) == y[:, None]).all()
+
+
+@pytest.mark.parametrize("learner", [RandomForest(trees=9), KernelSvm()], ids=lambda learner: learner.name)
+def test_equal_rows_with_different_labels_go_to_the_majority(learner):
+    x, y, copies = np.zeros((2, 3), "f"), np.array([0, 1]), np.array([10**9, 2 * 10**9])
+    assert (learner.vote((0, 1), learner.fit((0, 1), x, y, copies), x) == 1).all()
+
+
+@quickly
+@given(SEEDS, st.sampled_from([0.1, 1.0, 10.0]), st.sampled_from([0.2, 30.0]))
+def test_the_svm_meets_the_conditions_of_optimality(seed, cost, size):
+    x, y = blobs(80, classes=2, seed=seed, noise=4)
+    x, side, svm = (x * size).astype("f"), 1 - 2 * y, KernelSvm(cost=cost)
+    fitted = support, weights, _ = svm.fit((0, 1), x, y, once(y))
+    alpha = side * ((x[:, None] == support).all(axis=2) @ weights)
+    slack = side * svm.margin(fitted, x) - 1
+    assert weights.sum() == pytest.approx(0, abs=1e-9)
+    assert ((alpha >= 0) & (alpha <= cost)).all()
+    assert (slack[alpha < cost] > -2e-3).all() and (slack[alpha > 0] < 2e-3).all()
+
+
+def test_counted_copies_give_the_same_svm_as_repeated_rows():
+    x, y = blobs(40, classes=2, noise=5)
+    x, copies, svm = (x / 10).astype("f"), np.arange(40) % 3 + 1, KernelSvm()
+    repeated = svm.fit((0, 1), x.repeat(copies, axis=0), y.repeat(copies), np.ones(copies.sum(), int))
+    assert svm.margin(svm.fit((0, 1), x, y, copies), x) == pytest.approx(svm.margin(repeated, x), abs=0.01)
