@@ -30,14 +30,23 @@ ROUTER_DDL = "cell_rows bigint, depth int, feature array<int>, threshold array<f
 ROUTER_SAMPLE_ROWS = 16_384
 MIN_SAMPLE_PER_LEAF = 96
 # Routers aim below the limit, so that sampling error seldom costs another pass.
-TARGET_FILL = 0.75
+TARGET_FILL = 0.7
+# The share of the limit that is kept for context: rows that go to all the cells below a router.
+CONTEXT_FILL = 0.2
 # A task works through about this many rows, cell after cell, unless that would make too many tasks.
 ROWS_PER_TASK = 32_768
 MAX_TASKS_PER_CORE = 64
 
+_OWN_LEAF = """aggregate(array_repeat(0, depth), 0, (node, step) ->
+    if(feature[node] < 0, node, child[node] + int(x[feature[node]] > threshold[node])))"""
+_ALL_LEAVES = "filter(sequence(0, size(feature) - 1), node -> feature[node] < 0)"
 
-def divide(rows: DataFrame, max_rows: int) -> tuple[DataFrame, list[Lookup]]:
-    """Extend the ``path`` of distinct rows until no cell has over ``max_rows``; also return each level's routers."""
+
+def divide(rows: DataFrame, max_rows: int, wants_context: str) -> tuple[DataFrame, list[Lookup]]:
+    """Extend the ``path`` of distinct rows until no cell has over ``max_rows``; also return each level's routers.
+
+    Where the condition ``wants_context`` holds, a new cell also gets a sample of its neighbours' rows.
+    """
     levels = []
     while True:
         crowded = count_cells(rows, more_than=max_rows)
@@ -47,17 +56,14 @@ def divide(rows: DataFrame, max_rows: int) -> tuple[DataFrame, list[Lookup]]:
         sample = crowded.attach(rows, "row_hash").where(f"{draw} * cell_rows < {ROUTER_SAMPLE_ROWS}")
         routers = map_cells(sample, crowded.totals["cells"] * ROUTER_SAMPLE_ROWS, _router_grower(max_rows), ROUTER_DDL)
         levels.append(Lookup.of(routers, CELL, "cell_rows"))
-        rows = route(rows, levels[-1:])
+        is_context = f"{wants_context} AND {draw} * cell_rows < {CONTEXT_FILL * max_rows}"
+        rows = _step(rows, levels[-1], f"if({is_context}, {_ALL_LEAVES}, array({_OWN_LEAF}))")
 
 
 def route(rows: DataFrame, levels: Sequence[Lookup]) -> DataFrame:
     """Send rows through the routers on their way. A row whose cell has none keeps its path."""
-    leaf = """aggregate(array_repeat(0, depth), 0, (node, step) ->
-        if(feature[node] < 0, node, child[node] + int(x[feature[node]] > threshold[node])))"""
     for routers in levels:
-        rows = routers.attach(rows, "row_hash", "left").selectExpr(
-            "* EXCEPT (path, cell_rows, depth, feature, threshold, child)", f"concat_ws('/', path, {leaf}) AS path"
-        )
+        rows = _step(rows, routers, f"array({_OWN_LEAF})")
     return rows
 
 
@@ -97,6 +103,11 @@ def member_of(cell: pa.Table) -> Member:
     return cell["first"][0].as_py(), cell["second"][0].as_py()
 
 
+def _step(rows: DataFrame, routers: Lookup, leaves: str) -> DataFrame:
+    moved = routers.attach(rows, "row_hash", "left").selectExpr(*rows.columns, f"explode({leaves}) AS leaf")
+    return moved.selectExpr("* EXCEPT (path, leaf)", "concat_ws('/', path, leaf) AS path")
+
+
 def _router_grower(max_rows: int) -> Callable[[pa.Table], dict]:
     def grow(sample: pa.Table) -> dict:
         x, y, cell_rows = as_matrix(sample["x"]), sample["label_id"].to_numpy(), sample["cell_rows"][0].as_py()

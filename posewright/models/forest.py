@@ -25,6 +25,7 @@ class RandomForest:
     seed: int = 42
     groves: int = 8
     scaled: ClassVar[bool] = False
+    far_reaching: ClassVar[bool] = False
 
     def members(self, label_id: str | None) -> str:
         """Every row serves every grove. A grove is number ``first`` of ``second``."""

@@ -19,6 +19,8 @@ class Learner(Protocol):
     name: str
     # Whether features are standardised and multiplied by the square root of gamma, or only imputed.
     scaled: bool
+    # Whether a training row also bears on predictions outside its own cell.
+    far_reaching: bool
 
     def members(self, label_id: str | None) -> str:
         """SQL for the array of ``struct(first, second)`` members that a row trains or, unlabelled, asks.

@@ -24,6 +24,7 @@ class KernelSvm:
     cost: float = 1.0
     tolerance: float = 1e-3
     scaled: ClassVar[bool] = True
+    far_reaching: ClassVar[bool] = True
 
     def members(self, label_id: str | None) -> str:
         """The pairs (first, second) of label ids that a row belongs to; all pairs if its label is unknown."""

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posewright.functions.sql import texts
 from posewright.models import cells
 from posewright.models.fitted import FittedModels, model_inputs, set_id_of
 from posewright.models.forest import RandomForest
@@ -63,7 +64,8 @@ def fit(
     rows = inputs.selectExpr("*", "xxhash64(label_id, x) AS row_hash").selectExpr(
         "* EXCEPT (members)", "inline(members)", "'' AS path"
     )
-    rows, routers = cells.divide(rows, cell_rows) if crowded else (rows, [])
+    wants_context = f"model IN ({texts(learner.name for learner in learners if learner.far_reaching) or 'NULL'})"
+    rows, routers = cells.divide(rows, cell_rows, wants_context) if crowded else (rows, [])
 
     def fit_cell(cell: pa.Table) -> dict:
         x, y, copies = _distinct_rows(cell)
