@@ -100,10 +100,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_fit, features="feature CSV to read", models="folder to save the models in")
     command(_predict, features="feature CSV to read", models="folder of saved models", output="CSV to write")
     for resumable in (extract, train):
-        resumable.add_argument("--state", metavar="PATH", help="keep progress here, and redo nothing that is found here")
+        resumable.add_argument("--state", metavar="PATH", help="keep progress here and continue from it")
     for reads_images in (extract, run):
         reads_images.add_argument("roots", nargs="+", help="dataset roots, each with a folder per class")
-        reads_images.add_argument("--classes", nargs="+", default=DEFAULT_CLASSES, help="class folders, in reading order")
+        reads_images.add_argument("--classes", nargs="+", default=DEFAULT_CLASSES, help="class folders, in order")
         source = reads_images.add_mutually_exclusive_group(required=True)
         source.add_argument("--network", metavar="MODEL", help="pose landmark model (.task) to run")
         source.add_argument("--detector", metavar="MODULE:NAME", help="your own detector factory")

@@ -1,62 +1,35 @@
-"""Fitted classifiers: scoring with them, saving them and loading them again."""
+"""Fitted classifiers: predicting with them, saving them and loading them again."""
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+import re
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from posewright.functions.sql import names, quote, text
-from posewright.models import cells
+from posewright.functions.sql import names, text
+from posewright.models import scoring
 from posewright.models.cells import CELL
 from posewright.models.forest import RandomForest
-from posewright.models.learner import Learner, Member, as_matrix, tally, unpack
+from posewright.models.inputs import label_id_of, model_inputs, set_id_of
+from posewright.models.learner import Learner, Member
 from posewright.models.svm import KernelSvm
 from posewright.operators.samples import gather_features, labelled
-from posewright.operators.scaling import FILLED, KERNEL_SCALED, each_cell
 from posewright.runtime import storage
 from posewright.runtime.shaping import Lookup
 from posewright.runtime.shipping import ship_python
 
-# Models up to this measured size travel to the rows. Larger ones stay a table, and rows travel to their cells.
-BROADCAST_MODEL_BYTES = 64 << 20
-# The rows that reach one cell are scored in blocks of about this many.
-BLOCK_ROWS = 50_000
+# Models up to this measured size are broadcast.
+BROADCAST_MODEL_BYTES = 128 << 20
 
 LEARNER_TYPES = {kind.__name__: kind for kind in (KernelSvm, RandomForest)}
 
 
-def set_id_of(by: Sequence[str]) -> str:
-    """The column that names a row's training set.
-
-    It comes out of a generator because a constant key would turn the joins on it into nested loops.
-    """
-    return f"explode(array({f'to_json(struct({names(by)}))' if by else text('')})) AS set_id"
-
-
-def model_inputs(rows: DataFrame, learners: Sequence[Learner], label_id: str | None) -> DataFrame:
-    """Repeat rows that have their set's parameters for each learner, with ``model``, ``members`` and ``x``.
-
-    ``x`` is the preprocessed feature vector, without the features that had no training value.
-    """
-    wrong_width = "raise_error('A sample has another number of features than its training set.')"
-    inputs = []
-    for learner in learners:
-        x = f"cast(array_compact({each_cell(KERNEL_SCALED if learner.scaled else FILLED)}) AS array<float>)"
-        x = f"if(array_size(features) = size(fills), {x}, {wrong_width})"
-        inputs.append(f"struct({text(learner.name)} AS model, {learner.members(label_id)} AS members, {x} AS x)")
-    return rows.selectExpr("*", f"inline(array({', '.join(inputs)}))")
-
-
 @dataclass
 class FittedModels:
     """One model for each learner and training set.
@@ -70,8 +43,11 @@ class FittedModels:
     features: tuple[str, ...]
     sets: Lookup
     routers: list[Lookup]
-    parts: DataFrame
-    parts_bytes: int
+    parts: Lookup
+
+    @property
+    def size_bytes(self) -> int:
+        return sum(table.size_bytes for table in (self.parts, *self.routers))
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Each sample once for every model, with ``model`` and ``predicted`` in place of its features.
@@ -79,23 +55,27 @@ class FittedModels:
         Samples have a ``features`` array or the named feature columns, and among their other columns
         one that identifies them. The label with the most votes wins, the first label breaking ties.
         """
+        learners = {learner.name: learner for learner in self.learners}
         inputs = model_inputs(self._with_parameters(samples), self.learners, None)
-        fits_in_memory = self.parts_bytes + sum(level.size_bytes for level in self.routers) <= BROADCAST_MODEL_BYTES
-        chosen = self._choose_in_place(inputs) if fits_in_memory else self._choose_in_cells(inputs)
-        return chosen.selectExpr("sample.*", "model", "predicted")
+        if self.size_bytes <= BROADCAST_MODEL_BYTES:
+            winners = scoring.vote_in_place(inputs, learners, self._broadcast)
+        else:
+            winners = self.sets.attach(scoring.vote_in_cells(inputs, learners, self.parts.table, self.routers))
+        return winners.selectExpr("sample.*", "model", "labels[label_id] AS predicted")
 
     def pair_margins(self, samples: DataFrame) -> DataFrame:
         """Each labelled sample's decision value in every class pair that has its label; positive for ``label_a``."""
         (svm,) = (learner for learner in self.learners if isinstance(learner, KernelSvm))
-        known = self._with_parameters(labelled(samples))
-        known = known.selectExpr("*", "int(array_position(labels, sample.label) - 1) AS label_id").where("label_id >= 0")
-        rows = model_inputs(known, [svm], "label_id").selectExpr("*", "inline(members)")
-        rows = rows.selectExpr("*", "struct(labels[first] AS label_a, labels[second] AS label_b, sample) AS carried")
 
-        def measure(learner: KernelSvm, member: Member, fitted: list[np.ndarray], x: np.ndarray):
-            return np.arange(len(x)), {"margin": learner.margin(fitted, x)}
+        def measure(model: str, pair: Member, fitted: list[np.ndarray], x: np.ndarray):
+            return np.arange(len(x)), {"margin": svm.margin(fitted, x)}
 
-        measured = self._visit_cells(rows, measure, "margin double")
+        coded = self._with_parameters(labelled(samples)).selectExpr("*", label_id_of("sample.label"))
+        rows = model_inputs(coded.where("label_id >= 0"), [svm], "label_id").selectExpr("*", "inline(members)")
+        rows = rows.where("first < second").selectExpr(
+            "*", "struct(labels[first] AS label_a, labels[second] AS label_b, sample) AS carried"
+        )
+        measured = scoring.visit_cells(rows, self.parts.table, self.routers, measure, "margin double")
         return measured.selectExpr("carried.label_a", "carried.label_b", "carried.sample.*", "margin")
 
     def describe(self) -> DataFrame:
@@ -112,20 +92,20 @@ class FittedModels:
 
     def save(self, path: str) -> None:
         """Write the models with their preprocessing, feature order and label names. ``load`` takes the last save."""
-        spark = self.parts.sparkSession
-        folder = f"{path}/version={max(_versions(spark, path), default=-1) + 1}"
-        tables = {"sets": (self.sets.table, self.sets.size_bytes), "parts": (self.parts, self.parts_bytes)}
-        tables |= {f"routers-{i}": (level.table, level.size_bytes) for i, level in enumerate(self.routers)}
-        for name, (table, _) in tables.items():
-            table.write.parquet(f"{folder}/{name}")
+        spark = self.sets.table.sparkSession
+        folder = f"{path}/version={storage.next_number(spark, path, 'version')}"
+        lookups = {"sets": self.sets, "parts": self.parts}
+        lookups |= {f"routers-{level}": routers for level, routers in enumerate(self.routers)}
+        for name, lookup in lookups.items():
+            lookup.table.write.parquet(f"{folder}/{name}")
         manifest = {
             "learners": [{"type": type(learner).__name__, "settings": asdict(learner)} for learner in self.learners],
             "by": self.by,
             "features": self.features,
-            "tables": {name: (table.schema.jsonValue(), size) for name, (table, size) in tables.items()},
+            "tables": {name: (lookup.table.schema.jsonValue(), lookup.size_bytes) for name, lookup in lookups.items()},
         }
         storage.write_new_file(spark, f"{folder}/manifest.json", json.dumps(manifest, indent=1).encode())
-        storage.mark_complete(spark, folder)
+        storage.write_new_file(spark, f"{folder}/_SUCCESS", b"\n")
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
@@ -137,18 +117,19 @@ class FittedModels:
         if folder is None:
             raise FileNotFoundError(f"No models have been saved at {path}")
         manifest = json.loads(storage.read_file(spark, f"{folder}/manifest.json"))
-        (sets, sets_bytes), (parts, parts_bytes), *routers = (
-            (spark.read.schema(StructType.fromJson(schema)).parquet(storage.literal_path(f"{folder}/{name}")), size)
-            for name, (schema, size) in manifest["tables"].items()
-        )
+
+        def read(name: str, keys: tuple[str, ...], weight: str | None) -> Lookup:
+            schema, size_bytes = manifest["tables"][name]
+            reader = spark.read.schema(StructType.fromJson(schema))
+            return Lookup(reader.parquet(storage.literal_path(f"{folder}/{name}")), keys, size_bytes, weight)
+
         return cls(
-            tuple(LEARNER_TYPES[learner["type"]](**learner["settings"]) for learner in manifest["learners"]),
-            tuple(manifest["by"]),
-            tuple(manifest["features"]),
-            Lookup(sets, ["set_id"], sets_bytes, "train_rows"),
-            [Lookup(table, CELL, size, "cell_rows") for table, size in routers],
-            parts,
-            parts_bytes,
+            learners=tuple(LEARNER_TYPES[learner["type"]](**learner["settings"]) for learner in manifest["learners"]),
+            by=tuple(manifest["by"]),
+            features=tuple(manifest["features"]),
+            sets=read("sets", ("set_id",), "train_rows"),
+            routers=[read(name, CELL, "cell_rows") for name in manifest["tables"] if name.startswith("routers")],
+            parts=read("parts", CELL, None),
         )
 
     def _with_parameters(self, samples: DataFrame) -> DataFrame:
@@ -160,99 +141,11 @@ class FittedModels:
         keyed = samples.selectExpr(set_id_of(self.by), f"struct({names(others)}) AS sample", "features")
         return self.sets.attach(keyed, "sample")
 
-    def _choose_in_place(self, inputs: DataFrame) -> DataFrame:
-        learners, shared = {learner.name: learner for learner in self.learners}, self._broadcast
-
-        def choose(set_id: pa.Array, model: pa.Array, classes: pa.Array, vectors: pa.Array) -> pa.Array:
-            chosen = np.empty(len(vectors), np.int32)
-            rows = pa.table({"set_id": set_id, "model": model, "classes": classes, "row": np.arange(len(vectors))})
-            groups = rows.group_by(["set_id", "model", "classes"], use_threads=False).aggregate([("row", "list")])
-            for group in groups.to_pylist():
-                x = as_matrix(vectors.take(group["row_list"]))
-                votes = np.zeros((len(x), group["classes"]), np.int64)
-                for member, tree in shared.value.get((group["set_id"], group["model"]), {}).items():
-                    for inside, fitted in _descend(tree, "", x, np.arange(len(x))):
-                        votes[inside] += tally(learners[group["model"]].vote(member, fitted, x[inside]), group["classes"])
-                chosen[group["row_list"]] = votes.argmax(axis=1)
-            return pa.array(chosen)
-
-        label_id = F.arrow_udf(choose, "int")("set_id", "model", F.expr("size(labels)"), "x")
-        return inputs.withColumn("label_id", label_id).selectExpr("sample", "model", "labels[label_id] AS predicted")
-
     @cached_property
     def _broadcast(self) -> Broadcast:
-        """For each set and model, each member's cells by path: a router as a dict, a fitted cell as arrays."""
-        models = defaultdict(lambda: defaultdict(dict))
-        for table in (self.parts, *(level.table for level in self.routers)):
-            for row in table.toArrow().to_pylist():
-                content = unpack(row["fitted"]) if "fitted" in row else row
-                models[row["set_id"], row["model"]][row["first"], row["second"]][row["path"]] = content
-        return self.parts.sparkSession.sparkContext.broadcast(dict(models))
-
-    def _choose_in_cells(self, inputs: DataFrame) -> DataFrame:
-        def count_votes(learner: Learner, member: Member, fitted: list[np.ndarray], x: np.ndarray):
-            choices = learner.vote(member, fitted, x)
-            votes = tally(choices, choices.max() + 1)
-            row, label_id = np.nonzero(votes)
-            return row, {"label_id": label_id, "votes": votes[row, label_id]}
-
-        rows = inputs.selectExpr("*", "struct(sample, model, set_id) AS carried", "inline(members)")
-        votes = self._visit_cells(rows, count_votes, "label_id bigint, votes bigint").repartition("carried")
-        votes = votes.groupBy("carried", "label_id").agg(F.expr("sum(votes) AS votes"))
-        winners = votes.groupBy("carried").agg(F.expr("max_by(label_id, struct(votes, -label_id)) AS label_id"))
-        winners = self.sets.attach(winners.selectExpr("carried.*", "label_id"), "sample")
-        unopposed = inputs.where("size(labels) = 1 AND size(members) = 0").selectExpr("*", "0L AS label_id")
-        named = ("sample", "model", "labels[int(label_id)] AS predicted")
-        return winners.selectExpr(*named).union(unopposed.selectExpr(*named))
-
-    def _visit_cells(self, rows: DataFrame, score: Callable, result_ddl: str) -> DataFrame:
-        """Bring rows and fitted cells together. A busy cell is copied, and each copy gets a block of its rows.
-
-        ``score`` returns row numbers and result columns, which come out beside those rows' ``carried``.
-        """
-        learners = {learner.name: learner for learner in self.learners}
-
-        def visit(block: pa.Table, part: pa.Table) -> pa.Table:
-            learner, fitted = learners[part["model"][0].as_py()], unpack(part["fitted"][0].as_py())
-            if not len(block):
-                return empty
-            chosen, results = score(learner, cells.member_of(part), fitted, as_matrix(block["x"]))
-            return pa.table({"carried": block["carried"].take(chosen)} | results)
-
-        rows = rows.selectExpr(*map(quote, CELL[:-1]), "'' AS path", "x", "carried", "xxhash64(carried) AS row_hash")
-        schema = StructType([rows.schema["carried"], *StructType.fromDDL(result_ddl)])
-        empty = pa.table({})
-        rows = cells.route(rows, self.routers)
-        counts = cells.count_cells(rows)
-        blocks = f"ceil(cell_rows / {BLOCK_ROWS})"
-        rows = counts.attach(rows, "row_hash")
-        rows = rows.selectExpr("* EXCEPT (cell_rows, row_hash)", f"pmod(row_hash, {blocks}) AS block")
-        parts = counts.attach(self.parts, "path")
-        parts = parts.selectExpr("* EXCEPT (cell_rows)", f"explode(sequence(0, {blocks} - 1)) AS block")
-        rows, parts = (
-            cells.deal(side, counts.totals["row_count"], "block").groupBy("task", *CELL, "block") for side in (rows, parts)
-        )
-        return rows.cogroup(parts).applyInArrow(visit, schema)
-
-
-def _descend(tree: dict, path: str, x: np.ndarray, inside: np.ndarray) -> Iterator[tuple[np.ndarray, list]]:
-    """The fitted cells at or below ``path``, each with those of the rows ``inside`` that reach it."""
-    content = tree[path]
-    if isinstance(content, list):
-        yield inside, content
-        return
-    feature, threshold, child = (np.array(content[name]) for name in ("feature", "threshold", "child"))
-    node = np.zeros(len(inside), int)
-    for _ in range(content["depth"]):
-        node = np.where(feature[node] < 0, node, child[node] + (x[inside, feature[node]] > threshold[node]))
-    for leaf in np.unique(node):
-        yield from _descend(tree, f"{path}/{leaf}", x, inside[node == leaf])
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    return storage.numbered_folders(spark, path, "version")
+        return scoring.broadcast_models(self.parts.table, self.routers)
 
 
 def _last_save(spark: SparkSession, path: str) -> str | None:
-    folders = (f"{path}/version={number}" for number in _versions(spark, path))
-    return next((folder for folder in folders if storage.is_complete(spark, folder)), None)
+    versions = [int(re.search(r"\d+", marker)[0]) for marker in storage.find(spark, path, "version=*/_SUCCESS")]
+    return f"{path}/version={max(versions)}" if versions else None

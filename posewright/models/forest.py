@@ -96,6 +96,7 @@ def _grow(binned: np.ndarray, y: np.ndarray, draws: np.ndarray, bins: int, rando
     width, classes = binned.shape[1], y.max() + 1
     tries = math.isqrt(width)
     orders = random.permuted(np.tile(np.arange(width), (64, 1)), axis=1)
+    # An entry is a row that was drawn for a tree. Its slot is the place, in ``node``, of the node it has reached.
     slot, row = np.nonzero(draws)
     weight, label, row_start = draws[slot, row].astype(np.float64), y[row], row * width
     feature = np.full(2 * len(row), -1)
@@ -105,21 +106,25 @@ def _grow(binned: np.ndarray, y: np.ndarray, draws: np.ndarray, bins: int, rando
     start, tried = random.integers(orders.size, size=size), np.zeros(size, int)
 
     while True:
+        # Close the nodes that are pure or cannot be split, and let go of their entries.
         counts = np.bincount(slot * classes + label, weight, len(node) * classes).reshape(-1, classes)
         target[node] = counts.argmax(axis=1)
         is_open = (np.count_nonzero(counts, axis=1) > 1) & (tried < width)
         if not is_open.any():
             return feature[:size], cut[:size], target[:size]
         stays = is_open[slot]
-        slot, weight, label, row_start = (np.cumsum(is_open) - 1)[slot[stays]], weight[stays], label[stays], row_start[stays]
+        slot = (np.cumsum(is_open) - 1)[slot[stays]]
+        weight, label, row_start = weight[stays], label[stays], row_start[stays]
         node, start, tried = node[is_open], start[is_open], tried[is_open]
 
+        # Examine each open node's next candidate features.
         candidates = orders[start[:, None] // width, ((start + tried)[:, None] + np.arange(tries)) % width]
         places = candidates.take(slot, axis=0, mode="clip")
         places += row_start[:, None]
         values = binned.take(places, mode="clip")
         found, best, best_cut = _best_splits(values, label * len(node) + slot, weight, (classes, len(node), bins))
 
+        # Give children to the nodes that found a split; the others wait behind them for another try.
         parents = node[found]
         feature[parents], cut[parents] = candidates[found, best[found]], best_cut[found]
         target[parents] = size + 2 * np.arange(len(parents))

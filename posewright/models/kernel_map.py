@@ -27,9 +27,9 @@ def kernel_features(samples: DataFrame, id_column: str, basis_rows: int = BASIS_
     The basis is the samples with the lowest hashes; nothing else leaves the executors.
     """
     ship_python(samples.sparkSession)
-    scaled = Scaler.fit(samples).for_kernel(samples)
-    drawn = scaled.orderBy(F.xxhash64(F.lit(seed), id_column), id_column).limit(basis_rows).select("features")
-    basis = np.unique(_on_grid(as_matrix(drawn.toArrow()["features"])), axis=0)
+    scaler = Scaler.fit(samples)
+    drawn = samples.orderBy(F.xxhash64(F.lit(seed), id_column), id_column).limit(basis_rows).select("features")
+    basis = np.unique(_on_grid(as_matrix(scaler.for_kernel(drawn).toArrow()["features"])), axis=0)
     spread, directions = np.linalg.eigh(gaussian_kernel(basis, basis))
     kept = spread > MIN_EIGENVALUE
     shared = samples.sparkSession.sparkContext.broadcast((basis, _on_grid(directions[:, kept] / np.sqrt(spread[kept]))))
@@ -38,7 +38,8 @@ def kernel_features(samples: DataFrame, id_column: str, basis_rows: int = BASIS_
         basis, whitening = shared.value
         return as_lists(_on_grid(gaussian_kernel(_on_grid(as_matrix(vectors)), basis)) @ whitening)
 
-    return scaled.withColumn("mapped", F.arrow_udf(project, "array<double>")("features")).drop("features")
+    mapped = F.arrow_udf(project, "array<double>")("features")
+    return scaler.for_kernel(samples).withColumn("mapped", mapped).drop("features")
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:

@@ -1,0 +1,123 @@
+"""The two ways in which rows meet fitted cells. Both give the same answers.
+
+A small model is broadcast, and rows are scored where they lie. A large one stays a table, and the
+rows are shuffled to its cells.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from posewright.models import cells
+from posewright.models.cells import CELL
+from posewright.models.learner import Learner, Member, as_matrix, tally, unpack
+from posewright.runtime.shaping import Lookup
+
+# The rows that reach one cell are scored in blocks of about this many.
+BLOCK_ROWS = 50_000
+
+# Given a model's name, a member, its fitted cell and a matrix: row numbers, and result columns for them.
+CellScorer = Callable[[str, Member, list[np.ndarray], np.ndarray], tuple[np.ndarray, dict[str, np.ndarray]]]
+
+
+def broadcast_models(parts: DataFrame, routers: Sequence[Lookup]) -> Broadcast:
+    """For each set and model, each member's cells by path: a router as a dict, a fitted cell as a list of arrays."""
+    models = defaultdict(lambda: defaultdict(dict))
+    for table in (parts, *(level.table for level in routers)):
+        for row in table.toArrow().to_pylist():
+            member = models[row["set_id"], row["model"]][row["first"], row["second"]]
+            member[row["path"]] = unpack(row["fitted"]) if "fitted" in row else row
+    return parts.sparkSession.sparkContext.broadcast(dict(models))
+
+
+def vote_in_place(inputs: DataFrame, learners: Mapping[str, Learner], models: Broadcast) -> DataFrame:
+    """Add the winning ``label_id`` to model inputs, without a shuffle."""
+
+    def elect(set_id: pa.Array, model: pa.Array, classes: pa.Array, vectors: pa.Array) -> pa.Array:
+        winners = np.empty(len(vectors), np.int32)
+        rows = pa.table({"set_id": set_id, "model": model, "classes": classes, "row": np.arange(len(vectors))})
+        groups = rows.group_by(["set_id", "model", "classes"], use_threads=False).aggregate([("row", "list")])
+        for group in groups.to_pylist():
+            members = models.value[group["set_id"], group["model"]]
+            x = as_matrix(vectors.take(group["row_list"]))
+            winners[group["row_list"]] = _poll(learners[group["model"]], members, x, group["classes"]).argmax(axis=1)
+        return pa.array(winners)
+
+    return inputs.withColumn("label_id", F.arrow_udf(elect, "int")("set_id", "model", F.size("labels"), "x"))
+
+
+def vote_in_cells(
+    inputs: DataFrame, learners: Mapping[str, Learner], parts: DataFrame, routers: Sequence[Lookup]
+) -> DataFrame:
+    """``(sample, model, set_id, label_id)`` with the winner of the votes that each row gets in its cells."""
+
+    def count_votes(model: str, member: Member, fitted: list[np.ndarray], x: np.ndarray):
+        choices = learners[model].vote(member, fitted, x)
+        votes = tally(choices, choices.max() + 1)
+        row, label_id = np.nonzero(votes)
+        return row, {"label_id": label_id, "votes": votes[row, label_id]}
+
+    rows = inputs.selectExpr("*", "struct(sample, model, set_id) AS carried", "inline(members)")
+    ballots = visit_cells(rows, parts, routers, count_votes, "label_id bigint, votes bigint").repartition("carried")
+    totals = ballots.groupBy("carried", "label_id").agg(F.expr("sum(votes) AS votes"))
+    winners = totals.groupBy("carried").agg(F.expr("int(max_by(label_id, struct(votes, -label_id))) AS label_id"))
+    return winners.selectExpr("carried.*", "label_id")
+
+
+def visit_cells(
+    rows: DataFrame, parts: DataFrame, routers: Sequence[Lookup], score: CellScorer, result_ddl: str
+) -> DataFrame:
+    """Score each row of a member in the cell that it falls into; its ``carried`` column comes out with the results.
+
+    A busy cell is copied, and each copy gets a block of its rows.
+    """
+
+    def visit(block: pa.Table, part: pa.Table) -> pa.Table:
+        fitted = unpack(part["fitted"][0].as_py())
+        chosen, results = score(part["model"][0].as_py(), cells.member_of(part), fitted, as_matrix(block["x"]))
+        return pa.table({"carried": block["carried"].take(chosen)} | results)
+
+    rows = rows.selectExpr(*CELL[:-1], "'' AS path", "x", "carried", "xxhash64(carried) AS row_hash")
+    schema = StructType([rows.schema["carried"], *StructType.fromDDL(result_ddl)])
+    rows = cells.route(rows, routers)
+    counts = cells.count_cells(rows)
+
+    def in_blocks(side: DataFrame, spread_by: str, block: str):
+        numbered = counts.attach(side, spread_by).selectExpr("* EXCEPT (cell_rows)", f"{block} AS block")
+        return cells.deal(numbered, counts.totals["row_count"], "block").groupBy("task", *CELL, "block")
+
+    block_count = f"ceil(cell_rows / {BLOCK_ROWS})"
+    row_blocks = in_blocks(rows, "row_hash", f"pmod(row_hash, {block_count})")
+    part_copies = in_blocks(parts, "path", f"explode(sequence(0, {block_count} - 1))")
+    return row_blocks.cogroup(part_copies).applyInArrow(visit, schema)
+
+
+def _poll(learner: Learner, members: Mapping[Member, dict], x: np.ndarray, classes: int) -> np.ndarray:
+    """The votes that each row gets for each label from all members of one model."""
+    votes = np.zeros((len(x), classes), np.int64)
+    for member, by_path in members.items():
+        for inside, fitted in _descend(by_path, "", x, np.arange(len(x))):
+            votes[inside] += tally(learner.vote(member, fitted, x[inside]), classes)
+    return votes
+
+
+def _descend(by_path: dict, path: str, x: np.ndarray, inside: np.ndarray) -> Iterator[tuple[np.ndarray, list]]:
+    """The fitted cells at or below ``path``, each with those of the rows ``inside`` that reach it."""
+    content = by_path[path]
+    if isinstance(content, list):
+        yield inside, content
+        return
+    feature, threshold, child = (np.array(content[name]) for name in ("feature", "threshold", "child"))
+    node = np.zeros(len(inside), int)
+    for _ in range(content["depth"]):
+        node = np.where(feature[node] < 0, node, child[node] + (x[inside, feature[node]] > threshold[node]))
+    for leaf in np.unique(node):
+        yield from _descend(by_path, f"{path}/{leaf}", x, inside[node == leaf])

@@ -27,13 +27,18 @@ class KernelSvm:
     far_reaching: ClassVar[bool] = True
 
     def members(self, label_id: str | None) -> str:
-        """The pairs (first, second) of label ids that a row belongs to; all pairs if its label is unknown."""
+        """The pairs (first, second) of label ids that a row belongs to; all pairs if its label is unknown.
+
+        The only label of a set is paired with itself.
+        """
         ids = "sequence(0, size(labels) - 1)"
         if label_id is None:
-            return f"""flatten(transform({ids}, first ->
-                transform(filter({ids}, other -> other > first), second -> struct(first AS first, second AS second))))"""
-        return f"""transform(array_remove({ids}, {label_id}), rival ->
-            struct(least({label_id}, rival) AS first, greatest({label_id}, rival) AS second))"""
+            later = f"filter({ids}, other -> other > a)"
+            pairs = f"flatten(transform({ids}, a -> transform({later}, b -> struct(a AS first, b AS second))))"
+        else:
+            pair = f"struct(least({label_id}, rival) AS first, greatest({label_id}, rival) AS second)"
+            pairs = f"transform(array_remove({ids}, {label_id}), rival -> {pair})"
+        return f"if(size(labels) = 1, array(struct(0 AS first, 0 AS second)), {pairs})"
 
     def fit(self, member: tuple[int, int], x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
         side = np.where(y == member[0], 1.0, -1.0)
@@ -48,8 +53,11 @@ class KernelSvm:
         support, weights, intercept = fitted
         support = support.astype(np.float64)
         step = max(64, SCORED_KERNEL_VALUES // max(1, len(support)))
-        parts = [gaussian_kernel(x[i : i + step].astype(np.float64), support) @ weights for i in range(0, len(x), step)]
-        return np.concatenate(parts) + intercept
+        margins = np.repeat(intercept, len(x))
+        for start in range(0, len(x), step):
+            rows = slice(start, start + step)
+            margins[rows] += gaussian_kernel(x[rows].astype(np.float64), support) @ weights
+        return margins
 
     def vote(self, member: tuple[int, int], fitted: list[np.ndarray], x: np.ndarray) -> np.ndarray:
         return np.where(self.margin(fitted, x) > 0, *member)[:, None]

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from posewright.functions.sql import texts
 from posewright.models import cells
-from posewright.models.fitted import FittedModels, model_inputs, set_id_of
+from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
+from posewright.models.inputs import label_id_of, model_inputs, set_id_of
 from posewright.models.learner import Learner, as_matrix, pack
 from posewright.models.svm import KernelSvm
 from posewright.operators.samples import feature_names, gather_features, labelled
 from posewright.operators.scaling import feature_moments, scaler_table
 from posewright.runtime.shaping import Lookup, spread
 from posewright.runtime.shipping import ship_python
-from posewright.runtime.storage import materialize, materialize_and_measure
+from posewright.runtime.storage import materialize
 
 # The two models that are compared, in the order in which they are reported.
 LEARNERS = (KernelSvm(), RandomForest())
@@ -57,15 +58,14 @@ def fit(
     training = labelled(samples).selectExpr(set_id_of(by), "label", "features")
     sets = _describe_sets(training, learners)
 
-    coded = sets.attach(training).selectExpr("*", "int(array_position(labels, label) - 1) AS label_id")
+    coded = sets.attach(training).selectExpr("*", label_id_of("label"))
     inputs = model_inputs(coded, learners, "label_id").selectExpr("set_id", "model", "members", "label_id", "x")
-    crowded = sets.totals["largest"] > cell_rows
-    inputs = _merge_copies(inputs) if crowded else inputs.selectExpr("*", "1L AS copies")
-    rows = inputs.selectExpr("*", "xxhash64(label_id, x) AS row_hash").selectExpr(
-        "* EXCEPT (members)", "inline(members)", "'' AS path"
-    )
-    wants_context = f"model IN ({texts(learner.name for learner in learners if learner.far_reaching) or 'NULL'})"
-    rows, routers = cells.divide(rows, cell_rows, wants_context) if crowded else (rows, [])
+    if sets.totals["largest"] <= cell_rows:
+        rows, routers = _member_rows(inputs.selectExpr("*", "1L AS copies")), []
+    else:
+        far_reaching = texts(learner.name for learner in learners if learner.far_reaching)
+        wants_context = f"model IN ({far_reaching})" if far_reaching else "false"
+        rows, routers = cells.divide(_member_rows(_merge_copies(inputs)), cell_rows, wants_context)
 
     def fit_cell(cell: pa.Table) -> dict:
         x, y, copies = _distinct_rows(cell)
@@ -73,8 +73,7 @@ def fit(
         return {"fitted": pa.array([pack(fitted)], pa.binary())}
 
     parts = cells.map_cells(rows, sets.totals["member_rows"], fit_cell, "fitted binary")
-    parts, size = materialize_and_measure(parts, size_bytes="coalesce(sum(256 + length(fitted)), 0)")
-    return FittedModels(tuple(learners), tuple(by), tuple(features), sets, routers, parts, size["size_bytes"])
+    return FittedModels(tuple(learners), tuple(by), tuple(features), sets, routers, Lookup.of(parts, cells.CELL))
 
 
 def class_labels(table: DataFrame) -> list:
@@ -107,7 +106,13 @@ def _merge_copies(inputs: DataFrame) -> DataFrame:
     return materialize(inputs.groupBy(*inputs.columns).agg(F.expr("count(*) AS copies")))
 
 
-def _distinct_rows(cell: pa.Table):
+def _member_rows(inputs: DataFrame) -> DataFrame:
+    """Each input once for every member that it trains, in that member's undivided cell."""
+    hashed = inputs.selectExpr("*", "xxhash64(label_id, x) AS row_hash")
+    return hashed.selectExpr("* EXCEPT (members)", "inline(members)", "'' AS path")
+
+
+def _distinct_rows(cell: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The matrix, label ids and copy counts of a cell whose equal rows lie side by side.
 
     A small set thereby gets the same model whether or not its copies were merged for a large one's sake.

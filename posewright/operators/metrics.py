@@ -75,7 +75,7 @@ def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         "macro_avg": [f"avg({score})" for score in columns],
         "weighted_avg": [f"sum({score} * support) / sum(support)" for score in columns],
     }
-    lines = "array<struct<row_type: string, label: string, precision: double, recall: double, f1: double, support: long>>"
+    lines = "array<struct<row_type string, label string, precision double, recall double, f1 double, support long>>"
     totals = ", ".join(f"struct('{name}', '{name}', {', '.join(row)}, sum(support))" for name, row in overall.items())
     classes = f"sort_array(collect_list(struct('class', label, {names(columns)}, support)))"
     report = f"concat(cast({classes} AS {lines}), cast(array({totals}) AS {lines})) AS report"
@@ -85,12 +85,14 @@ def classification_report(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The counts of each group for every ordered pair of its classes, zeros included."""
     cells = _aggregate(counts.where(IS_SCORED), [*by, "actual", "predicted"], "sum(sample_count) AS sample_count")
+    # A class that is only ever predicted needs a line of the matrix too.
     both_ways = cells.selectExpr(
         *map(quote, by),
         "stack(2, actual, predicted, sample_count, predicted, NULL, 0L) AS (actual, predicted, sample_count)",
     )
-    line = "map_from_entries(collect_list(struct(predicted, sample_count)) FILTER (WHERE predicted IS NOT NULL)) AS line"
-    lines = _aggregate(both_ways, [*by, "actual"], line).selectExpr("*", f"collect_list(actual) {over(by)} AS classes")
+    seen = "collect_list(struct(predicted, sample_count)) FILTER (WHERE predicted IS NOT NULL)"
+    lines = _aggregate(both_ways, [*by, "actual"], f"map_from_entries({seen}) AS line")
+    lines = lines.selectExpr("*", f"collect_list(actual) {over(by)} AS classes")
     return lines.selectExpr("*", "explode(classes) AS predicted").selectExpr(
         *map(quote, by), "actual", "predicted", "coalesce(line[predicted], 0) AS sample_count"
     )

@@ -16,7 +16,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posewright.functions.sql import names, over, quote, text, texts, uniform
+from posewright.functions.sql import over, quote, text, texts, uniform
 from posewright.operators.samples import labelled
 from posewright.runtime.shaping import Lookup
 
@@ -25,8 +25,10 @@ SEED = 42
 HOLDOUTS = {"test": Fraction(1, 5), "valid": Fraction(1, 8)}
 FOLDS = 5
 
-# About as many rows as one task is asked to put in order.
-SORTED_ROWS = 250_000
+# Classes are simply sorted as long as none has more rows than this.
+SORTED_ROWS = 16_384
+# Up to this many rows per core, spreading a table evenly costs less than it saves.
+SPREAD_ROWS_PER_CORE = 250_000
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,10 @@ class SplitPlan:
     """
 
     def __init__(self, table: DataFrame, id_column: str, design: SplitDesign, by: Sequence[str] = ()):
-        self._rows, self._id, self._design, self._by = labelled(table), quote(id_column), design, list(by)
+        self._rows = labelled(table)
+        self._id = quote(id_column)
+        self._design = design
+        self._by = list(by)
         self._class = [*by, "label"]
         self._quotas = Lookup.of(
             _quotas(self._rows, design, by),
@@ -73,39 +78,39 @@ class SplitPlan:
             problem="coalesce(min(problem), '')",
             short_classes=f"count_if(problem IS NULL AND kept < {design.folds or 0})",
         )
+        self._totals = self._quotas.totals
 
     def check(self) -> SplitPlan:
         """Raise unless every group can be split."""
-        if not self._quotas.totals["largest"]:
+        if not self._totals["row_count"]:
             raise ValueError("Cannot split: there are no labelled rows.")
-        if self._quotas.totals["problem"]:
-            raise ValueError(f"Cannot split: {self._quotas.totals['problem']}.")
+        if self._totals["problem"]:
+            raise ValueError(f"Cannot split: {self._totals['problem']}.")
         return self
 
     def groups(self) -> DataFrame:
         """Each group with its ``class_count`` and the ``problem``, if any, that keeps it from being split."""
-        return (self._quotas.table.groupBy(*self._by)).agg(
-            F.expr("count(*) AS class_count"), F.expr("min(problem) AS problem")
-        )
+        by_group = self._quotas.table.groupBy(*self._by)
+        return by_group.agg(F.expr("count(*) AS class_count"), F.expr("min(problem) AS problem"))
 
     def assign(self, min_classes: int = 1) -> DataFrame:
         """The rows of the groups that can be split, with ``split`` and, if the design has folds, ``fold``."""
         design = self._design
-        if self._quotas.totals["short_classes"]:
-            message = f"{self._quotas.totals['short_classes']} class(es) have fewer training rows than the {design.folds} folds"
-            warnings.warn(message, stacklevel=2)
-        rows = self._rows.selectExpr("*", f"struct(xxhash64({design.seed}L, {self._id}) AS draw, {self._id} AS id) AS _key")
-        quotas = self._quotas.table.where(f"problem IS NULL AND class_count >= {min_classes}")
-        quotas = self._quotas.narrowed(quotas.selectExpr(*map(quote, self._class), "_rows", "starts AS _starts"))
-        placed = self._by_rank(rows, quotas) if self._quotas.totals["largest"] <= SORTED_ROWS else self._by_cuts(rows, quotas)
-        fold = [f"if(_segment < {design.folds}, _segment, NULL) AS fold"] if design.folds else []
+        if short := self._totals["short_classes"]:
+            warnings.warn(f"{short} class(es) have fewer training rows than the {design.folds} folds", stacklevel=2)
+        key = f"struct(xxhash64({design.seed}L, {self._id}) AS draw, {self._id} AS id)"
+        usable = self._quotas.table.where(f"problem IS NULL AND class_count >= {min_classes}")
+        quotas = self._quotas.narrowed(usable.selectExpr(*map(quote, self._class), "_rows", "starts AS _starts"))
+        place = self._by_rank if self._totals["largest"] <= SORTED_ROWS else self._by_cuts
+        placed = place(self._rows.selectExpr("*", f"{key} AS _key"), quotas)
         split = f"array({texts(design.segments)})[_segment] AS split"
+        fold = [f"if(_segment < {design.folds}, _segment, NULL) AS fold"] if design.folds else []
         return placed.selectExpr("* EXCEPT (_key, _rows, _starts, _segment)", split, *fold)
 
     def assign_evenly(self, min_classes: int = 1) -> DataFrame:
-        """Like ``assign``, but a table with too few classes to occupy the cores is spread over them again."""
+        """Like ``assign``, but a table of modest size comes out spread over all cores."""
         assigned, cores = self.assign(min_classes), self._rows.sparkSession.sparkContext.defaultParallelism
-        return assigned.repartition(cores) if self._quotas.totals["row_count"] <= cores * SORTED_ROWS else assigned
+        return assigned.repartition(cores) if self._totals["row_count"] <= cores * SPREAD_ROWS_PER_CORE else assigned
 
     def _by_rank(self, rows: DataFrame, quotas: Lookup) -> DataFrame:
         ranked = rows.selectExpr("*", f"row_number() {over(self._class, '_key')} - 1 AS _rank")
@@ -113,8 +118,11 @@ class SplitPlan:
         return ranked.selectExpr("* EXCEPT (_rank)", "size(filter(_starts, start -> start <= _rank)) AS _segment")
 
     def _by_cuts(self, rows: DataFrame, quotas: Lookup) -> DataFrame:
-        """Count rows in buckets of the hash range, and sort only the buckets in which a segment starts."""
-        bits = (self._quotas.totals["largest"] // SORTED_ROWS).bit_length()
+        """Count rows in buckets of the hash range, and sort only the buckets in which a segment starts.
+
+        A class of n rows has about sqrt(n) buckets of sqrt(n) rows, so neither window grows large.
+        """
+        bits = max(1, self._totals["largest"].bit_length() // 2)
         bucket = [*self._class, "_bucket"]
         keys = rows.selectExpr(*map(quote, self._class), "_key", f"shiftright(_key.draw, {64 - bits}) AS _bucket")
         counted = keys.groupBy(*bucket).agg(F.expr("count(*) AS _size"))
@@ -128,10 +136,10 @@ class SplitPlan:
         wanted = Lookup(wanted, bucket, self._quotas.size_bytes * len(self._design.segments), "_size")
 
         ranked = wanted.attach(keys, "_key").selectExpr("*", f"row_number() {over(bucket, '_key')} - 1 AS _rank")
+        # A key is repeated for empty segments. Each class's first row keeps a class without cuts in the table.
+        cut = "array_repeat(_key, size(filter(_starts, start -> start = _rank)))"
         found = ranked.where("_rank = 0 OR array_contains(_starts, _rank)").groupBy(*self._class, "_rows")
-        found = found.agg(
-            F.expr("flatten(collect_list(array_repeat(_key, size(filter(_starts, start -> start = _rank))))) AS _starts")
-        )
+        found = found.agg(F.expr(f"flatten(collect_list({cut})) AS _starts"))
         placed = Lookup.of(found, self._class, "_rows").attach(rows, "_key")
         return placed.selectExpr("*", "size(filter(_starts, start -> start <= _key)) AS _segment")
 

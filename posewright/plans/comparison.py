@@ -23,7 +23,7 @@ from posewright.operators.splits import FOLDS, SplitDesign, SplitPlan
 from posewright.plans.reporting import is_reporting, log_table, logger
 from posewright.runtime.storage import materialize
 from posewright.sources.csv_output import write_csv
-from posewright.sources.feature_csv import read_training_data
+from posewright.sources.feature_csv import TrainingData, read_training_data
 
 DESIGN = SplitDesign(folds=FOLDS)
 
@@ -64,12 +64,15 @@ class Comparison:
         every_label = F.explode(F.lit(list(labels)))
         grid = metrics.scores(held_out, group).selectExpr(*map(quote, group), "accuracy", "f1_macro")
         grid = grid.withColumn("actual", every_label).withColumn("predicted", every_label)
-        return grid.join(held_out, [*group, "actual", "predicted"], "left").selectExpr(
-            *map(quote, group), "actual", "predicted", "coalesce(sample_count, 0) AS sample_count", "accuracy", "f1_macro"
+        cell = [*group, "actual", "predicted"]
+        return grid.join(held_out, cell, "left").selectExpr(
+            *map(quote, cell), "coalesce(sample_count, 0) AS sample_count", "accuracy", "f1_macro"
         )
 
     def report(self) -> Comparison:
         if is_reporting():
+            sizes = self.summary().select(*self.by, "train_size", "valid_size", "test_size").distinct()
+            log_table("Split sizes", sizes)
             log_table("Cross-validation on the training split", self.fold_scores().orderBy(*self.by, "model", "fold"))
             held_out = self.counts.where("split != 'cv'")
             log_table("Confusion matrices", metrics.wide_confusion_matrix(held_out, [*self.by, "model", "split"]))
@@ -79,13 +82,26 @@ class Comparison:
         return self
 
 
+@dataclass(frozen=True)
+class TrainingRun:
+    """What the training job read, what it found, and a reader of the summary CSV that it wrote."""
+
+    data: TrainingData
+    comparison: Comparison
+    summary: DataFrame
+
+
 def assign(samples: DataFrame, id_column: str, design: SplitDesign = DESIGN) -> DataFrame:
     """Split the labelled samples once and keep the result, which every fit then reads."""
     return materialize(SplitPlan(samples, id_column, design).check().assign_evenly())
 
 
 def score_fits(
-    assigned: DataFrame, id_column: str, fits: Sequence[int], learners: Sequence[Learner] = LEARNERS, by: Sequence[str] = ()
+    assigned: DataFrame,
+    id_column: str,
+    fits: Sequence[int],
+    learners: Sequence[Learner] = LEARNERS,
+    by: Sequence[str] = (),
 ) -> Comparison:
     """Make the given fits of every learner, preprocessing included, and score each on the rows it held out."""
     fold = "fold" if "fold" in assigned.columns else "int(NULL) AS fold"
@@ -114,18 +130,27 @@ def compare_models(
 
 
 def train_and_compare(
-    spark: SparkSession, csv_path: str, summary_path: str, learners: Sequence[Learner] = LEARNERS, design: SplitDesign = DESIGN
-) -> DataFrame:
-    """The whole training job, from a feature CSV to the summary CSV, whose rows it returns."""
+    spark: SparkSession,
+    csv_path: str,
+    summary_path: str,
+    learners: Sequence[Learner] = LEARNERS,
+    design: SplitDesign = DESIGN,
+) -> TrainingRun:
+    """The whole training job, from a feature CSV to the summary CSV."""
     data = read_training_data(spark, csv_path)
     if is_reporting():
         logger.info("%s: %d samples, %d features", csv_path, data.sample_count, len(data.features))
         log_table("Classes", class_distribution(data.samples))
-    return write_summary(compare_models(data.samples, "sample_id", learners, design).summary(), summary_path)
+    comparison = compare_models(data.samples, "sample_id", learners, design)
+    return TrainingRun(data, comparison, write_summary(comparison.summary(), summary_path))
 
 
 def compare_within_groups(
-    samples: DataFrame, id_column: str, by: Sequence[str], learners: Sequence[Learner] = LEARNERS, design: SplitDesign = DESIGN
+    samples: DataFrame,
+    id_column: str,
+    by: Sequence[str],
+    learners: Sequence[Learner] = LEARNERS,
+    design: SplitDesign = DESIGN,
 ) -> DataFrame:
     """The summary of a separate comparison in every group. One that cannot be split has the status ``too_small``."""
     plan = SplitPlan(samples, id_column, design, by)

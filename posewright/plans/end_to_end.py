@@ -27,7 +27,7 @@ def summarize_images(files: DataFrame, poses: PoseSource, output: str, classes:
     """
     extraction = extract(files, poses, f"{output}/features", classes, f"{output}/failures")
     counts = extraction.counts().first()
-    summary = train_and_compare(files.sparkSession, f"{output}/features", f"{output}/summary")
+    summary = train_and_compare(files.sparkSession, f"{output}/features", f"{output}/summary").summary
     return rank_models(
         summary.selectExpr("*", f"{counts.valid_images}L AS valid_images", f"{counts.failed_images}L AS failed_images")
     )

@@ -11,7 +11,7 @@ from posewright.operators.features import feature_columns
 from posewright.operators.images import Classes
 from posewright.operators.outcomes import PoseSource
 from posewright.plans.reporting import is_reporting, log_table
-from posewright.runtime.storage import materialize_columns
+from posewright.runtime.storage import literal_path, materialize_columns
 from posewright.skeleton import DEFAULT_CLASSES, IDENTITY_COLUMNS
 from posewright.sources.csv_output import write_csv
 from posewright.sources.image_folders import Roots, list_image_folders
@@ -66,12 +66,12 @@ def extract(
 
 
 def separate_failures(files: DataFrame, poses: PoseSource, path: str, classes: Classes = DEFAULT_CLASSES) -> DataFrame:
-    """Write the candidates to ``<path>/outcome=valid`` and ``<path>/outcome=failed`` in one pass, and read them back."""
+    """Write the candidates to ``outcome=valid`` and ``outcome=failed`` below ``path``, and read them back."""
     examined = outcomes.image_outcomes(images.candidates(files, classes), poses).selectExpr(
         "filepath", "label", "status", "pose", "if(status = 'ok', 'valid', 'failed') AS outcome"
     )
     examined.write.partitionBy("outcome").parquet(path)
-    return files.sparkSession.read.schema(examined.schema).parquet(path)
+    return files.sparkSession.read.schema(examined.schema).parquet(literal_path(path))
 
 
 def failed_images(examined: DataFrame) -> DataFrame:

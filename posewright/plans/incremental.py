@@ -49,14 +49,15 @@ def update_extraction(
     table = StoredTable(files.sparkSession, table_path, ["filepath"])
     candidates = images.candidates(files, classes)
     if table.exists():
-        changes = _compare(candidates, table.read(with_deleted=True))
-        run = table.read(with_deleted=True).selectExpr("coalesce(max(run), 0) + 1").first()[0]
+        stored = table.read(with_deleted=True)
+        changes = _compare(candidates, stored)
+        run = stored.selectExpr("coalesce(max(run), 0) + 1").first()[0]
         if changes.totals["vanished"]:
-            table.commit(_tombstones(table, changes.table.where("vanished"), run))
+            table.commit(_tombstones(stored, changes.table.where("vanished"), run))
         if not changes.totals["pending"]:
             return table.read()
-        pending = changes.table.where("NOT vanished").drop("vanished")
-        candidates = changes.narrowed(pending).attach(candidates)
+        pending = changes.table.where("NOT vanished").selectExpr("filepath")
+        candidates = changes.narrowed(pending).attach(candidates.where(_within_bounds(changes)))
     else:
         run, pending = 1, candidates.selectExpr("filepath")
 
@@ -85,13 +86,26 @@ def _compare(candidates: DataFrame, stored: DataFrame) -> Lookup:
     """The paths at which files and table differ, and whether the file has ``vanished``. No content is read."""
     known = stored.where("NOT deleted").selectExpr("filepath", "modified_at AS stored_at")
     both = candidates.selectExpr("filepath", "modified_at").join(known, "filepath", "full")
-    changes = both.where("NOT modified_at <=> stored_at").selectExpr("filepath", "modified_at IS NULL AS vanished")
-    return Lookup.of(changes, ["filepath"], vanished="count_if(vanished)", pending="count_if(NOT vanished)")
+    changes = both.where("NOT modified_at <=> stored_at")
+    return Lookup.of(
+        changes.selectExpr("filepath", "modified_at", "modified_at IS NULL AS vanished"),
+        ["filepath"],
+        vanished="count_if(vanished)",
+        pending="count(modified_at)",
+        first_path="min(if(vanished, NULL, filepath))",
+        earliest="min(unix_micros(modified_at))",
+    )
 
 
-def _tombstones(table: StoredTable, paths: DataFrame, run: int) -> DataFrame:
+def _within_bounds(changes: Lookup) -> str:
+    """A condition that all pending files meet, with which the scan skips what earlier runs have finished."""
+    first_path, earliest = changes.totals["first_path"], changes.totals["earliest"]
+    return f"filepath >= {text(first_path)} AND modified_at >= timestamp_micros({earliest})"
+
+
+def _tombstones(stored: DataFrame, paths: DataFrame, run: int) -> DataFrame:
     marks = paths.selectExpr("filepath", f"{run} AS run", "true AS deleted")
-    return table.read(with_deleted=True).where("false").unionByName(marks, allowMissingColumns=True)
+    return stored.where("false").unionByName(marks, allowMissingColumns=True)
 
 
 def _path_ranges(paths: DataFrame, count: int) -> list[str]:

@@ -26,7 +26,8 @@ def load_feature_files(
     """
     table = StoredTable(parsed.sparkSession, table_path)
     parsed = materialize(parsed)
-    write_csv(feature_csv.validation_report(parsed).where("status != 'ok'").selectExpr("csv_path", "status"), refused_path)
+    refused = feature_csv.validation_report(parsed).where("status != 'ok'")
+    write_csv(refused.selectExpr("csv_path", "status"), refused_path)
     if table.exists():
         loaded = Lookup.of(table.read().selectExpr("csv_path").distinct(), ["csv_path"])
         parsed = loaded.attach(parsed, how="left_anti")

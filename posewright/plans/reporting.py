@@ -18,5 +18,5 @@ def is_reporting() -> bool:
 
 def log_table(title: str, table: DataFrame) -> None:
     rows = table.limit(LOGGED_ROWS + 1).toPandas()
-    shown = rows.head(LOGGED_ROWS).to_string(index=False, float_format="{:.4f}".format, na_rep="") if len(rows) else "none"
-    logger.info("%s\n%s%s\n", title, shown, "\n..." if len(rows) > LOGGED_ROWS else "")
+    shown = rows.head(LOGGED_ROWS).to_string(index=False, float_format="{:.4f}".format, na_rep="")
+    logger.info("%s\n%s%s\n", title, shown if len(rows) else "none", "\n..." if len(rows) > LOGGED_ROWS else "")

@@ -48,4 +48,8 @@ def monthly_batches(detections: DataFrame) -> Iterator[DataFrame]:
         yield detections
     for start in sorted(row.month for row in months):
         end = date(start.year + start.month // 12, start.month % 12 + 1, 1)
-        yield detections.where(f"received_at >= timestamp'{start} 00:00:00Z' AND received_at < timestamp'{end} 00:00:00Z'")
+        yield detections.where(f"received_at >= {_midnight(start)} AND received_at < {_midnight(end)}")
+
+
+def _midnight(day: date) -> str:
+    return f"timestamp'{day} 00:00:00Z'"

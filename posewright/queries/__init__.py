@@ -1,5 +1,8 @@
 """Entry points of the form ``query(spark, data_dir)`` over a folder of Parquet tables.
 
+Features are returned as one ``features`` array; ``named=True``, where a query takes it, gives a
+column for each instead.
+
 Where plain SQL can state a result, a ``*_SQL`` constant beside the query does so in DuckDB's
 dialect, and the tests hold the query to it.
 """

@@ -39,7 +39,8 @@ def read_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the accepted CSVs into one stored table of pose features, list the others, and return the table."""
     folder = scratch_path(spark, "loaded")
-    return gather_features(load_feature_files(_parsed(spark, data_dir), f"{folder}/table", f"{folder}/refused"), FEATURES)
+    stored = load_feature_files(_parsed(spark, data_dir), f"{folder}/table", f"{folder}/refused")
+    return gather_features(stored, FEATURES)
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def _sql_distance(a: int | str, b: int | str) -> str:
 def _sql_angle(a: int | str, b: int | str, c: int | str) -> str:
     arms = f"({_sql_distance(a, b)} * {_sql_distance(c, b)})"
     dot = " + ".join(f"({v}[{a} + 1] - {v}[{b} + 1]) * ({v}[{c} + 1] - {v}[{b} + 1])" for v in "xy")
-    return f"CASE WHEN {arms} = 0 THEN 0 WHEN {arms} > 0 THEN degrees(acos(greatest(least(({dot}) / {arms}, 1), -1))) END"
+    cosine = f"greatest(least(({dot}) / {arms}, 1), -1)"
+    return f"CASE WHEN {arms} = 0 THEN 0 WHEN {arms} > 0 THEN degrees(acos({cosine})) END"
 
 
 def _sql_measured(detections: str) -> str:
@@ -45,7 +46,8 @@ def _sql_measured(detections: str) -> str:
     )
     return f"""
         WITH points AS (
-            SELECT detection_id, string_split(filepath, '/')[-1] AS filename, filepath, label, detected_at, {coordinates}
+            SELECT detection_id, string_split(filepath, '/')[-1] AS filename, filepath, label, detected_at,
+                   {coordinates}
             FROM ({detections}) WHERE len(poses[1]) = 33),
         framed AS (
             SELECT *, {per_side}
@@ -127,9 +129,10 @@ NORMALIZED_LANDMARKS_SQL = f"""{_EVERY_POSE}
 """
 
 
-def flatten_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 132 normalised landmark values of each pose. ``features.landmark_columns`` gives them by name."""
-    return once_per_detection(features.landmark_vectors(_poses(spark, data_dir)))
+def flatten_landmarks(spark: SparkSession, data_dir: str, *, named: bool = False) -> DataFrame:
+    """The 132 normalised landmark values of each pose."""
+    flatten = features.landmark_columns if named else features.landmark_vectors
+    return flatten(once_per_detection(_poses(spark, data_dir)))
 
 
 LANDMARK_VECTORS_SQL = f"{_EVERY_POSE} SELECT detection_id, flatten(landmarks) AS features FROM measured"
@@ -170,9 +173,10 @@ BODY_RATIOS_SQL = f"""{_EVERY_POSE}
 """
 
 
-def pose_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 148 features of each detection. ``features.feature_columns`` gives them by name."""
-    return features.feature_vectors(features.identified_poses(read_table(spark, data_dir, "pose_detections")))
+def pose_feature_table(spark: SparkSession, data_dir: str, *, named: bool = False) -> DataFrame:
+    """All 148 features of each detection, without touching an image."""
+    derive = features.feature_columns if named else features.feature_vectors
+    return derive(features.identified_poses(read_table(spark, data_dir, "pose_detections")))
 
 
 POSE_FEATURES_SQL = f"{_EVERY_POSE} SELECT detection_id, filename, filepath, label, features FROM measured"

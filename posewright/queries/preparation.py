@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from posewright.operators import profiles, scaling, splits
-from posewright.operators.samples import LabelEncoding, feature_names, gather_features, labelled, with_collection
+from posewright.operators.samples import (
+    LabelEncoding,
+    feature_names,
+    gather_features,
+    labelled,
+    name_features,
+    with_collection,
+)
 from posewright.operators.scaling import Scaler
 from posewright.runtime.storage import materialize
 from posewright.skeleton import FEATURES
@@ -101,13 +110,13 @@ SPLIT_SIZES_SQL = """
     WITH classes AS (SELECT label, count(*) AS c FROM pose_features WHERE label IS NOT NULL GROUP BY label),
     before_test AS (SELECT *, sum(c) OVER () AS n, n - (n + 4) // 5 AS m FROM classes),
     after_test AS (
-        SELECT label, c,
-               c * m // n + (row_number() OVER (ORDER BY c * m % n DESC, label) <= m - sum(c * m // n) OVER ())::INT AS r
+        SELECT label, c, c * m // n
+               + (row_number() OVER (ORDER BY c * m % n DESC, label) <= m - sum(c * m // n) OVER ())::INT AS r
         FROM before_test),
     before_valid AS (SELECT *, sum(r) OVER () AS n, n - (n + 7) // 8 AS m FROM after_test),
     after_valid AS (
-        SELECT label, c, r,
-               r * m // n + (row_number() OVER (ORDER BY r * m % n DESC, label) <= m - sum(r * m // n) OVER ())::INT AS t
+        SELECT label, c, r, r * m // n
+               + (row_number() OVER (ORDER BY r * m % n DESC, label) <= m - sum(r * m // n) OVER ())::INT AS t
         FROM before_valid)
     SELECT split, label, size::BIGINT AS sample_count, (sum(size) OVER (PARTITION BY split))::BIGINT AS split_size
     FROM (SELECT label, unnest(['train', 'valid', 'test']) AS split, unnest([t, r - t, c - r]) AS size FROM after_valid)
@@ -124,10 +133,9 @@ def approx_train_valid_test_split(spark: SparkSession, data_dir: str) -> DataFra
     return splits.stable_split(_labels(spark, data_dir), "filepath")
 
 
-def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_mean(spark: SparkSession, data_dir: str, *, named: bool = False) -> DataFrame:
     """All samples, their gaps filled with the means of the labelled ones."""
-    samples = select_features(spark, data_dir)
-    return Scaler.fit(labelled(samples)).impute(samples)
+    return _preprocess(_table(spark, data_dir), lambda rows: Scaler.fit(labelled(rows)).impute(rows), named)
 
 
 IMPUTED_SQL = f"""{_CELLS}
@@ -137,10 +145,9 @@ IMPUTED_SQL = f"""{_CELLS}
 """
 
 
-def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_scale(spark: SparkSession, data_dir: str, *, named: bool = False) -> DataFrame:
     """All samples, imputed and standardised with the statistics of the labelled ones."""
-    samples = select_features(spark, data_dir)
-    return Scaler.fit(labelled(samples)).standardize(samples)
+    return _preprocess(_table(spark, data_dir), lambda rows: Scaler.fit(labelled(rows)).standardize(rows), named)
 
 
 STANDARDIZED_SQL = f"""{_CELLS}
@@ -175,10 +182,19 @@ SCALING_STATISTICS_SQL = f"""{_CELLS}
 """
 
 
-def out_of_fold_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_scaling(spark: SparkSession, data_dir: str, *, named: bool = False) -> DataFrame:
     """The labelled samples in five folds, each standardised with the statistics of the other four."""
-    folded = materialize(splits.stratified_folds(select_features(spark, data_dir), "filepath"))
-    return Scaler.fit_out_of_fold(folded, splits.FOLDS).standardize(folded)
+
+    def scale(rows: DataFrame) -> DataFrame:
+        folded = materialize(splits.stratified_folds(rows, "filepath"))
+        return Scaler.fit_out_of_fold(folded, splits.FOLDS).standardize(folded)
+
+    return _preprocess(_table(spark, data_dir), scale, named)
+
+
+def _preprocess(table: DataFrame, step: Callable[[DataFrame], DataFrame], named: bool) -> DataFrame:
+    samples = step(gather_features(table).selectExpr("filepath", "label", "features"))
+    return name_features(samples, feature_names(table)) if named else samples
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,8 @@ DAILY_DETECTIONS_SQL = """
 def stream_classify_poses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each streamed detection, by an SVM that is fitted on the feature table beforehand."""
     path = scratch_path(spark, "class-stream")
-    detections, training = stream_table(spark, data_dir, "pose_detections"), read_table(spark, data_dir, "pose_features")
-    poses.classify_detections(detections, training, path).awaitTermination()
+    training = read_table(spark, data_dir, "pose_features")
+    poses.classify_detections(stream_table(spark, data_dir, "pose_detections"), training, path).awaitTermination()
     return poses.prediction_table(spark, path).read()
 
 

@@ -86,7 +86,7 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feature table as CSV and run the whole training job on that file."""
     folder = scratch_path(spark, "comparison")
     export_features(spark, data_dir, f"{folder}/features")
-    return comparison.train_and_compare(spark, f"{folder}/features", f"{folder}/summary")
+    return comparison.train_and_compare(spark, f"{folder}/features", f"{folder}/summary").summary
 
 
 def images_to_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,38 +61,21 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    write_new_file(spark, f"{folder}/_SUCCESS", b"\n")
-
+def next_number(spark: SparkSession, folder: str, column: str) -> int:
+    """The number that follows those of all ``<column>=<number>`` folders inside ``folder``."""
+    return 1 + max((int(name.partition("=")[2]) for name in find(spark, folder, f"{column}=*")), default=-1)
 
-def numbered_folders(spark: SparkSession, folder: str, column: str) -> list[int]:
-    """The numbers of the ``<column>=<number>`` folders inside ``folder``, highest first."""
-    entries = (name.partition("=") for name in list_names(spark, folder))
-    return sorted((int(number) for name, _, number in entries if name == column), reverse=True)
 
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
-def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many entries of ``folder`` match a glob ``pattern``."""
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below ``folder`` that match a glob ``pattern``, relative to ``folder``."""
     file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
-    return len(file_system.globStatus(location) or ())
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Joined inside the JVM, since fetching the paths one by one takes several calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in joined.split("\0"))
 
 
 def size_of(spark: SparkSession, path: str) -> int | None:

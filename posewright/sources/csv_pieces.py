@@ -31,10 +31,12 @@ def cut_between_records(lines: DataFrame) -> DataFrame:
     chunks = materialize_columns(_chunks(lines))
     layout = Lookup.of(_layout(chunks.drop("content")), _CHUNK, continued="count_if(lead > 0)")
     placed = layout.attach(chunks.selectExpr(*_CHUNK, "content"))
-    pieces = placed.where("piece IS NOT NULL").selectExpr(*_CHUNK, "piece", "head || substr(content, lead + 1) AS content")
+    pieces = placed.where("piece IS NOT NULL")
+    pieces = pieces.selectExpr(*_CHUNK, "piece", "head || substr(content, lead + 1) AS content")
     if layout.totals["continued"]:
+        in_order = "sort_array(collect_list((chunk, left(content, lead) AS part))).part"
         tails = placed.where("owner IS NOT NULL").groupBy("csv_path", "owner")
-        tails = tails.agg(F.expr("array_join(sort_array(collect_list((chunk, left(content, lead) AS part))).part, '') AS tail"))
+        tails = tails.agg(F.expr(f"array_join({in_order}, '') AS tail"))
         pieces = Lookup.of(tails.withColumnRenamed("owner", "chunk"), _CHUNK).attach(pieces, how="left")
         pieces = pieces.selectExpr(*_CHUNK, "piece", "concat_ws('', content, tail) AS content")
     return pieces.drop("chunk")

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from posewright.functions import csv_text
 from posewright.functions.paths import filename_of
@@ -95,7 +94,12 @@ def typed_cells(parsed: DataFrame) -> DataFrame:
         "* EXCEPT (features, feature_names)", "posexplode(arrays_zip(feature_names, features)) AS (feature_no, cell)"
     )
     return cells.selectExpr(
-        "csv_path", "record_no", "feature_no", "cell.feature_names AS feature", *IDENTITY_COLUMNS, "cell.features AS value"
+        "csv_path",
+        "record_no",
+        "feature_no",
+        "cell.feature_names AS feature",
+        *IDENTITY_COLUMNS,
+        "cell.features AS value",
     )
 
 

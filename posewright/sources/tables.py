@@ -33,9 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{literal_path(data_dir)}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:
     """Read a table as a stream with its declared schema; files added to its folder are picked up."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # By default a file whose timestamp is a week behind the newest one would be ignored.
     reader = reader.option("maxFileAge", "36500d")
     # The file source takes a folder or a pattern, so a single file is named by a pattern.

@@ -26,7 +26,7 @@ def daily_score_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def count_confusions(log: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``confusion_table`` at the counts of every run, model and split. A batch writes only the cells it changed."""
+    """Keep ``confusion_table`` at the counts of every run, model and split. A batch writes only what it changed."""
     outputs = {confusion_table(log.sparkSession, path): lambda changed: changed}
     return write_tables(_running_counts(log, _RUN), path, outputs, interval)
 
@@ -45,7 +45,8 @@ def score_days(log: DataFrame, path: str, interval: str | None = None) -> Stream
         return metrics.scores(touched, _DAY).drop("class_count")
 
     counts = _running_counts(log.selectExpr("*", f"{utc_day('scored_at')} AS scored_day"), _DAY)
-    return write_tables(counts, path, {cells: lambda changed: changed, daily_score_table(spark, path): rescore}, interval)
+    outputs = {cells: lambda changed: changed, daily_score_table(spark, path): rescore}
+    return write_tables(counts, path, outputs, interval)
 
 
 def _running_counts(log: DataFrame, by: Sequence[str]) -> DataFrame:

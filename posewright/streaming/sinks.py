@@ -6,9 +6,10 @@ same ``path`` continues where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from posewright.runtime.storage import materialize
@@ -20,7 +21,10 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A table of running totals is folded after so many batches, so that reading it does not get ever slower.
+BATCHES_PER_COMPACTION = 50
 
 
 def write_tables(
@@ -47,16 +51,24 @@ def write_tables(
             batch = materialize(batch)
         for table, derive in missing.items():
             table.commit(derive(batch), number)
+            if table.key and (number + 1) % BATCHES_PER_COMPACTION == 0:
+                table.compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write).outputMode("update").trigger(**trigger)
-    conf = stream.sparkSession.conf
-    added = {} if conf.get(STATE_STORE_SETTING, None) else STATE_SETTINGS
-    added = {name: value for name, value in added.items() if conf.get(name, None) is None}
-    try:
-        for name, value in added.items():
-            conf.set(name, value)
+    with _state_on_disk(stream.sparkSession):
         return writer.option("checkpointLocation", f"{path}/progress").start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STATE_SETTINGS`` to the streams started inside, unless the session has chosen a state store."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    added = unset if STATE_STORE_SETTING in unset else []
+    try:
+        for name in added:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        yield
     finally:
         for name in added:
-            conf.unset(name)
+            spark.conf.unset(name)

@@ -81,8 +81,9 @@ def blobs(count: int, classes: int = 3, width: int = 6, seed: int = 0, noise: fl
 
 
 def samples(spark, x, labels, **columns):
-    rows = {"id": np.arange(len(x)), "label": list(labels), **columns}
-    return spark.createDataFrame(pa.table(rows | {"features": pa.array(np.asarray(x).tolist(), pa.list_(pa.float64()))}))
+    features = pa.array(np.asarray(x).tolist(), pa.list_(pa.float64()))
+    rows = pa.table({"id": np.arange(len(x)), "label": list(labels), **columns, "features": features})
+    return spark.createDataFrame(rows)
 
 
 def awkward_images() -> list[tuple]:
@@ -168,15 +169,16 @@ def awkward_features() -> pa.Table:
     names = ["NA", " padded ", 'take 1, "best"', "back\\slash", "#hash", "a\nb", "a\r\nb", "a\rb", '"', "séance"]
     filenames = [names[row % len(names)] for row in range(len(labels))]
     paths = [f"{'only gaps' if row == 4 else 'abc'[row % 3]}/{row}/{name}" for row, name in enumerate(filenames)]
-    as_null = random.random(values.shape) < 0.5
-    cells = {name: pa.array(values[:, j], mask=np.isnan(values[:, j]) & as_null[:, j]) for j, name in enumerate(FEATURES)}
+    as_null = np.isnan(values) & (random.random(values.shape) < 0.5)
+    cells = {name: pa.array(values[:, j], mask=as_null[:, j]) for j, name in enumerate(FEATURES)}
     return pa.table({"filepath": ["no slash", *paths[1:]], "filename": filenames, "label": labels} | cells)
 
 
 def write_awkward_tables(folder: Path) -> None:
+    joints = JOINTS | {"tail's tip": 40}
     tables = {
         "pose_classes": pa.table({"label": DEFAULT_CLASSES[::-1], "class_position": pa.array(range(5)[::-1], "int32")}),
-        "body_joints": pa.table({"joint_name": [*JOINTS, "tail's tip"], "landmark": pa.array([*JOINTS.values(), 40], "int32")}),
+        "body_joints": pa.table({"joint_name": list(joints), "landmark": pa.array(joints.values(), "int32")}),
         "image_files": table(awkward_images(), IMAGES),
         "pose_detections": table(awkward_detections(), DETECTIONS),
         "model_predictions": table(awkward_predictions(), PREDICTIONS),

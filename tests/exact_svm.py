@@ -39,7 +39,8 @@ def _dual_weights(kernel: np.ndarray, side: np.ndarray) -> np.ndarray:
     """The alternating direction method: solve with the equality constraint, clip to the box, repeat."""
     size = len(side)
     system = np.block([[kernel + np.eye(size), np.ones((size, 1))], [np.ones((1, size)), 0]])
-    inverse = np.linalg.inv(system)[:size, :size]
+    # Not inv, which has been seen to hang inside OpenBLAS in a process that has started Spark.
+    inverse = np.linalg.pinv(system, hermitian=True)[:size, :size]
     boxed, drift = np.zeros(size), np.zeros(size)
     for _ in range(2000):
         balanced = inverse @ (side + boxed - drift)

@@ -27,7 +27,8 @@ SUMMARY_HEADER = (
 
 
 def scores_by_hand(actual: np.ndarray, predicted: np.ndarray) -> tuple[float, float]:
-    f1 = [2 * sum((actual == c) & (predicted == c)) / (sum(actual == c) + sum(predicted == c)) for c in {*actual, *predicted}]
+    classes = [(actual == label, predicted == label) for label in {*actual, *predicted}]
+    f1 = [2 * sum(true & claimed) / (sum(true) + sum(claimed)) for true, claimed in classes]
     return np.mean(actual == predicted), np.mean(f1)
 
 
@@ -55,7 +56,8 @@ def test_scores_and_reports_by_hand(spark):
     counts = metrics.confusion_counts(rows, [])
     assert_rows(metrics.scores(counts, []), [(7, 3, 4 / 7, 1.15 / 3)])
     wide = metrics.wide_confusion_matrix(counts)
-    assert [wide.columns, *map(list, wide.collect())] == [["actual", "0", "1", "10"], [0, 3, 1, 0], [1, 1, 1, 0], [10, 0, 1, 0]]
+    assert wide.columns == ["actual", "0", "1", "10"]
+    assert wide.collect() == [(0, 3, 1, 0), (1, 1, 1, 0), (10, 0, 1, 0)]
     expected = [
         ("class", "0", 0.75, 0.75, 0.75, 4),
         ("class", "1", 1 / 3, 0.5, 0.4, 2),
@@ -93,7 +95,7 @@ def test_the_training_job_reports_and_writes_its_summary(spark, tmp_path, caplog
     header, first, second = part.read_text().splitlines()
     assert header == SUMMARY_HEADER
     assert first.startswith("SVM,70,10,20,") and second.startswith("RandomForest,70,10,20,")
-    for report in ("101 samples, 2 features", "Classes", "fit_rows", "Confusion", "weighted_avg", "model_rank"):
+    for report in ("101 samples, 2 features", "Classes", "Split sizes", "fit_rows", "Confusion", "recall", "best"):
         assert report in caplog.text
 
 
@@ -141,7 +143,8 @@ def test_both_models_do_well_on_the_feature_table(spark, data_dir, labelled_coun
     assert set(summary) == {"SVM", "RandomForest"}
     for model, row in summary.items():
         assert sizes(row) == sizes_for(labelled_count) and lowest_score(row) > 0.75
-        assert np.mean([fold["accuracy"] for fold in folds if fold["model"] == model]) == pytest.approx(row["cv_mean_accuracy"])
+        accuracies = [fold["accuracy"] for fold in folds if fold["model"] == model]
+        assert np.mean(accuracies) == pytest.approx(row["cv_mean_accuracy"])
     for fold in folds:
         assert fold["scored_rows"] == train_size // 5 + (fold["fold"] < train_size % 5) == train_size - fold["fit_rows"]
 

@@ -17,6 +17,8 @@ from posewright.sources import csv_pieces, feature_csv
 from posewright.sources.csv_output import write_csv
 from tests.comparing import assert_matches_sql, assert_rows, tuples_of
 
+NUMBER = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+
 STATUSES = {
     None: "not_found",
     "": "empty",
@@ -65,9 +67,7 @@ def read_by_hand(files: dict) -> tuple[list[tuple], list[tuple]]:
         header, *body = records or [[]]
         features = [name for name in header if name not in IDENTITY_COLUMNS]
         rows = [{name: cell for name, cell in zip(header, record) if cell not in MISSING_MARKERS} for record in body]
-        numbers = all(
-            re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", row.get(name, "0")) for row in rows for name in features
-        )
+        numbers = all(NUMBER.fullmatch(row.get(name, "0")) for row in rows for name in features)
         overlong = any(len(record) > len(header) for record in body)
         problems = {
             "not_found": content is None,
@@ -87,7 +87,8 @@ def read_by_hand(files: dict) -> tuple[list[tuple], list[tuple]]:
 
 def random_texts(count: int) -> list[str]:
     draw = random.Random(7)
-    words = ["x", "", "NA", '"a,b"', '"a\nb"', '"\n\n\n"', '"\r\n""\n"', 'a"b', '"a"b', '""', " ", "é\\", "a\rb", '"\n,"']
+    words = ["x", "", "NA", '"a,b"', '"a\nb"', '"\n\n\n"', '"\r\n""\n"']
+    words += ['a"b', '"a"b', '""', " ", "é\\", "a\rb", '"\n,"']
     numbers = ["1", " 2.5 ", "", "nan", '"3e2"', "-.5"] * 12 + ["1x", '"', "1,2,3"]
 
     def text() -> str:
@@ -96,7 +97,8 @@ def random_texts(count: int) -> list[str]:
             for _ in range(draw.randrange(12))
         ]
         ending = draw.choice(["\n", "\r\n"])
-        return draw.choice(["", "\ufeff", "\n\n\n"]) + ending.join(["label,a.b,filename", *lines]) + draw.choice(["", ending])
+        opening = draw.choice(["", "\ufeff", "\n\n\n"])
+        return opening + ending.join(["label,a.b,filename", *lines]) + draw.choice(["", ending])
 
     return [text() for _ in range(count)]
 
@@ -148,7 +150,8 @@ def test_queries_on_the_table_of_files(spark, data_dir):
 def test_loading_again_adds_only_repaired_files(spark, tmp_path):
     def load(files):
         stored = load_feature_files(parse(spark, files), f"{tmp_path}/table", f"{tmp_path}/refused", ["a", "b"])
-        return tuples_of(stored.drop("filename", "filepath")), tuples_of(spark.read.csv(f"{tmp_path}/refused", header=True))
+        refused = spark.read.csv(f"{tmp_path}/refused", header=True)
+        return tuples_of(stored.drop("filename", "filepath")), tuples_of(refused)
 
     first = ("one", 1, "x", 2.0, 1.0)
     assert load({"one": "b,label,c,a\n1,x,9,2", "two": "label,a\ny,3\nz,?"}) == ([first], [("two", "malformed")])

@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from posewright.models import cells, fitted, training
+from posewright.models import cells, fitted, scoring, training
 from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
 from posewright.models.svm import KernelSvm
@@ -26,7 +26,8 @@ def archive(spark, data_dir):
 
 
 def accuracy(rows: list[dict], **where) -> float:
-    return np.mean([row["predicted"] == row["label"] for row in rows if row["label"] is not None and row | where == row])
+    chosen = [row for row in rows if row["label"] is not None and where.items() <= row.items()]
+    return np.mean([row["predicted"] == row["label"] for row in chosen])
 
 
 def test_both_models_separate_concentric_rings(spark):
@@ -62,7 +63,7 @@ def test_a_crowded_set_is_divided_into_bounded_cells_without_losing_a_row(spark,
     for name in ("SVM", "RandomForest"):
         assert accuracy([row for row in in_place if row["id"] >= 4000], model=name) > 0.97
     monkeypatch.setattr(fitted, "BROADCAST_MODEL_BYTES", 0)
-    monkeypatch.setattr(fitted, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(scoring, "BLOCK_ROWS", 300)
     assert_rows(models.predict(rows), (row.values() for row in in_place))
 
 
@@ -85,7 +86,7 @@ def test_a_model_depends_neither_on_partitioning_nor_on_other_sets(spark):
     rows = samples(spark, x, y, site=np.where(np.arange(900) < 200, "small", "large"))
 
     def parts_of(training_rows):
-        parts = fit(training_rows, [KernelSvm(), RandomForest(trees=10)], ["site"], cell_rows=300).parts
+        parts = fit(training_rows, [KernelSvm(), RandomForest(trees=10)], ["site"], cell_rows=300).parts.table
         return tuples_of(parts.where("contains(set_id, 'small')"))
 
     assert parts_of(rows.repartition(5)) == parts_of(rows.where("site = 'small'").coalesce(1))
@@ -97,7 +98,8 @@ def test_saved_models_predict_as_before_and_match_features_by_name(spark, tmp_pa
     with pytest.raises(FileNotFoundError):
         FittedModels.load(spark, str(tmp_path))
     fit_table(table.where("label < 2"), [KernelSvm()]).save(str(tmp_path))
-    models = fit(samples(spark, x, y), [KernelSvm(cost=3), RandomForest(trees=7)], features=["p", "q.1", "r"], cell_rows=250)
+    learners = KernelSvm(cost=3), RandomForest(trees=7)
+    models = fit(samples(spark, x, y), learners, features=["p", "q.1", "r"], cell_rows=250)
     models.save(str(tmp_path))
     loaded = FittedModels.load(spark, str(tmp_path))
     assert loaded.learners == models.learners

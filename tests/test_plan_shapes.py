@@ -42,7 +42,8 @@ def test_images_are_decoded_once_and_neither_bytes_nor_unused_poses_are_joined(s
 
 
 def test_csv_text_is_parsed_once_where_it_lies(spark, tiny_dir, plan_of):
-    plan = plan_of(feature_csv.typed_cells(feature_csv.parse_contents(read_table(spark, tiny_dir, "feature_csv_files"))))
+    files = read_table(spark, tiny_dir, "feature_csv_files")
+    plan = plan_of(feature_csv.typed_cells(feature_csv.parse_contents(files)))
     assert not re.search("Exchange|Python", plan)
     assert len(re.findall(r"array_remove\(regexp_extract_all", plan)) == 1
 
@@ -61,7 +62,8 @@ def test_scans_read_only_what_is_needed(spark, tiny_dir, plan_of, query, columns
 
 
 def test_filters_reach_the_scan(spark, tiny_dir, plan_of):
-    assert re.search(r"PushedFilters: .*In\(split, \[test,valid\]\)", plan_of(evaluation.confusion_matrix(spark, tiny_dir)))
+    matrices = evaluation.confusion_matrix(spark, tiny_dir)
+    assert re.search(r"PushedFilters: .*In\(split, \[test,valid\]\)", plan_of(matrices))
     batch = next(monthly_batches(read_table(spark, tiny_dir, "pose_detections")))
     assert re.search(r"PushedFilters: .*LessThan\(received_at", plan_of(batch))
 

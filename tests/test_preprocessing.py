@@ -8,7 +8,7 @@ import pytest
 from posewright.operators import scaling
 from posewright.operators.samples import LabelEncoding, gather_features, list_as_features, name_features
 from posewright.operators.scaling import Scaler
-from posewright.queries import preparation
+from posewright.queries import poses, preparation
 from posewright.skeleton import FEATURES
 from tests.builders import INF, NAN, samples
 from tests.comparing import assert_rows, rows_of, tuples_of
@@ -17,7 +17,8 @@ from tests.comparing import assert_rows, rows_of, tuples_of
 def test_imputing_and_scaling_by_hand(spark):
     scaler = Scaler.fit(samples(spark, [[1, 5, NAN], [NAN, 5, None], [3, 5, NAN], [None, 5, NAN]], "abab"))
     others = samples(spark, [[NAN, 7, 1], [4, None, None]], "ab")
-    assert_rows(name_features(scaler.impute(others), ["x", "y.1", "z"]), [(0, "a", 2.0, 7.0, None), (1, "b", 4.0, 5.0, None)])
+    filled = name_features(scaler.impute(others), ["x", "y.1", "z"])
+    assert_rows(filled, [(0, "a", 2.0, 7.0, None), (1, "b", 4.0, 5.0, None)])
     assert_rows(scaler.standardize(others), [(0, "a", [0, 2, None]), (1, "b", [2 / math.sqrt(0.5), 0, None])])
     assert_rows(scaler.for_kernel(others), [(0, "a", [0, 2]), (1, "b", [2 / math.sqrt(0.5), 0])])
 
@@ -68,6 +69,22 @@ def test_quantiles_lie_within_a_percent_of_their_rank(spark, request, tables):
             assert quantile in (near or [None])
 
 
+@pytest.mark.parametrize(
+    ("query", "count"),
+    [
+        (poses.flatten_landmarks, 132),
+        (poses.pose_feature_table, 148),
+        (preparation.impute_mean, 148),
+        (preparation.standard_scale, 148),
+        (preparation.out_of_fold_scaling, 148),
+    ],
+)
+def test_named_columns_hold_what_the_array_holds(spark, tiny_dir, query, count):
+    named = query(spark, tiny_dir, named=True)
+    assert named.columns[-count:] == list(FEATURES[:count])
+    assert_rows(gather_features(named, FEATURES[:count]), tuples_of(query(spark, tiny_dir)))
+
+
 def test_numeric_labels_are_ordered_by_value_and_can_be_decoded(spark):
     table = spark.createDataFrame([(2,), (10,), (1,), (None,), (10,)], "label int")
     encoding = LabelEncoding(table)

@@ -57,8 +57,9 @@ def test_a_failed_commit_leaves_the_last_complete_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.commit(spark.range(3).selectExpr("id", "'old' AS value", "false AS deleted"))
+    doomed = spark.range(9).selectExpr("id", "if(id = 8, raise_error('made-up'), '') AS value", "true AS deleted")
     with pytest.raises(Exception, match="made-up"):
-        table.commit(spark.range(9).selectExpr("id", "if(id = 8, raise_error('made-up'), '') AS value", "true AS deleted"))
+        table.commit(doomed)
     assert tuples_of(table.read()) == [(0, "old"), (1, "old"), (2, "old")]
     table.commit(spark.range(1, 4).selectExpr("id", "'new' AS value", "id = 2 AS deleted"))
     expected = [(0, "old"), (1, "new"), (3, "new")]
