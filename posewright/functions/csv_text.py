@@ -39,7 +39,7 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf'([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 _CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,\n]*+'
-_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_NUMBER = r" *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+"
 
 
 def without_byte_order_mark(content: str) -> str:
@@ -77,4 +77,11 @@ def cell_text(cell: str) -> str:
 
 def is_number_or_missing(cell: str) -> str:
     """Only decimal numbers count; Spark's cast would also take ``1.5d``, ``0x1p3`` and ``Infinity``."""
-    return f"({cell} IS NULL OR {cell} RLIKE {text(_NUMBER)} OR {cell} IN ({texts(MISSING_MARKERS)}))"
+    number = text(rf"\A{_NUMBER}\z")
+    return f"({cell} IS NULL OR {cell} RLIKE {number} OR {cell} IN ({texts(MISSING_MARKERS)}))"
+
+
+def are_plain_numbers(cells: str) -> str:
+    """Whether all cells are empty or numbers as programs write them. One match costs far less than one per cell."""
+    plain = text(r"\A(?:,-?+\d++\.?+\d*+(?:[eE]-?+\d++)?+|,)*+\z")
+    return f"(NOT contains(array_join({cells}, ''), ',') AND ',' || array_join({cells}, ',') RLIKE {plain})"

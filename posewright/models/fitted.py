@@ -54,6 +54,7 @@ class FittedModels:
 
         Samples have a ``features`` array or the named feature columns, and among their other columns
         one that identifies them. The label with the most votes wins, the first label breaking ties.
+        Samples of a group that had no training rows have no model and are left out.
         """
         learners = {learner.name: learner for learner in self.learners}
         inputs = model_inputs(self._with_parameters(samples), self.learners, None)

@@ -18,7 +18,7 @@ from posewright.models.learner import Learner, as_matrix, pack
 from posewright.models.svm import KernelSvm
 from posewright.operators.samples import feature_names, gather_features, labelled
 from posewright.operators.scaling import feature_moments, scaler_table
-from posewright.runtime.shaping import Lookup, spread
+from posewright.runtime.shaping import Lookup
 from posewright.runtime.shipping import ship_python
 from posewright.runtime.storage import materialize
 
@@ -34,7 +34,7 @@ MAX_CLASSES = 1_000
 def fit_table(table: DataFrame, learners: Sequence[Learner] = LEARNERS) -> FittedModels:
     """Fit on the labelled rows of a table with named features. The models remember the features' order."""
     features = feature_names(table)
-    samples = gather_features(spread(labelled(table)), features).selectExpr("label", "features")
+    samples = gather_features(labelled(table), features).selectExpr("label", "features")
     return fit(materialize(samples), learners, features=features)
 
 
@@ -57,8 +57,11 @@ def fit(
     ship_python(samples.sparkSession)
     training = labelled(samples).selectExpr(set_id_of(by), "label", "features")
     sets = _describe_sets(training, learners)
+    if not by and not sets.totals["largest"]:
+        raise ValueError("There are no labelled samples to fit on.")
 
-    coded = sets.attach(training).selectExpr("*", label_id_of("label"))
+    # Training rows may be equal in every column, so they are told apart by the task that reads them.
+    coded = sets.attach(training, "spark_partition_id()").selectExpr("*", label_id_of("label"))
     inputs = model_inputs(coded, learners, "label_id").selectExpr("set_id", "model", "members", "label_id", "x")
     if sets.totals["largest"] <= cell_rows:
         rows, routers = _member_rows(inputs.selectExpr("*", "1L AS copies")), []

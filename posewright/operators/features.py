@@ -110,7 +110,7 @@ def identified_poses(detections: DataFrame) -> DataFrame:
 
 
 def _measure(poses: DataFrame) -> DataFrame:
-    """Add what many features share, so that it is computed once. The optimizer drops the unused parts."""
+    """Add what many features share, so that it is computed once."""
 
     def coordinates(points: Mapping[str, Point]) -> str:
         return f"struct({', '.join(f'{x} AS {name}_x, {y} AS {name}_y' for name, (x, y) in points.items())})"

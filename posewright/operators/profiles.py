@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from posewright.functions.sql import quote, text, texts
 from posewright.operators.features import geometry_vectors, normalized_landmarks
 from posewright.operators.poses import current_detections
-from posewright.operators.samples import feature_names, gather_features, labelled
+from posewright.operators.samples import EACH_FEATURE, feature_names, gather_features, labelled
 from posewright.skeleton import GEOMETRY_FEATURES, JOINTS, LANDMARK_FIELDS
 
 # The rank of an approximate quantile is off by at most 1 / QUANTILE_ACCURACY of the values.
@@ -60,7 +60,7 @@ def feature_quantiles(table: DataFrame, percents: Sequence[int] = (5, 50, 95)) -
 def geometry_profile(detections: DataFrame) -> DataFrame:
     """Count, mean, spread and range of each angle, length and ratio in each class."""
     vectors = geometry_vectors(_labelled_current_poses(detections))
-    values = vectors.selectExpr("label", "posexplode(features) AS (place, value)")
+    values = vectors.selectExpr("label", EACH_FEATURE)
     described = values.groupBy("label", "place").agg(
         F.expr(f"array({texts(GEOMETRY_FEATURES)})[place] AS feature"),
         F.expr("count(value) AS value_count"),

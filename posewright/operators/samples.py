@@ -17,6 +17,10 @@ from posewright.functions.sql import names, quote
 from posewright.runtime.shaping import Lookup
 from posewright.skeleton import IDENTITY_COLUMNS
 
+# A row for each element of ``features``. A plain posexplode would make the optimizer add a filter on
+# the array's size, which computes the whole array a second time.
+EACH_FEATURE = "posexplode_outer(features) AS (place, value)"
+
 
 def feature_names(table: DataFrame, also_exclude: Sequence[str] = ()) -> list[str]:
     """Every column but those that name a sample, in table order. Refuses a table that cannot be learned from."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posewright.functions.sql import names, over, quote, text, texts
+from posewright.operators.samples import EACH_FEATURE
 from posewright.runtime.shaping import Lookup
 
 _INFINITE = "raise_error('A feature value is infinite.')"
@@ -70,8 +71,8 @@ class Scaler:
 
 def feature_moments(samples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts, mean, variance and range of the present values, for each set and feature ``place``."""
-    cells = samples.selectExpr(*map(quote, by), "posexplode(features) AS (place, cell)")
-    cells = cells.selectExpr("*", "nanvl(cell, NULL) AS value")
+    cells = samples.selectExpr(*map(quote, by), EACH_FEATURE).where("place IS NOT NULL")
+    cells = cells.selectExpr("* EXCEPT (value)", "nanvl(value, NULL) AS value")
     moments = F.expr(
         """struct(count(*) AS cells, count(value) AS present, avg(value) AS mean, var_pop(value) AS variance,
                   min(value) AS low, max(value) AS high) AS moments"""

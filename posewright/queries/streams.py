@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from posewright.operators.samples import gather_features
 from posewright.queries.evaluation import SCORED_PREDICTIONS, sql_scores
+from posewright.runtime.shaping import spread
 from posewright.runtime.storage import scratch_path
 from posewright.skeleton import FEATURES
 from posewright.sources.tables import read_classes, read_table, stream_table
@@ -45,7 +46,7 @@ DAILY_DETECTIONS_SQL = """
 def stream_classify_poses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each streamed detection, by an SVM that is fitted on the feature table beforehand."""
     path = scratch_path(spark, "class-stream")
-    training = read_table(spark, data_dir, "pose_features")
+    training = spread(read_table(spark, data_dir, "pose_features"))
     poses.classify_detections(stream_table(spark, data_dir, "pose_detections"), training, path).awaitTermination()
     return poses.prediction_table(spark, path).read()
 

@@ -37,7 +37,7 @@ def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_pair_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each labelled sample lies from the boundary between its class and each other class."""
     table = _table(spark, data_dir)
-    margins = fit_table(table, [KernelSvm()]).pair_margins(spread(table))
+    margins = fit_table(table, [KernelSvm()]).pair_margins(table)
     return margins.selectExpr("label_a", "label_b", "filepath", "label", "margin")
 
 
@@ -50,7 +50,7 @@ def fit_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both models on all labelled samples, save them, and describe the copies that are loaded again."""
     table, path = _table(spark, data_dir), scratch_path(spark, "models")
     fit_table(table).save(path)
-    return classification.describe_with_accuracy(FittedModels.load(spark, path), spread(table))
+    return classification.describe_with_accuracy(FittedModels.load(spark, path), table)
 
 
 def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' confusion matrices and scores on validation and test."""
-    labels = class_labels(_table(spark, data_dir))
+    labels = class_labels(read_table(spark, data_dir, "pose_features"))
     return _final_fits(spark, data_dir).report().scored_matrices(labels)
 
 
@@ -110,12 +110,12 @@ def compare_models_per_collection(spark: SparkSession, data_dir: str) -> DataFra
 
 def compare_feature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the forest does on landmarks, angles or proportions alone, and on all features."""
-    samples = gather_features(_table(spark, data_dir), FEATURES)
+    samples = gather_features(read_table(spark, data_dir, "pose_features"), FEATURES)
     return comparison.compare_feature_groups(samples, "filepath", FEATURES, FEATURE_GROUPS)
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "pose_features")
+    return spread(read_table(spark, data_dir, "pose_features"))
 
 
 def _final_fits(spark: SparkSession, data_dir: str) -> comparison.Comparison:

@@ -110,12 +110,13 @@ def read_training_data(spark: SparkSession, path: str) -> TrainingData:
     identifies a sample if it is filled and unique, so that splits do not depend on the order of the
     records; otherwise its place in its file does. Labels that are all integers become numbers.
     """
+    names_once = "if(coalesce(record_no, 1) = 1, to_json(feature_names), NULL)"
     records, found = storage.materialize_and_measure(
         _records(parse_paths(spark, path), None, "posexplode_outer"),
         keep=("csv_path", "record_no", "filepath", "label", "features"),
         refusal="coalesce(min(nullif(status, 'ok')), '')",
-        same_columns="min(xxhash64(feature_names)) <=> max(xxhash64(feature_names))",
-        features="coalesce(to_json(first(feature_names)), '[]')",
+        same_columns=f"min({names_once}) <=> max({names_once})",
+        features=f"coalesce(min({names_once}), '[]')",
         integer_labels="count_if(NOT string(try_cast(label AS bigint)) <=> label) = 0",
     )
     if found["refusal"]:
@@ -165,7 +166,8 @@ def _parse(files: DataFrame) -> DataFrame:
         "slice(cells, 2, array_size(cells)) AS records",
     )
     places = f"array_compact(transform(header, (name, place) -> if(name IN ({texts(IDENTITY_COLUMNS)}), NULL, place)))"
-    all_numbers = f"forall(places, place -> {csv_text.is_number_or_missing('get(record, place)')})"
+    each_checked = f"forall(places, place -> {csv_text.is_number_or_missing('get(record, place)')})"
+    all_numbers = f"({csv_text.are_plain_numbers('slice(record, places[0] + 1, size(record))')} OR {each_checked})"
     status = f"""CASE
         WHEN records IS NULL THEN 'not_found'
         WHEN header IS NULL THEN 'empty'

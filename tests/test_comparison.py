@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from posewright.models.forest import RandomForest
 from posewright.models.svm import KernelSvm
@@ -85,6 +86,28 @@ def test_the_summary_is_that_of_six_separate_exact_fits(spark):
     assert_rows(comparison.compare_models(rows, "id", [KernelSvm()]).summary(), [("SVM", 168, 24, 48, *cv, *held_out)])
 
 
+def test_tasks_that_die_halfway_change_no_score(spark):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("This session does not retry tasks.")
+
+    def die_at_first_attempt():
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    def fragile_scan(batches):
+        yield from batches
+        die_at_first_attempt()
+
+    class FragileForest(RandomForest):
+        def fit(self, *arguments):
+            die_at_first_attempt()
+            return super().fit(*arguments)
+
+    rows = samples(spark, *blobs(150, noise=4)).coalesce(2)
+    shaken = comparison.compare_models(rows.mapInArrow(fragile_scan, rows.schema), "id", [FragileForest(trees=15)])
+    assert_rows(shaken.counts, tuples_of(comparison.compare_models(rows, "id", [RandomForest(trees=15)]).counts))
+
+
 def test_the_training_job_reports_and_writes_its_summary(spark, tmp_path, caplog):
     x, y = blobs(100, width=2)
     lines = [f"{a},class {label},{b}" for (a, b), label in zip(x, y)]

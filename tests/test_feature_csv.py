@@ -174,6 +174,13 @@ def test_the_trainer_refuses_a_bad_file(spark, tmp_path, content, error, message
         feature_csv.read_training_data(spark, f"{tmp_path}/features.csv")
 
 
+def test_part_files_must_agree_on_their_features(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("label,a,b\nx,1,2\n")
+    (tmp_path / "two.csv").write_text("label,b,a\nx,1,2\n")
+    with pytest.raises(ValueError, match="different feature columns"):
+        feature_csv.read_training_data(spark, str(tmp_path))
+
+
 def test_samples_without_a_unique_path_are_identified_by_their_place(spark, tmp_path):
     (tmp_path / "f.csv").write_text("filepath,label,a`b\np,10,1\np,10,1\nq,2,NA\nr,,3\n")
     data = feature_csv.read_training_data(spark, f"{tmp_path}/f.csv")

@@ -22,10 +22,11 @@ GREY = RGB[..., :1]
 SMOOTH = np.stack([*np.meshgrid(np.arange(40) * 3, np.arange(24) * 4), np.full((24, 40), 90)], axis=2)
 
 
-def jpeg(spark, source_png: bytes, progressive: bool = False) -> bytes:
+def recode(spark, source_png: bytes, kind: str, progressive: bool = False, raw: bool = False) -> bytes:
+    """Encode a picture again with the JVM's writers. With ``raw``, its channels are written as they are."""
     java = spark._jvm
     image_io, encoded = java.javax.imageio.ImageIO, java.java.io.ByteArrayOutputStream()
-    writer = image_io.getImageWritersByFormatName("jpeg").next()
+    writer = image_io.getImageWritersByFormatName(kind).next()
     stream = java.javax.imageio.stream.MemoryCacheImageOutputStream(encoded)
     settings = java.javax.imageio.plugins.jpeg.JPEGImageWriteParam(None)
     settings.setCompressionMode(2)
@@ -33,11 +34,15 @@ def jpeg(spark, source_png: bytes, progressive: bool = False) -> bytes:
     settings.setProgressiveMode(int(progressive))
     writer.setOutput(stream)
     picture = image_io.read(java.java.io.ByteArrayInputStream(source_png))
-    writer.write(None, java.javax.imageio.IIOImage(picture, None, None), settings)
+    writer.write(None, java.javax.imageio.IIOImage(picture.getRaster() if raw else picture, None, None), settings)
     stream.close()
     return bytes(encoded.toByteArray())
 
 
+def jpeg(spark, source_png: bytes, **options: bool) -> bytes:
+    return recode(spark, source_png, "jpeg", **options)
+
+
 def with_segment(photo: bytes, marker: bytes, body: bytes) -> bytes:
     """Insert a segment after the JFIF header."""
     return photo[:20] + marker + struct.pack(">H", len(body) + 2) + body + photo[20:]
@@ -58,6 +63,7 @@ def test_every_png_colour_type_gives_its_exact_values(spark):
     palette = RANDOM.integers(256, size=(16, 3)).astype(np.uint8)
     cases = {
         "rgb": (png(RGB), RGB),
+        "interlaced": (recode(spark, png(RGB), "png", progressive=True), RGB),
         "gamma": (png(RGB, gAMA=struct.pack(">I", 100_000)), RGB),
         "colour key": (png(RGB, tRNS=struct.pack(">HHH", *RGB[0, 0])), RGB),
         "rgba": (png(np.dstack([RGB, 255 - GREY]), 6), RGB),
@@ -91,9 +97,17 @@ def test_jpeg_values_are_close_and_never_colour_corrected(spark):
         assert np.abs(picture - (SMOOTH[..., :1] if name == "grey" else SMOOTH)).max() <= 4, name
 
 
+def test_a_four_ink_jpeg_is_understood(spark):
+    # Such files store 255 for no ink, so this is full cyan and nothing else.
+    inks = jpeg(spark, png(np.full((8, 8, 4), (0, 255, 255, 255)), 6), raw=True)
+    red, green, blue = pictures_of(spark, {"cyan": inks})["cyan"][0, 0]
+    assert red < 30 and green > 150 and blue > 200
+
+
 def test_a_picture_cut_anywhere_in_its_pixels_fails_and_spares_the_next(spark):
     wholes = {"png": png(RGB), "jpeg": jpeg(spark, png(RGB)), "progressive": jpeg(spark, png(RGB), progressive=True)}
-    endings = {"png": 22, "jpeg": 2, "progressive": 2}
+    wholes["interlaced"] = recode(spark, png(RGB), "png", progressive=True)
+    endings = {"png": 22, "interlaced": 22, "jpeg": 2, "progressive": 2}
     files = {}
     for kind, whole in wholes.items():
         for size in range(1, len(whole) - endings[kind]):
@@ -103,10 +117,10 @@ def test_a_picture_cut_anywhere_in_its_pixels_fails_and_spares_the_next(spark):
         assert statuses == {name: "ok" if name.startswith("whole") else "decode_failed" for name in files}
 
 
-def test_a_header_that_promises_a_huge_picture_is_just_a_bad_file(spark):
-    # Made up: a tiny PNG whose size has been overwritten.
+def test_misleading_headers_are_just_bad_files(spark):
+    # Made up: a tiny PNG whose size has been overwritten, and junk that begins like a wireless bitmap.
     forged = png(RGB)[:16] + struct.pack(">II", 25_000, 25_000) + png(RGB)[24:]
-    assert pictures_of(spark, {"forged": forged}) == {}
+    assert pictures_of(spark, {"forged": forged, "junk": b"\0\0\1\2junk"}) == {}
 
 
 def test_channel_means_describe_the_returned_bytes(spark, tiny_dir):
