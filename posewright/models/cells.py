@@ -26,16 +26,20 @@ CELL = ("set_id", "model", "first", "second", "path")
 CELL_DDL = "set_id string, model string, first int, second int, path string"
 ROUTER_DDL = "cell_rows bigint, depth int, feature array<int>, threshold array<float>, child array<int>"
 
-# A router is grown from about this many rows, and each of its leaves rests on at least a few dozen.
+# A router's sample has this many rows for each full cell's worth, within a bound for the whole sample.
+# Where that bound bites, leaves still rest on a few dozen rows, and a further level divides them.
+SAMPLE_PER_CELL = 512
 ROUTER_SAMPLE_ROWS = 16_384
 MIN_SAMPLE_PER_LEAF = 96
 # Routers aim below the limit, so that sampling error seldom costs another pass.
 TARGET_FILL = 0.7
 # The share of the limit that is kept for context: rows that go to all the cells below a router.
 CONTEXT_FILL = 0.2
-# A task works through about this many rows, cell after cell, unless that would make too many tasks.
+# A task works through about ROWS_PER_TASK rows, cell after cell. Once every core has had its share of
+# tasks they grow instead of multiplying, up to MAX_ROWS_PER_TASK.
 ROWS_PER_TASK = 32_768
-MAX_TASKS_PER_CORE = 64
+TASKS_PER_CORE = 64
+MAX_ROWS_PER_TASK = 8_000_000
 
 _OWN_LEAF = """aggregate(array_repeat(0, depth), 0, (node, step) ->
     if(feature[node] < 0, node, child[node] + int(x[feature[node]] > threshold[node])))"""
@@ -53,8 +57,9 @@ def divide(rows: DataFrame, max_rows: int, wants_context: str) -> tuple[DataFram
         if not crowded.totals["cells"]:
             return rows, levels
         draw = uniform("row_hash", "first", "second", "path")
-        sample = crowded.attach(rows, "row_hash").where(f"{draw} * cell_rows < {ROUTER_SAMPLE_ROWS}")
-        routers = map_cells(sample, crowded.totals["cells"] * ROUTER_SAMPLE_ROWS, _router_grower(max_rows), ROUTER_DDL)
+        sample_rows = f"least({ROUTER_SAMPLE_ROWS}, cell_rows * {SAMPLE_PER_CELL} / {max_rows})"
+        sample = crowded.attach(rows, "row_hash").where(f"{draw} * cell_rows < {sample_rows}")
+        routers = map_cells(sample, crowded.totals["cells"] * SAMPLE_PER_CELL, _router_grower(max_rows), ROUTER_DDL)
         levels.append(Lookup.of(routers, CELL, "cell_rows"))
         is_context = f"{wants_context} AND {draw} * cell_rows < {CONTEXT_FILL * max_rows}"
         rows = _step(rows, levels[-1], f"if({is_context}, {_ALL_LEAVES}, array({_OWN_LEAF}))")
@@ -93,7 +98,8 @@ def deal(rows: DataFrame, row_count: int, offset: str = "0") -> DataFrame:
     The members of a model are dealt to consecutive tasks, where a hash would put several in one.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * min(MAX_TASKS_PER_CORE, math.ceil((row_count + 1) / (cores * ROWS_PER_TASK)))
+    waves = min(TASKS_PER_CORE, row_count // (cores * ROWS_PER_TASK) + 1)
+    tasks = max(cores * waves, row_count // MAX_ROWS_PER_TASK)
     member_number = "second * (second - 1) div 2 + first"
     task = f"int(pmod(hash(set_id, model, path) + {member_number} + {offset}, {tasks})) AS task"
     return rows.selectExpr("*", task).repartitionById(tasks, "task")

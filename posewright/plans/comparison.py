@@ -76,7 +76,8 @@ class Comparison:
             log_table("Cross-validation on the training split", self.fold_scores().orderBy(*self.by, "model", "fold"))
             held_out = self.counts.where("split != 'cv'")
             log_table("Confusion matrices", metrics.wide_confusion_matrix(held_out, [*self.by, "model", "split"]))
-            log_table("Class reports", self.class_report())
+            in_order = [*self.by, "model", "split", F.expr("row_type != 'class'"), "label"]
+            log_table("Class reports", self.class_report().orderBy(*in_order))
             ranked = metrics.rank_models(self.summary(), self.by).orderBy(*self.by, "model_rank")
             log_table("Summary, best validation accuracy first", ranked)
         return self

@@ -10,6 +10,7 @@ from posewright.models.kernel_map import kernel_features
 from posewright.models.svm import KernelSvm
 from posewright.models.training import class_labels, fit_table
 from posewright.operators.features import identified_poses
+from posewright.operators.metrics import rank_models
 from posewright.operators.samples import gather_features, labelled, list_as_features, with_collection
 from posewright.operators.splits import FOLDS, SplitDesign
 from posewright.plans import classification, comparison
@@ -82,6 +83,11 @@ def held_out_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_fits(spark, data_dir).class_report()
 
 
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models ranked by validation accuracy, straight from the feature table and without any CSV."""
+    return rank_models(comparison.compare_models(select_features(spark, data_dir), "filepath").summary())
+
+
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feature table as CSV and run the whole training job on that file."""
     folder = scratch_path(spark, "comparison")

@@ -172,6 +172,11 @@ def test_both_models_do_well_on_the_feature_table(spark, data_dir, labelled_coun
         assert fold["scored_rows"] == train_size // 5 + (fold["fold"] < train_size % 5) == train_size - fold["fit_rows"]
 
 
+def test_a_trip_through_csv_changes_no_score(spark, awkward_dir):
+    direct = queries.compare_models(spark, awkward_dir).drop("model_rank")
+    assert_rows(direct, tuples_of(queries.train_and_compare_models(spark, awkward_dir)))
+
+
 def test_held_out_matrices_are_dense_and_explain_their_scores(spark, tiny_dir):
     cells = rows_of(queries.evaluate_split(spark, tiny_dir))
     split_sizes = {row[:2]: row[2] for row in tuples_of(preparation.split_sizes(spark, tiny_dir))}
