@@ -3,7 +3,7 @@
 A crowded cell gets a *router*: a small balanced tree whose thresholds come from a sample of the
 cell. All the cell's rows are then sent through it in the JVM and counted again, and cells that are
 still crowded get a router in turn. Only the thresholds rest on a sample; every row is trained on.
-This is the tree decomposition of Chang et al. (2010), used here for forests as well.
+The idea follows the tree decomposition for SVMs of Chang et al. (2010), and serves forests as well.
 """
 
 from __future__ import annotations

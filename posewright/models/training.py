@@ -27,7 +27,7 @@ LEARNERS = (KernelSvm(), RandomForest())
 
 # The most rows that are fitted in one piece: about 10 MB of pose features, and a few seconds of work.
 CELL_ROWS = 16_384
-# Both models cost at least the square of the class count; more classes mean that the label is no class.
+# The SVM has a member for every pair of classes. More labels than this are most likely ids or measurements.
 MAX_CLASSES = 1_000
 
 

@@ -1,6 +1,6 @@
 """The folder that all machines of the cluster share, and the few file operations jobs need on it.
 
-Intermediate results go there, never to an executor's disk, so a lost executor loses nothing.
+Results whose lineage is cut go there, so a lost executor takes nothing that Spark cannot compute again.
 """
 
 from __future__ import annotations
