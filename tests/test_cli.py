@@ -35,6 +35,15 @@ def test_from_folders_to_summary_to_predictions(spark, tmp_path):
     assert read("predicted", "count_if(predicted = label)") == [(2 * 39,)]
 
 
+def test_training_with_state_fits_nothing_the_second_time(spark, tmp_path):
+    (tmp_path / "features.csv").write_text("label,a\n" + "".join(f"{n % 2},{n % 2 + n / 100}\n" for n in range(40)))
+    paths = {"features": "features.csv", "summary": "summary", "state": "state"}
+    for _ in range(2):
+        main(["--quiet", "train", *(f"--{option}={tmp_path}/{name}" for option, name in paths.items())])
+        assert len(list(tmp_path.glob("state/*/counts/commit_no=*"))) == 4
+    assert tuples_of(spark.read.csv(f"{tmp_path}/summary", header=True).select("test_accuracy")) == [("1.0",)] * 2
+
+
 def test_a_refused_input_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not exist"):
         main(["--quiet", "train", "--features", f"{tmp_path}/absent.csv", "--summary", f"{tmp_path}/summary"])
