@@ -49,10 +49,10 @@ def materialize_and_measure(
     return materialize(observed.selectExpr(*keep) if keep else observed), observation.get
 
 
-def materialize_columns(frame: DataFrame) -> DataFrame:
+def materialize_columns(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet: for large results of which later steps read only some columns."""
     path = scratch_path(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
 
 
