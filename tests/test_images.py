@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import struct
 import sys
+import zlib
 from types import SimpleNamespace
 
 import numpy as np
@@ -12,7 +13,8 @@ from posewright.operators import detection, images
 from posewright.operators.detection import DetectorOptions
 from posewright.operators.pose_network import NetworkDetector
 from posewright.queries import images as queries
-from posewright.sources.image_folders import list_image_folders, with_content
+from posewright.sources.files import facts_of
+from posewright.sources.image_folders import list_image_folders, list_whole_roots, with_content
 from tests.builders import plain_png, png
 from tests.comparing import rows_of, tuples_of
 
@@ -123,6 +125,39 @@ def test_misleading_headers_are_just_bad_files(spark):
     assert pictures_of(spark, {"forged": forged, "junk": b"\0\0\1\2junk"}) == {}
 
 
+def test_a_sound_picture_of_any_size_is_ok(spark):
+    side, tiny = 27_000, png([[0]], 0, 1)
+    pixels = b"IDAT" + zlib.compress(bytes(side * (1 + side // 8)), 1)
+    header = b"IHDR" + struct.pack(">II", side, side) + tiny[24:29]
+    chunks = (struct.pack(">I", len(body) - 4) + body + struct.pack(">I", zlib.crc32(body)) for body in (header, pixels))
+    decoded = images.decode(frame_of(spark, {"huge": tiny[:8] + b"".join(chunks) + tiny[-12:]}))
+    assert tuples_of(decoded.select("status", "image.height", "image.width")) == [("ok", side, side)]
+
+
+def test_the_orientation_is_found_wherever_the_header_holds_it(spark):
+    def exif(turn: int, offset: int = 8, entries_before: int = 0) -> bytes:
+        entries = struct.pack(">HHII", 0x0100, 4, 1, 0) * entries_before + struct.pack(">HHIHH", 0x0112, 3, 1, turn, 0)
+        return b"Exif\0\0" + struct.pack(">2sHI", b"MM", 42, offset).ljust(offset) + struct.pack(">H", entries_before + 1) + entries
+
+    photo = jpeg(spark, png(RGB))
+    turned, late = with_segment(photo, b"\xff\xe1", exif(6)), with_segment(photo, b"\xff\xe1", exif(3))
+    for _ in range(2):
+        late = with_segment(late, b"\xff\xfe", bytes(60_000))
+    # Made up: the last four headers are deliberately misleading or damaged.
+    files = {
+        "late": (late, 3),
+        "offset": (with_segment(photo, b"\xff\xe1", exif(8, offset=26)), 8),
+        "many entries": (with_segment(photo, b"\xff\xe1", exif(5, entries_before=40)), 5),
+        "after other data": (with_segment(turned, b"\xff\xff\xe1", b"<xmp/>"), 6),
+        "inside a comment": (with_segment(photo, b"\xff\xfe", turned[20:60]), 1),
+        "out of range": (with_segment(photo, b"\xff\xe1", exif(9)), 1),
+        "cut off": (with_segment(photo, b"\xff\xe1", exif(6)[:-5]), 1),
+        "no jpeg": (png(RGB, eXIf=exif(6)[6:]), 1),
+    }
+    decoded = images.decode(frame_of(spark, {name: content for name, (content, _) in files.items()}))
+    assert dict(tuples_of(decoded.select("filepath", "image.orientation"))) == {name: files[name][1] for name in files}
+
+
 def test_channel_means_describe_the_returned_bytes(spark, tiny_dir):
     converted = rows_of(queries.images_to_rgb(spark, tiny_dir))
     sizes = {row["filepath"]: (row["height"], row["width"]) for row in converted}
@@ -157,6 +192,20 @@ def test_broken_links_and_names_that_are_no_text_do_not_stop_a_listing(spark, tm
     assert tuples_of(decoded) == [("c/tree/gone.png", "missing_or_empty"), ("c/tree/s\\xe9ance.png", "ok")]
 
 
+def test_looping_links_pipes_and_vanished_files_become_failed_rows(spark, tmp_path):
+    (tmp_path / "a/b").mkdir(parents=True)
+    (tmp_path / "a/loop.jpg").symlink_to(tmp_path / "a/loop.jpg")
+    (tmp_path / "a/b/back").symlink_to(tmp_path)
+    os.mkfifo(tmp_path / "pipe.png")
+    for name in ("a/b/deep.png", "a/vanishing.png"):
+        (tmp_path / name).write_bytes(plain_png())
+    listing = list_whole_roots(spark, {"c": str(tmp_path)})
+    (tmp_path / "a/vanishing.png").unlink()
+    expected = dict.fromkeys(["c/a/loop.jpg", "c/a/vanishing.png", "c/pipe.png"], "missing_or_empty")
+    assert dict(tuples_of(images.decode(listing).select("filepath", "status"))) == expected | {"c/a/b/deep.png": "ok"}
+    assert facts_of(f"{tmp_path}/a/vanishing.png") == (0, None)
+
+
 def test_missing_and_ambiguous_roots_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_image_folders(spark, str(tmp_path / "absent"), ["tree"])
