@@ -5,6 +5,7 @@ Results whose lineage is cut go there, so a lost executor takes nothing that Spa
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -78,6 +79,19 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in joined.split("\0"))
 
 
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many paths ``find`` would return."""
+    file_system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    return len(file_system.globStatus(location) or ())
+
+
+def file_sizes(spark: SparkSession, pattern: str, up_to: float = math.inf) -> dict[str, int]:
+    """The full paths of the files that match a glob ``pattern`` and hold ``up_to`` bytes, with their sizes."""
+    file_system, location = _locate(spark, pattern)
+    found = (status for status in file_system.globStatus(location) or () if status.getLen() <= up_to and status.isFile())
+    return {re.sub("^file:/+", "/", status.getPath().toString()): status.getLen() for status in found}
+
+
 def size_of(spark: SparkSession, path: str) -> int | None:
     """The bytes in a file or below a folder; None if there is no such path."""
     file_system, location = _locate(spark, path)

@@ -8,14 +8,21 @@ in which the record started.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Mapping
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posewright.functions import csv_text
 from posewright.runtime.shaping import Lookup
+from posewright.runtime.shipping import ship_python
 from posewright.runtime.storage import materialize_columns
+from posewright.sources.files import lines_between
 
 CHUNK_LINES = 4_096
+BLOCK_BYTES = 64 << 20
 
 # The path of the file that a row of a text scan comes from, without Spark's percent-encoding.
 CSV_PATH = "regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^file:/+', '/') AS csv_path"
@@ -26,13 +33,37 @@ _SO_FAR = "OVER (PARTITION BY csv_path ORDER BY chunk)"
 _BEFORE = "OVER (PARTITION BY csv_path ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
+def scanned_lines(scan: DataFrame) -> DataFrame:
+    """``(csv_path, block, value)`` for each line of a text scan; ``block`` is where its split starts."""
+    return scan.selectExpr(CSV_PATH, "_metadata.file_block_start AS block", "value")
+
+
+def hidden_lines(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """Like ``scanned_lines``, for files whose names Spark's scans pass over. Each task reads a block."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, start, end in (block for batch in batches for block in zip(*batch.to_pydict().values())):
+            for lines in batched(lines_between(path, start, end), CHUNK_LINES):
+                yield pa.record_batch({"csv_path": [path] * len(lines), "block": [start] * len(lines), "value": lines})
+
+    ship_python(spark)
+    blocks = [(path, at, at + BLOCK_BYTES) for path, size in sizes.items() for at in range(0, size, BLOCK_BYTES)]
+    dealt = spark.createDataFrame(blocks, "csv_path string, start long, end long").repartition(len(blocks))
+    lines = dealt.mapInArrow(read, "csv_path string, block long, value binary")
+    return lines.withColumn("value", F.col("value").cast("string"))
+
+
 def cut_between_records(lines: DataFrame) -> DataFrame:
-    """``(csv_path, piece, content)`` from a text scan. Pieces count from 1, and each starts with the header."""
+    """``(csv_path, piece, content)`` from lines as read. Pieces count from 1, and each starts with the header."""
     chunks = materialize_columns(_chunks(lines))
-    layout = Lookup.of(_layout(chunks.drop("content")), _CHUNK, continued="count_if(lead > 0)")
+    flags = chunks.selectExpr("* EXCEPT (content, first_record)", "first_record IS NOT NULL AS has_record")
+    layout = Lookup.of(_layout(flags), _CHUNK, continued="count_if(lead > 0)")
+    header = F.expr("min_by(first_record, chunk) FILTER (WHERE first_record IS NOT NULL) AS header")
+    headers = Lookup.of(chunks.groupBy("csv_path").agg(header, F.expr("count(*) AS chunks")), ["csv_path"], "chunks")
     placed = layout.attach(chunks.selectExpr(*_CHUNK, "content"))
-    pieces = placed.where("piece IS NOT NULL")
-    pieces = pieces.selectExpr(*_CHUNK, "piece", "head || substr(content, lead + 1) AS content")
+    pieces = headers.attach(placed.where("piece IS NOT NULL"), "chunk").selectExpr(
+        *_CHUNK, "piece", "if(after_header, header || '\\r\\n', '') || substr(content, lead + 1) AS content"
+    )
     if layout.totals["continued"]:
         in_order = "sort_array(collect_list((chunk, left(content, lead) AS part))).part"
         tails = placed.where("owner IS NOT NULL").groupBy("csv_path", "owner")
@@ -43,9 +74,7 @@ def cut_between_records(lines: DataFrame) -> DataFrame:
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
-    numbered = lines.selectExpr(
-        CSV_PATH, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS line", "value"
-    )
+    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS line")
     chunks = numbered.groupBy("csv_path", F.expr(f"struct(block, line div {CHUNK_LINES} AS lines) AS chunk")).agg(
         F.expr("array_join(sort_array(collect_list((line, value))).value, '\\n') || '\\n' AS content")
     )
@@ -75,14 +104,14 @@ def _layout(chunks: DataFrame) -> DataFrame:
         f"max(if(lead < characters, chunk, NULL)) {_BEFORE} AS previous",
         f"max(if(lead < characters, chunk, NULL)) {_FILE} AS final",
         f"max_by(ends_inside, chunk) {_FILE} AS never_closed",
-        f"min(if(first_record IS NULL, NULL, (chunk, first_record))) {_FILE} AS header",
+        f"min(if(has_record, chunk, NULL)) {_FILE} AS header_chunk",
     )
-    is_piece = "lead < characters AND chunk >= coalesce(header.chunk, final)"
+    is_piece = "lead < characters AND chunk >= coalesce(header_chunk, final)"
     return context.selectExpr(
         *_CHUNK,
         "lead",
         # The start of a record that never ends is enough to refuse its file; the rest could be of any size.
         "if(lead > 0 AND NOT (never_closed AND previous = final), previous, NULL) AS owner",
         f"if({is_piece}, int(count_if({is_piece}) {_SO_FAR}), NULL) AS piece",
-        "if(chunk > header.chunk, header.first_record || '\\r\\n', '') AS head",
+        "chunk > header_chunk AS after_header",
     )

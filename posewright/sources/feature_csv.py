@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from posewright.functions import csv_text
-from posewright.functions.paths import filename_of
 from posewright.functions.sql import over, text, texts
 from posewright.runtime import storage
 from posewright.runtime.shaping import Lookup, compute_once
@@ -24,6 +24,8 @@ from posewright.sources import csv_pieces
 
 # A file up to this size is parsed by one task. A larger one is cut into pieces.
 WHOLE_FILE_BYTES = 16 << 20
+# Equal records are numbered by tasks that each take this many.
+COPIES_PER_TASK = 100_000
 
 # Why a file is refused, in the order in which the reasons are tested.
 REFUSALS = {
@@ -52,21 +54,25 @@ def parse_contents(files: DataFrame) -> DataFrame:
 
 
 def parse_paths(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Parse files, or folders of part files. A path that holds no text at all still gets a row with its status."""
-    sizes = {path: storage.size_of(spark, path) for path in ([paths] if isinstance(paths, str) else paths)}
-    readable = [storage.literal_path(path) for path, size in sizes.items() if size]
-    blank = [(path, None if size is None else "") for path, size in sizes.items() if not size]
-    is_small = f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
-    parsed = []
-    if blank or not readable:
-        parsed.append(parse_contents(spark.createDataFrame(blank, "csv_path string, content string")))
-    if readable:
+    """Parse files, or folders of part files. Every file gets a row with its status, as does a path without any.
+
+    In a folder, a name that starts with ``_`` or ``.`` counts only if it ends in ``.csv``; the others are markers.
+    """
+    blank, hidden, scanned = _list_files(spark, [paths] if isinstance(paths, str) else paths)
+    readable, is_small = list(map(storage.literal_path, scanned)), f"_metadata.file_size <= {WHOLE_FILE_BYTES}"
+    parsed, lines = [], []
+    if blank or not (hidden or scanned):
+        parsed.append(parse_contents(spark.createDataFrame(list(blank.items()), "csv_path string, content string")))
+    if scanned:
         small = spark.read.text(readable, wholetext=True).where(is_small)
         parsed.append(parse_contents(small.selectExpr(csv_pieces.CSV_PATH, "value AS content")))
-    if any(size and size > WHOLE_FILE_BYTES for size in sizes.values()):
+    if any(size > WHOLE_FILE_BYTES for size in scanned.values()):
         large = spark.read.text(readable, lineSep="\n").where(f"NOT {is_small}")
         if not large.isEmpty():
-            parsed.append(_parse_in_pieces(csv_pieces.cut_between_records(large)))
+            lines.append(csv_pieces.scanned_lines(large))
+    if hidden:
+        lines.append(csv_pieces.hidden_lines(spark, hidden))
+    parsed += [_parse_in_pieces(csv_pieces.cut_between_records(some)) for some in lines]
     return reduce(DataFrame.unionByName, parsed)
 
 
@@ -107,13 +113,14 @@ def read_training_data(spark: SparkSession, path: str) -> TrainingData:
     """Read one CSV, a file or a folder of parts, as samples. Raises if it is missing or refused.
 
     The text is parsed once; validation happens in the pass that stores the numbers. ``filepath``
-    identifies a sample if it is filled and unique, so that splits do not depend on the order of the
-    records; otherwise its place in its file does. Labels that are all integers become numbers.
+    identifies a sample if it is filled and unique, and its content does otherwise, so splits depend
+    neither on the order of the records nor on the files' names. Labels that are all integers become numbers.
     """
     names_once = "if(coalesce(record_no, 1) = 1, to_json(feature_names), NULL)"
     records, found = storage.materialize_and_measure(
         _records(parse_paths(spark, path), None, "posexplode_outer"),
-        keep=("csv_path", "record_no", "filepath", "label", "features"),
+        keep=("record_no", "filepath", "label", "features"),
+        record_count="count(record_no)",
         refusal="coalesce(min(nullif(status, 'ok')), '')",
         same_columns=f"min({names_once}) <=> max({names_once})",
         features=f"coalesce(min({names_once}), '[]')",
@@ -125,12 +132,49 @@ def read_training_data(spark: SparkSession, path: str) -> TrainingData:
     if not found["same_columns"]:
         raise ValueError(f"The part files of {path} have different feature columns.")
 
-    records = records.where("record_no IS NOT NULL")
-    total, identified = records.selectExpr("count(*)", "count(DISTINCT filepath)").first()
-    sample_id = "filepath" if identified == total else f"concat({filename_of('csv_path')}, ':', record_no)"
     label = "bigint(label)" if found["integer_labels"] else "label"
-    samples = records.selectExpr(f"{sample_id} AS sample_id", f"{label} AS label", "features")
-    return TrainingData(samples, json.loads(found["features"]), total)
+    records = records.where("record_no IS NOT NULL").selectExpr("filepath", f"{label} AS label", "features")
+    return TrainingData(_identified(records), json.loads(found["features"]), found["record_count"])
+
+
+def _list_files(spark: SparkSession, paths: Sequence[str]) -> tuple[dict, dict, dict]:
+    """The content (null or empty) of blank paths, the sizes of hidden files, and the sizes of paths to scan."""
+    blank, hidden, scanned = {}, {}, {}
+    for path in paths:
+        size, pattern = storage.size_of(spark, path), storage.literal_path(path)
+        if not storage.is_file(spark, path):
+            empty = {name: "" for name in storage.file_sizes(spark, f"{pattern}/[^_.]*", up_to=0)}
+            own = storage.file_sizes(spark, f"{pattern}/[_.]*.csv")
+            has_parts = storage.count_matches(spark, path, "[^_.]*") > len(empty)
+        elif path.rsplit("/", 1)[-1].startswith(("_", ".")):
+            empty, own, has_parts = {}, storage.file_sizes(spark, pattern), False
+        else:
+            empty, own, has_parts = {}, {}, size > 0
+        blank |= empty | {name: "" for name in own if not own[name]}
+        hidden |= {name: own[name] for name in own if own[name]}
+        if has_parts:
+            scanned[path] = size
+        elif not (empty or own):
+            blank[path] = None if size is None else ""
+    return blank, hidden, scanned
+
+
+def _identified(records: DataFrame) -> DataFrame:
+    """Replace ``filepath`` by ``sample_id``: itself if it is unique, else a digest and a number among equal records."""
+    counts = records.groupBy("filepath").agg(F.expr("count(*) AS uses")).where("filepath IS NULL OR uses > 1")
+    unclear = Lookup.of(counts, ["filepath"], "uses", paths="count(*)")
+    if not unclear.totals["paths"]:
+        return records.withColumnRenamed("filepath", "sample_id")
+    marked = unclear.attach(records, "spark_partition_id()", "left")
+    equal = marked.where("uses IS NOT NULL").groupBy(records.columns).agg(F.expr("count(*) AS copies"))
+    parts = equal.selectExpr("*", f"explode(sequence(1, copies, {COPIES_PER_TASK})) AS first").hint("rebalance")
+    numbered = parts.selectExpr(
+        "*",
+        "sha2(to_json(struct(filepath, label, features)), 256) AS digest",
+        f"explode(sequence(first, least(copies, first + {COPIES_PER_TASK - 1}))) AS copy",
+    )
+    named = marked.where("uses IS NULL").selectExpr("filepath AS sample_id", "label", "features")
+    return storage.materialize(named.union(numbered.selectExpr("concat(digest, ':', copy)", "label", "features")))
 
 
 def _records(parsed: DataFrame, features: Sequence[str] | None, explode: str) -> DataFrame:

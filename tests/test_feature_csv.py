@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from posewright.functions.csv_text import MISSING_MARKERS
+from posewright.plans.comparison import assign
 from posewright.plans.loading import load_feature_files
 from posewright.queries import feature_files as queries
 from posewright.queries.preparation import FEATURE_VECTORS_SQL
@@ -135,6 +136,18 @@ def test_random_files_from_paths_whole_and_in_pieces(spark, tmp_path, monkeypatc
     assert_read_correctly(feature_csv.parse_paths(spark, list(files)), files)
 
 
+def test_hidden_and_empty_files_are_read_like_any_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "BLOCK_BYTES", 40)
+    names = ["_f.csv", ".g.csv", "plain.csv", "_h.csv", "_i.csv"]
+    files = {f"{tmp_path}/{name}": content for name, content in zip(names, random_texts(5))}
+    files |= {f"{tmp_path}/empty.csv": "", f"{tmp_path}/_empty.csv": "", f"{tmp_path}/_one.csv": "label,a\nx,1\ny,2"}
+    for path, content in (files | {f"{tmp_path}/_SUCCESS": "", f"{tmp_path}/.note": "no table"}).items():
+        with open(path, "w", encoding="utf-8", newline="") as file:
+            file.write(content)
+    assert_read_correctly(feature_csv.parse_paths(spark, str(tmp_path)), files)
+    assert feature_csv.read_training_data(spark, f"{tmp_path}/_one.csv").sample_count == 2
+
+
 def test_queries_on_the_table_of_files(spark, data_dir):
     files = dict(zip(*pq.read_table(f"{data_dir}/feature_csv_files.parquet").to_pydict().values()))
     report, cells = read_by_hand(files)
@@ -181,7 +194,7 @@ def test_part_files_must_agree_on_their_features(spark, tmp_path):
         feature_csv.read_training_data(spark, str(tmp_path))
 
 
-def test_samples_without_a_unique_path_are_identified_by_their_place(spark, tmp_path):
+def test_samples_without_a_unique_path_are_still_told_apart(spark, tmp_path):
     (tmp_path / "f.csv").write_text("filepath,label,a`b\np,10,1\np,10,1\nq,2,NA\nr,,3\n")
     data = feature_csv.read_training_data(spark, f"{tmp_path}/f.csv")
     assert (data.features, data.sample_count) == (["a`b"], 4)
@@ -189,6 +202,17 @@ def test_samples_without_a_unique_path_are_identified_by_their_place(spark, tmp_
     assert data.samples.select("sample_id").distinct().count() == 4
 
 
+def test_two_exports_with_unclear_paths_are_split_alike(spark, tmp_path):
+    rows = spark.range(200).selectExpr("if(id < 9, 'NA', id div 2 || '') AS filepath", "id % 2 AS label", "id div 4 AS a")
+    rows = rows.union(spark.range(50).selectExpr("'p' || id", "id % 2", "id"))
+    splits = []
+    for parts in (1, 5):
+        write_csv(rows.repartition(parts), f"{tmp_path}/{parts}")
+        splits.append(tuples_of(assign(feature_csv.read_training_data(spark, f"{tmp_path}/{parts}").samples, "sample_id")))
+    assert splits[0] == splits[1] and len({row[0] for row in splits[0]}) == 250
+    assert {f"p{n}" for n in range(50)} < {row[0] for row in splits[0]}
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_a_written_table_comes_back_exactly(spark, request, tables):
     folder = request.getfixturevalue(tables)
