@@ -11,6 +11,7 @@ from posewright.functions.paths import filename_of
 from posewright.functions.sql import utc_day
 from posewright.operators.features import feature_columns
 from posewright.operators.poses import current_detections
+from posewright.runtime.shaping import Lookup
 from posewright.sources.stored_table import StoredTable
 
 
@@ -26,7 +27,8 @@ def merge_detections(table: StoredTable, detections: DataFrame) -> None:
     """
     newest = current_detections(detections)
     if table.exists():
-        stored = table.read(with_deleted=True).selectExpr("filepath", "struct(detected_at, detection_id) AS stored")
+        stored = table.read(with_deleted=True, only=Lookup.of(detections.select("filepath").distinct(), ["filepath"]))
+        stored = stored.selectExpr("filepath", "struct(detected_at, detection_id) AS stored")
         newest = newest.join(stored, "filepath", "left")
         newest = newest.where("stored IS NULL OR struct(detected_at, detection_id) > stored")
     changes = newest.selectExpr(

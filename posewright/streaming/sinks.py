@@ -23,8 +23,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# A table of running totals is folded after so many batches, so that reading it does not get ever slower.
-BATCHES_PER_COMPACTION = 50
 
 
 def write_tables(
@@ -51,8 +49,6 @@ def write_tables(
             batch = materialize(batch)
         for table, derive in missing.items():
             table.commit(derive(batch), number)
-            if table.key and (number + 1) % BATCHES_PER_COMPACTION == 0:
-                table.compact()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write).outputMode("update").trigger(**trigger)
