@@ -1,4 +1,4 @@
-"""The command line: ``python -m posewright {extract,train,run,fit,predict}``."""
+"""The command line: ``python -m posewright {extract,train,run,fit,tune,predict,classify}``."""
 
 from __future__ import annotations
 
@@ -6,25 +6,27 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from posewright.models.fitted import FittedModels
-from posewright.models.training import fit
+from posewright.models.training import fit, standard_learners
 from posewright.operators.outcomes import PoseSource
 from posewright.operators.pose_network import pose_network
-from posewright.plans.classification import classify_csv
+from posewright.plans.classification import classify_csv, classify_images
 from posewright.plans.comparison import train_and_compare
 from posewright.plans.end_to_end import summarize_folders
 from posewright.plans.extraction import extract_folders, failed_images
 from posewright.plans.incremental import extract_resumably
-from posewright.plans.reporting import logger
+from posewright.plans.reporting import logger, write_reports
 from posewright.plans.resumable_comparison import compare_resumably
+from posewright.plans.tuning import Grid, tune
 from posewright.runtime.session import build_session
 from posewright.skeleton import DEFAULT_CLASSES
 from posewright.sources.csv_output import write_csv
 from posewright.sources.feature_csv import read_training_data
-from posewright.sources.image_folders import list_image_folders
+from posewright.sources.image_folders import list_image_folders, list_whole_roots
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,7 +44,9 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     poses = _pose_source(spark, options)
     if options.state:
         files = list_image_folders(spark, options.roots, options.classes)
-        extraction = extract_resumably(files, poses, options.state, options.features, options.classes)
+        extraction = extract_resumably(
+            files, poses, options.state, options.features, options.classes, images_per_step=options.images_per_step
+        )
     else:
         extraction = extract_folders(spark, options.roots, poses, options.features, options.classes)
     if options.failures:
@@ -51,22 +55,32 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the SVM and the forest on a feature CSV."""
+    learners = standard_learners(options.max_fit_rows)
     if options.state:
         samples = read_training_data(spark, options.features).samples
-        compare_resumably(samples, "sample_id", options.state, options.summary)
+        compare_resumably(samples, "sample_id", options.state, options.summary, learners)
     else:
-        train_and_compare(spark, options.features, options.summary)
+        train_and_compare(spark, options.features, options.summary, learners)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract, then compare."""
-    summarize_folders(spark, options.roots, _pose_source(spark, options), options.output, options.classes)
+    learners = standard_learners(options.max_fit_rows)
+    summarize_folders(spark, options.roots, _pose_source(spark, options), options.output, options.classes, learners)
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit both models on all labelled records of a feature CSV and save them."""
     data = read_training_data(spark, options.features)
-    fit(data.samples, features=data.features).save(options.models)
+    fit(data.samples, standard_learners(options.max_fit_rows), features=data.features).save(options.models)
+
+
+def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Try a grid of settings on a feature CSV and save each model's best."""
+    data, bound = read_training_data(spark, options.features), options.max_fit_rows
+    svm, forest = (replace(one, max_fit_rows=bound or one.max_fit_rows) for one in (Grid.svm, Grid.forest))
+    grid = Grid(options.svm_costs, options.gamma_factors, options.max_depths, svm, forest)
+    write_reports(options.models, {"candidates": tune(data.samples, "sample_id", options.models, grid, data.features)})
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,6 +88,11 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     write_csv(classify_csv(spark, options.features, FittedModels.load(spark, options.models)), options.output)
 
 
+def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Classify all photos below some folders with saved models."""
+    classify_images(list_whole_roots(spark, options.roots), _pose_source(spark, options), options.models, options.output)
+
+
 def _pose_source(spark: SparkSession, options: argparse.Namespace) -> PoseSource:
     if options.detections:
         return spark.read.parquet(options.detections)
@@ -83,7 +102,7 @@ def _pose_source(spark: SparkSession, options: argparse.Namespace) -> PoseSource
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="posewright", description="Pose features and classifier comparison on Spark.")
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
-    parser.add_argument("--quiet", action="store_true", help="skip the reports")
+    parser.add_argument("--quiet", action="store_true", help="write the reports without printing them")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(function, **paths: str) -> argparse.ArgumentParser:
@@ -97,13 +116,22 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--failures", metavar="PATH", help="CSV of failed images to write")
     train = command(_train, features="feature CSV to read", summary="summary CSV to write")
     run = command(_run, output="folder for the feature, failure and summary CSVs")
-    command(_fit, features="feature CSV to read", models="folder to save the models in")
+    fits = command(_fit, features="feature CSV to read", models="folder to save the models in")
+    tunes = command(_tune, features="feature CSV to read", models="folder to save the best models in")
+    for name, kind in {"svm_costs": float, "gamma_factors": float, "max_depths": int}.items():
+        flag = f"--{name.replace('_', '-')}"
+        tunes.add_argument(flag, nargs="+", type=kind, default=getattr(Grid, name), metavar="N", help="values to try")
     command(_predict, features="feature CSV to read", models="folder of saved models", output="CSV to write")
+    classify = command(_classify, models="folder of saved models", output="new folder for predictions and failures")
+    for learns in (train, run, fits, tunes):
+        learns.add_argument("--max-fit-rows", type=int, metavar="N", help="fit each classifier on a sample of N rows")
+    extract.add_argument("--images-per-step", type=int, metavar="N", help="with --state, save after every N images")
     for resumable in (extract, train):
         resumable.add_argument("--state", metavar="PATH", help="keep progress here and continue from it")
-    for reads_images in (extract, run):
-        reads_images.add_argument("roots", nargs="+", help="dataset roots, each with a folder per class")
-        reads_images.add_argument("--classes", nargs="+", default=DEFAULT_CLASSES, help="class folders, in order")
+    for labelled in (extract, run):
+        labelled.add_argument("--classes", nargs="+", default=DEFAULT_CLASSES, help="class folders, in order")
+    for reads_images in (extract, run, classify):
+        reads_images.add_argument("roots", nargs="+", help="dataset roots")
         source = reads_images.add_mutually_exclusive_group(required=True)
         source.add_argument("--network", metavar="MODEL", help="pose landmark model (.task) to run")
         source.add_argument("--detector", metavar="MODULE:NAME", help="your own detector factory")

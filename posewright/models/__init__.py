@@ -1,7 +1,6 @@
-"""Classifiers that are fitted by grouping and kept as tables.
+"""Classifiers that Spark trains where the rows lie, each with the preprocessing of its own training set.
 
-A model is an ensemble of voting *members*: the groves of a forest, or the class pairs of an SVM.
-A member's training rows are divided into *cells* of bounded size (``cells``), each cell is fitted
-by one task (``forest``, ``svm``), and the fitted cells are the rows of a table (``training``). One
-job can thus fit a single huge training set, thousands of small ones, or any mixture of the two.
+``svm`` exchanges gradients over a kernel map, and ``forest`` is MLlib's, which exchanges histograms.
+``training`` prepares the sets and fits both; ``fitted`` applies, saves and loads them. ``grouped_forest``
+grows the forests of any number of groups in one job, which MLlib cannot.
 """

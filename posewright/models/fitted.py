@@ -4,86 +4,71 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 
-import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from posewright.functions.sql import names, text
-from posewright.models import scoring
-from posewright.models.cells import CELL
+from posewright.functions.sql import text
 from posewright.models.forest import RandomForest
-from posewright.models.inputs import label_id_of, model_inputs, set_id_of
-from posewright.models.learner import Learner, Member
-from posewright.models.svm import KernelSvm
+from posewright.models.inputs import TrainingSets, input_of, label_id_of
+from posewright.models.learner import Learner, Model
+from posewright.models.svm import KernelSvm, SvmModel
 from posewright.operators.samples import gather_features, labelled
 from posewright.runtime import storage
 from posewright.runtime.shaping import Lookup
-from posewright.runtime.shipping import ship_python
-
-# Models up to this measured size are broadcast.
-BROADCAST_MODEL_BYTES = 128 << 20
 
 LEARNER_TYPES = {kind.__name__: kind for kind in (KernelSvm, RandomForest)}
 
 
-@dataclass
+@dataclass(frozen=True)
 class FittedModels:
-    """One model for each learner and training set.
-
-    ``sets`` has each set's labels and preprocessing, ``routers`` leads rows to cells, and ``parts``
-    has the fitted cells. ``features`` names the inputs in order, if the training table named them.
-    """
+    """Each learner with its model. ``features`` names the inputs in order, if the training table named them."""
 
     learners: tuple[Learner, ...]
-    by: tuple[str, ...]
+    models: tuple[Model, ...]
     features: tuple[str, ...]
-    sets: Lookup
-    routers: list[Lookup]
-    parts: Lookup
-
-    @property
-    def size_bytes(self) -> int:
-        return sum(table.size_bytes for table in (self.parts, *self.routers))
+    sets: TrainingSets
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Each sample once for every model, with ``model`` and ``predicted`` in place of its features.
 
-        Samples have a ``features`` array or the named feature columns, and among their other columns
-        one that identifies them. The label with the most votes wins, the first label breaking ties.
+        Samples have a ``features`` array or the named feature columns, and are scored where they lie.
         Samples of a group that had no training rows have no model and are left out.
         """
-        learners = {learner.name: learner for learner in self.learners}
-        inputs = model_inputs(self._with_parameters(samples), self.learners, None)
-        if self.size_bytes <= BROADCAST_MODEL_BYTES:
-            winners = scoring.vote_in_place(inputs, learners, self._broadcast)
-        else:
-            winners = self.sets.attach(scoring.vote_in_cells(inputs, learners, self.parts.table, self.routers))
-        return winners.selectExpr("sample.*", "model", "labels[label_id] AS predicted")
+        return self.predict_side_by_side(samples).selectExpr("* EXCEPT (classes)", "explode_outer(classes) AS (model, predicted)")
+
+    def predict_side_by_side(self, samples: DataFrame) -> DataFrame:
+        """Each sample once, with ``classes``, a map from each model's name to its label, in place of its features."""
+        rows, entries = self._rows_to_score(samples), []
+        for learner, model in zip(self.learners, self.models):
+            # The last model leaves the wide columns behind.
+            kept = "* EXCEPT (features, fills, scales)" if learner is self.learners[-1] else "*"
+            rows = model.classify(rows.selectExpr(kept, input_of(learner)))
+            rows = rows.withColumnRenamed("label_id", f"label_id{len(entries)}")
+            entries.append(f"{text(learner.name)}, labels[label_id{len(entries)}]")
+        return rows.selectExpr("sample.*", f"map({', '.join(entries)}) AS classes")
 
     def pair_margins(self, samples: DataFrame) -> DataFrame:
         """Each labelled sample's decision value in every class pair that has its label; positive for ``label_a``."""
-        (svm,) = (learner for learner in self.learners if isinstance(learner, KernelSvm))
-
-        def measure(model: str, pair: Member, fitted: list[np.ndarray], x: np.ndarray):
-            return np.arange(len(x)), {"margin": svm.margin(fitted, x)}
-
-        coded = self._with_parameters(labelled(samples)).selectExpr("*", label_id_of("sample.label"))
-        rows = model_inputs(coded.where("label_id >= 0"), [svm], "label_id").selectExpr("*", "inline(members)")
-        rows = rows.where("first < second").selectExpr(
-            "*", "struct(labels[first] AS label_a, labels[second] AS label_b, sample) AS carried"
+        ((svm, model),) = (both for both in zip(self.learners, self.models) if isinstance(both[1], SvmModel))
+        rows = self._rows_to_score(labelled(samples))
+        rows = rows.selectExpr("set_id", "sample", "labels", label_id_of("sample.label"), input_of(svm))
+        rivals = "explode(array_remove(sequence(0, size(labels) - 1), label_id)) AS rival"
+        paired = model.margins(rows.where("label_id >= 0")).selectExpr("*", rivals)
+        return paired.selectExpr("*", "least(label_id, rival) AS a", "greatest(label_id, rival) AS b").selectExpr(
+            "labels[a] AS label_a",
+            "labels[b] AS label_b",
+            "sample.*",
+            "margins[int(a * (2 * size(labels) - a - 1) div 2) + b - a - 1] AS margin",
         )
-        measured = scoring.visit_cells(rows, self.parts.table, self.routers, measure, "margin double")
-        return measured.selectExpr("carried.label_a", "carried.label_b", "carried.sample.*", "margin")
 
     def describe(self) -> DataFrame:
         """What each model was fitted on."""
         models = ", ".join(f"struct({text(one.name)} AS model, {one.scaled} AS scaled)" for one in self.learners)
-        return self.sets.table.selectExpr("*", f"inline(array({models}))").selectExpr(
-            *(["set_id"] if self.by else []),
+        return self.sets.parameters.table.selectExpr("*", f"inline(array({models}))").selectExpr(
+            *(["set_id"] if self.sets.by else []),
             "model",
             "train_rows AS train_size",
             "feature_count",
@@ -91,19 +76,25 @@ class FittedModels:
             "scaled",
         )
 
+    def only(self, new_names: Mapping[str, str]) -> FittedModels:
+        """The models that ``new_names`` lists, each under the name that it gives."""
+        kept = [(learner, model) for learner, model in zip(self.learners, self.models) if learner.name in new_names]
+        learners = tuple(replace(learner, name=new_names[learner.name]) for learner, _ in kept)
+        return replace(self, learners=learners, models=tuple(model for _, model in kept))
+
     def save(self, path: str) -> None:
         """Write the models with their preprocessing, feature order and label names. ``load`` takes the last save."""
-        spark = self.sets.table.sparkSession
+        parameters = self.sets.parameters
+        spark = parameters.table.sparkSession
         folder = f"{path}/version={storage.next_number(spark, path, 'version')}"
-        lookups = {"sets": self.sets, "parts": self.parts}
-        lookups |= {f"routers-{level}": routers for level, routers in enumerate(self.routers)}
-        for name, lookup in lookups.items():
-            lookup.table.write.parquet(f"{folder}/{name}")
+        parameters.table.write.parquet(f"{folder}/sets")
+        for number, model in enumerate(self.models):
+            model.save(spark, f"{folder}/model={number}")
         manifest = {
             "learners": [{"type": type(learner).__name__, "settings": asdict(learner)} for learner in self.learners],
-            "by": self.by,
+            "by": self.sets.by,
             "features": self.features,
-            "tables": {name: (lookup.table.schema.jsonValue(), lookup.size_bytes) for name, lookup in lookups.items()},
+            "sets": {"schema": parameters.table.schema.jsonValue(), "size_bytes": parameters.size_bytes},
         }
         storage.write_new_file(spark, f"{folder}/manifest.json", json.dumps(manifest, indent=1).encode())
         storage.write_new_file(spark, f"{folder}/_SUCCESS", b"\n")
@@ -118,33 +109,17 @@ class FittedModels:
         if folder is None:
             raise FileNotFoundError(f"No models have been saved at {path}")
         manifest = json.loads(storage.read_file(spark, f"{folder}/manifest.json"))
-
-        def read(name: str, keys: tuple[str, ...], weight: str | None) -> Lookup:
-            schema, size_bytes = manifest["tables"][name]
-            reader = spark.read.schema(StructType.fromJson(schema))
-            return Lookup(reader.parquet(storage.literal_path(f"{folder}/{name}")), keys, size_bytes, weight)
-
-        return cls(
-            learners=tuple(LEARNER_TYPES[learner["type"]](**learner["settings"]) for learner in manifest["learners"]),
-            by=tuple(manifest["by"]),
-            features=tuple(manifest["features"]),
-            sets=read("sets", ("set_id",), "train_rows"),
-            routers=[read(name, CELL, "cell_rows") for name in manifest["tables"] if name.startswith("routers")],
-            parts=read("parts", CELL, None),
-        )
-
-    def _with_parameters(self, samples: DataFrame) -> DataFrame:
-        """The samples' features beside their set's parameters, with all their other columns in ``sample``."""
-        ship_python(samples.sparkSession)
+        reader = spark.read.schema(StructType.fromJson(manifest["sets"]["schema"]))
+        table = reader.parquet(storage.literal_path(f"{folder}/sets"))
+        sets = TrainingSets(tuple(manifest["by"]), Lookup(table, ["set_id"], manifest["sets"]["size_bytes"], "train_rows"))
+        learners = tuple(LEARNER_TYPES[learner["type"]](**learner["settings"]) for learner in manifest["learners"])
+        models = tuple(one.load(spark, f"{folder}/model={number}", sets.shapes) for number, one in enumerate(learners))
+        return cls(learners, models, tuple(manifest["features"]), sets)
+
+    def _rows_to_score(self, samples: DataFrame) -> DataFrame:
         if self.features and ("features" not in samples.columns or "features" in self.features):
             samples = gather_features(samples, self.features)
-        others = [name for name in samples.columns if name != "features"]
-        keyed = samples.selectExpr(set_id_of(self.by), f"struct({names(others)}) AS sample", "features")
-        return self.sets.attach(keyed, "sample")
-
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        return scoring.broadcast_models(self.parts.table, self.routers)
+        return self.sets.rows_to_score(samples)
 
 
 def _last_save(spark: SparkSession, path: str) -> str | None:

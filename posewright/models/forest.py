@@ -1,163 +1,116 @@
-"""A random forest (Breiman, 2001) whose trees are dealt into groves, each grown by its own tasks."""
+"""A random forest from MLlib: bootstrap samples, Gini impurity and floor(sqrt(d)) candidate features per node.
+
+MLlib grows its trees level by level and waits for each level. The forest is therefore fitted as several groves
+at once, each with a seed of its own, and their class shares are added up.
+"""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from math import isqrt
 from typing import ClassVar
 
-import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from posewright.models.learner import TrainingSet
+from posewright.runtime.concurrency import together
+from posewright.runtime.storage import literal_path, materialize
 
-# A training set gets a further grove for every so many rows; tiny sets are not worth copying.
-ROWS_PER_GROVE = 128
-# The bins of a feature. With few features to choose from, each needs more of them to tell rows apart.
-MIN_BINS, MAX_BINS = 16, 256
-# Trees grow side by side as long as trees x rows x classes stays below this, which bounds memory.
-BATCH_BUDGET = 400_000
+TREES_PER_GROVE = 50
+# Every training task sends a histogram for every node, and every scoring task unpacks the forest, so both
+# need this many rows to be worth their while.
+ROWS_PER_TRAINING_TASK = 10_000
+TRAINING_ROWS_PER_SCORING_TASK = 200_000
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Gini trees on bootstrap samples, grown until pure, with floor(sqrt(features)) candidates per node."""
+    """Trees grow until pure or ``max_depth`` (30 at most). A node tries about ``thresholds_per_node`` splits.
+
+    Such trees have about one node for every six rows, and the machine that coordinates the job holds them all:
+    some 250 MB for a forest at the default ``max_fit_rows``.
+    """
 
     name: str = "RandomForest"
     trees: int = 300
+    max_depth: int = 30
+    thresholds_per_node: int = 128
+    max_fit_rows: int = 20_000
     seed: int = 42
-    groves: int = 8
     scaled: ClassVar[bool] = False
-    far_reaching: ClassVar[bool] = False
-
-    def members(self, label_id: str | None) -> str:
-        """Every row serves every grove. A grove is number ``first`` of ``second``."""
-        count = f"int(least({self.groves}, {self.trees}, ceil(train_rows / {ROWS_PER_GROVE})))"
-        return f"transform(sequence(0, {count} - 1), grove -> struct(grove AS first, {count} AS second))"
-
-    def fit(self, member: tuple[int, int], x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
-        random = np.random.default_rng([self.seed, *member])
-        classes, y = np.unique(y, return_inverse=True)
-        thresholds, binned = _bin(x, random)
-        wanted = len(range(member[0], self.trees, member[1]))
-        batch = max(1, BATCH_BUDGET // (len(x) * len(classes)))
-        roots, features, cuts, targets, size = [], [], [], [], 0
-        for done in range(0, wanted, batch):
-            draws = random.multinomial(copies.sum(), copies / copies.sum(), size=min(batch, wanted - done))
-            feature, cut, target = _grow(binned, y, draws, thresholds.shape[1], random)
-            leaf = feature < 0
-            target[leaf] = classes[target[leaf]]
-            target[~leaf] += size
-            roots.append(size + np.arange(len(draws), dtype=np.int32))
-            features.append(feature.astype(np.int32))
-            cuts.append(thresholds[feature, cut])
-            targets.append(target.astype(np.int32))
-            size += len(feature)
-        return [np.concatenate(arrays) for arrays in (roots, features, cuts, targets)]
-
-    def vote(self, member: tuple[int, int], fitted: list[np.ndarray], x: np.ndarray) -> np.ndarray:
-        """The label id that each tree gives each row."""
-        roots, feature, threshold, target = fitted
-        values = x.ravel()
-        choice = np.empty(len(roots) * len(x), np.int32)
-        walker = np.arange(len(choice))
-        node = np.repeat(roots, len(x))
-        row_start = np.tile(np.arange(len(x)) * x.shape[1], len(roots))
-        while len(walker):
-            tested = feature.take(node)
-            arrived = tested < 0
-            if arrived.any():
-                choice[walker[arrived]] = target.take(node[arrived])
-                going = np.flatnonzero(~arrived)
-                walker, node, row_start, tested = (a.take(going) for a in (walker, node, row_start, tested))
-            node = target.take(node) + (values.take(row_start + tested) > threshold.take(node))
-        return choice.reshape(len(roots), len(x)).T
-
-
-def _bin(x: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Thresholds at quantiles of each feature's distinct values. Each grove shifts them differently."""
-    bins = min(len(x), MAX_BINS, max(MIN_BINS, 2 * MAX_BINS // x.shape[1]))
-    thresholds = np.full((x.shape[1], bins), np.inf, np.float32)
-    binned = np.empty(x.shape, np.uint8)
-    for j, column in enumerate(np.ascontiguousarray(x.T)):
-        values = np.unique(column)
-        between = np.minimum(values[:-1] / 2 + values[1:] / 2, np.nextafter(values[1:], -np.inf))
-        if len(between) >= bins:
-            between = between[(np.arange(bins - 1) * len(between) + random.integers(len(between))) // (bins - 1)]
-        thresholds[j, : len(between)] = between
-        binned[:, j] = between.searchsorted(column)
-    return thresholds, binned
-
-
-def _grow(binned: np.ndarray, y: np.ndarray, draws: np.ndarray, bins: int, random: np.random.Generator):
-    """Grow one tree per line of ``draws``, level by level, and return (feature, bin, target) per node.
-
-    The target of a leaf (feature -1) is its class; that of any other node is its left child, which
-    the right child follows. A node whose candidates are all constant tries the next ones in its
-    random order of features, and becomes a leaf only when none is left.
-    """
-    width, classes = binned.shape[1], y.max() + 1
-    tries = math.isqrt(width)
-    orders = random.permuted(np.tile(np.arange(width), (64, 1)), axis=1)
-    # An entry is a row that was drawn for a tree. Its slot is the place, in ``node``, of the node it has reached.
-    slot, row = np.nonzero(draws)
-    weight, label, row_start = draws[slot, row].astype(np.float64), y[row], row * width
-    feature = np.full(2 * len(row), -1)
-    cut, target = np.zeros_like(feature), np.zeros_like(feature)
-    size = len(draws)
-    node = np.arange(size)
-    start, tried = random.integers(orders.size, size=size), np.zeros(size, int)
-
-    while True:
-        # Close the nodes that are pure or cannot be split, and let go of their entries.
-        counts = np.bincount(slot * classes + label, weight, len(node) * classes).reshape(-1, classes)
-        target[node] = counts.argmax(axis=1)
-        is_open = (np.count_nonzero(counts, axis=1) > 1) & (tried < width)
-        if not is_open.any():
-            return feature[:size], cut[:size], target[:size]
-        stays = is_open[slot]
-        slot = (np.cumsum(is_open) - 1)[slot[stays]]
-        weight, label, row_start = weight[stays], label[stays], row_start[stays]
-        node, start, tried = node[is_open], start[is_open], tried[is_open]
-
-        # Examine each open node's next candidate features.
-        candidates = orders[start[:, None] // width, ((start + tried)[:, None] + np.arange(tries)) % width]
-        places = candidates.take(slot, axis=0, mode="clip")
-        places += row_start[:, None]
-        values = binned.take(places, mode="clip")
-        found, best, best_cut = _best_splits(values, label * len(node) + slot, weight, (classes, len(node), bins))
-
-        # Give children to the nodes that found a split; the others wait behind them for another try.
-        parents = node[found]
-        feature[parents], cut[parents] = candidates[found, best[found]], best_cut[found]
-        target[parents] = size + 2 * np.arange(len(parents))
-        children = size + np.arange(2 * len(parents))
-        size += len(children)
-        goes_right = values.take(np.arange(0, values.size, tries) + best[slot]) > np.where(found, best_cut, bins)[slot]
-        slot = np.where(found, 2 * np.cumsum(found) - 2, len(children) + np.cumsum(~found) - 1)[slot] + goes_right
-        node = np.concatenate([children, node[~found]])
-        start = np.concatenate([random.integers(orders.size, size=len(children)), start[~found]])
-        tried = np.concatenate([np.zeros_like(children), tried[~found] + tries])
-
-
-def _best_splits(values: np.ndarray, class_and_node: np.ndarray, weight: np.ndarray, shape: tuple[int, int, int]):
-    """For each node: whether it can be split, and the candidate and bin that leave the least Gini impurity."""
-    _, nodes, bins = shape
-    # Single precision is faster, and counts exactly up to 2**24.
-    counting = np.float32 if weight.sum() <= 2**24 else np.float64
-    histograms = np.empty((values.shape[1], math.prod(shape)), counting)
-    first_bin = class_and_node * bins
-    for histogram, binned in zip(histograms, values.T):
-        histogram[:] = np.bincount(first_bin + binned, weight, len(histogram))
-
-    def purity_of(side: np.ndarray) -> np.ndarray:
-        counts = (histograms.reshape(-1, bins) @ side).reshape(-1, *shape)
-        with np.errstate(invalid="ignore"):
-            return np.einsum("fcnb,fcnb->fnb", counts, counts) / counts.sum(axis=1)
-
-    up_to = np.triu(np.ones((bins, bins), counting))
-    # An empty side gives NaN, which becomes 0.
-    purity = np.fmax(purity_of(up_to) + purity_of(1 - up_to), 0).transpose(1, 0, 2)
-    best = purity.reshape(nodes, -1).argmax(axis=1) // bins
-    purity = purity[np.arange(nodes), best]
-    top = purity.max(axis=1)
-    # Empty bins between the two sides tie; the middle one leaves the widest margin.
-    ties = np.cumsum(purity == top[:, None], axis=1)
-    return top > 0, best, (2 * ties >= ties[:, -1:]).argmax(axis=1)
+
+    def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> ForestModel:
+        def training_table(set_id: str) -> DataFrame:
+            """In an order of the rows' own, since MLlib draws its bootstrap samples by position."""
+            tasks = -(-min(sets[set_id].rows, self.max_fit_rows) // ROWS_PER_TRAINING_TASK)
+            ordered = rows.where(F.col("set_id") == set_id).repartition(tasks, "draw").sortWithinPartitions("draw")
+            # A model with two classes keeps a summary that holds the session, and then cannot be sent to tasks.
+            classes = {"ml_attr": {"type": "nominal", "num_vals": max(sets[set_id].classes, 3)}}
+            label = F.col("label_id").cast("double").alias("label", metadata=classes)
+            return materialize(ordered.select(label, array_to_vector("x").alias("x")))
+
+        def fit_grove(key: tuple[str, int]) -> RandomForestClassificationModel:
+            set_id, first_tree = key
+            candidates = isqrt(sets[set_id].width)
+            return RandomForestClassifier(
+                featuresCol="x",
+                numTrees=min(TREES_PER_GROVE, self.trees - first_tree),
+                maxDepth=self.max_depth,
+                featureSubsetStrategy=str(candidates),
+                maxBins=max(8, self.thresholds_per_node // candidates),
+                seed=self.seed + (first_tree << 20),
+                maxMemoryInMB=64,
+                cacheNodeIds=True,
+                checkpointInterval=-1,
+            ).fit(tables[set_id])
+
+        tables = dict(zip(sets, together(rows.sparkSession, training_table, sets)))
+        keys = self._groves_of(sets)
+        return ForestModel(sets, dict(zip(keys, together(rows.sparkSession, fit_grove, keys))))
+
+    def load(self, spark: SparkSession, path: str, sets: Mapping[str, TrainingSet]) -> ForestModel:
+        keys = self._groves_of(sets)
+        folders = [literal_path(f"{path}/grove={number}") for number in range(len(keys))]
+        return ForestModel(sets, dict(zip(keys, together(spark, RandomForestClassificationModel.load, folders))))
+
+    def _groves_of(self, sets: Mapping[str, TrainingSet]) -> list[tuple[str, int]]:
+        return [(set_id, first_tree) for set_id in sets for first_tree in range(0, self.trees, TREES_PER_GROVE)]
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """``groves`` is keyed by set and by the number of the grove's first tree."""
+
+    sets: Mapping[str, TrainingSet]
+    groves: Mapping[tuple[str, int], RandomForestClassificationModel]
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Nothing is shuffled. Several sets are scored by a job each, so that a task unpacks one forest only."""
+
+        def classify_own(set_id: str) -> DataFrame:
+            tasks = -(-self.sets[set_id].rows // TRAINING_ROWS_PER_SCORING_TASK)
+            return materialize(self._vote(rows.where(F.col("set_id") == set_id).coalesce(tasks), set_id))
+
+        if len(self.sets) == 1:
+            return self._vote(rows, *self.sets)
+        nothing = rows.limit(0).selectExpr("* EXCEPT (x)", "0 AS label_id")
+        return reduce(DataFrame.union, together(rows.sparkSession, classify_own, self.sets), nothing)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        groves = list(self.groves.values())
+        together(spark, lambda number: groves[number].save(f"{path}/grove={number}"), range(len(groves)))
+
+    def _vote(self, rows: DataFrame, set_id: str) -> DataFrame:
+        rows, ballots = rows.withColumn("x", array_to_vector("x")), []
+        for (owner, first_tree), grove in self.groves.items():
+            if owner == set_id:
+                ballots.append(f"shares_{first_tree}")
+                rows = grove.setRawPredictionCol(ballots[-1]).setProbabilityCol("").setPredictionCol("").transform(rows)
+        total = reduce(lambda a, b: F.zip_with(a, b, lambda p, q: p + q), map(vector_to_array, ballots))
+        summed = rows.withColumn("shares", total).drop("x", *ballots)
+        return summed.selectExpr("* EXCEPT (shares)", "int(array_position(shares, array_max(shares)) - 1) AS label_id")

@@ -3,21 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from posewright.functions.sql import names, text
-from posewright.models.learner import Learner
-from posewright.operators.scaling import FILLED, KERNEL_SCALED, each_cell
+from posewright.functions.sql import names, uniform
+from posewright.models.learner import Learner, TrainingSet
+from posewright.operators.samples import labelled
+from posewright.operators.scaling import FILLED, KERNEL_SCALED, each_cell, feature_moments, scaler_table
+from posewright.runtime.shaping import Lookup
+from posewright.runtime.storage import materialize
 
+# A set's labels are kept as one list. More than this are ids or measurements, and are refused.
+MAX_CLASSES = 50_000
+# Models are kept for at most this many sets at a time.
+MAX_KEPT_SETS = 200_000
 
-def set_id_of(by: Sequence[str]) -> str:
-    """The column that names a row's training set.
 
-    It comes out of a generator because a constant key would turn the joins on it into nested loops.
-    """
-    key = f"to_json(struct({names(by)}))" if by else "''"
-    return f"explode(array({key})) AS set_id"
+@dataclass(frozen=True)
+class TrainingSets:
+    """The sorted ``labels`` and the preprocessing of every group of the columns ``by``, under its ``set_id``."""
+
+    by: tuple[str, ...]
+    parameters: Lookup
+
+    @classmethod
+    def of(cls, samples: DataFrame, by: Sequence[str]) -> TrainingSets:
+        """Describe each group from all its labelled samples."""
+        training = labelled(samples).selectExpr(_set_id_of(by), "label", "features")
+        counts = training.groupBy("set_id", "label").agg(F.expr("count(*) AS size"))
+        counts = counts.selectExpr("*", "row_number() OVER (PARTITION BY set_id ORDER BY label) AS number")
+        counts = counts.where(f"if(number > {MAX_CLASSES}, raise_error('There are over {MAX_CLASSES} classes.'), true)")
+        classes = counts.groupBy("set_id").agg(F.expr("sort_array(collect_list(struct(label, size))) AS classes"))
+        classes = classes.selectExpr("set_id", "classes.label AS labels", "classes.size AS class_rows")
+        sets = scaler_table(feature_moments(training, ["set_id"]), ["set_id"]).join(classes.hint("merge"), "set_id")
+        return cls(tuple(by), Lookup.of(sets, ["set_id"], "train_rows", largest="coalesce(max(train_rows), 0)"))
+
+    @cached_property
+    def shapes(self) -> dict[str, TrainingSet]:
+        described = self.parameters.table.selectExpr("set_id", "train_rows", "size(labels)", "greatest(feature_count, 1)")
+        if len(rows := described.take(MAX_KEPT_SETS + 1)) > MAX_KEPT_SETS:
+            raise ValueError(f"Models can be kept for at most {MAX_KEPT_SETS} groups at a time.")
+        return {set_id: TrainingSet(*shape) for set_id, *shape in sorted(rows)}
+
+    def rows_to_fit(self, samples: DataFrame, learner: Learner) -> DataFrame:
+        """What ``Learner.fit`` takes. Beyond ``max_fit_rows``, each class keeps its share, and one row at least."""
+        draw = uniform(str(learner.seed), names(samples.columns))
+        keyed = labelled(samples).selectExpr(_set_id_of(self.by), "label", "features", f"{draw} AS draw")
+        # Training rows may be equal in every column, so they are told apart by the task that reads them.
+        rows = self.parameters.attach(keyed, "spark_partition_id()").selectExpr("*", label_id_of("label"))
+        if self.parameters.totals["largest"] <= learner.max_fit_rows:
+            return rows.selectExpr("set_id", "label_id", "draw", input_of(learner))
+
+        quota = f"greatest(1, floor(class_rows[label_id] * least(1D, {learner.max_fit_rows} / train_rows)))"
+        # Nine standard deviations beyond the quota, no row can still be among the first.
+        reach = "least(1D, (quota + 9 * sqrt(quota) + 40) / class_rows[label_id])"
+        likely = rows.selectExpr("*", f"{quota} AS quota").where(f"draw < {reach}")
+        likely = likely.selectExpr("set_id", "label_id", f"draw / {reach} AS draw", input_of(learner), "quota")
+        rank = "row_number() OVER (PARTITION BY set_id, label_id ORDER BY draw) AS rank"
+        chosen = likely.selectExpr("*", rank).where("rank <= quota").drop("rank", "quota")
+        return materialize(chosen.hint("rebalance"))
+
+    def rows_to_score(self, samples: DataFrame) -> DataFrame:
+        """The samples' features beside their set's parameters, with all their other columns in ``sample``."""
+        others = [name for name in samples.columns if name != "features"]
+        keyed = samples.selectExpr(_set_id_of(self.by), f"struct({names(others)}) AS sample", "features")
+        return self.parameters.attach(keyed, "sample")
 
 
 def label_id_of(label: str) -> str:
@@ -25,15 +78,16 @@ def label_id_of(label: str) -> str:
     return f"int(array_position(labels, {label}) - 1) AS label_id"
 
 
-def model_inputs(rows: DataFrame, learners: Sequence[Learner], label_id: str | None) -> DataFrame:
-    """Repeat rows that have their set's parameters for each learner, with ``model``, ``members`` and ``x``.
+def input_of(learner: Learner) -> str:
+    """The column ``x``: the preprocessed features that had a training value, or one zero if none had."""
+    return f"""CASE
+        WHEN NOT array_size(features) <=> size(fills)
+            THEN raise_error('A sample has another number of features than its training set.')
+        WHEN feature_count = 0 THEN array(0D)
+        ELSE array_compact({each_cell(KERNEL_SCALED if learner.scaled else FILLED)}) END AS x"""
+
 
-    ``x`` is the preprocessed feature vector, without the features that had no training value.
-    """
-    wrong_width = "raise_error('A sample has another number of features than its training set.')"
-    inputs = []
-    for learner in learners:
-        prepared = each_cell(KERNEL_SCALED if learner.scaled else FILLED)
-        x = f"if(array_size(features) = size(fills), cast(array_compact({prepared}) AS array<float>), {wrong_width})"
-        inputs.append(f"struct({text(learner.name)} AS model, {learner.members(label_id)} AS members, {x} AS x)")
-    return rows.selectExpr("*", f"inline(array({', '.join(inputs)}))")
+def _set_id_of(by: Sequence[str]) -> str:
+    """It comes out of a generator because a constant key would turn the joins on it into nested loops."""
+    key = f"to_json(struct({names(by)}))" if by else "''"
+    return f"explode(array({key})) AS set_id"

@@ -1,6 +1,7 @@
 """Vectors whose dot products approximate the SVM's kernel, by the Nystroem method (Williams and Seeger, 2001).
 
-Any linear learner that is given them, MLlib's for instance, behaves like a kernel machine.
+A row's kernel values with a fixed basis of rows are multiplied by a whitening matrix. Any linear learner that is
+given the result behaves like a kernel machine.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posewright.models.learner import as_lists, as_matrix
-from posewright.models.svm import gaussian_kernel
 from posewright.operators.scaling import Scaler
 from posewright.operators.splits import SEED
 from posewright.runtime.shipping import ship_python
@@ -29,22 +29,38 @@ def kernel_features(samples: DataFrame, id_column: str, basis_rows: int = BASIS_
     ship_python(samples.sparkSession)
     scaler = Scaler.fit(samples)
     drawn = samples.orderBy(F.xxhash64(F.lit(seed), id_column), id_column).limit(basis_rows).select("features")
-    basis = np.unique(_on_grid(as_matrix(scaler.for_kernel(drawn).toArrow()["features"])), axis=0)
-    spread, directions = np.linalg.eigh(gaussian_kernel(basis, basis))
-    kept = spread > MIN_EIGENVALUE
-    shared = samples.sparkSession.sparkContext.broadcast((basis, _on_grid(directions[:, kept] / np.sqrt(spread[kept]))))
+    basis = np.unique(on_grid(as_matrix(scaler.for_kernel(drawn).toArrow()["features"])), axis=0)
+    shared = samples.sparkSession.sparkContext.broadcast((basis, on_grid(whitening(basis)[0])))
 
     def project(vectors: pa.Array) -> pa.Array:
-        basis, whitening = shared.value
-        return as_lists(_on_grid(gaussian_kernel(_on_grid(as_matrix(vectors)), basis)) @ whitening)
+        basis, matrix = shared.value
+        return as_lists(on_grid(gaussian_kernel(on_grid(as_matrix(vectors)), basis)) @ matrix)
 
     mapped = F.arrow_udf(project, "array<double>")("features")
     return scaler.for_kernel(samples).withColumn("mapped", mapped).drop("features")
 
 
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    """Multiples of 2**-18 multiply and add up without error.
+def whitening(basis: np.ndarray, gamma: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix from kernel values to mapped features, and each of those features' mean square over the basis."""
+    spread, directions = np.linalg.eigh(gaussian_kernel(basis, basis, gamma))
+    kept = spread > MIN_EIGENVALUE
+    return directions[:, kept] / np.sqrt(spread[kept]), spread[kept] / max(len(basis), 1)
+
+
+def gaussian_kernel(rows: np.ndarray, basis: np.ndarray, gamma: float = 1.0) -> np.ndarray:
+    """exp(-gamma x squared distance) between each row and each basis row. A distance that overflows gives 0."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        exponents = rows @ (2 * basis.T)
+        exponents -= np.square(rows).sum(axis=1)[:, None]
+        exponents -= np.square(basis).sum(axis=1)
+        exponents *= gamma
+    return np.exp(np.minimum(np.fmax(exponents, -700, out=exponents), 0, out=exponents), out=exponents)
+
+
+def on_grid(values: np.ndarray, bits: int = 18) -> np.ndarray:
+    """Multiples of a power of two multiply and add up without error.
 
-    Equal rows therefore get equal results, in whatever order a matrix product sums their terms.
+    Equal rows therefore get equal results, in whatever order a matrix product or Spark sums their terms.
     """
-    return np.rint(values * 2**18) / 2**18
+    with np.errstate(over="ignore"):
+        return np.rint(values * 2**bits) / 2**bits

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-import io
-from collections.abc import Sequence
-from typing import Protocol
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-Member = tuple[int, int]
 
-# Larger values are clamped, so that their squares and differences stay finite in single precision.
-LARGEST_VALUE = 1e18
+class TrainingSet(NamedTuple):
+    """The numbers of labelled rows, of classes and of elements of ``x``."""
+
+    rows: int
+    classes: int
+    width: int
+
+
+class Model(Protocol):
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the winning ``label_id`` in place of ``x``, each by the model of its ``set_id``."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
 
 
 class Learner(Protocol):
     name: str
     # Whether features are standardised and multiplied by the square root of gamma, or only imputed.
     scaled: bool
-    # Whether a training row also bears on predictions outside its own cell.
-    far_reaching: bool
-
-    def members(self, label_id: str | None) -> str:
-        """SQL for the array of ``struct(first, second)`` members that a row trains or, unlabelled, asks.
+    # A larger training set is sampled down to this, by seeded hash within each class. All rows are still scored.
+    max_fit_rows: int
+    seed: int
 
-        It may use the ``train_rows`` and ``labels`` of the row's training set.
-        """
+    def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> Model:
+        """Fit each set to its ``rows``: ``set_id``, ``label_id``, ``x``, and a pseudo-random ``draw`` in [0, 1)."""
 
-    def fit(self, member: Member, x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
-        """Fit one cell. Row i has the label id ``y[i]`` and stands for ``copies[i]`` equal rows."""
-
-    def vote(self, member: Member, fitted: list[np.ndarray], x: np.ndarray) -> np.ndarray:
-        """A line for each row of ``x`` with the label ids that a fitted cell votes for."""
+    def load(self, spark: SparkSession, path: str, sets: Mapping[str, TrainingSet]) -> Model:
+        """Read what ``Model.save`` wrote."""
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -40,9 +46,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     values = vectors.flatten().to_numpy(zero_copy_only=False)
-    if not len(values):
-        return np.zeros((len(vectors), 1), values.dtype)
-    return np.clip(values, -LARGEST_VALUE, LARGEST_VALUE).reshape(len(vectors), -1)
+    return values.reshape(len(vectors), -1) if len(values) else np.zeros((len(vectors), 1))
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -50,22 +54,10 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def tally(choices: np.ndarray, classes: int) -> np.ndarray:
-    """How often each label id occurs in each line of ``choices``."""
-    places = choices + np.arange(len(choices))[:, None] * classes
-    return np.bincount(places.ravel(), minlength=len(choices) * classes).reshape(-1, classes)
-
-
-def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Arrays in the NPY format, one after the other. Unlike a pickle, loading them runs no code."""
-    buffer = io.BytesIO()
-    for array in arrays:
-        np.save(buffer, array, allow_pickle=False)
-    return buffer.getvalue()
-
-
-def unpack(packed: bytes) -> list[np.ndarray]:
-    buffer, arrays = io.BytesIO(packed), []
-    while buffer.tell() < len(packed):
-        arrays.append(np.load(buffer, allow_pickle=False))
-    return arrays
+def rows_by_set(set_ids: pa.Array, most: int) -> Iterator[tuple[str, np.ndarray]]:
+    """Each set in a batch with the numbers of its rows, ``most`` of them at a time."""
+    coded = set_ids.dictionary_encode()
+    codes = coded.indices.to_numpy()
+    groups = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))
+    for set_id, rows in zip(coded.dictionary.to_pylist(), groups):
+        yield from ((set_id, rows[start : start + most]) for start in range(0, len(rows), most))

@@ -1,103 +1,230 @@
-"""A soft-margin SVM with a Gaussian kernel: one machine for each pair of classes, each with one vote."""
+"""A soft-margin SVM with a Gaussian kernel: one machine for each pair of classes, each with one vote.
+
+The kernel is approximated by a map of fixed size, which makes every machine a linear model. Training rows stay
+where they are. In each round, one pass over them sums the hinge-loss gradients of all pairs of all training
+sets, and a quasi-Newton step follows. A model's size does not depend on its number of rows, and scoring is a
+projection.
+"""
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
-from typing import ClassVar
+from math import comb
+from typing import ClassVar, NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from posewright.models.descent import REMEMBERED_STEPS, Descent
+from posewright.models.kernel_map import gaussian_kernel, on_grid, whitening
+from posewright.models.learner import TrainingSet, as_lists, as_matrix, rows_by_set
+from posewright.runtime import storage
+from posewright.runtime.shipping import ship_python
+
+# The most memory that the bases and weights of all sets of one fit may take.
+MAX_STATE_BYTES = 1 << 30
+ROWS_PER_BLOCK = 512
+# The hinge's corner is rounded within this distance of it, so that the loss has a gradient everywhere.
+ROUNDING = 0.1
+# About the loss's mean curvature per row, from which the first steps take their length.
+CURVATURE = 0.1
+# Kernel values, weights and slopes are rounded to this many binary places. Their sums are then exact, and no
+# result depends on how the rows are partitioned.
+PLACES = 15
+
 
-# Kernel values that a task may hold at a time, while solving and while scoring.
-CACHED_KERNEL_VALUES = 2**25
-SCORED_KERNEL_VALUES = 2**18
+class Machines(NamedTuple):
+    """One set's model. ``weights`` has a column per class pair, a row per basis row and the intercepts last."""
+
+    basis: np.ndarray
+    weights: np.ndarray
 
 
 @dataclass(frozen=True)
 class KernelSvm:
     """Hinge loss with penalty ``cost`` and an intercept, on standardised features.
 
-    Rows arrive multiplied by the square root of gamma, so the kernel here is exp(-squared distance).
+    Rows arrive multiplied by the square root of gamma, so the kernel is exp(-gamma_factor x squared distance).
     """
 
     name: str = "SVM"
     cost: float = 1.0
-    tolerance: float = 1e-3
+    gamma_factor: float = 1.0
+    basis_rows: int = 1024
+    max_rounds: int = 30
+    max_fit_rows: int = 1_000_000
+    seed: int = 42
     scaled: ClassVar[bool] = True
-    far_reaching: ClassVar[bool] = True
-
-    def members(self, label_id: str | None) -> str:
-        """The pairs (first, second) of label ids that a row belongs to; all pairs if its label is unknown.
-
-        The only label of a set is paired with itself.
-        """
-        ids = "sequence(0, size(labels) - 1)"
-        if label_id is None:
-            later = f"filter({ids}, other -> other > a)"
-            pairs = f"flatten(transform({ids}, a -> transform({later}, b -> struct(a AS first, b AS second))))"
-        else:
-            pair = f"struct(least({label_id}, rival) AS first, greatest({label_id}, rival) AS second)"
-            pairs = f"transform(array_remove({ids}, {label_id}), rival -> {pair})"
-        return f"if(size(labels) = 1, array(struct(0 AS first, 0 AS second)), {pairs})"
-
-    def fit(self, member: tuple[int, int], x: np.ndarray, y: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
-        side = np.where(y == member[0], 1.0, -1.0)
-        if (side == side[0]).all():
-            return [x[:0], side[:0], side[:1]]
-        weights, intercept = _solve_dual(x, side, self.cost * copies, self.tolerance)
-        support = np.flatnonzero(weights)
-        return [x[support], weights[support], np.array([intercept])]
-
-    def margin(self, fitted: list[np.ndarray], x: np.ndarray) -> np.ndarray:
-        """The decision value of each row, positive on the side of the pair's first label."""
-        support, weights, intercept = fitted
-        support = support.astype(np.float64)
-        step = max(64, SCORED_KERNEL_VALUES // max(1, len(support)))
-        margins = np.repeat(intercept, len(x))
-        for start in range(0, len(x), step):
-            rows = slice(start, start + step)
-            margins[rows] += gaussian_kernel(x[rows].astype(np.float64), support) @ weights
-        return margins
-
-    def vote(self, member: tuple[int, int], fitted: list[np.ndarray], x: np.ndarray) -> np.ndarray:
-        return np.where(self.margin(fitted, x) > 0, *member)[:, None]
-
-
-def gaussian_kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """exp(-squared distance) between every row of ``a`` and every row of ``b``."""
-    exponent = (2 * a) @ b.T
-    exponent -= np.einsum("ij,ij->i", a, a)[:, None]
-    exponent -= np.einsum("ij,ij->i", b, b)
-    return np.exp(np.minimum(exponent, 0, out=exponent), out=exponent)
-
-
-def _solve_dual(x: np.ndarray, side: np.ndarray, cost: np.ndarray, tolerance: float) -> tuple[np.ndarray, float]:
-    """Signed dual weights and intercept, by pairwise steps with second-order selection (Fan et al., 2005)."""
-    # Single precision halves the memory traffic, but would blur the distances between far outliers.
-    x = x.astype(np.float32 if np.einsum("ij,ij->i", x, x).max() < 200 else np.float64)
-    norms = np.einsum("ij,ij->i", x, x)
-
-    @lru_cache(maxsize=max(2, CACHED_KERNEL_VALUES // len(x)))
-    def kernel(i: int) -> np.ndarray:
-        return np.exp(np.minimum(2 * (x @ x[i]) - norms - norms[i], 0)).astype(np.float32)
-
-    upper, lower = np.maximum(side * cost, 0), np.minimum(side * cost, 0)
-    weights, residual = np.zeros(len(x)), side.copy()
-    # 0 where a weight is free to move that way, infinite where it sits at its bound.
-    cannot_rise, cannot_fall = np.where(side > 0, 0, np.inf), np.where(side < 0, 0, np.inf)
-    while True:
-        i = int((residual - cannot_rise).argmax())
-        gap = residual[i] - residual - cannot_fall
-        widest = gap.max()
-        if not widest >= tolerance:
-            free = (lower < weights) & (weights < upper)
-            return weights, residual[free].mean() if free.any() else residual[i] - widest / 2
-        curvature = np.maximum(2 - 2 * kernel(i), 1e-12)
-        j = int((np.maximum(gap, 0) ** 2 / curvature).argmax())
-        room_i, room_j = upper[i] - weights[i], weights[j] - lower[j]
-        step = min(gap[j] / curvature[j], room_i, room_j)
-        weights[i] = upper[i] if step == room_i else weights[i] + step
-        weights[j] = lower[j] if step == room_j else weights[j] - step
-        cannot_rise[i], cannot_fall[j] = np.inf if step == room_i else 0, np.inf if step == room_j else 0
-        cannot_fall[i] = cannot_rise[j] = 0
-        residual -= step * (kernel(i) - kernel(j))
+
+    def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> SvmModel:
+        if sum(map(self.state_bytes, sets.values())) > MAX_STATE_BYTES:
+            raise ValueError("An SVM for so many classes or groups needs too much memory; lower basis_rows.")
+        spark = rows.sparkSession
+        ship_python(spark)
+        bases = self._draw_bases(rows, sets)
+        problems = {set_id: _Problem(self, bases[set_id], shape) for set_id, shape in sets.items()}
+        blocks = _kernel_blocks(rows, spark.sparkContext.broadcast(bases), self.gamma_factor).persist()
+        try:
+            for _ in range(self.max_rounds):
+                trials = {set_id: problem.trial() for set_id, problem in problems.items() if not problem.descent.done}
+                if not trials:
+                    break
+                for set_id, sums in _hinge_sums(blocks, trials).items():
+                    problems[set_id].advance(sums)
+        finally:
+            blocks.unpersist()
+        machines = {set_id: Machines(bases[set_id], problem.best()) for set_id, problem in problems.items()}
+        return SvmModel(spark.sparkContext.broadcast(machines), self.gamma_factor)
+
+    def load(self, spark: SparkSession, path: str, sets: Mapping[str, TrainingSet]) -> SvmModel:
+        saved = io.BytesIO(storage.read_file(spark, f"{path}/machines.npy"))
+        machines = {set_id: Machines(np.load(saved), np.load(saved)) for set_id in sets}
+        return SvmModel(spark.sparkContext.broadcast(machines), self.gamma_factor)
+
+    def state_bytes(self, shape: TrainingSet) -> int:
+        """The memory that fitting one set takes outside the executors."""
+        basis = min(shape.rows, self.basis_rows)
+        return 8 * basis * (basis + shape.width + 3 * REMEMBERED_STEPS * comb(shape.classes, 2))
+
+    def _draw_bases(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> dict[str, np.ndarray]:
+        """The distinct ones among each set's ``basis_rows`` rows with the lowest draws."""
+        reach = [(2 * self.basis_rows + 40) / min(shape.rows, self.max_fit_rows) for shape in sets.values()]
+        limits = pa.table({"set_id": pa.array(sets, pa.string()), "reach": pa.array(reach, pa.float64())})
+        likely = rows.join(F.broadcast(rows.sparkSession.createDataFrame(limits)), "set_id").where("draw < reach")
+        ranked = likely.selectExpr("set_id", "x", "row_number() OVER (PARTITION BY set_id ORDER BY draw) AS rank")
+        drawn = ranked.where(F.col("rank") <= self.basis_rows).toArrow().combine_chunks()
+        return {
+            set_id: np.unique(on_grid(as_matrix(drawn["x"].take(members))), axis=0)
+            for set_id, members in rows_by_set(drawn["set_id"].combine_chunks(), self.basis_rows)
+        }
+
+
+@dataclass(frozen=True)
+class SvmModel:
+    """``machines`` holds each set's ``Machines``."""
+
+    machines: Broadcast
+    gamma_factor: float
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """The label with the most votes wins, the first label breaking ties."""
+        return self._apply(rows, "label_id", "int", lambda margins: pa.array(_winners(margins), pa.int32()))
+
+    def margins(self, rows: DataFrame) -> DataFrame:
+        """Replace ``x`` by ``margins``: for the pairs (0, 1), (0, 2), ... (1, 2), ..., positive for the first."""
+        return self._apply(rows, "margins", "array<double>", as_lists)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        saved = io.BytesIO()
+        for machines in self.machines.value.values():
+            for array in machines:
+                np.save(saved, array)
+        storage.write_new_file(spark, f"{path}/machines.npy", saved.getvalue())
+
+    def _apply(self, rows: DataFrame, name: str, returns: str, from_margins) -> DataFrame:
+        @F.arrow_udf(returns)
+        def score(set_ids: pa.Array, vectors: pa.Array) -> pa.Array:
+            results, order = [], []
+            for set_id, members in rows_by_set(set_ids, ROWS_PER_BLOCK):
+                basis, weights = self.machines.value[set_id]
+                kernel = _kernel_values(as_matrix(vectors.take(members)), basis, self.gamma_factor)
+                results.append(from_margins(_margins(kernel.astype(float), weights)))
+                order.append(members)
+            return pa.concat_arrays(results).take(np.argsort(np.concatenate(order)))
+
+        ship_python(rows.sparkSession)
+        return rows.withColumn(name, score("set_id", "x")).drop("x")
+
+
+class _Problem:
+    """One set's objectives, half the squared weights plus ``cost`` times the losses, over the mapped features.
+
+    Tasks see plain kernel values. Whitening is applied here instead, to the weights and the summed gradients.
+    """
+
+    def __init__(self, svm: KernelSvm, basis: np.ndarray, shape: TrainingSet):
+        self._cost = svm.cost
+        self._whitening, mean_squares = whitening(basis, svm.gamma_factor)
+        self._penalised = np.append(np.ones_like(mean_squares), 0)[:, None]
+        loss_curvature = CURVATURE * svm.cost * min(shape.rows, svm.max_fit_rows) * np.append(mean_squares, 1)
+        self.descent = Descent(self._penalised + loss_curvature[:, None], comb(shape.classes, 2))
+
+    def trial(self) -> np.ndarray:
+        return self._on_kernel_values(self.descent.trial)
+
+    def best(self) -> np.ndarray:
+        return self._on_kernel_values(self.descent.best)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """``sums`` has the trial's gradients by kernel value and by intercept, and its losses last."""
+        penalised = self._penalised * self.descent.trial
+        gradients = penalised + self._cost * np.vstack([self._whitening.T @ sums[:-2], sums[-2]])
+        self.descent.advance(np.square(penalised).sum(axis=0) / 2 + self._cost * sums[-1], gradients)
+
+    def _on_kernel_values(self, weights: np.ndarray) -> np.ndarray:
+        return on_grid(np.vstack([self._whitening @ weights[:-1], weights[-1]]), PLACES)
+
+
+def _kernel_blocks(rows: DataFrame, bases: Broadcast, gamma: float) -> DataFrame:
+    """The rows' labels and kernel values as packed blocks, made in place."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for set_id, members in rows_by_set(batch["set_id"], ROWS_PER_BLOCK):
+                kernel = _kernel_values(as_matrix(batch["x"].take(members)), bases.value[set_id], gamma)
+                labels = batch["label_id"].to_numpy()[members]
+                yield pa.record_batch({"set_id": [set_id], "labels": [labels.tobytes()], "kernel": [kernel.tobytes()]})
+
+    return rows.select("set_id", "label_id", "x").mapInArrow(pack, "set_id string, labels binary, kernel binary")
+
+
+def _hinge_sums(blocks: DataFrame, trials: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """One pass over the blocks. Each task returns one sum for each set, as ``_Problem.advance`` takes it."""
+    shared = blocks.sparkSession.sparkContext.broadcast(trials)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for set_id, labels, kernel in (block for batch in batches for block in zip(*batch.columns)):
+            if (weights := shared.value.get(set_id := set_id.as_py())) is not None:
+                labels = np.frombuffer(labels.as_buffer(), np.int32)[:, None]
+                kernel = np.frombuffer(kernel.as_buffer(), np.uint16).reshape(len(labels), -1).astype(float)
+                first, second = _pairs(weights.shape[1])
+                sides = (labels == first).astype(float) - (labels == second)
+                shortfalls = np.abs(sides) * (1 + ROUNDING) - sides * _margins(kernel, weights)
+                slopes = on_grid(np.clip(shortfalls / (2 * ROUNDING), 0, 1), PLACES)
+                losses, pulls = on_grid(slopes * (shortfalls - ROUNDING * slopes), PLACES), -sides * slopes
+                found = np.vstack([kernel.T @ pulls / 2**PLACES, pulls.sum(axis=0), losses.sum(axis=0)])
+                sums[set_id] = sums.get(set_id, 0) + found
+        if sums:
+            yield pa.record_batch({"set_id": list(sums), "sums": [found.tobytes() for found in sums.values()]})
+
+    totals = {}
+    for set_id, sums in blocks.mapInArrow(add_up, "set_id string, sums binary").collect():
+        totals[set_id] = totals.get(set_id, 0) + np.frombuffer(sums).reshape(-1, trials[set_id].shape[1])
+    shared.destroy()
+    return totals
+
+
+def _kernel_values(x: np.ndarray, basis: np.ndarray, gamma: float) -> np.ndarray:
+    return np.rint(gaussian_kernel(on_grid(x), basis, gamma) * 2**PLACES).astype(np.uint16)
+
+
+def _margins(kernel: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return kernel @ weights[:-1] / 2**PLACES + weights[-1]
+
+
+def _pairs(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the second label id of each of ``count`` class pairs."""
+    return np.triu_indices(int((2 * count) ** 0.5) + 1, 1)
+
+
+def _winners(margins: np.ndarray) -> np.ndarray:
+    first, second = _pairs(margins.shape[1])
+    votes = np.zeros((len(margins), second.max(initial=0) + 1), int)
+    np.add.at(votes, (np.arange(len(margins))[:, None], np.where(margins > 0, first, second)), 1)
+    return votes.argmax(axis=1)

@@ -1,82 +1,73 @@
-"""Fits classifiers, each with its own preprocessing, to any number of training sets in one job."""
+"""Fits classifiers, each with its own preprocessing, to one training set or to several."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posewright.functions.sql import texts
-from posewright.models import cells
+from posewright.functions.sql import quote
+from posewright.models import svm
 from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
-from posewright.models.inputs import label_id_of, model_inputs, set_id_of
-from posewright.models.learner import Learner, as_matrix, pack
+from posewright.models.grouped_forest import classify_by_set
+from posewright.models.inputs import MAX_CLASSES, MAX_KEPT_SETS, TrainingSets, input_of
+from posewright.models.learner import Learner, TrainingSet
 from posewright.models.svm import KernelSvm
 from posewright.operators.samples import feature_names, gather_features, labelled
-from posewright.operators.scaling import feature_moments, scaler_table
-from posewright.runtime.shaping import Lookup
-from posewright.runtime.shipping import ship_python
+from posewright.runtime.concurrency import together
 from posewright.runtime.storage import materialize
 
 # The two models that are compared, in the order in which they are reported.
 LEARNERS = (KernelSvm(), RandomForest())
 
-# The most rows that are fitted in one piece: about 10 MB of pose features, and a few seconds of work.
-CELL_ROWS = 16_384
-# The SVM has a member for every pair of classes. More labels than this are most likely ids or measurements.
-MAX_CLASSES = 1_000
+
+def standard_learners(max_fit_rows: int | None = None) -> tuple[Learner, ...]:
+    """``LEARNERS``, each fitted on at most ``max_fit_rows`` labelled rows in place of its own default."""
+    return tuple(replace(learner, max_fit_rows=max_fit_rows or learner.max_fit_rows) for learner in LEARNERS)
 
 
 def fit_table(table: DataFrame, learners: Sequence[Learner] = LEARNERS) -> FittedModels:
     """Fit on the labelled rows of a table with named features. The models remember the features' order."""
     features = feature_names(table)
-    samples = gather_features(labelled(table), features).selectExpr("label", "features")
-    return fit(materialize(samples), learners, features=features)
+    return fit(materialize(gather_features(labelled(table), features)), learners, features=features)
 
 
 def fit(
-    samples: DataFrame,
-    learners: Sequence[Learner] = LEARNERS,
-    by: Sequence[str] = (),
-    *,
-    features: Sequence[str] = (),
-    cell_rows: int = CELL_ROWS,
+    samples: DataFrame, learners: Sequence[Learner] = LEARNERS, by: Sequence[str] = (), *, features: Sequence[str] = ()
 ) -> FittedModels:
-    """Fit every learner to every group of the columns ``by``, from that group's labelled samples alone.
+    """Fit every learner to each of a few groups of the columns ``by``, from that group's labelled samples alone.
 
-    A member with at most ``cell_rows`` rows is the textbook model. Beyond that, each region of
-    feature space is fitted on the rows that lie in it.
+    Imputation and scaling use all of those samples, and the classifier up to its ``max_fit_rows``.
     """
-    by_name = {learner.name: learner for learner in learners}
-    if len(by_name) < len(learners):
+    if len({learner.name for learner in learners}) < len(learners):
         raise ValueError("Every learner needs a name of its own.")
-    ship_python(samples.sparkSession)
-    training = labelled(samples).selectExpr(set_id_of(by), "label", "features")
-    sets = _describe_sets(training, learners)
-    if not by and not sets.totals["largest"]:
+    sets = TrainingSets.of(samples, by)
+    if not (sets.shapes or by):
         raise ValueError("There are no labelled samples to fit on.")
+    models = together(samples.sparkSession, lambda one: one.fit(sets.rows_to_fit(samples, one), sets.shapes), learners)
+    return FittedModels(tuple(learners), tuple(models), tuple(features), sets)
+
 
-    # Training rows may be equal in every column, so they are told apart by the task that reads them.
-    coded = sets.attach(training, "spark_partition_id()").selectExpr("*", label_id_of("label"))
-    inputs = model_inputs(coded, learners, "label_id").selectExpr("set_id", "model", "members", "label_id", "x")
-    if sets.totals["largest"] <= cell_rows:
-        rows, routers = _member_rows(inputs.selectExpr("*", "1L AS copies")), []
-    else:
-        far_reaching = texts(learner.name for learner in learners if learner.far_reaching)
-        wants_context = f"model IN ({far_reaching})" if far_reaching else "false"
-        rows, routers = cells.divide(_member_rows(_merge_copies(inputs)), cell_rows, wants_context)
+def predict_within_groups(training: DataFrame, scored: DataFrame, learner: Learner, by: Sequence[str]) -> DataFrame:
+    """``fit(training, [learner], by).predict(scored)`` for any number of groups, without keeping the models.
 
-    def fit_cell(cell: pa.Table) -> dict:
-        x, y, copies = _distinct_rows(cell)
-        fitted = by_name[cell["model"][0].as_py()].fit(cells.member_of(cell), x, y, copies)
-        return {"fitted": pa.array([pack(fitted)], pa.binary())}
+    All groups share their jobs. Only if the SVMs' weights exceed the memory set aside for them are the groups
+    dealt by hash into as few waves as fit.
+    """
+    sets = TrainingSets.of(training, by)
+    if isinstance(learner, RandomForest):
+        rows = sets.rows_to_score(scored).selectExpr("set_id", "sample", "labels", input_of(learner))
+        winners = classify_by_set(sets.rows_to_fit(training, learner), rows, learner)
+        return winners.select("sample.*", F.lit(learner.name).alias("model"), F.expr("labels[label_id] AS predicted"))
 
-    parts = cells.map_cells(rows, sets.totals["member_rows"], fit_cell, "fitted binary")
-    return FittedModels(tuple(learners), tuple(by), tuple(features), sets, routers, Lookup.of(parts, cells.CELL))
+    waves = _waves(sets, learner)
+    in_waves = (F.pmod(F.xxhash64(*map(quote, by)), F.lit(waves)) == wave for wave in range(waves))
+    predicted = (fit(training.where(wave), [learner], by).predict(scored.where(wave)) for wave in in_waves)
+    return reduce(DataFrame.union, map(materialize, predicted))
 
 
 def class_labels(table: DataFrame) -> list:
@@ -87,39 +78,11 @@ def class_labels(table: DataFrame) -> list:
     return sorted(row.label for row in labels)
 
 
-def _describe_sets(training: DataFrame, learners: Sequence[Learner]) -> Lookup:
-    """A row per training set with its sorted ``labels`` and its preprocessing."""
-    labels = training.selectExpr("set_id", "label").distinct()
-    labels = labels.selectExpr("*", "row_number() OVER (PARTITION BY set_id ORDER BY label) AS number")
-    labels = labels.where(f"if(number > {MAX_CLASSES}, raise_error('There are over {MAX_CLASSES} classes.'), true)")
-    labels = labels.groupBy("set_id").agg(F.expr("sort_array(collect_list(label)) AS labels"))
-    sets = scaler_table(feature_moments(training, ["set_id"]), ["set_id"]).join(labels.hint("merge"), "set_id")
-    members_per_row = " + ".join(f"size({learner.members('0')})" for learner in learners)
-    return Lookup.of(
-        sets,
-        ["set_id"],
-        "train_rows",
-        largest="coalesce(max(train_rows), 0)",
-        member_rows=f"coalesce(sum(train_rows * ({members_per_row})), 0)",
+def _waves(sets: TrainingSets, learner: KernelSvm) -> int:
+    """Enough for each to take half of what is allowed, on average."""
+    shapes = sets.parameters.table.groupBy(
+        F.least("train_rows", F.lit(learner.basis_rows)), F.size("labels"), F.greatest("feature_count", F.lit(1))
     )
-
-
-def _merge_copies(inputs: DataFrame) -> DataFrame:
-    """No router can part equal rows, so each group of copies becomes one row that counts for all of them."""
-    return materialize(inputs.groupBy(*inputs.columns).agg(F.expr("count(*) AS copies")))
-
-
-def _member_rows(inputs: DataFrame) -> DataFrame:
-    """Each input once for every member that it trains, in that member's undivided cell."""
-    hashed = inputs.selectExpr("*", "xxhash64(label_id, x) AS row_hash")
-    return hashed.selectExpr("* EXCEPT (members)", "inline(members)", "'' AS path")
-
-
-def _distinct_rows(cell: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The matrix, label ids and copy counts of a cell whose equal rows lie side by side.
-
-    A small set thereby gets the same model whether or not its copies were merged for a large one's sake.
-    """
-    x, y = as_matrix(cell["x"]), cell["label_id"].to_numpy()
-    firsts = np.flatnonzero(np.r_[True, (x[1:] != x[:-1]).any(axis=1) | (y[1:] != y[:-1])])
-    return x[firsts], y[firsts], np.add.reduceat(cell["copies"].to_numpy(), firsts)
+    counts = {TrainingSet(*shape): count for *shape, count in shapes.count().collect()}
+    state_bytes = sum(count * learner.state_bytes(shape) for shape, count in counts.items())
+    return 1 + max(2 * state_bytes // svm.MAX_STATE_BYTES, 2 * sum(counts.values()) // MAX_KEPT_SETS)

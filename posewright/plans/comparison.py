@@ -1,13 +1,14 @@
 """The model comparison: split, cross-validate, fit on train, score validation and test, and summarise.
 
-The six fits of each model, five folds and the final one, are six training sets of a single job.
-Further grouping columns multiply the sets, not the jobs.
+The split table is stored once. The six fits of each model, five folds and the final one, select
+their rows from it, and run side by side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from posewright.functions.sql import over, quote, text, texts
 from posewright.models.forest import RandomForest
 from posewright.models.learner import Learner
-from posewright.models.training import LEARNERS, fit
+from posewright.models.training import LEARNERS, fit, predict_within_groups
 from posewright.operators import metrics
 from posewright.operators.profiles import class_distribution
 from posewright.operators.samples import picked
 from posewright.operators.splits import FOLDS, SplitDesign, SplitPlan
-from posewright.plans.reporting import is_reporting, log_table, logger
+from posewright.plans.reporting import write_reports
+from posewright.runtime.concurrency import together
 from posewright.runtime.storage import materialize
 from posewright.sources.csv_output import write_csv
 from posewright.sources.feature_csv import TrainingData, read_training_data
@@ -69,18 +71,23 @@ class Comparison:
             *map(quote, cell), "coalesce(sample_count, 0) AS sample_count", "accuracy", "f1_macro"
         )
 
-    def report(self) -> Comparison:
-        if is_reporting():
-            sizes = self.summary().select(*self.by, "train_size", "valid_size", "test_size").distinct()
-            log_table("Split sizes", sizes)
-            log_table("Cross-validation on the training split", self.fold_scores().orderBy(*self.by, "model", "fold"))
-            held_out = self.counts.where("split != 'cv'")
-            log_table("Confusion matrices", metrics.wide_confusion_matrix(held_out, [*self.by, "model", "split"]))
-            in_order = [*self.by, "model", "split", F.expr("row_type != 'class'"), "label"]
-            log_table("Class reports", self.class_report().orderBy(*in_order))
-            ranked = metrics.rank_models(self.summary(), self.by).orderBy(*self.by, "model_rank")
-            log_table("Summary, best validation accuracy first", ranked)
-        return self
+    def held_out_reports(self) -> dict[str, DataFrame]:
+        """Each model's confusion matrices and class reports, on validation and on test."""
+        group = [*self.by, "model", "split"]
+        matrices = metrics.confusion_matrix(self.counts.where("split != 'cv'"), group)
+        return {
+            "confusion_matrices": matrices.orderBy(*group, "actual", "predicted"),
+            "class_reports": self.class_report().orderBy(*group, F.expr("row_type != 'class'"), "label"),
+        }
+
+    def reports(self) -> dict[str, DataFrame]:
+        """Split sizes, fold scores, ``held_out_reports`` and the summary with the best validation accuracy first."""
+        return {
+            "split_sizes": self.summary().select(*self.by, "train_size", "valid_size", "test_size").distinct(),
+            "fold_scores": self.fold_scores().orderBy(*self.by, "model", "fold"),
+            **self.held_out_reports(),
+            "ranking": metrics.rank_models(self.summary(), self.by).orderBy(*self.by, "model_rank"),
+        }
 
 
 @dataclass(frozen=True)
@@ -105,13 +112,8 @@ def score_fits(
     by: Sequence[str] = (),
 ) -> Comparison:
     """Make the given fits of every learner, preprocessing included, and score each on the rows it held out."""
-    fold = "fold" if "fold" in assigned.columns else "int(NULL) AS fold"
-    held_out = f"explode(array({', '.join(map(str, fits))})) AS held_out"
-    rows = assigned.selectExpr(*map(quote, [*by, id_column]), "label", "split", fold, "features", held_out)
-    models = fit(rows.where("split = 'train' AND NOT fold <=> held_out"), learners, [*by, "held_out"])
-    predictions = models.predict(rows.where(f"if(split = 'train', fold, {FINAL_FIT}) = held_out"))
-    logged = predictions.selectExpr("* EXCEPT (split)", "if(split = 'train', 'cv', split) AS split", "label AS actual")
-    return Comparison(materialize(metrics.confusion_counts(logged, [*by, "model", "split", "fold"])), by)
+    training, scored = _rows_of_fits(assigned, id_column, fits, by)
+    return _count(fit(training, learners, [*by, "held_out"]).predict(scored), by)
 
 
 def all_fits(design: SplitDesign) -> list[int]:
@@ -127,7 +129,7 @@ def compare_models(
     samples: DataFrame, id_column: str, learners: Sequence[Learner] = LEARNERS, design: SplitDesign = DESIGN
 ) -> Comparison:
     """Compare learners on any samples, with the same splits and folds for all."""
-    return score_fits(assign(samples, id_column, design), id_column, all_fits(design), learners).report()
+    return score_fits(assign(samples, id_column, design), id_column, all_fits(design), learners)
 
 
 def train_and_compare(
@@ -137,13 +139,13 @@ def train_and_compare(
     learners: Sequence[Learner] = LEARNERS,
     design: SplitDesign = DESIGN,
 ) -> TrainingRun:
-    """The whole training job, from a feature CSV to the summary CSV."""
+    """The whole training job, from a feature CSV to the summary CSV, with the reports beside it."""
     data = read_training_data(spark, csv_path)
-    if is_reporting():
-        logger.info("%s: %d samples, %d features", csv_path, data.sample_count, len(data.features))
-        log_table("Classes", class_distribution(data.samples))
     comparison = compare_models(data.samples, "sample_id", learners, design)
-    return TrainingRun(data, comparison, write_summary(comparison.summary(), summary_path))
+    summary = write_summary(comparison.summary(), summary_path)
+    sizes = spark.range(1).selectExpr(f"{data.sample_count}L AS sample_count", f"{len(data.features)} AS feature_count")
+    write_reports(summary_path, {"dataset": sizes, "classes": class_distribution(data.samples), **comparison.reports()})
+    return TrainingRun(data, comparison, summary)
 
 
 def compare_within_groups(
@@ -156,7 +158,11 @@ def compare_within_groups(
     """The summary of a separate comparison in every group. One that cannot be split has the status ``too_small``."""
     plan = SplitPlan(samples, id_column, design, by)
     assigned = materialize(plan.assign_evenly(min_classes=2))
-    summary = score_fits(assigned, id_column, all_fits(design), learners, by).summary()
+    training, scored = _rows_of_fits(assigned, id_column, all_fits(design), by)
+    predictions = together(
+        samples.sparkSession, lambda one: predict_within_groups(training, scored, one, [*by, "held_out"]), learners
+    )
+    summary = _count(reduce(DataFrame.unionByName, predictions), by).summary()
     expected = plan.groups().selectExpr(
         *map(quote, by),
         f"explode(array({texts(learner.name for learner in learners)})) AS model",
@@ -184,3 +190,19 @@ def compare_feature_groups(
     return summary.selectExpr(
         "feature_group", f"map({sizes})[feature_group] AS feature_count", f"{train_size}L AS train_size", *scores
     )
+
+
+def _rows_of_fits(
+    assigned: DataFrame, id_column: str, fits: Sequence[int], by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Views of the stored table with the rows that each fit, named by ``held_out``, learns from and scores."""
+    fold = "fold" if "fold" in assigned.columns else "int(NULL) AS fold"
+    held_out = f"explode(array({', '.join(map(str, fits))})) AS held_out"
+    rows = assigned.selectExpr(*map(quote, [*by, id_column]), "label", "split", fold, "features", held_out)
+    training = rows.where("split = 'train' AND NOT fold <=> held_out")
+    return training, rows.where(f"if(split = 'train', fold, {FINAL_FIT}) = held_out")
+
+
+def _count(predictions: DataFrame, by: Sequence[str]) -> Comparison:
+    logged = predictions.selectExpr("* EXCEPT (split)", "if(split = 'train', 'cv', split) AS split", "label AS actual")
+    return Comparison(materialize(metrics.confusion_counts(logged, [*by, "model", "split", "fold"])), by)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from posewright.models.learner import Learner
+from posewright.models.training import LEARNERS
 from posewright.operators.images import Classes
 from posewright.operators.metrics import rank_models
 from posewright.operators.outcomes import PoseSource
@@ -14,20 +18,31 @@ from posewright.sources.image_folders import Roots, list_image_folders
 
 
 def summarize_folders(
-    spark: SparkSession, roots: Roots, poses: PoseSource, output: str, classes: Classes = DEFAULT_CLASSES
+    spark: SparkSession,
+    roots: Roots,
+    poses: PoseSource,
+    output: str,
+    classes: Classes = DEFAULT_CLASSES,
+    learners: Sequence[Learner] = LEARNERS,
 ) -> DataFrame:
     """Run ``summarize_images`` on the class folders below one or more dataset roots."""
-    return summarize_images(list_image_folders(spark, roots, classes), poses, output, classes)
+    return summarize_images(list_image_folders(spark, roots, classes), poses, output, classes, learners)
 
 
-def summarize_images(files: DataFrame, poses: PoseSource, output: str, classes: Classes = DEFAULT_CLASSES) -> DataFrame:
+def summarize_images(
+    files: DataFrame,
+    poses: PoseSource,
+    output: str,
+    classes: Classes = DEFAULT_CLASSES,
+    learners: Sequence[Learner] = LEARNERS,
+) -> DataFrame:
     """Write ``features``, ``failures`` and ``summary`` below ``output``; return the ranked summary and image counts.
 
     The feature CSV is the only link between the two jobs.
     """
     extraction = extract(files, poses, f"{output}/features", classes, f"{output}/failures")
     counts = extraction.counts().first()
-    summary = train_and_compare(files.sparkSession, f"{output}/features", f"{output}/summary").summary
+    summary = train_and_compare(files.sparkSession, f"{output}/features", f"{output}/summary", learners).summary
     return rank_models(
         summary.selectExpr("*", f"{counts.valid_images}L AS valid_images", f"{counts.failed_images}L AS failed_images")
     )

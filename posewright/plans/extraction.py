@@ -10,7 +10,7 @@ from posewright.operators import images, outcomes
 from posewright.operators.features import feature_columns
 from posewright.operators.images import Classes
 from posewright.operators.outcomes import PoseSource
-from posewright.plans.reporting import is_reporting, log_table
+from posewright.plans.reporting import write_reports
 from posewright.runtime.storage import literal_path, materialize_columns
 from posewright.skeleton import DEFAULT_CLASSES, IDENTITY_COLUMNS
 from posewright.sources.csv_output import write_csv
@@ -27,10 +27,9 @@ class Extraction:
     def counts(self) -> DataFrame:
         return outcomes.count_outcomes(self.outcomes).drop("ignored_files")
 
-    def report(self) -> Extraction:
-        if is_reporting():
-            log_table("Images", self.counts())
-            log_table("First failed images", outcomes.first_failures(self.outcomes))
+    def report(self, csv_path: str) -> Extraction:
+        """Write the counts and the first failed images beside the feature CSV."""
+        write_reports(csv_path, {"counts": self.counts(), "first_failures": outcomes.first_failures(self.outcomes)})
         return self
 
 
@@ -62,7 +61,7 @@ def extract(
     features = write_csv(feature_columns(valid), csv_path)
     if failures_path:
         write_csv(failed_images(examined), failures_path)
-    return Extraction(features, examined).report()
+    return Extraction(features, examined).report(csv_path)
 
 
 def separate_failures(files: DataFrame, poses: PoseSource, path: str, classes: Classes = DEFAULT_CLASSES) -> DataFrame:

@@ -24,10 +24,10 @@ from posewright.skeleton import DEFAULT_CLASSES, FEATURES, IDENTITY_COLUMNS
 from posewright.sources.csv_output import write_csv
 from posewright.sources.stored_table import StoredTable
 
-# Progress is saved after about this many images.
-IMAGES_PER_STEP = 50_000_000
-# The paths from which the boundaries between steps are estimated.
-SAMPLED_PATHS = 10_000
+# By default, progress is saved after about this many images for each core: a few minutes of detection.
+IMAGES_PER_CORE_AND_STEP = 2_000
+# The paths, for each step, from which the boundaries between steps are estimated.
+SAMPLED_PATHS_PER_STEP = 100
 
 
 def update_extraction(
@@ -36,15 +36,15 @@ def update_extraction(
     table_path: str,
     classes: Classes = DEFAULT_CLASSES,
     *,
-    steps: int | None = None,
+    images_per_step: int | None = None,
     on_saved: Callable[[int, int], None] | None = None,
 ) -> DataFrame:
     """Bring the table at ``table_path`` in line with ``files`` and return it.
 
     It has a row per candidate with its ``status``, the named features, and in ``run`` the number of
     the run that worked on it. New files and files whose ``modified_at`` differs are extracted, rows
-    of vanished files are deleted, and no other file is decoded. The work is saved in ``steps``
-    ranges of paths, after each of which ``on_saved(done, steps)`` is called.
+    of vanished files are deleted, and no other file is decoded. The work is saved in ranges of
+    paths, two at least, of about ``images_per_step`` images. After each, ``on_saved(done, steps)`` is called.
     """
     table = StoredTable(files.sparkSession, table_path, ["filepath"])
     candidates = images.candidates(files, classes)
@@ -61,7 +61,8 @@ def update_extraction(
     else:
         run, pending = 1, candidates.selectExpr("filepath")
 
-    ranges = _path_ranges(pending, steps or -(-pending.count() // IMAGES_PER_STEP))
+    images_per_step = images_per_step or IMAGES_PER_CORE_AND_STEP * files.sparkSession.sparkContext.defaultParallelism
+    ranges = _path_ranges(pending, max(2, -(-pending.count() // images_per_step)))
     for done, in_range in enumerate(ranges, 1):
         answers = poses.where(in_range) if isinstance(poses, DataFrame) else poses
         examined = image_outcomes(candidates.where(in_range), answers)
@@ -79,7 +80,7 @@ def extract_resumably(
     """Run ``update_extraction`` with ``options``, then write the complete feature CSV from its table."""
     stored = update_extraction(files, poses, table_path, classes, **options)
     valid = stored.where("status = 'ok'").selectExpr(*IDENTITY_COLUMNS, *FEATURES)
-    return Extraction(write_csv(valid, csv_path), stored).report()
+    return Extraction(write_csv(valid, csv_path), stored).report(csv_path)
 
 
 def _compare(candidates: DataFrame, stored: DataFrame) -> Lookup:
@@ -113,9 +114,7 @@ def _path_ranges(paths: DataFrame, count: int) -> list[str]:
 
     Unlike a hash, a range reaches the Parquet scan, so each step skips the other steps' row groups.
     """
-    if count <= 1:
-        return ["true"]
-    sample = sorted(row.filepath for row in paths.orderBy(F.xxhash64("filepath")).take(SAMPLED_PATHS))
+    sample = sorted(row.filepath for row in paths.orderBy(F.xxhash64("filepath")).take(SAMPLED_PATHS_PER_STEP * count))
     places = sorted({step * len(sample) // count for step in range(count)} - {0})
     limits = [f"filepath >= {text(sample[place])}" for place in places]
     return [f"{start} AND NOT {end}" for start, end in pairwise(["true", *limits, "false"])]

@@ -1,22 +1,30 @@
-"""The jobs report through the ``posewright`` logger at level INFO. Nothing is computed for a silent logger."""
+"""A job's reports are small CSV tables beside its output. The ``posewright`` logger shows them at level INFO."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from posewright.runtime import storage
+from posewright.runtime.concurrency import together
+from posewright.sources.csv_output import write_csv
+
 logger = logging.getLogger("posewright")
 
-# A log shows the top of a longer table; the job's result object has all of it.
+# The log shows the top of a longer report; its table has all of it.
 LOGGED_ROWS = 200
 
 
-def is_reporting() -> bool:
-    return logger.isEnabledFor(logging.INFO)
-
-
-def log_table(title: str, table: DataFrame) -> None:
-    rows = table.limit(LOGGED_ROWS + 1).toPandas()
-    shown = rows.head(LOGGED_ROWS).to_string(index=False, float_format="{:.4f}".format, na_rep="")
-    logger.info("%s\n%s%s\n", title, shown if len(rows) else "none", "\n..." if len(rows) > LOGGED_ROWS else "")
+def write_reports(output: str, reports: Mapping[str, DataFrame]) -> str:
+    """Write each report in full to ``<output>-reports/run=<number>/<name>``, and return that run's folder."""
+    spark, parent = next(iter(reports.values())).sparkSession, f"{output.rstrip('/')}-reports"
+    folder = f"{parent}/run={storage.next_number(spark, parent, 'run')}"
+    written = together(spark, lambda name: write_csv(reports[name], f"{folder}/{name}"), reports)
+    if logger.isEnabledFor(logging.INFO):
+        for name, table in zip(reports, written):
+            rows = table.limit(LOGGED_ROWS + 1).toPandas()
+            shown = rows.head(LOGGED_ROWS).to_string(index=False, float_format="{:.4f}".format, na_rep="")
+            logger.info("%s/%s\n%s%s\n", folder, name, shown if len(rows) else "none", "\n..." * (len(rows) > LOGGED_ROWS))
+    return folder

@@ -11,11 +11,12 @@ from posewright.models.svm import KernelSvm
 from posewright.models.training import class_labels, fit_table
 from posewright.operators.features import identified_poses
 from posewright.operators.metrics import rank_models
-from posewright.operators.samples import gather_features, labelled, list_as_features, with_collection
+from posewright.operators.samples import feature_names, gather_features, labelled, list_as_features, with_collection
 from posewright.operators.splits import FOLDS, SplitDesign
-from posewright.plans import classification, comparison
+from posewright.plans import classification, comparison, tuning
 from posewright.plans.comparison import FINAL_FIT, assign, score_fits, write_summary
 from posewright.plans.end_to_end import summarize_images
+from posewright.plans.reporting import write_reports
 from posewright.queries.feature_files import export_features
 from posewright.queries.images import extraction_inputs
 from posewright.queries.preparation import select_features
@@ -67,15 +68,31 @@ def classify_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.classify_poses(poses, forest).drop("model")
 
 
+def classify_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each photo's class by both saved models, whatever folder it lies in, or the reason why it has none."""
+    (files, detections, _), folder = extraction_inputs(spark, data_dir), scratch_path(spark, "classified")
+    fit_table(_table(spark, data_dir)).save(f"{folder}/models")
+    return classification.classify_images(files, detections, f"{folder}/models", folder).selectExpr(
+        "filepath", "status", "classes['SVM'] AS svm_label", "classes['RandomForest'] AS forest_label"
+    )
+
+
+def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine SVMs and three forests on one split; each model's best on validation is scored on test and saved."""
+    table = read_table(spark, data_dir, "pose_features")
+    return tuning.tune(gather_features(table), "filepath", scratch_path(spark, "models"), features=feature_names(table))
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' scores on each of five folds of the training split."""
     return score_fits(assign(select_features(spark, data_dir), "filepath"), "filepath", range(FOLDS)).fold_scores()
 
 
 def evaluate_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models' confusion matrices and scores on validation and test."""
-    labels = class_labels(read_table(spark, data_dir, "pose_features"))
-    return _final_fits(spark, data_dir).report().scored_matrices(labels)
+    """Both models' confusion matrices and scores on validation and test. The class reports are written too."""
+    scored = _final_fits(spark, data_dir)
+    write_reports(scratch_path(spark, "evaluation"), scored.held_out_reports())
+    return scored.scored_matrices(class_labels(read_table(spark, data_dir, "pose_features")))
 
 
 def held_out_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +121,9 @@ def images_to_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models_numeric_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole comparison on a table of embeddings with integer labels; nothing in it depends on poses."""
     samples = list_as_features(labelled(read_table(spark, data_dir, "embeddings")), "embedding")
-    return write_summary(comparison.compare_models(samples, "vec_id").summary(), scratch_path(spark, "summary"))
+    compared, path = comparison.compare_models(samples, "vec_id"), scratch_path(spark, "summary")
+    write_reports(path, compared.reports())
+    return write_summary(compared.summary(), path)
 
 
 def compare_models_per_collection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
@@ -19,6 +20,14 @@ def tuples_of(frame: DataFrame) -> list[tuple]:
     return _in_order(tuple(row.values()) for row in rows_of(frame))
 
 
+def reports_of(output) -> dict[str, list[dict]]:
+    """The records of each report that a job's first run wrote beside ``output``."""
+    return {
+        report.name: [row for part in sorted(report.glob("*.csv")) for row in csv.DictReader(part.open())]
+        for report in Path(f"{output}-reports/run=0").iterdir()
+    }
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):

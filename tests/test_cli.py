@@ -27,12 +27,18 @@ def test_from_folders_to_summary_to_predictions(spark, tmp_path):
     images = "@gym --classes up down --detections @log.parquet"
     run(f"run {images} --output @out")
     assert read("out/summary", "model", "test_accuracy") == [("RandomForest", "1.0"), ("SVM", "1.0")]
-    run(f"extract {images} --features @again --failures @failed --state @state")
+    run(f"extract {images} --features @again --failures @failed --state @state --images-per-step 15")
+    assert len(list(tmp_path.glob("state/commit_no=*"))) == 3
     assert read("again", "*") == read("out/features", "*")
     assert read("failed", "*") == read("out/failures", "*") == [("gym/up/0.png", "up", "missing_or_empty")]
-    run("fit --features @again --models @models")
+    run("fit --features @again --models @models --max-fit-rows 20")
     run("predict --features @again --models @models --output @predicted")
     assert read("predicted", "count_if(predicted = label)") == [(2 * 39,)]
+    run("tune --features @again --models @models --svm-costs 1 --gamma-factors 1 --max-depths 2")
+    run("classify @gym --detections @log.parquet --models @models --output @sorted")
+    classified = spark.read.parquet(f"{tmp_path}/sorted/predictions").collect()
+    assert len(classified) == 39 and all(set(row.classes.values()) == {row.filepath.split("/")[1]} for row in classified)
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/sorted/failures")) == [("gym/up/0.png", "missing_or_empty")]
 
 
 def test_training_with_state_fits_nothing_the_second_time(spark, tmp_path):

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import logging
 from collections import Counter
 
 import numpy as np
@@ -9,14 +8,14 @@ from pyspark import TaskContext
 
 from posewright.models.forest import RandomForest
 from posewright.models.svm import KernelSvm
+from posewright.models.training import fit
 from posewright.operators import metrics
 from posewright.plans import comparison
 from posewright.plans.resumable_comparison import compare_resumably
 from posewright.queries import preparation
 from posewright.queries import training as queries
-from tests import exact_svm
 from tests.builders import NAN, blobs, samples
-from tests.comparing import assert_rows, rows_of, run_sql, tuples_of
+from tests.comparing import assert_rows, reports_of, rows_of, run_sql, tuples_of
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*fewer training rows")
 
@@ -70,7 +69,7 @@ def test_scores_and_reports_by_hand(spark):
     assert_rows(metrics.classification_report(counts, []), expected)
 
 
-def test_the_summary_is_that_of_six_separate_exact_fits(spark):
+def test_the_summary_is_that_of_six_separate_fits(spark):
     x, y = blobs(240, noise=4)
     x[::7, 1], x[:, 2] = NAN, x[:, 2] ** 3
     rows = samples(spark, x, y)
@@ -78,7 +77,9 @@ def test_the_summary_is_that_of_six_separate_exact_fits(spark):
     split, fold = (np.array([row[name] for row in assigned]) for name in ("split", "fold"))
 
     def score(train: np.ndarray, scored: np.ndarray) -> tuple[float, float]:
-        return scores_by_hand(y[scored], exact_svm.predictions(exact_svm.scaled_kernel(x, train), y, train)[scored])
+        model = fit(samples(spark, x[train], y[train]).coalesce(1), [KernelSvm()])
+        predicted = sorted(model.predict(samples(spark, x[scored], y[scored])).collect())
+        return scores_by_hand(y[scored], np.array([row.predicted for row in predicted]))
 
     folds = np.array([score((split == "train") & (fold != k), fold == k) for k in range(5)])
     cv = np.c_[folds.mean(axis=0), folds.std(axis=0)].ravel()
@@ -98,28 +99,37 @@ def test_tasks_that_die_halfway_change_no_score(spark):
         yield from batches
         die_at_first_attempt()
 
-    class FragileForest(RandomForest):
-        def fit(self, *arguments):
-            die_at_first_attempt()
-            return super().fit(*arguments)
+    def fragile(learner_type):
+        class Fragile(learner_type):
+            def fit(self, rows, sets):
+                return super().fit(rows.mapInArrow(fragile_scan, rows.schema), sets)
+
+        return Fragile
 
     rows = samples(spark, *blobs(150, noise=4)).coalesce(2)
-    shaken = comparison.compare_models(rows.mapInArrow(fragile_scan, rows.schema), "id", [FragileForest(trees=15)])
-    assert_rows(shaken.counts, tuples_of(comparison.compare_models(rows, "id", [RandomForest(trees=15)]).counts))
+    learners = fragile(KernelSvm)(), fragile(RandomForest)(trees=15)
+    shaken = comparison.compare_models(rows.mapInArrow(fragile_scan, rows.schema), "id", learners)
+    assert_rows(shaken.counts, tuples_of(comparison.compare_models(rows, "id", SMALL_LEARNERS).counts))
 
 
-def test_the_training_job_reports_and_writes_its_summary(spark, tmp_path, caplog):
+def test_the_training_job_reports_and_writes_its_summary(spark, tmp_path):
     x, y = blobs(100, width=2)
     lines = [f"{a},class {label},{b}" for (a, b), label in zip(x, y)]
     (tmp_path / "features.csv").write_text("\n".join(["a,label,b", *lines, "1,,2"]))
-    with caplog.at_level(logging.INFO, "posewright"):
-        comparison.train_and_compare(spark, f"{tmp_path}/features.csv", f"{tmp_path}/summary", SMALL_LEARNERS[::-1])
+    comparison.train_and_compare(spark, f"{tmp_path}/features.csv", f"{tmp_path}/summary", SMALL_LEARNERS[::-1])
     (part,) = (tmp_path / "summary").glob("*.csv")
     header, first, second = part.read_text().splitlines()
     assert header == SUMMARY_HEADER
     assert first.startswith("SVM,70,10,20,") and second.startswith("RandomForest,70,10,20,")
-    for report in ("101 samples, 2 features", "Classes", "Split sizes", "fit_rows", "Confusion", "recall", "best"):
-        assert report in caplog.text
+    reports = reports_of(tmp_path / "summary")
+    assert reports["dataset"] == [{"sample_count": "101", "feature_count": "2"}]
+    assert sorted(row["sample_count"] for row in reports["classes"]) == ["33", "33", "34"]
+    assert reports["split_sizes"] == [{"train_size": "70", "valid_size": "10", "test_size": "20"}]
+    assert [(row["fit_rows"], row["scored_rows"]) for row in reports["fold_scores"]] == [("56", "14")] * 10
+    assert len(reports["confusion_matrices"]) == 2 * 2 * 9
+    assert sum(int(row["sample_count"]) for row in reports["confusion_matrices"]) == 2 * 30
+    assert [row["support"] for row in reports["class_reports"] if row["row_type"] == "accuracy"] == ["20", "10"] * 2
+    assert [row["model_rank"] for row in reports["ranking"]] == ["1", "2"]
 
 
 def test_each_group_is_compared_as_if_it_were_alone(spark):
@@ -127,8 +137,10 @@ def test_each_group_is_compared_as_if_it_were_alone(spark):
     sites = ["big"] * 120 + ["fair"] * 70 + ["tiny"] * 10 + ["one class"] * 30
     rows = samples(spark, x, np.where(np.arange(230) < 200, y, 0), site=sites)
     together = comparison.compare_within_groups(rows, "id", ["site"], SMALL_LEARNERS)
-    alone = comparison.compare_models(rows.where("site = 'fair'"), "id", SMALL_LEARNERS).summary()
-    assert_rows(together.where("site = 'fair' AND status = 'ok'").drop("site", "status"), tuples_of(alone))
+    alone = comparison.compare_within_groups(rows.where("site = 'fair'"), "id", ["site"], SMALL_LEARNERS)
+    assert_rows(together.where("site = 'fair' AND status = 'ok'"), tuples_of(alone))
+    ungrouped = comparison.compare_models(rows.where("site = 'fair'"), "id", [KernelSvm()]).summary()
+    assert_rows(alone.where("model = 'SVM'").drop("site", "status"), tuples_of(ungrouped))
     expected = [(site, one.name, "too_small", *[None] * 11) for site in ("tiny", "one class") for one in SMALL_LEARNERS]
     assert_rows(together.where("status != 'ok'"), expected)
 
@@ -177,10 +189,15 @@ def test_a_trip_through_csv_changes_no_score(spark, awkward_dir):
     assert_rows(direct, tuples_of(queries.train_and_compare_models(spark, awkward_dir)))
 
 
-def test_held_out_matrices_are_dense_and_explain_their_scores(spark, tiny_dir):
+def test_held_out_matrices_are_dense_and_explain_their_scores(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_path", lambda spark, purpose: f"{tmp_path}/{purpose}")
     cells = rows_of(queries.evaluate_split(spark, tiny_dir))
     split_sizes = {row[:2]: row[2] for row in tuples_of(preparation.split_sizes(spark, tiny_dir))}
     report = {row[:4]: row[4:] for row in tuples_of(queries.held_out_class_report(spark, tiny_dir))}
+    written = reports_of(tmp_path / "evaluation")["class_reports"]
+    assert {(*row.values(),)[:4]: float(row["f1"]) for row in written} == pytest.approx(
+        {line: scores[2] for line, scores in report.items()}
+    )
     assert len(cells) == 2 * 2 * 5 * 5
     for model, split, *scores in {(c["model"], c["split"], c["accuracy"], c["f1_macro"]) for c in cells}:
         own = [c for c in cells if (c["model"], c["split"]) == (model, split)]
@@ -209,6 +226,8 @@ def test_every_collection_gets_its_rows(spark, data_dir):
     assert sorted(row["collection"] for row in summary) == sorted([*counts] * 2)
     assert {row["status"] for row in summary} == {"ok", "too_small"}
     assert all(sizes(row) == sizes_for(counts[row["collection"]]) for row in summary if row["status"] == "ok")
+    for model in ("SVM", "RandomForest"):
+        assert np.mean([row["cv_mean_accuracy"] for row in summary if (row["model"], row["status"]) == (model, "ok")]) > 0.5
 
 
 def test_proportions_alone_tell_least(spark, data_dir, labelled_count):

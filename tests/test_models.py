@@ -3,17 +3,20 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from posewright.models import cells, fitted, scoring, training
+from posewright.models import svm as svm_module
 from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
+from posewright.models.inputs import TrainingSets
 from posewright.models.svm import KernelSvm
-from posewright.models.training import fit, fit_table
+from posewright.models.training import fit, fit_table, predict_within_groups
 from posewright.operators.samples import name_features
+from posewright.plans import tuning
 from posewright.queries import preparation
 from posewright.queries import training as queries
+from posewright.queries.images import IMAGE_NAMES_SQL
 from posewright.queries.streams import stream_classify_poses
 from posewright.runtime import shaping
-from tests import exact_svm
+from tests import exact_svm, plain_forest
 from tests.builders import NAN, blobs, samples
 from tests.comparing import assert_rows, rows_of, run_sql, tuples_of
 
@@ -40,56 +43,70 @@ def test_both_models_separate_concentric_rings(spark):
     assert accuracy(predicted, model="RandomForest") > 0.97
 
 
-def test_a_crowded_set_is_divided_into_bounded_cells_without_losing_a_row(spark, monkeypatch, tmp_path):
+def test_a_large_set_is_sampled_within_each_class_and_still_scored_whole(spark):
     x, y = blobs(4500, noise=1.5)
-    x[:1500] = x[0]
-    rows = samples(spark, x, np.where(np.arange(4500) < 1400, 0, y))
-    monkeypatch.setattr(cells, "ROUTER_SAMPLE_ROWS", 400)
-    diary = tmp_path / "cells"
-
-    class Witness(RandomForest):
-        def fit(self, member, x, y, copies):
-            with diary.open("a") as file:
-                file.write(f"{member[0]} {len(x)} {copies.sum()}\n")
-            return super().fit(member, x, y, copies)
-
-    models = fit(rows.where("id < 4000"), [KernelSvm(), Witness(trees=30, groves=3)], cell_rows=200)
-    grove, held, represented = np.loadtxt(diary).T
-    assert len(models.routers) >= 2
-    assert held.max() <= 200
-    assert list(np.bincount(grove.astype(int), represented)) == [4000] * 3
-
-    in_place = rows_of(models.predict(rows))
-    for name in ("SVM", "RandomForest"):
-        assert accuracy([row for row in in_place if row["id"] >= 4000], model=name) > 0.97
-    monkeypatch.setattr(fitted, "BROADCAST_MODEL_BYTES", 0)
-    monkeypatch.setattr(scoring, "BLOCK_ROWS", 300)
-    assert_rows(models.predict(rows), (row.values() for row in in_place))
-
-
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_degenerate_sets_are_fitted_beside_ordinary_ones(spark, monkeypatch, broadcast):
-    if not broadcast:
-        monkeypatch.setattr(fitted, "BROADCAST_MODEL_BYTES", 0)
-        monkeypatch.setattr(shaping, "BROADCAST_BYTES", 0)
+    x[:1500], y[:1500], y[-1] = x[0], 0, 3
+    rows = samples(spark, x, y)
+    learners = KernelSvm(max_fit_rows=450), RandomForest(trees=30, max_fit_rows=450)
+    sets = TrainingSets.of(rows, [])
+    chosen = sets.rows_to_fit(rows, learners[0])
+    assert tuples_of(chosen.groupBy("label_id").count()) == [(0, 250), (1, 100), (2, 99), (3, 1)]
+    assert sorted(chosen.collect()) == sorted(sets.rows_to_fit(rows.repartition(3), learners[0]).collect())
+    predicted = rows_of(fit(rows, learners).predict(rows))
+    assert len(predicted) == 2 * 4500 and min(accuracy(predicted, model=one.name) for one in learners) > 0.97
+
+
+def test_an_svm_has_a_fixed_size_and_scoring_needs_no_shuffle(spark, capsys):
+    rows = samples(spark, *blobs(3000))
+    models = fit(rows, [KernelSvm(basis_rows=64, max_rounds=3), RandomForest(trees=3)])
+    ((basis, weights),) = models.models[0].machines.value.values()
+    assert (basis.shape, weights.shape) == ((64, 6), (65, 3))
+    models.predict(rows).explain()
+    assert "Exchange" not in capsys.readouterr().out.replace("BroadcastExchange", "")
+
+
+def test_huge_values_are_not_clamped(spark):
+    rows = samples(spark, [[1e19], [2e19], [1e30], [2e30]] * 10, "abcd" * 10)
+    assert accuracy(rows_of(fit(rows, [RandomForest(trees=9)]).predict(rows))) == 1
+    far_away = fit(samples(spark, *blobs(30, width=1)), [KernelSvm()]).predict(samples(spark, [[1e308]], [0]))
+    assert rows_of(far_away)[0]["predicted"] in (0, 1, 2)
+
+
+@pytest.mark.parametrize("kept", [True, False])
+def test_degenerate_sets_are_fitted_beside_ordinary_ones(spark, monkeypatch, kept):
     x = [[0, NAN], [0.1, NAN], [9, NAN], [9.1, NAN]] + [[1, 2], [3, 4]] + [[NAN, NAN]] * 5
     sites = ["ordinary"] * 4 + [None] * 2 + ["no values"] * 5
     rows = samples(spark, x, "aabb" + "cc" + "deeee", site=sites)
-    predicted = fit(rows, by=["site"]).predict(rows).select("id", "model", "predicted")
+    if kept:
+        predicted = fit(rows, by=["site"]).predict(rows)
+    else:
+        monkeypatch.setattr(shaping, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(svm_module, "MAX_STATE_BYTES", 4000)
+        by_svm, by_forest = (predict_within_groups(rows, rows, one, ["site"]) for one in (KernelSvm(), RandomForest()))
+        predicted = by_svm.unionByName(by_forest)
     expected = [(n, name, label) for n, label in enumerate("aabbcceeeee") for name in ("SVM", "RandomForest")]
-    assert_rows(predicted, expected)
+    assert_rows(predicted.select("id", "model", "predicted"), expected)
 
 
 def test_a_model_depends_neither_on_partitioning_nor_on_other_sets(spark):
     x, y = blobs(900, noise=4)
     x[3] = x[0]
     rows = samples(spark, x, y, site=np.where(np.arange(900) < 200, "small", "large"))
+    unseen = samples(spark, *blobs(500, seed=1, noise=4), site=["small"] * 500)
+
+    def answers(training_rows):
+        models = fit(training_rows, [KernelSvm(), RandomForest(trees=10)], ["site"])
+        return tuples_of(models.predict(unseen)), tuples_of(models.pair_margins(unseen))
 
-    def parts_of(training_rows):
-        parts = fit(training_rows, [KernelSvm(), RandomForest(trees=10)], ["site"], cell_rows=300).parts.table
-        return tuples_of(parts.where("contains(set_id, 'small')"))
+    assert answers(rows.repartition(5)) == answers(rows.where("site = 'small'").coalesce(1))
 
-    assert parts_of(rows.repartition(5)) == parts_of(rows.where("site = 'small'").coalesce(1))
+
+def test_grouped_forests_agree_with_a_plain_one(spark, archive):
+    _, labels, x = (column[archive[1] != ""] for column in archive)
+    rows = samples(spark, x, labels.tolist(), site=["one"] * len(x))
+    found = predict_within_groups(rows.where("id % 2 = 0"), rows.where("id % 2 = 1"), RandomForest(trees=100), ["site"])
+    predicted = [row.predicted for row in sorted(found.collect())]
+    assert np.mean(predicted == plain_forest.predictions(x, labels, np.arange(len(x)) % 2 == 0)) > 0.93
 
 
 def test_saved_models_predict_as_before_and_match_features_by_name(spark, tmp_path):
@@ -99,22 +116,26 @@ def test_saved_models_predict_as_before_and_match_features_by_name(spark, tmp_pa
         FittedModels.load(spark, str(tmp_path))
     fit_table(table.where("label < 2"), [KernelSvm()]).save(str(tmp_path))
     learners = KernelSvm(cost=3), RandomForest(trees=7)
-    models = fit(samples(spark, x, y), learners, features=["p", "q.1", "r"], cell_rows=250)
+    models = fit(samples(spark, x, y), learners, features=["p", "q.1", "r"])
     models.save(str(tmp_path))
     loaded = FittedModels.load(spark, str(tmp_path))
     assert loaded.learners == models.learners
     assert_rows(loaded.predict(table.select("r", "filepath", "`q.1`", "label", "p")), tuples_of(models.predict(table)))
 
 
-def test_wrong_inputs_are_refused(spark, monkeypatch):
+def test_wrong_inputs_are_refused(spark):
     rows = samples(spark, *blobs(30))
     with pytest.raises(ValueError, match="name"):
         fit(rows, [KernelSvm(), KernelSvm(cost=2)])
     with pytest.raises(Exception, match="number of features"):
         fit(rows, [KernelSvm()]).predict(samples(spark, *blobs(3, width=2))).collect()
-    monkeypatch.setattr(training, "MAX_CLASSES", 2)
-    with pytest.raises(Exception, match="classes"):
-        fit(rows)
+
+
+def test_only_the_svm_refuses_very_many_classes(spark):
+    rows = samples(spark, np.arange(1200.0)[:, None], range(1200))
+    with pytest.raises(ValueError, match="many classes"):
+        fit(rows, [KernelSvm()])
+    assert fit(rows, [RandomForest(trees=1, max_depth=3)]).predict(rows).count() == 1200
 
 
 def test_the_svm_query_agrees_with_an_exact_fit(spark, data_dir, archive):
@@ -130,18 +151,15 @@ def test_the_svm_query_agrees_with_an_exact_fit(spark, data_dir, archive):
 def test_pair_margins_are_those_of_an_exact_fit(spark, data_dir, archive):
     paths, labels, x = archive
     exact = exact_svm.pair_margins(exact_svm.scaled_kernel(x, labels != ""), labels, labels != "")
-    expected = [
-        (*map(str, (*pair, paths[row], labels[row])), float(margins[row]))
+    expected = {
+        (*pair, paths[row], labels[row]): margins[row]
         for pair, margins in exact.items()
         for row in np.flatnonzero(np.isin(labels, pair))
-    ]
-    assert_rows(queries.svm_pair_margins(spark, data_dir), expected, 0.01)
-
-
-def test_an_svm_in_cells_stays_close_to_the_undivided_one(spark, data_dir):
-    rows = preparation.select_features(spark, data_dir)
-    whole, divided = (tuples_of(fit(rows, [KernelSvm()], cell_rows=size).predict(rows)) for size in (10_000, 400))
-    assert np.mean([a == b for a, b in zip(whole, divided)]) > 0.95
+    }
+    found = tuples_of(queries.svm_pair_margins(spark, data_dir))
+    assert sorted(row[:4] for row in found) == sorted(expected)
+    ours, theirs = np.array([(row[4], expected[row[:4]]) for row in found]).T
+    assert np.mean(ours * theirs > 0) >= 0.99 and np.abs(ours - theirs).mean() <= 0.1
 
 
 def test_kernel_features_approximate_the_kernel(spark, data_dir, archive):
@@ -153,10 +171,13 @@ def test_kernel_features_approximate_the_kernel(spark, data_dir, archive):
     assert len(np.unique(mapped, axis=0)) <= len(np.unique(np.nan_to_num(x, nan=-999), axis=0)) < len(x)
 
 
-def test_the_forest_query_learns_its_training_rows_and_generalises(spark, data_dir):
-    predicted = rows_of(queries.random_forest_classifier(spark, data_dir))
-    assert accuracy(predicted, split="train") > 0.99
-    assert accuracy(predicted, split="test") > 0.8
+@pytest.mark.parametrize(
+    ("query", "train", "test"), [(queries.random_forest_classifier, 0.99, 0.89), (queries.svm_rbf_classifier, 0.87, 0.87)]
+)
+def test_both_classifiers_learn_the_large_table_and_generalise(spark, large_dir, query, train, test):
+    predicted = rows_of(query(spark, large_dir))
+    assert len(predicted) >= 10_000
+    assert accuracy(predicted, split="train") >= train and accuracy(predicted, split="test") >= test
 
 
 def test_fitted_models_describe_themselves(spark, data_dir, archive):
@@ -168,12 +189,42 @@ def test_fitted_models_describe_themselves(spark, data_dir, archive):
 
 def test_unsorted_samples_get_a_label_from_each_model(spark, data_dir, archive):
     paths, labels, x = archive
-    exact = exact_svm.predictions(exact_svm.scaled_kernel(x, labels != ""), labels, labels != "")
-    exact = dict(zip(paths[labels == ""], exact[labels == ""]))
-    predicted = tuples_of(queries.predict_labels(spark, data_dir))
-    assert len(predicted) == 2 * len(exact)
-    for name, floor in (("SVM", 0.98), ("RandomForest", 0.85)):
-        assert np.mean([label == exact[path] for path, model, label in predicted if model == name]) >= floor
+    known = labels != ""
+    independent = {
+        "SVM": exact_svm.predictions(exact_svm.scaled_kernel(x, known), labels, known)[~known],
+        "RandomForest": plain_forest.predictions(x, labels, known),
+    }
+    predicted = {row[:2]: row[2] for row in tuples_of(queries.predict_labels(spark, data_dir))}
+    assert len(predicted) == 2 * (~known).sum()
+    for name, floor in (("SVM", 0.98), ("RandomForest", 0.9)):
+        assert np.mean([predicted[path, name] for path in paths[~known]] == independent[name]) >= floor
+
+
+def test_photos_in_any_folder_get_both_classes_or_a_reason(spark, data_dir):
+    found = rows_of(queries.classify_images(spark, data_dir))
+    sql = "SELECT filepath, arg_max_null(label, (detected_at, detection_id)) FROM pose_detections GROUP BY 1"
+    labels = dict(zip(*run_sql(sql, data_dir).to_pydict().values()))
+    assert sorted(row["filepath"] for row in found) == sorted(run_sql(IMAGE_NAMES_SQL, data_dir)[0].to_pylist())
+    for column in ("svm_label", "forest_label"):
+        assert all((row[column] is None) == (row["status"] != "ok") for row in found)
+        judged = [row[column] == labels[row["filepath"]] for row in found if row[column] and labels[row["filepath"]]]
+        assert np.mean(judged) >= 0.82
+
+
+def test_tuning_chooses_on_validation_and_saves_the_chosen(spark, data_dir, tmp_path):
+    rows = preparation.select_features(spark, data_dir)
+    grid = tuning.Grid((10, 0.1, 1), [1], (30, 3), forest=RandomForest(trees=50))
+    found = sorted(tuning.tune(rows, "filepath", str(tmp_path), grid).collect())
+    saved = {learner.name: learner for learner in FittedModels.load(spark, str(tmp_path)).learners}
+    assert [row[:5] for row in found] == [
+        *(("RandomForest", number, None, None, depth) for number, depth in enumerate((3, 30), 1)),
+        *(("SVM", number, cost, 1, None) for number, cost in enumerate((0.1, 1, 10), 1)),
+    ]
+    for rivals, setting, column in ((found[:2], "max_depth", "max_depth"), (found[2:], "cost", "svm_c")):
+        best = max(rivals, key=lambda row: row.valid_accuracy)
+        assert np.diff([row.train_accuracy for row in rivals]).min() > 0
+        assert all(row.chosen == (row is best) == (row.test_accuracy is not None) for row in rivals)
+        assert best.test_accuracy >= 0.78 and getattr(saved[best.model], setting) == best[column]
 
 
 @pytest.mark.parametrize("query", [queries.classify_detections, stream_classify_poses])
