@@ -57,7 +57,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     surplus = grouped.groupBy("doc_id", "text_hash").agg(leads, F.count("*").alias("rows"))
     surplus = Lookup.of(surplus.where("NOT leads OR rows > 1"), ["doc_id", "text_hash"], "rows", tied="count_if(leads)")
 
-    judged = surplus.attach(docs.select(*identity, F.struct("*").alias("row")), "monotonically_increasing_id()", "left")
+    judged = surplus.attach(docs.select(*identity, F.struct("*").alias("row")), "spark_partition_id()", "left")
     kept = judged.where("leads IS NULL")
     if surplus.totals["tied"]:
         kept = kept.unionByName(judged.where("leads").dropDuplicates(["doc_id", "text_hash"]))
@@ -74,8 +74,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     if crowded.totals["n"]:
         marked = crowded.attach(keyed, "fingerprint", "left")
         members = marked.where("count IS NOT NULL").select("fingerprint").distinct()
-        finer = members.select(F.explode(_exact_keys(choices)).alias("key"), "fingerprint")
-        keyed = marked.where("count IS NULL").drop("count").unionByName(finer)
+        keyed = marked.where("count IS NULL").drop("count").unionByName(_exact_keys(members, choices))
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(
         partial(_verified_links, max_distance), "low long, high long"
     )
@@ -120,19 +119,18 @@ def _keys(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch({"key": keys, "fingerprint": fingerprints})
 
 
-def _exact_keys(choices: list[tuple[range, ...]]) -> Column:
+def _exact_keys(fingerprints: DataFrame, choices: list[tuple[range, ...]]) -> DataFrame:
     """Keys that keep the decoder's corrections too: the chosen bits of a fingerprint and of its one-bit neighbours.
 
     Two fingerprints whose common fuzzy key is crowded both get these, and share one. Up to a distance of
     two bits, at most 65 fingerprints have the same.
     """
-    keys = []
-    for number, segments in enumerate(choices):
-        bits = [bit for segment in segments for bit in segment]
-        chosen = f"fingerprint & {np.uint64(sum(1 << bit for bit in bits)).view(np.int64)}L"
-        flips = ["0L", *(f"shiftleft(1L, {bit})" for bit in bits)]
-        keys += [f"xxhash64({number}, ({chosen}) ^ {flip})" for flip in flips]
-    return F.expr(f"array({', '.join(keys)})")
+    probes = []
+    for segments in choices:
+        flips = 1 << np.concatenate(segments)
+        probes += [f"({flips.sum()}L AS chosen, {flip}L AS flip)" for flip in (0, *flips)]
+    probed = fingerprints.selectExpr("fingerprint", f"inline(array({', '.join(probes)}))")
+    return probed.selectExpr("xxhash64(chosen, (fingerprint & chosen) ^ flip) AS key", "fingerprint")
 
 
 def _verified_links(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
