@@ -90,7 +90,8 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify all photos below some folders with saved models."""
-    classify_images(list_whole_roots(spark, options.roots), _pose_source(spark, options), options.models, options.output)
+    files = list_whole_roots(spark, options.roots)
+    classify_images(files, _pose_source(spark, options), options.models, options.output)
 
 
 def _pose_source(spark: SparkSession, options: argparse.Namespace) -> PoseSource:

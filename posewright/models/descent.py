@@ -28,7 +28,7 @@ class Descent:
         return bool(self._solved.all())
 
     def advance(self, objectives: np.ndarray, gradients: np.ndarray) -> None:
-        """Take the objectives and gradients at ``trial``, and choose the next. A failed step is tried at half length."""
+        """Take the objectives and gradients at ``trial``, and choose the next. A failed step is halved."""
         step, change = self.trial - self.best, gradients - self._gradients
         product, size = (step * change).sum(axis=0), (change * change / self._curvature).sum(axis=0)
         curved = product > 1e-12
@@ -36,7 +36,8 @@ class Descent:
         np.divide(product, size, out=self._scales, where=curved)
 
         better = objectives < self._objectives
-        self.best, self._gradients = np.where(better, self.trial, self.best), np.where(better, gradients, self._gradients)
+        self.best = np.where(better, self.trial, self.best)
+        self._gradients = np.where(better, gradients, self._gradients)
         self._objectives = np.minimum(objectives, self._objectives)
         self._lengths = np.where(better, 1, self._lengths / 2)
         direction = self._direction()

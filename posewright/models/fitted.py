@@ -37,7 +37,8 @@ class FittedModels:
         Samples have a ``features`` array or the named feature columns, and are scored where they lie.
         Samples of a group that had no training rows have no model and are left out.
         """
-        return self.predict_side_by_side(samples).selectExpr("* EXCEPT (classes)", "explode_outer(classes) AS (model, predicted)")
+        classified = self.predict_side_by_side(samples)
+        return classified.selectExpr("* EXCEPT (classes)", "explode_outer(classes) AS (model, predicted)")
 
     def predict_side_by_side(self, samples: DataFrame) -> DataFrame:
         """Each sample once, with ``classes``, a map from each model's name to its label, in place of its features."""
@@ -111,7 +112,8 @@ class FittedModels:
         manifest = json.loads(storage.read_file(spark, f"{folder}/manifest.json"))
         reader = spark.read.schema(StructType.fromJson(manifest["sets"]["schema"]))
         table = reader.parquet(storage.literal_path(f"{folder}/sets"))
-        sets = TrainingSets(tuple(manifest["by"]), Lookup(table, ["set_id"], manifest["sets"]["size_bytes"], "train_rows"))
+        parameters = Lookup(table, ["set_id"], manifest["sets"]["size_bytes"], "train_rows")
+        sets = TrainingSets(tuple(manifest["by"]), parameters)
         learners = tuple(LEARNER_TYPES[learner["type"]](**learner["settings"]) for learner in manifest["learners"])
         models = tuple(one.load(spark, f"{folder}/model={number}", sets.shapes) for number, one in enumerate(learners))
         return cls(learners, models, tuple(manifest["features"]), sets)

@@ -43,8 +43,8 @@ class TrainingSets:
 
     @cached_property
     def shapes(self) -> dict[str, TrainingSet]:
-        described = self.parameters.table.selectExpr("set_id", "train_rows", "size(labels)", "greatest(feature_count, 1)")
-        if len(rows := described.take(MAX_KEPT_SETS + 1)) > MAX_KEPT_SETS:
+        columns = "set_id", "train_rows", "size(labels)", "greatest(feature_count, 1)"
+        if len(rows := self.parameters.table.selectExpr(*columns).take(MAX_KEPT_SETS + 1)) > MAX_KEPT_SETS:
             raise ValueError(f"Models can be kept for at most {MAX_KEPT_SETS} groups at a time.")
         return {set_id: TrainingSet(*shape) for set_id, *shape in sorted(rows)}
 

@@ -26,5 +26,6 @@ def write_reports(output: str, reports: Mapping[str, DataFrame]) -> str:
         for name, table in zip(reports, written):
             rows = table.limit(LOGGED_ROWS + 1).toPandas()
             shown = rows.head(LOGGED_ROWS).to_string(index=False, float_format="{:.4f}".format, na_rep="")
-            logger.info("%s/%s\n%s%s\n", folder, name, shown if len(rows) else "none", "\n..." * (len(rows) > LOGGED_ROWS))
+            more = "\n..." if len(rows) > LOGGED_ROWS else ""
+            logger.info("%s/%s\n%s%s\n", folder, name, shown if len(rows) else "none", more)
     return folder

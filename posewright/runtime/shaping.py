@@ -33,6 +33,13 @@ def compute_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
     return frame.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
+def numbered_copies(frame: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, with ``number`` from 1. Many copies are shared among tasks."""
+    parts = frame.selectExpr("*", f"explode(sequence(1, {count}, {ROWS_PER_SALT})) AS _first").hint("rebalance")
+    numbers = f"explode(sequence(_first, least({count}, _first + {ROWS_PER_SALT - 1}))) AS {number}"
+    return parts.selectExpr("* EXCEPT (_first)", numbers)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A computed table with one row per key, to be joined to rows among which a few keys may dominate.

@@ -88,8 +88,8 @@ def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
 def file_sizes(spark: SparkSession, pattern: str, up_to: float = math.inf) -> dict[str, int]:
     """The full paths of the files that match a glob ``pattern`` and hold ``up_to`` bytes, with their sizes."""
     file_system, location = _locate(spark, pattern)
-    found = (status for status in file_system.globStatus(location) or () if status.getLen() <= up_to and status.isFile())
-    return {re.sub("^file:/+", "/", status.getPath().toString()): status.getLen() for status in found}
+    found = (file for file in file_system.globStatus(location) or () if file.getLen() <= up_to and file.isFile())
+    return {re.sub("^file:/+", "/", file.getPath().toString()): file.getLen() for file in found}
 
 
 def size_of(spark: SparkSession, path: str) -> int | None:

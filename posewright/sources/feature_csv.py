@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from posewright.functions import csv_text
 from posewright.functions.sql import over, text, texts
 from posewright.runtime import storage
-from posewright.runtime.shaping import Lookup, compute_once
+from posewright.runtime.shaping import Lookup, compute_once, numbered_copies
 from posewright.skeleton import IDENTITY_COLUMNS
 from posewright.sources import csv_pieces
 
 # A file up to this size is parsed by one task. A larger one is cut into pieces.
 WHOLE_FILE_BYTES = 16 << 20
-# Equal records are numbered by tasks that each take this many.
-COPIES_PER_TASK = 100_000
 
 # Why a file is refused, in the order in which the reasons are tested.
 REFUSALS = {
@@ -167,12 +165,8 @@ def _identified(records: DataFrame) -> DataFrame:
         return records.withColumnRenamed("filepath", "sample_id")
     marked = unclear.attach(records, "spark_partition_id()", "left")
     equal = marked.where("uses IS NOT NULL").groupBy(records.columns).agg(F.expr("count(*) AS copies"))
-    parts = equal.selectExpr("*", f"explode(sequence(1, copies, {COPIES_PER_TASK})) AS first").hint("rebalance")
-    numbered = parts.selectExpr(
-        "*",
-        "sha2(to_json(struct(filepath, label, features)), 256) AS digest",
-        f"explode(sequence(first, least(copies, first + {COPIES_PER_TASK - 1}))) AS copy",
-    )
+    digest = "sha2(to_json(struct(filepath, label, features)), 256) AS digest"
+    numbered = numbered_copies(equal.selectExpr("*", digest), "copies", "copy")
     named = marked.where("uses IS NULL").selectExpr("filepath AS sample_id", "label", "features")
     return storage.materialize(named.union(numbered.selectExpr("concat(digest, ':', copy)", "label", "features")))
 

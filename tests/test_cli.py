@@ -37,7 +37,8 @@ def test_from_folders_to_summary_to_predictions(spark, tmp_path):
     run("tune --features @again --models @models --svm-costs 1 --gamma-factors 1 --max-depths 2")
     run("classify @gym --detections @log.parquet --models @models --output @sorted")
     classified = spark.read.parquet(f"{tmp_path}/sorted/predictions").collect()
-    assert len(classified) == 39 and all(set(row.classes.values()) == {row.filepath.split("/")[1]} for row in classified)
+    assert len(classified) == 39
+    assert all(set(row.classes.values()) == {row.filepath.split("/")[1]} for row in classified)
     assert tuples_of(spark.read.parquet(f"{tmp_path}/sorted/failures")) == [("gym/up/0.png", "missing_or_empty")]
 
 

@@ -227,7 +227,8 @@ def test_every_collection_gets_its_rows(spark, data_dir):
     assert {row["status"] for row in summary} == {"ok", "too_small"}
     assert all(sizes(row) == sizes_for(counts[row["collection"]]) for row in summary if row["status"] == "ok")
     for model in ("SVM", "RandomForest"):
-        assert np.mean([row["cv_mean_accuracy"] for row in summary if (row["model"], row["status"]) == (model, "ok")]) > 0.5
+        fitted = [row for row in summary if (row["model"], row["status"]) == (model, "ok")]
+        assert np.mean([row["cv_mean_accuracy"] for row in fitted]) > 0.5
 
 
 def test_proportions_alone_tell_least(spark, data_dir, labelled_count):

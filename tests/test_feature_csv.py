@@ -203,12 +203,14 @@ def test_samples_without_a_unique_path_are_still_told_apart(spark, tmp_path):
 
 
 def test_two_exports_with_unclear_paths_are_split_alike(spark, tmp_path):
-    rows = spark.range(200).selectExpr("if(id < 9, 'NA', id div 2 || '') AS filepath", "id % 2 AS label", "id div 4 AS a")
+    unclear = "if(id < 9, 'NA', id div 2 || '') AS filepath"
+    rows = spark.range(200).selectExpr(unclear, "id % 2 AS label", "id div 4 AS a")
     rows = rows.union(spark.range(50).selectExpr("'p' || id", "id % 2", "id"))
     splits = []
     for parts in (1, 5):
         write_csv(rows.repartition(parts), f"{tmp_path}/{parts}")
-        splits.append(tuples_of(assign(feature_csv.read_training_data(spark, f"{tmp_path}/{parts}").samples, "sample_id")))
+        samples = feature_csv.read_training_data(spark, f"{tmp_path}/{parts}").samples
+        splits.append(tuples_of(assign(samples, "sample_id")))
     assert splits[0] == splits[1] and len({row[0] for row in splits[0]}) == 250
     assert {f"p{n}" for n in range(50)} < {row[0] for row in splits[0]}
 

@@ -129,7 +129,7 @@ def test_a_sound_picture_of_any_size_is_ok(spark):
     side, tiny = 27_000, png([[0]], 0, 1)
     pixels = b"IDAT" + zlib.compress(bytes(side * (1 + side // 8)), 1)
     header = b"IHDR" + struct.pack(">II", side, side) + tiny[24:29]
-    chunks = (struct.pack(">I", len(body) - 4) + body + struct.pack(">I", zlib.crc32(body)) for body in (header, pixels))
+    chunks = ((len(body) - 4).to_bytes(4) + body + zlib.crc32(body).to_bytes(4) for body in (header, pixels))
     decoded = images.decode(frame_of(spark, {"huge": tiny[:8] + b"".join(chunks) + tiny[-12:]}))
     assert tuples_of(decoded.select("status", "image.height", "image.width")) == [("ok", side, side)]
 
@@ -137,7 +137,8 @@ def test_a_sound_picture_of_any_size_is_ok(spark):
 def test_the_orientation_is_found_wherever_the_header_holds_it(spark):
     def exif(turn: int, offset: int = 8, entries_before: int = 0) -> bytes:
         entries = struct.pack(">HHII", 0x0100, 4, 1, 0) * entries_before + struct.pack(">HHIHH", 0x0112, 3, 1, turn, 0)
-        return b"Exif\0\0" + struct.pack(">2sHI", b"MM", 42, offset).ljust(offset) + struct.pack(">H", entries_before + 1) + entries
+        start = struct.pack(">2sHI", b"MM", 42, offset).ljust(offset)
+        return b"Exif\0\0" + start + struct.pack(">H", entries_before + 1) + entries
 
     photo = jpeg(spark, png(RGB))
     turned, late = with_segment(photo, b"\xff\xe1", exif(6)), with_segment(photo, b"\xff\xe1", exif(3))

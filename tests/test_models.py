@@ -172,7 +172,8 @@ def test_kernel_features_approximate_the_kernel(spark, data_dir, archive):
 
 
 @pytest.mark.parametrize(
-    ("query", "train", "test"), [(queries.random_forest_classifier, 0.99, 0.89), (queries.svm_rbf_classifier, 0.87, 0.87)]
+    ("query", "train", "test"),
+    [(queries.random_forest_classifier, 0.99, 0.89), (queries.svm_rbf_classifier, 0.87, 0.87)],
 )
 def test_both_classifiers_learn_the_large_table_and_generalise(spark, large_dir, query, train, test):
     predicted = rows_of(query(spark, large_dir))

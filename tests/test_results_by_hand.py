@@ -50,7 +50,7 @@ def folder(tmp_path_factory) -> str:
         (6, "t", "tree", day(1), day(1), []),
         (7, "u", "tree", day(1), day(1), None),
     ]
-    names = ["c/a.JPG", "c/d/.png", "_b.jpeg", "c/a.jpg.bak", "c/a_jpg", "c/a.png ", "c.png/notes"]
+    names = ["c/a.JPG", "c/.png", "_b.jpeg", "c/a.jpg.bak", "c/a_jpg", "c/a.png ", "c.png/notes"]
     cells = dict.fromkeys(FEATURES, [5.0] * 6) | {
         "lm_0_x": [1, 3, None, NAN, 7, 100],
         "lm_0_y": [None, NAN, None, None, 2, None],
@@ -99,7 +99,7 @@ CASES = {
     ],
     preparation.dataset_profile: [(6, 5, 3, 148, 7, 5)],
     preparation.class_distribution: [("x", 2, 1), ("y", 2, 2), ("X", 1, 3)],
-    images.filter_image_files: [("c/a.JPG", "a.JPG", "jpg"), ("c/d/.png", ".png", "png"), ("_b.jpeg", "_b.jpeg", "jpeg")],
+    images.filter_image_files: [("c/a.JPG", "a.JPG", "jpg"), ("c/.png", ".png", "png"), ("_b.jpeg", "_b.jpeg", "jpeg")],
 }
 
 
@@ -116,7 +116,7 @@ def test_first_poses(spark, folder):
 
 def test_geometry_profile_of_the_current_detections(spark, folder):
     found = poses.class_geometry_profile(spark, folder).where("feature IN ('shoulder_width', 'torso_len')")
-    assert_rows(found, [("tree", "shoulder_width", 2, 2.0, 1.0, 1.0, 3.0), ("tree", "torso_len", 2, 2.0, 0.0, 2.0, 2.0)])
+    assert_rows(found, [("tree", "shoulder_width", 2, 2, 1, 1, 3), ("tree", "torso_len", 2, 2, 0, 2, 2)])
 
 
 def test_mean_skeleton_of_the_current_detections(spark, folder):
