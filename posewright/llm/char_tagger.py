@@ -53,16 +53,15 @@ class CharTagger:
         Windows overlap and are decoded on their own. A row's tags pass from one window's path to the next where
         the two agree nearest to the middle of their overlap, so a span is never torn at a window's edge.
         """
+        if not self.kinds:
+            return {}
         windows = symbols.windows(WINDOW, WINDOW - OVERLAP, PADDING)
         paths = np.zeros(windows.values.shape, np.uint8)
         for start in range(0, len(paths), WINDOWS_PER_STEP):
             step = slice(start, start + WINDOWS_PER_STEP)
             paths[step] = self.decode(self.emissions(windows.values[step]))
-        return {
-            row: _reconciled(paths[windows.offsets[row] : windows.offsets[row + 1]])[:length]
-            for row in np.unique(windows.owners[paths.any(axis=1)]).tolist()
-            for length in [symbols.offsets[row + 1] - symbols.offsets[row]]
-        }
+        rows, lengths = np.unique(windows.owners[paths.any(axis=1)]).tolist(), symbols.lengths
+        return {row: _reconciled(paths[slice(*windows.offsets[row : row + 2])])[: lengths[row]] for row in rows}
 
     def emissions(self, windows: np.ndarray) -> np.ndarray:
         """The score of each tag, by position, tag and window."""

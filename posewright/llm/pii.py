@@ -6,10 +6,13 @@ numbers, a card number run together with other digits, or any further kind that
 
 from __future__ import annotations
 
+import re
+import string
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -21,6 +24,7 @@ from posewright.llm.batches import Ragged, text_function
 from posewright.llm.char_tagger import OUTSIDE, PADDING, CharTagger, symbols_of
 from posewright.llm.learning import Adam, balanced_sample, collect_texts
 from posewright.llm.pii_rules import KINDS, Span, disguise, harmless_number, plausible, rule_spans
+from posewright.runtime.shaping import compute_once
 
 TRAINING_WINDOW = 72
 WINDOWS_PER_UPDATE = 48
@@ -36,7 +40,7 @@ def fit_pii_tagger(
     max_fit_rows: int = 6_000,
     max_fit_bytes: int = 24 << 20,
     hidden: int = 8,
-    steps: int = 400,
+    steps: int = 500,
     seed: int = 42,
 ) -> CharTagger:
     """Train a tagger on a sample of at most ``max_fit_rows`` of ``docs`` and ``max_fit_bytes`` of text.
@@ -48,7 +52,7 @@ def fit_pii_tagger(
         labelled = docs.select("doc_id", "text", docs[spans_col].alias("spans")).where("spans IS NOT NULL")
         labelled = labelled.withColumn("label", F.size("spans") > 0)
     else:
-        labelled = docs.select("doc_id", "text", F.lit(True).alias("label"))
+        labelled = compute_once(docs.select("doc_id", "text"), "label", "true")
     sample = collect_texts(balanced_sample(labelled, max_fit_rows, seed), max_fit_bytes)
     if spans_col:
         spans = [[Span(s["kind"], s["start"], s["end"]) for s in row if s] for row in sample["spans"].to_pylist()]
@@ -69,8 +73,8 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans`` of ``kind``, ``start``, ``end`` and ``by_rule``.
 
     Offsets are code points, the end exclusive. Spans are ordered by kind (email, ip, card, phone, then any
-    others) and start. All the rules' spans stay; the tagger's are added where they are plausible and overlap
-    none of those. A null or empty text has no spans, and a long one is read whole. Nothing is shuffled.
+    others) and start. All the rules' spans stay; what the tagger marks beside them is added where it is
+    plausible. A null or empty text has no spans, and a long one is read whole. Nothing is shuffled.
     """
     returns = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
     find = text_function(docs.sparkSession, partial(_span_lists, tagger), returns)
@@ -87,27 +91,27 @@ def redact_personal_data(docs: DataFrame, tagger: CharTagger) -> DataFrame:
 
 def tagged_spans(tagger: CharTagger, batch: pa.Array) -> dict[int, list[Span]]:
     """What the tagger alone marks, by row of ``batch``."""
-    if not tagger.kinds:
-        return {}
     tagged = tagger.tag(symbols_of(Ragged.of_bytes(batch)))
-    return {row: list(_read_tags(tags, tagger.kinds)) for row, tags in tagged.items()}
+    return {row: list(_read_tags(batch[row].as_py(), tags, tagger.kinds)) for row, tags in tagged.items()}
 
 
-def _read_tags(tags: np.ndarray, kinds: Sequence[str]) -> Iterator[Span]:
+def _read_tags(text: str, tags: np.ndarray, kinds: Sequence[str]) -> Iterator[Span]:
+    """The spans that ``tags`` mark, without white space at their ends."""
     kind = (tags + 1) // 2
-    edges = np.flatnonzero(np.append(tags % 2, 1) | (np.diff(kind, prepend=0, append=0) != 0)).tolist()
-    return (Span(kinds[kind[start] - 1], start, end) for start, end in zip(edges, edges[1:]) if kind[start])
+    edges = np.flatnonzero(np.append(tags % 2, 1) | (np.diff(kind, prepend=0, append=0) != 0))
+    for start, end in pairwise(edges.tolist()):
+        if kind[start] and (marked := text[start:end]).strip():
+            yield Span(kinds[kind[start] - 1], end - len(marked.lstrip()), start + len(marked.rstrip()))
 
 
 def _all_spans(tagger: CharTagger, batch: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
     spans = [[(*span, True) for span in row] for row in rule_spans(batch)]
     order = {kind: place for place, kind in enumerate(dict.fromkeys((*KINDS, *tagger.kinds)))}
-    for row, tagged in tagged_spans(tagger, batch).items():
+    for row, tags in tagger.tag(symbols_of(Ragged.of_bytes(batch))).items():
         text = batch[row].as_py()
-        taken = np.zeros(len(text), bool)
         for _, start, end, _ in spans[row]:
-            taken[start:end] = True
-        spans[row] += [(*s, False) for s in tagged if not taken[s.start : s.end].any() and plausible(text, s)]
+            tags[start:end] = OUTSIDE
+        spans[row] += [(*span, False) for span in _read_tags(text, tags, tagger.kinds) if plausible(text, span)]
         spans[row].sort(key=lambda span: (order[span[0]], span[1]))
     return spans
 
@@ -151,26 +155,43 @@ class _Lessons:
 
     def _excerpt(self) -> tuple[str, list[int]]:
         random = self._random
-        if random.random() < 0.7:
-            text, spans, span = random.choice(self._examples[random.choice(self.kinds)])
+        if random.random() < 0.35:
+            text, spans, span = self._example()
             start = max(0, span.start - random.randrange(TRAINING_WINDOW // 2))
         else:
             text, spans = random.choice(self._texts)
             start = random.randrange(len(text) + 1)
         end = min(len(text), start + TRAINING_WINDOW)
-        excerpt, tags = "", []
+        parts = []
         for span in spans[bisect_left(spans, start + 1, key=lambda span: span.end) :]:
             if span.start >= end:
                 break
-            before, value = text[start : span.start], text[span.start : span.end]
-            if random.random() < 0.4:
-                value = disguise(span.kind, value, random) or value
-            begin = 2 * self.kinds.index(span.kind) + 1
-            excerpt, start = excerpt + before + value, span.end
-            tags += [OUTSIDE] * len(before) + [begin] + [begin + 1] * (len(value) - 1)
+            parts += [(None, text[start : span.start]), *self._values(text, span)]
+            start = span.end
         rest = text[start:end]
+        if not parts and random.random() < 0.55:
+            # A value in new surroundings, so that a few labels are not learnt by heart.
+            cut = rest.rfind(" ", 0, random.randrange(TRAINING_WINDOW // 2)) + 1
+            parts, rest = [(None, rest[:cut]), *self._values(*self._example()[::2])], f" {rest[cut:]}"
         if random.random() < 0.3:
-            rest = rest.replace(" ", f" {harmless_number(random)} ", 1) if not tags else random.choice(".,!\n") + rest
-        elif tags and random.random() < 0.1:
+            rest = random.choice(".,!\n") + rest if parts else rest.replace(" ", f" {harmless_number(random)} ", 1)
+        elif parts and random.random() < 0.1:
             rest = ""
-        return (excerpt + rest)[:TRAINING_WINDOW], (tags + [OUTSIDE] * len(rest))[:TRAINING_WINDOW]
+
+        excerpt, tags = "", []
+        for kind, part in (*parts, (None, rest)):
+            begin = 2 * self.kinds.index(kind) + 1 if kind else OUTSIDE
+            excerpt += part
+            tags += [begin, *[begin + 1] * (len(part) - 1)] if kind else [OUTSIDE] * len(part)
+        return excerpt[:TRAINING_WINDOW], tags[:TRAINING_WINDOW]
+
+    def _example(self) -> tuple[str, Sequence[Span], Span]:
+        return self._random.choice(self._examples[self._random.choice(self.kinds)])
+
+    def _values(self, text: str, span: Span) -> list[tuple[str | None, str]]:
+        """A span's kind and its text with new digits; now and then disguised, or followed by another."""
+        random = self._random
+        value = re.sub("[0-9]", lambda _: random.choice(string.digits), text[span.start : span.end])
+        disguised = random.random() < 0.4 and disguise(span.kind, value, random)
+        following = [(None, " "), *self._values(*self._example()[::2])] if random.random() < 0.2 else []
+        return [(span.kind, disguised or value), *following]
