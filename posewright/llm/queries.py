@@ -140,7 +140,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     model = toxicity.fit_from_labels(read_table(spark, data_dir, "documents"), labels)
     scores = toxicity.score_toxicity(_documents(spark, data_dir), model)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"), "spans")
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
 
 
 def repeating_weights(sources: Sequence[mixing.Source]) -> dict[mixing.Source, float]:

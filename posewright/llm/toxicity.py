@@ -7,6 +7,7 @@ from the words that set the toxic documents apart.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,16 @@ from pyspark.sql import functions as F
 
 from posewright.llm.batches import Ragged, starts_character, struct_of, text_function
 from posewright.llm.learning import balanced_sample, collect_texts
-from posewright.llm.word_crf import WordCrf, Words
+from posewright.llm.word_crf import WordCrf, Words, features_of
 
 # Words less likely toxic than this do not add up, or mere length would make a text toxic.
 SUSPECT = 0.2
 # A word is labelled toxic if it is in so many toxic documents, is so many times as common there as in clean ones,
-# and if among all words as common as it, chance would be expected to make at most so many look as toxic.
+# and if among all words as common as it, chance would be expected to make at most so many look as toxic
+# at the first look and at the second.
 LEAST_DOCUMENTS = 3
-LEAST_LIFT = 12
-CHANCE_WORDS = 0.5
+LEAST_LIFT = 8
+CHANCE_WORDS = (0.5, 0.02)
 COPY_SKETCHES = 4
 # Before any document is seen, one toxic word makes a text toxic. These are the weights of ``_evidence``.
 PRIOR_WEIGHTS = np.array([-4.0, 3.0, 3.0, 0.0])
@@ -141,7 +143,7 @@ def _spans(texts: Ragged, words: Words, toxic: np.ndarray) -> pa.Array:
 def _fit_documents(texts: Ragged, toxic: np.ndarray, steps: int, seed: int) -> ToxicityModel:
     words = Words.of(texts)
     originals = _without_copies(words.codes, toxic)
-    telling = _telling_words(words.codes, originals, toxic, len(words.vocabulary))
+    telling = _telling_words(words, originals, toxic)
     marked = telling[words.codes.values] & np.repeat(toxic, words.codes.lengths)
     return _fit_words(words, marked, np.flatnonzero(originals & (_has_marks(words, marked) == toxic)), steps, seed)
 
@@ -176,17 +178,33 @@ def _without_copies(codes: Ragged, toxic: np.ndarray) -> np.ndarray:
     return originals
 
 
-def _telling_words(codes: Ragged, counted: np.ndarray, toxic: np.ndarray, vocabulary_size: int) -> np.ndarray:
-    """Which words occur in the ``counted`` toxic texts, and hardly in clean ones, more than chance explains."""
-    counts = np.zeros((2, vocabulary_size), np.int64)
-    for row, words in enumerate(codes):
-        if counted[row]:
-            counts[int(toxic[row]), words] += 1
-    if not counts.any(axis=1).all():
-        return np.zeros(vocabulary_size, bool)
+def _telling_words(words: Words, counted: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which words have a form or stem that the ``counted`` toxic texts hold, and clean ones hardly, beyond chance.
+
+    A second look takes only the toxic texts that the first leaves unexplained, where rarer words stand out.
+    """
+    features = features_of(words.vocabulary).dictionary_encode()
+    feature_ids = features.indices.to_numpy().reshape(3, -1)
+
+    def texts_holding(rows: np.ndarray) -> np.ndarray:
+        counts = np.zeros(len(features.dictionary), int)
+        for codes in compress(words.codes, rows & counted):
+            counts[feature_ids[:, codes]] += 1
+        return counts
+
+    in_clean, in_toxic, telling = texts_holding(~toxic), texts_holding(toxic), np.zeros(len(words.vocabulary), bool)
+    lifted = in_toxic * in_clean.sum() >= LEAST_LIFT * in_clean * in_toxic.sum()
+    for chance_words in CHANCE_WORDS:
+        unexplained = texts_holding(toxic & ~_has_marks(words, telling[words.codes.values]))
+        if in_clean.any() and unexplained.any():
+            unlikely = _beyond_chance(np.stack([in_clean, unexplained]), chance_words)
+            telling |= (lifted & unlikely)[feature_ids].any(axis=0)
+    return telling
+
+
+def _beyond_chance(counts: np.ndarray, chance_words: float) -> np.ndarray:
+    """For which features the texts that hold them are too unevenly clean (first row) and toxic for chance."""
     texts, shares = counts.sum(axis=0), counts.sum(axis=1, keepdims=True) / counts.sum()
-    # Minus the logarithm of Chernoff's bound on the chance of so uneven a split.
+    # Minus the logarithm of Chernoff's bound on the chance of such a split.
     surprise = (counts * np.log(np.maximum(counts, 1) / (np.maximum(texts, 1) * shares))).sum(axis=0)
-    in_clean, in_toxic = counts / shares
-    unlikely = surprise >= np.log(np.bincount(texts)[texts] / CHANCE_WORDS)
-    return (counts[1] >= LEAST_DOCUMENTS) & (in_toxic >= LEAST_LIFT * in_clean) & unlikely
+    return (counts[1] >= LEAST_DOCUMENTS) & (surprise >= np.log(np.bincount(texts)[texts] / chance_words))

@@ -1,7 +1,7 @@
 """A linear-chain conditional random field (Lafferty et al., 2001) that marks words, in NumPy.
 
 There are two states, and a text starts and ends unmarked. Beside a bias, the four transition weights then come
-down to one, for staying marked. A word's features are its lower-cased form, its first letters and its last ones.
+down to one, for staying marked. A word's features are its lower-cased form and two stems, its first letters.
 They are looked up exactly, so no harmless word shares a weight by accident.
 """
 
@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from posewright.llm.batches import Ragged
 from posewright.llm.learning import Adam, Weights
 
-AFFIX_CHARS = 4
-# The values of the three features. An affix alone is weak evidence.
-FEATURE_VALUES = np.array([1.0, 0.25, 0.25])
+STEM_CHARS = (7, 5)
+# The values of the three features. A stem alone is weaker evidence.
+FEATURE_VALUES = np.array([1.0, 0.7, 0.7])
 # The log-odds of a word with no known feature. Training meets no such word, so this is not learnt.
 BIAS = -8.0
 TEXTS_PER_UPDATE = 96
@@ -67,7 +67,7 @@ class WordCrf:
     @classmethod
     def fit(cls, words: Words, marked: np.ndarray, rows: np.ndarray, steps: int, seed: int) -> WordCrf:
         """Maximise the likelihood that just the ``marked`` words are marked, in the texts numbered ``rows``."""
-        features = _features_of(words.vocabulary).dictionary_encode()
+        features = features_of(words.vocabulary).dictionary_encode()
         weights = {"features": np.zeros(len(features.dictionary)), "stay": np.zeros(1)}
         model, optimizer = cls(features.dictionary, weights), Adam(weights, 0.3, steps)
         feature_ids, labels = features.indices.to_numpy().reshape(3, -1), Ragged(marked, words.codes.offsets)
@@ -79,7 +79,7 @@ class WordCrf:
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is marked, given its whole text."""
-        found = pc.index_in(_features_of(words.vocabulary), value_set=self.features).fill_null(-1).to_numpy()
+        found = pc.index_in(features_of(words.vocabulary), value_set=self.features).fill_null(-1).to_numpy()
         scores = FEATURE_VALUES @ np.append(self.weights["features"], 0)[found].reshape(3, -1)
         parts = np.array_split(np.arange(len(words.codes)), 1 + len(words.codes.values) // WORDS_PER_STEP)
         chains = (Ragged(scores[codes.values], codes.offsets) for codes in map(words.codes.take, parts))
@@ -94,7 +94,8 @@ class WordCrf:
         stays = np.count_nonzero(marked[1:] & marked[:-1] & (owners[1:] == owners[:-1]))
         return {
             "features": np.bincount(ids.ravel(), np.outer(FEATURE_VALUES, errors).ravel(), len(self.features)),
-            "stay": np.array([pairs - stays]),
+            # A standard normal prior keeps this weight from carrying a mark along unknown words.
+            "stay": pairs - stays + self.weights["stay"],
         }
 
 
@@ -129,8 +130,7 @@ def _iterate(p: np.ndarray, q: np.ndarray, r: np.ndarray) -> np.ndarray:
     return values
 
 
-def _features_of(words: pa.Array) -> pa.Array:
-    """All words, then their beginnings, then their endings."""
-    beginnings = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, AFFIX_CHARS), "", "-")
-    endings = pc.binary_join_element_wise("", pc.utf8_slice_codeunits(words, -AFFIX_CHARS), "-")
-    return pa.concat_arrays([words, beginnings, endings])
+def features_of(words: pa.Array) -> pa.Array:
+    """All words, then their long stems, then their short ones."""
+    stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), str(n), "-") for n in STEM_CHARS)
+    return pa.concat_arrays([words, *stems])

@@ -57,7 +57,7 @@ def test_gradients_are_those_of_the_loss(model):
 
 def test_windows_cover_every_byte():
     windows = Ragged.of_bytes(["abcdefgh", "", "ijkl", "m"]).windows(4, 3, ord("."))
-    assert [[window.tobytes() for window in row] for row in windows] == [[b"abcd", b"defg", b"gh.."], [], [b"ijkl"], [b"m..."]]
+    assert [list(map(bytes, row)) for row in windows] == [[b"abcd", b"defg", b"gh.."], [], [b"ijkl"], [b"m..."]]
 
 
 def test_the_sample_is_bounded_balanced_and_reproducible(spark):

@@ -50,9 +50,8 @@ def test_stored_prefixes_answer_questions_without_the_text(spark):
     text = "Unbelievably, they're here"
     docs = documents(spark, [(1, text), (2, None)])
     stored, prefixes = token_counts.count_tokens(docs, NAME, keep_prefixes=True), F.col("prefix_tokens")
-    answers = stored.select(
-        "doc_id", token_counts.longest_prefix(prefixes, 5), *(token_counts.tokens_in_prefix(prefixes, n) for n in (0, 9, 99))
-    )
+    counts = (token_counts.tokens_in_prefix(prefixes, n) for n in (0, 9, 99))
+    answers = stored.select("doc_id", token_counts.longest_prefix(prefixes, 5), *counts)
     fit = max(end for end in range(len(text)) if count(text[:end]) <= 5)
     assert bag(answers) == [(1, fit, 0, count(text[:9]), count(text)), (2, 0, 0, 0, 0)]
     assert bag(token_counts.truncate_to_budget(docs, NAME, 5).select("doc_id", "text")) == [(1, text[:fit]), (2, None)]

@@ -64,7 +64,8 @@ def test_awkward_rows_are_clean_and_stay(spark, model):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, labels):
-    untaught = toxicity.fit_from_labels(documents(spark, AWKWARD), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    untaught = toxicity.fit_from_labels(documents(spark, AWKWARD), labels)
     assert max(untaught(pa.array([rude(1), AWKWARD[0][1], None])).field("score").to_pylist()) < 0.5
 
 

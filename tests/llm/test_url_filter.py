@@ -33,7 +33,8 @@ def test_the_query_matches_sql(spark, data_dir):
 
 
 def test_awkward_and_repeated_urls(spark):
-    pages = with_clashes(spark.createDataFrame([(case[0], 1, 2) for case in CASES * 2], "url string, host int, token int"))
+    rows = [(case[0], 1, 2) for case in CASES * 2]
+    pages = with_clashes(spark.createDataFrame(rows, "url string, host int, token int"))
     judged = url_filter.judge_urls(pages, RULES).select("url", "host", "path", "rule", "pattern", "verdict")
     assert bag(judged) == bag(CASES * 2)
     assert url_filter.judge_urls(pages.limit(0), RULES).collect() == []
