@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import accumulate
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posewright.llm import cube
-from posewright.runtime.shaping import Lookup
+from posewright.runtime.shaping import Lookup, numbered_copies
 from posewright.runtime.shipping import ship_python
 from posewright.runtime.storage import materialize
 
@@ -45,9 +46,8 @@ def plan_mix(
     source is a source, and a null text has no words. Rows equal in id, source and text are drawn together. The
     result depends on the rows and the ``seed`` only, and an empty table gives an empty plan.
     """
-    sized = materialize(docs.select(*_identity(), "source", _size()))
-    sources, copies = _draw(sized, weights, total_share, max_copies, seed)
-    planned = copies.attach(sources.attach(sized), "monotonically_increasing_id()")
+    sources, units = _draw(docs, weights, total_share, max_copies, seed)
+    planned = replace(sources, keys=["stratum"]).attach(numbered_copies(units, "rows", "row"))
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
@@ -55,8 +55,9 @@ def mix_sources(
     docs: DataFrame, weights: SourceWeights, total_share: float = 1.0, max_copies: int = 1, seed: int = 42
 ) -> DataFrame:
     """``docs`` with each row, unchanged, as many times as ``plan_mix`` takes it."""
-    _, copies = _draw(docs.select(*_identity(), "source", _size()), weights, total_share, max_copies, seed)
-    taken = copies.attach(docs.select(*_identity(), F.struct("*").alias("row")), "monotonically_increasing_id()")
+    _, units = _draw(docs, weights, total_share, max_copies, seed)
+    copies = Lookup.of(units.where("copies > 0").drop("stratum", "size"), ["doc_id", "row_hash"], "rows")
+    taken = copies.attach(docs.select(*_identity(), F.struct("*").alias("row")), "spark_partition_id()")
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -80,15 +81,13 @@ def _identity() -> list[Column]:
     return [F.col("doc_id").cast("long"), row_hash.alias("row_hash")]
 
 
-def _size() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-
-
 def _draw(
-    sized: DataFrame, weights: SourceWeights, total_share: float, max_copies: int, seed: int
-) -> tuple[Lookup, Lookup]:
-    """The sources' figures, and the copies of each distinct row."""
-    ship_python(sized.sparkSession)
+    docs: DataFrame, weights: SourceWeights, total_share: float, max_copies: int, seed: int
+) -> tuple[Lookup, DataFrame]:
+    """The sources' figures, and the ``copies`` of each distinct row."""
+    ship_python(docs.sparkSession)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = docs.select(*_identity(), "source", size.alias("size"))
     units = materialize(sized.groupBy(sized.columns).agg(F.count("*").alias("rows")))
     table = _sources(units, weights, total_share, max_copies)
     sources = Lookup(units.sparkSession.createDataFrame(table), ["source"], table.nbytes, "units")
@@ -107,8 +106,8 @@ def _draw(
     landing = _block_decider(seed, len(decided), lands=True)
     decided.append(undecided.groupBy("stratum").applyInArrow(landing, _UNIT))
 
-    copies = reduce(DataFrame.union, decided).selectExpr("doc_id", "row_hash", "rows", "int(certain + chance) AS copies")
-    return sources, Lookup.of(copies, ["doc_id", "row_hash"], "rows")
+    drawn = reduce(DataFrame.union, decided)
+    return sources, drawn.selectExpr("* EXCEPT (block, certain, chance)", "int(certain + chance) AS copies")
 
 
 def _sources(units: DataFrame, weights: SourceWeights, total_share: float, max_copies: int) -> pa.Table:
