@@ -13,9 +13,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from posewright.llm.vector_search import Arrays, Hits, ShardedIndex, usable_vectors, with_width
+from posewright.llm.vector_search import Arrays, Hits, ShardedIndex, with_width
 
-_FIELDS = "ids array<long>, block_starts array<long>, weights array<double>, maxima array<double>, minima array<double>"
+_FIELDS = (
+    "scale array<double>, ids array<long>, block_starts array<long>, "
+    "weights array<double>, maxima array<double>, minima array<double>"
+)
 # Below this, sums of products of integers are exact in doubles.
 _EXACT_DOUBLE = 2**53
 _NO_SCORE, _TOP_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
@@ -26,22 +29,23 @@ def build_block_index(
     vectors: DataFrame, scale: float = 256, block_rows: int = 64, shard_rows: int = 16_384
 ) -> ShardedIndex:
     """Index ``vectors`` with each component ``x`` as the integer ``floor(scale * x)``."""
-    return ShardedIndex.build(usable_vectors(vectors), shard_rows, partial(index_blocks, scale, block_rows), _FIELDS)
+    return ShardedIndex.build(vectors, shard_rows, partial(index_blocks, scale, block_rows), _FIELDS)
 
 
-def exact_top_k(index: ShardedIndex, queries: DataFrame, k: int, scale: float = 256) -> DataFrame:
+def exact_top_k(index: ShardedIndex, queries: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` highest scores, or all if fewer: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Ties go to the smaller ``vec_id``, and a query never finds its own id. On both sides, rows without an id or
     with a null vector or a null or non-finite component take no part, a repeated id counts once, and a shorter
     vector continues with zeros. A score beyond the range of a long counts as the nearest long.
     """
-    return index.search(usable_vectors(queries), k, partial(_search, scale, k), "long")
+    return index.search(queries, k, partial(_search, k), "long")
 
 
 def index_blocks(scale: float, block_rows: int, ids: np.ndarray, matrix: np.ndarray) -> Arrays:
     weights, starts = _quantized(matrix, scale), np.arange(0, len(ids), block_rows)
     return {
+        "scale": np.array([scale], float),
         "ids": ids,
         "block_starts": np.append(starts, len(ids)),
         "weights": weights,
@@ -93,11 +97,11 @@ class BlockSearch:
         self._scores[rows], self._found[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(found, best, 1)
 
 
-def _search(scale: float, k: int, index: Arrays, query_ids: np.ndarray, queries: np.ndarray) -> Hits:
-    hits = []
+def _search(k: int, index: Arrays, query_ids: np.ndarray, queries: np.ndarray) -> Hits:
+    hits, queries = [], _quantized(queries, index["scale"][0])
     for start in range(0, len(queries), QUERIES_PER_STEP):
         step = slice(start, start + QUERIES_PER_STEP)
-        rows, found, scores = BlockSearch(index, query_ids[step], _quantized(queries[step], scale), k).run()
+        rows, found, scores = BlockSearch(index, query_ids[step], queries[step], k).run()
         hits.append((start + rows, found, scores))
     return tuple(map(np.concatenate, zip(*hits)))
 

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posewright.llm.batches import Ragged, places
-from posewright.llm.vector_search import Arrays, Hits, ShardedIndex, usable_vectors, with_width
+from posewright.llm.vector_search import Arrays, Hits, ShardedIndex, with_width
 
-_FIELDS = "ids array<long>, id_offsets array<long>, vectors array<double>, layer_sizes array<long>, links array<int>"
+_FIELDS = "ids array<long>, id_offsets array<long>, vectors array<{}>, layer_sizes array<long>, links array<int>"
 NODES_PER_WAVE = 256
 QUERIES_PER_STEP = 256
 NO_NODE = -1
@@ -26,7 +26,8 @@ def build_graph_index(
     vectors: DataFrame, degree: int = 16, build_beam: int = 64, shard_rows: int = 8192, seed: int = 42
 ) -> ShardedIndex:
     """Index every usable vector. A node has ``degree`` links in the upper layers and twice as many in the lowest."""
-    return ShardedIndex.build(_usable(vectors), shard_rows, partial(index_graph, degree, build_beam, seed), _FIELDS)
+    fields = _FIELDS.format("float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double")
+    return ShardedIndex.build(_not_zero(vectors), shard_rows, partial(index_graph, degree, build_beam, seed), fields)
 
 
 def nearest_neighbours(index: ShardedIndex, queries: DataFrame, k: int, beam: int = 96) -> DataFrame:
@@ -37,11 +38,11 @@ def nearest_neighbours(index: ShardedIndex, queries: DataFrame, k: int, beam: in
     without an id or with a null, zero or not wholly finite vector take no part, a repeated id counts once, and
     a shorter vector continues with zeros.
     """
-    return index.search(_usable(queries), k, partial(search_graph, k, max(beam, k + 1)), "double")
+    return index.search(_not_zero(queries), k, partial(search_graph, k, max(beam, k + 1)), "double")
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    return usable_vectors(vectors, F.exists("embedding", lambda x: x != 0))
+def _not_zero(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.exists("embedding", lambda x: x != 0))
 
 
 def index_graph(degree: int, beam: int, seed: int, ids: np.ndarray, matrix: np.ndarray) -> Arrays:
@@ -72,7 +73,7 @@ def index_graph(degree: int, beam: int, seed: int, ids: np.ndarray, matrix: np.n
 
 def search_graph(k: int, beam: int, index: Arrays, query_ids: np.ndarray, queries: np.ndarray) -> Hits:
     members = Ragged(index["ids"], index["id_offsets"])
-    vectors = index["vectors"].reshape(len(members), -1)
+    vectors = index["vectors"].reshape(len(members), -1).astype(float)
     queries = with_width(queries, vectors.shape[1])
     graph, hits = _Graph(vectors, index["layer_sizes"].tolist(), index["links"]), []
     for start in range(0, len(queries), QUERIES_PER_STEP):

@@ -11,12 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from posewright.llm.batches import places
 from posewright.runtime.shipping import ship_python
-from posewright.runtime.storage import materialize, materialize_and_measure
+from posewright.runtime.storage import materialize
 
 QUERIES_PER_BLOCK = 16_384
 
@@ -41,17 +43,18 @@ class ShardedIndex:
     def build(
         cls, vectors: DataFrame, shard_rows: int, index: Callable[[np.ndarray, np.ndarray], Arrays], fields: str
     ) -> ShardedIndex:
-        """Deal ``vectors`` to shards by a hash of the id, and call ``index`` with each one's sorted ids and matrix."""
+        """Deal the usable ``vectors`` to shards, and call ``index`` with each one's sorted ids and matrix."""
         ship_python(vectors.sparkSession)
         dealt, shards = _dealt(vectors, shard_rows, "shard")
+        schema = StructType.fromDDL(f"shard int, {fields}")
 
         def index_shard(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
             arrays = index(rows["vec_id"].to_numpy(), _matrix(rows["embedding"]))
             lists = {name: pa.ListArray.from_arrays([0, array.size], array.ravel()) for name, array in arrays.items()}
-            return pa.table({"shard": rows["shard"][:1], **lists})
+            return pa.table({"shard": rows["shard"][:1], **lists}).cast(to_arrow_schema(schema))
 
-        table = _one_task_each(dealt, "shard", shards).groupBy("shard").applyInArrow(index_shard, f"shard int, {fields}")
+        table = _one_task_each(dealt, "shard", shards).groupBy("shard").applyInArrow(index_shard, schema)
         return cls(materialize(table), shards)
 
     def search(
@@ -83,26 +86,21 @@ class ShardedIndex:
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def usable_vectors(vectors: DataFrame, condition: Column | None = None) -> DataFrame:
-    """The rows with an id and a vector of finite numbers that meets ``condition``, one for each id.
-
-    Of different vectors under one id, the smallest in array order stands for it.
-    """
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
-    usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & finite)
-    usable = usable if condition is None else usable.where(condition)
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-
-
 def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
     """``matrix`` cut or padded with zeros to ``width`` columns, which keeps its products with rows of that width."""
     return np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
 
 
 def _dealt(vectors: DataFrame, rows_each: int, name: str) -> tuple[DataFrame, int]:
-    vectors, found = materialize_and_measure(vectors, rows="count(*)")
-    parts = max(1, -(-found["rows"] // rows_each))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
+    """The rows with an id and a vector of finite numbers, each in a part by a hash of its id; and the parts' number.
+
+    Of different vectors under one id, the smallest in array order stands for it.
+    """
+    parts = max(1, -(-vectors.count() // rows_each))
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+    usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & finite)
+    distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return distinct.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
 
 
 def _one_task_each(frame: DataFrame, group: str, groups: int) -> DataFrame:
