@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from posewright.runtime.shipping import ship_python
 
 # A batch holds about this much text, or one longer text.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -97,11 +97,14 @@ def struct_of(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
-def bounded_slices(texts: pa.Array) -> list[slice]:
+def bounded_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive slices, one at least, that each hold about ``BATCH_BYTES`` of ``texts``."""
     starts = Ragged.of_bytes(texts).offsets[:-1]
     cuts = np.flatnonzero(np.diff(starts // BATCH_BYTES)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+        # Arrow would otherwise keep a worker at the most memory that it has ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(

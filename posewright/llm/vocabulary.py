@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 from posewright.llm.batches import Ragged
 
-MEMO_BYTES = 96 << 20
-WORDS_PER_CALL = 20_000
+MEMO_BYTES = 64 << 20
+WORDS_PER_CALL = 4_000
 
 _ALPHANUMERIC, _SPACE, _STOP = 1, 2, 3
 _BYTE_KINDS = np.zeros(256, np.uint8)
