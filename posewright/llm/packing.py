@@ -25,7 +25,7 @@ from posewright.runtime.storage import materialize_columns
 
 TOKEN_ID = np.dtype("<u4")
 # The pieces of one length are ranked in buckets of about this many tokens, and never in fewer buckets than this.
-TOKENS_PER_BUCKET = 16 << 20
+TOKENS_PER_BUCKET = 1 << 19
 LEAST_BUCKETS = 32
 
 # A text on which tokenizers that look across words differ from their word-by-word encoding.
