@@ -33,7 +33,10 @@ def standard_learners(max_fit_rows: int | None = None) -> tuple[Learner, ...]:
 def fit_table(table: DataFrame, learners: Sequence[Learner] = LEARNERS) -> FittedModels:
     """Fit on the labelled rows of a table with named features. The models remember the features' order."""
     features = feature_names(table)
-    return fit(materialize(gather_features(labelled(table), features)), learners, features=features)
+    samples = gather_features(labelled(table), features)
+    if "filepath" not in samples.columns:
+        samples = samples.withColumn("position", F.monotonically_increasing_id())
+    return fit(materialize(samples), learners, features=features)
 
 
 def fit(
@@ -41,7 +44,8 @@ def fit(
 ) -> FittedModels:
     """Fit every learner to each of a few groups of the columns ``by``, from that group's labelled samples alone.
 
-    Imputation and scaling use all of those samples, and the classifier up to its ``max_fit_rows``.
+    Imputation and scaling use all of those samples, and the classifier up to its ``max_fit_rows``. Rows are drawn
+    by a hash of all their columns, of which one should identify them.
     """
     if len({learner.name for learner in learners}) < len(learners):
         raise ValueError("Every learner needs a name of its own.")

@@ -181,6 +181,7 @@ def test_both_models_do_well_on_the_feature_table(spark, data_dir, labelled_coun
         accuracies = [fold["accuracy"] for fold in folds if fold["model"] == model]
         assert np.mean(accuracies) == pytest.approx(row["cv_mean_accuracy"])
     for fold in folds:
+        assert lowest_score(fold) >= 0.72
         assert fold["scored_rows"] == train_size // 5 + (fold["fold"] < train_size % 5) == train_size - fold["fit_rows"]
 
 
@@ -189,16 +190,16 @@ def test_a_trip_through_csv_changes_no_score(spark, awkward_dir):
     assert_rows(direct, tuples_of(queries.train_and_compare_models(spark, awkward_dir)))
 
 
-def test_held_out_matrices_are_dense_and_explain_their_scores(spark, tiny_dir, tmp_path, monkeypatch):
+def test_held_out_matrices_are_dense_and_explain_their_scores(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(queries, "scratch_path", lambda spark, purpose: f"{tmp_path}/{purpose}")
-    cells = rows_of(queries.evaluate_split(spark, tiny_dir))
-    split_sizes = {row[:2]: row[2] for row in tuples_of(preparation.split_sizes(spark, tiny_dir))}
-    report = {row[:4]: row[4:] for row in tuples_of(queries.held_out_class_report(spark, tiny_dir))}
+    cells = rows_of(queries.evaluate_split(spark, data_dir))
+    split_sizes = {row[:2]: row[2] for row in tuples_of(preparation.split_sizes(spark, data_dir))}
+    report = {row[:4]: row[4:] for row in tuples_of(queries.held_out_class_report(spark, data_dir))}
     written = reports_of(tmp_path / "evaluation")["class_reports"]
     assert {(*row.values(),)[:4]: float(row["f1"]) for row in written} == pytest.approx(
         {line: scores[2] for line, scores in report.items()}
     )
-    assert len(cells) == 2 * 2 * 5 * 5
+    assert len(cells) == 2 * 2 * 5 * 5 and min(map(lowest_score, cells)) >= 0.75
     for model, split, *scores in {(c["model"], c["split"], c["accuracy"], c["f1_macro"]) for c in cells}:
         own = [c for c in cells if (c["model"], c["split"]) == (model, split)]
         actual, predicted = np.array([(c["actual"], c["predicted"]) for c in own for _ in range(c["sample_count"])]).T
