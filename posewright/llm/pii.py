@@ -121,18 +121,24 @@ def _span_lists(tagger: CharTagger, batch: pa.Array) -> pa.Array:
 
 
 def _redacted(tagger: CharTagger, batch: pa.Array) -> pa.Array:
-    texts = batch.to_pylist()
-    for row, spans in enumerate(_all_spans(tagger, batch)):
-        if spans:
-            parts, done = [], 0
-            for kind, start, end, _ in sorted(spans, key=lambda span: span[1]):
-                if start >= done:
-                    parts += [texts[row][done:start], f"[{kind.upper()}]"]
-                done = max(done, end)
-            texts[row] = "".join([*parts, texts[row][done:]])
+    texts, found = batch.to_pylist(), enumerate(_all_spans(tagger, batch))
+    # A mark can part a value from the digits that hid it, so the rules look again at what has changed.
+    while changed := {row: spans for row, spans in found if spans}:
+        for row, spans in changed.items():
+            texts[row] = _with_marks(texts[row], spans)
+        found = zip(changed, rule_spans(pa.array([texts[row] for row in changed])))
     return pa.array(texts, pa.string())
 
 
+def _with_marks(text: str, spans: Sequence[tuple]) -> str:
+    parts, done = [], 0
+    for kind, start, end, *_ in sorted(spans, key=lambda span: span[1]):
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 class _Lessons:
     """Draws tagged training windows from labelled texts: around spans of every kind alike, and from anywhere."""
 
