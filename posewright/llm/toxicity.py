@@ -29,6 +29,7 @@ CHANCE_WORDS = (0.5, 0.02)
 COPY_SKETCHES = 4
 # Before any document is seen, one toxic word makes a text toxic. These are the weights of ``_evidence``.
 PRIOR_WEIGHTS = np.array([-4.0, 3.0, 3.0, 0.0])
+PRIOR_PRECISION = 0.3
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,10 @@ def fit_from_labels(
     chosen = balanced_sample(known, max_fit_rows, seed)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = collect_texts(texts.orderBy("draw", F.xxhash64("text")).limit(max_fit_rows), max_fit_bytes)
-    return _fit_documents(Ragged.of_bytes(sample["text"]), sample["label"].to_numpy().astype(bool), steps, seed)
+    toxic, totals = sample["label"].to_numpy().astype(bool), dict(known.groupBy("label").count().collect())
+    # The sample is balanced, so each of its clean texts stands for more documents than a toxic one does.
+    clean_weight = (totals.get(False, 0) + 1) / ((~toxic).sum() + 1) * (toxic.sum() + 1) / (totals.get(True, 0) + 1)
+    return _fit_documents(Ragged.of_bytes(sample["text"]), toxic, steps, seed, clean_weight)
 
 
 def fit_from_spans(
@@ -140,23 +144,27 @@ def _spans(texts: Ragged, words: Words, toxic: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(per_text, struct_of(start=starts - origins, end=ends - origins))
 
 
-def _fit_documents(texts: Ragged, toxic: np.ndarray, steps: int, seed: int) -> ToxicityModel:
+def _fit_documents(texts: Ragged, toxic: np.ndarray, steps: int, seed: int, clean_weight: float) -> ToxicityModel:
     words = Words.of(texts)
     originals = _without_copies(words.codes, toxic)
     telling = _telling_words(words, originals, toxic)
     marked = telling[words.codes.values] & np.repeat(toxic, words.codes.lengths)
-    return _fit_words(words, marked, np.flatnonzero(originals & (_has_marks(words, marked) == toxic)), steps, seed)
+    explained = np.flatnonzero(originals & (_has_marks(words, marked) == toxic))
+    return _fit_words(words, marked, explained, steps, seed, clean_weight)
 
 
-def _fit_words(words: Words, marked: np.ndarray, rows: np.ndarray, steps: int, seed: int) -> ToxicityModel:
+def _fit_words(
+    words: Words, marked: np.ndarray, rows: np.ndarray, steps: int, seed: int, clean_weight: float = 1.0
+) -> ToxicityModel:
     """Fit the CRF to the texts numbered ``rows``, and then the document weights by damped Newton steps."""
     crf, weights = WordCrf.fit(words, marked, rows, steps, seed), PRIOR_WEIGHTS
     evidence = _evidence(Ragged(crf.marginals(words), words.codes.offsets))[rows]
     toxic = _has_marks(words, marked)[rows]
-    for _ in range(60):
+    worth = np.where(toxic, 1.0, clean_weight) / PRIOR_PRECISION
+    for _ in range(100):
         scores = _logistic(evidence @ weights)
-        curvature = evidence.T * (scores * (1 - scores)) @ evidence + np.eye(len(weights))
-        step = np.linalg.solve(curvature, evidence.T @ (scores - toxic) + weights - PRIOR_WEIGHTS)
+        curvature = evidence.T * (worth * scores * (1 - scores)) @ evidence + np.eye(len(weights))
+        step = np.linalg.solve(curvature, evidence.T @ (worth * (scores - toxic)) + weights - PRIOR_WEIGHTS)
         weights = weights - step / max(1, 2 * np.abs(step).max())
     return ToxicityModel(crf, weights)
 
