@@ -15,6 +15,8 @@ from posewright.runtime.shipping import ship_python
 
 # A batch holds about this much text, or one longer text.
 BATCH_BYTES = 2 << 20
+# Spark hands over this much at a time, unless the session says otherwise. Both sides keep several copies of it.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * BATCH_BYTES
 
 
 @dataclass(frozen=True)
@@ -107,11 +109,18 @@ def bounded_slices(texts: pa.Array) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the workers, and bound the text that reaches one at a time."""
+    ship_python(spark)
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to bounded batches. ``compute``, with its model, is broadcast."""
-    ship_python(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     @F.arrow_udf(returns)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from posewright.llm.batches import Ragged, bounded_slices, places, struct_of
+from posewright.llm.batches import Ragged, bounded_slices, places, prepare_workers, struct_of
 from posewright.llm.packing_plan import Pattern, plan_sequences
 from posewright.llm.vocabulary import WordMemo, read_tokenizer
 from posewright.runtime.shaping import Lookup
@@ -40,7 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     repeated pieces. Special tokens are never added, but their strings in a text are recognised.
     """
     spark = docs.sparkSession
-    ship_python(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
