@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +92,14 @@ def places(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def positions_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each of a batch's ``distinct`` values lies among the many ``known``, or -1. Only the few are indexed."""
+    wanted_at = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
+    held, positions = np.flatnonzero(wanted_at >= 0), np.full(len(distinct), -1)
+    positions[wanted_at[held]] = held
+    return positions
+
+
 def starts_character(utf8: np.ndarray) -> np.ndarray:
     return utf8 & 0xC0 != 0x80
 

@@ -12,9 +12,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from posewright.llm.batches import Ragged
+from posewright.llm.batches import Ragged, positions_in
 
 MEMO_BYTES = 64 << 20
 WORDS_PER_CALL = 4_000
@@ -65,10 +64,7 @@ class WordMemo:
         return Ragged(results.values, results.offsets[np.searchsorted(words.offsets, texts.offsets)])
 
     def _results_of(self, distinct: pa.Array) -> pa.Array:
-        wanted_at = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        held = np.flatnonzero(wanted_at >= 0)
-        entries = np.full(len(distinct), -1)
-        entries[wanted_at[held]] = held
+        entries = positions_in(self._words, distinct)
         unseen = np.flatnonzero(entries < 0)
         entries[unseen] = len(self._words) + np.arange(len(unseen))
         self._learn(distinct.take(unseen))

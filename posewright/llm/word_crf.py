@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from posewright.llm.batches import Ragged
+from posewright.llm.batches import Ragged, positions_in
 from posewright.llm.learning import Adam, Weights
 
 STEM_CHARS = (7, 5)
@@ -79,7 +79,8 @@ class WordCrf:
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is marked, given its whole text."""
-        found = pc.index_in(features_of(words.vocabulary), value_set=self.features).fill_null(-1).to_numpy()
+        features = features_of(words.vocabulary).dictionary_encode()
+        found = positions_in(self.features, features.dictionary)[features.indices.to_numpy()]
         scores = FEATURE_VALUES @ np.append(self.weights["features"], 0)[found].reshape(3, -1)
         parts = np.array_split(np.arange(len(words.codes)), 1 + len(words.codes.values) // WORDS_PER_STEP)
         chains = (Ragged(scores[codes.values], codes.offsets) for codes in map(words.codes.take, parts))
