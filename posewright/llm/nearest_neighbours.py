@@ -19,6 +19,7 @@ from posewright.llm.vector_search import Arrays, Hits, ShardedIndex, with_width
 _FIELDS = "ids array<long>, id_offsets array<long>, vectors array<{}>, layer_sizes array<long>, links array<int>"
 NODES_PER_WAVE = 256
 QUERIES_PER_STEP = 256
+NODES_PER_EXPANSION = 4
 NO_NODE = -1
 
 
@@ -134,26 +135,32 @@ class _Graph:
                 self._link_back(layer, new[np.nonzero(chosen != NO_NODE)[0]], chosen[chosen != NO_NODE])
 
     def _walk(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int):
-        """Best-first search of one layer: each query expands its best unexpanded node until none is left."""
+        """Best-first search of one layer: each query expands its best unexpanded nodes until none is left."""
         everyone = np.arange(len(queries))
         nodes = np.full((len(queries), beam), NO_NODE, np.int32)
         nodes[:, 0] = entries
         scores = self._scores(queries, nodes)
         waiting = nodes != NO_NODE
-        # The spare last column is that of NO_NODE.
+        # NO_NODE leads to the spare last column of the row before.
         seen = np.zeros((len(queries), len(layer) + 1), bool)
         seen[everyone, entries] = seen[:, NO_NODE] = True
         while len(rows := everyone[waiting.any(axis=1)]):
-            first = waiting[rows].argmax(axis=1)
-            waiting[rows, first] = False
-            linked = layer[nodes[rows, first]]
-            linked[seen[rows[:, None], linked]] = NO_NODE
-            seen[rows[:, None], linked] = True
+            held, pending, offsets = nodes[rows], waiting[rows], seen.shape[1] * rows[:, None]
+            place, reached = everyone[: len(rows)], []
+            for _ in range(min(NODES_PER_EXPANSION, beam)):
+                first = pending.argmax(axis=1)
+                pending[place, first] = False
+                linked = layer[held[place, first]]
+                reached.append(np.where(seen.take(offsets + linked), NO_NODE, linked))
+                seen.put(offsets + linked, True)
+            # Sorting gathers the places without a new node in front, where most can be cut off.
+            linked = np.sort(np.hstack(reached))
+            linked = linked[:, (linked == NO_NODE).sum(axis=1).min() :]
             merged = np.hstack([scores[rows], self._scores(queries[rows], linked)])
-            best = np.argsort(-merged)[:, :beam] + merged.shape[1] * everyone[: len(rows), None]
+            best = np.argsort(-merged)[:, :beam] + merged.shape[1] * place[:, None]
             scores[rows] = merged.take(best)
-            nodes[rows] = np.hstack([nodes[rows], linked]).take(best)
-            waiting[rows] = np.hstack([waiting[rows], linked != NO_NODE]).take(best)
+            nodes[rows] = np.hstack([held, linked]).take(best)
+            waiting[rows] = np.hstack([pending, linked != NO_NODE]).take(best)
         return nodes, scores
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
