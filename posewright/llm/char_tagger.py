@@ -1,5 +1,8 @@
 """A character-level bidirectional LSTM with a CRF layer (Lample et al., 2016), in NumPy.
 
+As in that paper, a cell forgets as much as it admits. Softsign takes the place of tanh, which costs four times as
+much on processors without wide vector units.
+
 It works on many windows of one length at once. Arrays have the window as their last axis, so that every
 operation of a time step runs over contiguous memory, and both directions advance in the same step.
 Tag 0 is outside any span; kind ``k`` begins with tag ``2k + 1`` and continues with ``2k + 2``.
@@ -20,6 +23,8 @@ EMBEDDING = 7
 PADDING = 0x80
 WINDOW, OVERLAP = 384, 64
 WINDOWS_PER_STEP = 512
+# The argument at which softsign reaches one half, about where tanh does.
+HALF_WAY = 0.5
 
 
 def symbols_of(texts: Ragged) -> Ragged:
@@ -37,14 +42,14 @@ class CharTagger:
         tags = 1 + 2 * len(kinds)
         weights = {
             "embedding": random_weights(random, 0.3, EMBEDDING, 256),
-            # By direction, from the last output, the symbol and a constant to the input, forget and output
-            # gates and the candidate.
-            "gates": random_weights(random, 0.15, 2, 4 * hidden, hidden + EMBEDDING + 1),
+            # By direction, from the last output, the symbol and a constant to the forget and output gates and
+            # the candidate.
+            "gates": random_weights(random, 0.15, 2, 3 * hidden, hidden + EMBEDDING + 1),
             "emission": random_weights(random, 0.3, tags, 2 * hidden),
             "emission_bias": np.zeros((tags, 1), np.float32),
             "transitions": np.zeros((tags, tags), np.float32),
         }
-        weights["gates"][:, hidden : 2 * hidden, -1] = 1
+        weights["gates"][:, :hidden, -1] = np.linspace(0, 1, hidden)
         return cls(kinds, weights)
 
     def tag(self, symbols: Ragged) -> dict[int, np.ndarray]:
@@ -65,7 +70,9 @@ class CharTagger:
 
     def emissions(self, windows: np.ndarray) -> np.ndarray:
         """The score of each tag, by position, tag and window."""
-        return self.weights["emission"] @ self._outputs(windows) + self.weights["emission_bias"]
+        emissions = self.weights["emission"] @ self._outputs(windows)
+        emissions += self.weights["emission_bias"]
+        return emissions
 
     def decode(self, emissions: np.ndarray) -> np.ndarray:
         """Each window's best path, by the Viterbi algorithm."""
@@ -73,8 +80,8 @@ class CharTagger:
         paths = np.zeros((emissions.shape[2], len(emissions)), np.uint8)
         # Where no tag's best transitions make up for its emission, the best path provably stays outside.
         gains = transitions.max(axis=0) + np.maximum(transitions[:, OUTSIDE], 0)
-        leads = (emissions[:, 1:] - emissions[:, :1]).max(axis=0) + gains[1:, None]
-        open_windows = np.flatnonzero((leads >= 0).any(axis=0))
+        leads = [(emissions[:, tag] - emissions[:, OUTSIDE]).max(axis=0) + gains[tag] for tag in range(1, len(gains))]
+        open_windows = np.flatnonzero(np.max(leads, axis=0) >= 0)
         if len(open_windows):
             best = emissions.take(open_windows, axis=2)
             for time in range(1, len(best)):
@@ -105,46 +112,47 @@ class CharTagger:
 
     def _outputs(self, windows: np.ndarray, tape: list | None = None) -> np.ndarray:
         """Both directions' outputs, by position, unit and window. ``tape`` receives what training needs."""
-        gates, embedding = self.weights["gates"], self.weights["embedding"]
-        hidden, (count, length) = gates.shape[1] // 4, windows.shape
+        gates = self.weights["gates"]
+        hidden, (count, length) = gates.shape[1] // 3, windows.shape
+        embedded = self.weights["embedding"].T.take(windows.T, axis=0).transpose(0, 2, 1).copy()
         outputs = np.empty((length, 2 * hidden, count), gates.dtype)
         inputs, cell = np.zeros((2, gates.shape[2], count), gates.dtype), np.zeros((2, hidden, count), gates.dtype)
         inputs[:, -1] = 1
-        symbols = windows.T.astype(np.intp, order="C")
+        # With the gate as the first axis, each operation below runs over one piece of memory.
+        by_gate = np.stack(np.split(gates, 3, axis=1))
+        arguments, active = np.empty((2, 3, 2, hidden, count), gates.dtype)
+        (keep, show, candidate), openings, output = active, active[:2], np.empty_like(cell)
         for time in range(length):
-            embedding.take(symbols[time], axis=1, out=inputs[0, hidden:-1], mode="wrap")
-            embedding.take(symbols[-1 - time], axis=1, out=inputs[1, hidden:-1], mode="wrap")
-            active = gates @ inputs
-            np.tanh(active, out=active)
-            # Shifted and halved, tanh is the logistic function of twice its argument.
-            active[:, : 3 * hidden] += 1
-            active[:, : 3 * hidden] *= 0.5
-            admit, keep, show, candidate = active.reshape(2, 4, hidden, count).transpose(1, 0, 2, 3)
-            earlier, cell = cell, keep * cell + admit * candidate
-            squashed = np.tanh(cell)
+            inputs[0, hidden:-1], inputs[1, hidden:-1] = embedded[time], embedded[-1 - time]
+            _softsign(np.matmul(by_gate, inputs, out=arguments), out=active)
+            openings += 1
+            openings *= 0.5
             if tape is not None:
-                tape.append((inputs.copy(), active, earlier, squashed))
-            np.multiply(show, squashed, out=inputs[:, :hidden])
-            outputs[time, :hidden], outputs[-1 - time, hidden:] = inputs[:, :hidden]
+                tape.append((inputs.copy(), active.copy(), cell.copy()))
+            cell -= candidate
+            cell *= keep
+            cell += candidate
+            inputs[:, :hidden] = np.multiply(show, _softsign(cell, out=output), out=output)
+            outputs[time, :hidden], outputs[-1 - time, hidden:] = output
         return outputs
 
     def _through_time(self, windows: np.ndarray, tape: list, by_output: np.ndarray) -> Weights:
         gates = self.weights["gates"]
-        hidden = gates.shape[1] // 4
-        inputs, active, earlier, squashed = map(np.stack, zip(*tape))
-        admit, keep, show, candidate = np.split(active, 4, axis=2)
+        hidden = gates.shape[1] // 3
+        inputs, active, earlier = map(np.stack, zip(*tape))
+        keep, show, candidate = active.swapaxes(0, 1)
+        squashed = _softsign(candidate + keep * (earlier - candidate))
         by_output = np.stack([by_output[:, :hidden], by_output[::-1, hidden:]], axis=1)
-        to_cell = show * (1 - squashed**2)
+        to_cell = show * _slope(squashed)
         # What each gate's argument does to the cell or, for the output gate, to the output.
-        by_gate = 2 * active * (1 - active)
-        by_gate[:, :, 3 * hidden :] = 1 - candidate**2
-        by_gate *= np.concatenate([candidate, earlier, squashed, admit], axis=2)
+        by_keep, by_show = _slope(2 * keep - 1) / 2 * (earlier - candidate), _slope(2 * show - 1) / 2 * squashed
+        by_gate = np.concatenate([by_keep, by_show, _slope(candidate) * (1 - keep)], axis=2)
 
         by_input, later_output, later_cell = np.empty_like(inputs), 0, 0
         for time in reversed(range(len(tape))):
             output = by_output[time] + later_output
             cell = output * to_cell[time] + later_cell
-            by_gate[time] *= np.concatenate([cell, cell, output, cell], axis=1)
+            by_gate[time] *= np.concatenate([cell, output, cell], axis=1)
             by_input[time] = gates.transpose(0, 2, 1) @ by_gate[time]
             later_output, later_cell = by_input[time, :, :hidden], cell * keep[time]
 
@@ -156,6 +164,17 @@ class CharTagger:
         }
 
 
+def _softsign(arguments: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    out = np.abs(arguments, out=out)
+    out += HALF_WAY
+    return np.divide(arguments, out, out=out)
+
+
+def _slope(values: np.ndarray) -> np.ndarray:
+    """The derivative of softsign where it takes these values."""
+    return (1 - np.abs(values)) ** 2 / HALF_WAY
+
+
 def _crf_gradients(emissions: np.ndarray, transitions: np.ndarray, tags: np.ndarray):
     """The loss and its gradients by emission and transition, from scaled forward and backward passes."""
     shifted = emissions - emissions.max(axis=1, keepdims=True)
