@@ -12,8 +12,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from posewright.llm.batches import Ragged, positions_in
+from posewright.llm.batches import Ragged
 
 MEMO_BYTES = 64 << 20
 WORDS_PER_CALL = 4_000
@@ -56,6 +57,8 @@ class WordMemo:
         self._compute, self._dtype = compute, dtype
         self._words = self._results = pa.array([], pa.large_binary())
         self._uses = np.zeros(0, np.int32)
+        # The words' hashes in order, and the entry of each. Arrays take a tenth of the memory of a dictionary.
+        self._hashes, self._entries = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def __call__(self, texts: Ragged) -> Ragged:
         words = split_words(texts)
@@ -64,23 +67,42 @@ class WordMemo:
         return Ragged(results.values, results.offsets[np.searchsorted(words.offsets, texts.offsets)])
 
     def _results_of(self, distinct: pa.Array) -> pa.Array:
-        entries = positions_in(self._words, distinct)
-        unseen = np.flatnonzero(entries < 0)
+        hashes = np.fromiter(map(hash, distinct.to_numpy(False)), np.int64, len(distinct))
+        order = np.argsort(hashes)
+        entries = np.empty(len(distinct), np.int32)
+        entries[order] = self._find(distinct.take(order), hashes[order])
+        unseen = order[entries[order] < 0]
         entries[unseen] = len(self._words) + np.arange(len(unseen))
-        self._learn(distinct.take(unseen))
+        self._learn(distinct.take(unseen), hashes[unseen])
         self._uses[entries] += 1
         results = self._results.take(entries)
         while self._words.nbytes + self._results.nbytes > MEMO_BYTES:
-            kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
-            self._words, self._results, self._uses = self._words.take(kept), self._results.take(kept), self._uses[kept]
+            self._forget_half()
         return results
 
-    def _learn(self, words: pa.Array) -> None:
+    def _find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each word, or -1. A word whose hash leads to another word is computed again."""
+        if not len(self._words):
+            return np.full(len(words), -1)
+        entries = self._entries.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return np.where(pc.equal(self._words.take(entries), words), entries, -1)
+
+    def _learn(self, words: pa.Array, hashes: np.ndarray) -> None:
+        """Add ``words``, which come in the order of their ``hashes``."""
         strings = words.cast(pa.large_string())
         results = [
             pa.array(self._compute(strings[start : start + WORDS_PER_CALL].to_numpy(False).tolist()), pa.large_binary())
             for start in range(0, len(words), WORDS_PER_CALL)
         ]
+        slots = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, slots, hashes)
+        self._entries = np.insert(self._entries, slots, len(self._words) + np.arange(len(words)))
         self._words = pa.concat_arrays([self._words, words])
         self._results = pa.concat_arrays([self._results, *results])
         self._uses = np.concatenate([self._uses, np.zeros(len(words), np.int32)])
+
+    def _forget_half(self) -> None:
+        slots = np.sort(np.argsort(-self._uses[self._entries], kind="stable")[: len(self._uses) // 2])
+        kept = self._entries[slots]
+        self._words, self._results, self._uses = self._words.take(kept), self._results.take(kept), self._uses[kept]
+        self._hashes, self._entries = self._hashes[slots], np.arange(len(kept), dtype=np.int32)

@@ -70,6 +70,16 @@ def test_a_full_memo_forgets_words_and_stays_right(monkeypatch):
         assert [row.tobytes().decode() for row in memo(Ragged.of_bytes(texts))] == [text.upper() for text in texts]
 
 
+@pytest.mark.parametrize("hashed_by", [hash, len], ids=["distinct hashes", "colliding hashes"])
+def test_the_memo_computes_a_word_again_only_if_its_hash_is_shared(monkeypatch, hashed_by):
+    monkeypatch.setattr(vocabulary, "hash", hashed_by, raising=False)
+    computed = []
+    memo = vocabulary.WordMemo(lambda words: computed.extend(words) or [w.upper().encode() for w in words], np.uint8)
+    for text in (" ab cd efg", " cd hi ab", "", " efg jkl hi"):
+        assert memo(Ragged.of_bytes([text])).values.tobytes().decode() == text.upper()
+    assert (len(computed) == len(set(computed))) == (hashed_by is hash)
+
+
 def test_batches_are_bounded_and_complete(monkeypatch):
     monkeypatch.setattr(batches, "BATCH_BYTES", 10)
     texts = pa.array(["skipped", "aaaa", None, "b" * 25, "cc", "", "dddddddddd", "e"])[1:]
