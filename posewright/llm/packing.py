@@ -6,9 +6,10 @@ into slots; every piece then finds its slot from its rank among the pieces of it
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import chain, groupby
+from itertools import chain, compress, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,10 @@ TOKEN_ID = np.dtype("<u4")
 # The pieces of one length are ranked in buckets of about this many tokens, and never in fewer buckets than this.
 TOKENS_PER_BUCKET = 1 << 19
 LEAST_BUCKETS = 32
+WORDS_PER_TEXT = 64
 
+# A rare word that is a single token in the common vocabularies.
+_DIVIDER = " ^"
 # A text on which tokenizers that look across words differ from their word-by-word encoding.
 _PROBE = "One, two;  three.\n\n Four's 12 3456!\tÜber 7.5: a?\r\nb"
 
@@ -102,13 +106,31 @@ def _encoder(definition: str) -> Callable[[Ragged], Ragged]:
         ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), TOKEN_ID), np.fromiter(map(len, ids), np.int64))
 
-    by_word = WordMemo(lambda words: encode(words).to_binary(), TOKEN_ID)
+    by_word = WordMemo(partial(_encode_words, encode), TOKEN_ID)
     probe = " ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
     if np.array_equal(by_word(Ragged.of_bytes([probe])).values, encode([probe]).values):
         return by_word
     return lambda texts: encode([utf8.tobytes().decode() for utf8 in texts])
 
 
+def _encode_words(encode: Callable[[Sequence[str]], Ragged], words: Sequence[str]) -> pa.Array:
+    """Each word's ids. The tokenizer's cost is mostly per text, so words that a text keeps apart share texts."""
+    shares = np.array([word[0] in string.whitespace and not word[-1].isspace() for word in words], bool)
+    together, alone = list(compress(words, shares)), list(compress(words, ~shares))
+    encoded = pa.concat_arrays([_encode_together(encode, together).to_binary(), encode(alone).to_binary()])
+    return encoded.take(np.argsort(np.argsort(~shares, kind="stable")))
+
+
+def _encode_together(encode: Callable[[Sequence[str]], Ragged], words: Sequence[str]) -> Ragged:
+    """Encodes a divider after each word and cuts there; or each word alone, if the divider's id is ambiguous."""
+    groups = (words[start : start + WORDS_PER_TEXT] for start in range(0, len(words), WORDS_PER_TEXT))
+    divider, ids = encode([_DIVIDER]).values, encode([_DIVIDER.join([*group, ""]) for group in groups]).values
+    ends = np.flatnonzero(np.isin(ids, divider))
+    if len(divider) != 1 or len(ends) != len(words):
+        return encode(words)
+    return Ragged.of_lengths(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+
 def _pieces(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> pa.RecordBatch:
     ended = Ragged.of_lengths(np.insert(tokens.values, tokens.offsets[1:], end_id), tokens.lengths + 1)
     counts = -(-ended.lengths // capacity)

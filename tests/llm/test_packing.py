@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, normalizers
 from posewright.llm import packing, queries
 from posewright.llm.batches import Ragged
 from posewright.llm.packing_plan import SumIndex, plan_sequences
-from posewright.llm.vocabulary import read_tokenizer
+from posewright.llm.vocabulary import WordMemo, read_tokenizer
 from tests.llm.corpus import AWKWARD, bag, documents, table, with_clashes
 
 LIBRARY = Tokenizer.from_str(read_tokenizer(queries.PACKING_TOKENIZER))
@@ -98,3 +98,16 @@ def test_a_tokenizer_that_looks_across_words_encodes_whole_texts():
     tokenizer.normalizer = normalizers.Prepend("_")
     encoded = packing._encoder(tokenizer.to_str())(Ragged.of_bytes(["three short words"]))
     assert encoded.values.tolist() == tokenizer.encode("three short words").ids
+
+
+@pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, queries.COUNTING_TOKENIZER])
+@pytest.mark.parametrize("extra", [[], ["^", " ^", " ^ "]], ids=["plain", "with the divider"])
+def test_words_that_share_a_text_get_their_own_ids(name, extra):
+    definition = read_tokenizer(name)
+    library, encode = Tokenizer.from_str(definition), packing._encoder(definition)
+    parts = [*" \n\t  \x1f.,!'aZé́Σ日😀7", "  ", "'re", "word", "<|endoftext|>", *extra]
+    picks = np.random.default_rng(len(extra)).integers(len(parts), size=(400, 30))
+    texts = ["".join(parts[pick] for pick in row) for row in picks]
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert isinstance(encode, WordMemo)
+    assert [ids.tolist() for ids in encode(Ragged.of_bytes(texts))] == expected
