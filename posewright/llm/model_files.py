@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from posewright.llm.char_tagger import CharTagger
 from posewright.llm.language_id import LanguageModel
+from posewright.llm.quality import QualityModel
 from posewright.llm.toxicity import ToxicityModel
 from posewright.llm.word_crf import WordCrf
 from posewright.runtime import storage
 
-Model = LanguageModel | CharTagger | ToxicityModel
+Model = LanguageModel | CharTagger | ToxicityModel | QualityModel
 
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
@@ -25,6 +26,8 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
             arrays = weights
         case ToxicityModel(WordCrf(features, weights), document_weights):
             names, arrays = features.to_pylist(), weights | {"document": document_weights}
+        case QualityModel(log_priors, means, factors):
+            names, arrays = (), {"log_priors": log_priors, "means": means, "factors": factors}
         case _:
             raise TypeError(f"A {type(model).__name__} cannot be saved.")
     header, content = json.dumps({"type": type(model).__name__, "names": names}).encode(), io.BytesIO()
@@ -38,5 +41,7 @@ def load_model(spark: SparkSession, path: str) -> Model:
     if header["type"] == ToxicityModel.__name__:
         document_weights = weights.pop("document")
         return ToxicityModel(WordCrf(pa.array(header["names"], pa.string()), weights), document_weights)
+    if header["type"] == QualityModel.__name__:
+        return QualityModel(**weights)
     kinds = {kind.__name__: kind for kind in (LanguageModel, CharTagger)}
     return kinds[header["type"]](tuple(header["names"]), weights)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from posewright.llm import (
     exact_search,
     language_id,
+    lexical_search,
     mixing,
     nearest_neighbours,
     packing,
     pii,
+    quality,
     simhash,
     token_counts,
     toxicity,
@@ -28,6 +30,7 @@ COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 1024
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "word_bpe_49k.json", 2048, 0
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SOURCE_WEIGHTS, MIX_SHARE, MAX_COPIES = (3, 1, 2), 1.5, 2
+SCORING, BEST_DOCUMENTS = lexical_search.Bm25(k1_tenths=12, b_hundredths=25), 20
 SITE_RULES = (
     (url_filter.BLOCK, "net", "/"),
     (url_filter.ALLOW, "example.net", "/en/"),
@@ -144,6 +147,52 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, exactly the twenty documents whose terms match it best."""
+    index = lexical_search.build_lexical_index(_documents(spark, data_dir), SCORING)
+    return lexical_search.search_lexical_index(index, read_table(spark, data_dir, "benchmark"), BEST_DOCUMENTS)
+
+
+_TERMS_SQL = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS_SQL} AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf)::BIGINT AS length FROM postings GROUP BY ALL
+), totals AS (
+    SELECT count(*) AS docs, sum(length)::BIGINT AS terms FROM lengths
+), norms AS (
+    SELECT doc_id, {100 - SCORING.b_hundredths} + {SCORING.b_hundredths} * length * docs // terms AS norm
+    FROM lengths, totals
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, docs
+), scored AS (
+    SELECT item_id, doc_id,
+        sum(weight * (1000000000 * tf // (1000 * tf + {SCORING.k1_tenths} * norm)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS_SQL} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= {BEST_DOCUMENTS}
+"""
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a discriminant that has not seen the labels marked ``held_out``."""
+    held_out, described = _in_fold(1, 3), quality.describe_documents(_documents(spark, data_dir))
+    model = quality.fit_quality_model(described, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    scores = quality.score_quality(described, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "log_odds")
+
+
 def repeating_weights(sources: Sequence[mixing.Source]) -> dict[mixing.Source, float]:
     """The standard mix: the sources, in order, take the weights in turn."""
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
