@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Iterator, Mapping
@@ -15,6 +16,7 @@ from posewright.runtime.storage import scratch_path, write_new_file
 
 PACKAGE = "posewright"
 
+_one_at_a_time = threading.Lock()
 _has_python = weakref.WeakSet()
 _java_classes = weakref.WeakKeyDictionary()
 
@@ -22,23 +24,28 @@ _java_classes = weakref.WeakKeyDictionary()
 def ship_python(spark: SparkSession) -> None:
     """Make the package importable in Python workers. Only the first call of an application does any work."""
     context = spark.sparkContext
-    if context not in _has_python:
-        modules = dict(_modules(resources.files(PACKAGE), PACKAGE))
-        context.addPyFile(_publish(spark, "zip", modules))
-        _has_python.add(context)
+    with _one_at_a_time:
+        if context not in _has_python:
+            modules = dict(_modules(resources.files(PACKAGE), PACKAGE))
+            context.addPyFile(_publish(spark, "zip", modules))
+            _has_python.add(context)
 
 
 def ship_java(spark: SparkSession, package: str, name: str):
     """Compile ``<package>/<name>.java`` with the compiler inside Spark, send it out and return its class."""
     classes = _java_classes.setdefault(spark.sparkContext, {})
-    class_name = f"{package}.{name}"
-    if class_name not in classes:
-        compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-        compiler.cook(resources.files(package).joinpath(f"{name}.java").read_text(encoding="utf-8"))
-        compiled = {f"{key.replace('.', '/')}.class": bytes(code) for key, code in compiler.getBytecodes().items()}
-        spark._jsc.addJar(_publish(spark, "jar", compiled))
-        classes[class_name] = compiler.getClassLoader().loadClass(class_name)
-    return classes[class_name]
+    with _one_at_a_time:
+        if (package, name) not in classes:
+            classes[package, name] = _compile(spark, package, name)
+    return classes[package, name]
+
+
+def _compile(spark: SparkSession, package: str, name: str):
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook(resources.files(package).joinpath(f"{name}.java").read_text(encoding="utf-8"))
+    compiled = {f"{key.replace('.', '/')}.class": bytes(code) for key, code in compiler.getBytecodes().items()}
+    spark._jsc.addJar(_publish(spark, "jar", compiled))
+    return compiler.getClassLoader().loadClass(f"{package}.{name}")
 
 
 def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

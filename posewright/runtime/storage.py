@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,6 +104,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def has_connector(spark: SparkSession, scheme: str) -> bool:
+    """Whether the cluster has a Hadoop file system for URIs of this scheme."""
+    try:
+        spark._jvm.org.apache.hadoop.fs.FileSystem.getFileSystemClass(scheme, spark._jsc.hadoopConfiguration())
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def write_new_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Create a small file, failing if it exists, and return its full URI."""
     file_system, location = _locate(spark, path)
