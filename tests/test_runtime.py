@@ -6,6 +6,7 @@ import pytest
 
 from posewright.runtime import shaping, storage
 from posewright.runtime.shaping import Lookup
+from posewright.sources import stored_table
 from posewright.sources.stored_table import StoredTable
 from tests.comparing import tuples_of
 
@@ -66,3 +67,12 @@ def test_a_failed_commit_leaves_the_last_complete_table(spark, tmp_path):
     assert tuples_of(table.read()) == expected
     table.compact()
     assert tuples_of(table.read()) == expected
+
+
+def test_a_table_without_a_key_merges_its_commits_and_keeps_every_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "WRITES_PER_MERGE", 2)
+    table = StoredTable(spark, f"{tmp_path}/log")
+    for number in range(5):
+        table.commit(spark.range(0, 2, 1, 1).selectExpr(f"{number // 2} AS value"))
+    assert tuples_of(table.read().groupBy("value").count()) == [(0, 4), (1, 4), (2, 2)]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
