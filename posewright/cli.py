@@ -1,4 +1,4 @@
-"""The command line: ``python -m posewright {extract,train,run,fit,tune,predict,classify}``."""
+"""The command line: ``python -m posewright <command>``, with a command for each whole job."""
 
 from __future__ import annotations
 
@@ -6,35 +6,51 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from posewright.models.fitted import FittedModels
-from posewright.models.training import fit, standard_learners
+from posewright.models.learner import Learner
+from posewright.models.training import LEARNERS, fit, with_settings
 from posewright.operators.outcomes import PoseSource
 from posewright.operators.pose_network import pose_network
 from posewright.plans.classification import classify_csv, classify_images
 from posewright.plans.comparison import train_and_compare
 from posewright.plans.end_to_end import summarize_folders
+from posewright.plans.explanation import explain_features
 from posewright.plans.extraction import extract_folders, failed_images
 from posewright.plans.incremental import extract_resumably
+from posewright.plans.monitoring import monthly_drift
 from posewright.plans.reporting import logger, write_reports
 from posewright.plans.resumable_comparison import compare_resumably
+from posewright.plans.retraining import ModelStore, retrain_monthly
+from posewright.plans.review import review_labels
 from posewright.plans.tuning import Grid, tune
+from posewright.plans.upsert import feature_store
+from posewright.runtime.concurrency import FIT_MEMORY_SETTING
 from posewright.runtime.session import build_session
 from posewright.skeleton import DEFAULT_CLASSES
 from posewright.sources.csv_output import write_csv
 from posewright.sources.feature_csv import read_training_data
 from posewright.sources.image_folders import list_image_folders, list_whole_roots
 
+LEARNER_OPTIONS = {
+    "max_fit_rows": "fit each classifier on a sample of N rows",
+    "basis_rows": "approximate the SVM's kernel with N rows",
+    "trees": "grow a forest of N trees",
+    "groves": "grow a forest as N jobs, which gives the same trees on any cluster",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logger.setLevel(logging.WARNING if options.quiet else logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
+    if options.fit_memory_mb:
+        spark.conf.set(FIT_MEMORY_SETTING, options.fit_memory_mb)
     try:
-        options.command(SparkSession.getActiveSession() or build_session(options.master), options)
+        options.command(spark, options)
     except (FileNotFoundError, FileExistsError, ValueError) as refusal:
         raise SystemExit(f"error: {refusal}") from refusal
 
@@ -55,7 +71,7 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare the SVM and the forest on a feature CSV."""
-    learners = standard_learners(options.max_fit_rows)
+    learners = _learners(options)
     if options.state:
         samples = read_training_data(spark, options.features).samples
         compare_resumably(samples, "sample_id", options.state, options.summary, learners)
@@ -65,24 +81,49 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Extract, then compare."""
-    learners = standard_learners(options.max_fit_rows)
+    learners = _learners(options)
     summarize_folders(spark, options.roots, _pose_source(spark, options), options.output, options.classes, learners)
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit both models on all labelled records of a feature CSV and save them."""
     data = read_training_data(spark, options.features)
-    fit(data.samples, standard_learners(options.max_fit_rows), features=data.features).save(options.models)
+    fit(data.samples, _learners(options), features=data.features).save(options.models)
 
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
     """Try a grid of settings on a feature CSV and save each model's best."""
-    data, bound = read_training_data(spark, options.features), options.max_fit_rows
-    svm, forest = (replace(one, max_fit_rows=bound or one.max_fit_rows) for one in (Grid.svm, Grid.forest))
+    data, (svm, forest) = read_training_data(spark, options.features), _learners(options, (Grid.svm, Grid.forest))
     grid = Grid(options.svm_costs, options.gamma_factors, options.max_depths, svm, forest)
     write_reports(options.models, {"candidates": tune(data.samples, "sample_id", options.models, grid, data.features)})
 
 
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add whole months of detections to a stored feature table, refit, and promote a model that validates better."""
+    detections, features = spark.read.parquet(options.detections), feature_store(spark, options.table)
+    history = retrain_monthly(detections, features, ModelStore(spark, options.store), *_learners(options))
+    write_reports(options.store, {"history": history.orderBy("month")})
+
+
+def _review(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the records of a feature CSV whose label both models contradict."""
+    review_labels(read_training_data(spark, options.features).samples, "sample_id", options.output, *_learners(options))
+
+
+def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rank the features of a feature CSV by how much the models rely on them."""
+    data = read_training_data(spark, options.features)
+    explained = explain_features(data.samples, "sample_id", data.features, *_learners(options))
+    write_csv(explained.orderBy("position"), options.output)
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare each month's detected poses with the labelled records of a feature CSV."""
+    data = read_training_data(spark, options.features)
+    drift = monthly_drift(data.samples, spark.read.parquet(options.detections), data.features)
+    write_csv(drift.orderBy("month", drift.distance.desc(), "feature"), options.output)
+
+
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Classify the records of a feature CSV with saved models."""
     write_csv(classify_csv(spark, options.features, FittedModels.load(spark, options.models)), options.output)
@@ -94,6 +135,10 @@ def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
     classify_images(files, _pose_source(spark, options), options.models, options.output)
 
 
+def _learners(options: argparse.Namespace, defaults: Sequence[Learner] = LEARNERS) -> tuple[Learner, ...]:
+    return with_settings(defaults, **{name: getattr(options, name) for name in LEARNER_OPTIONS})
+
+
 def _pose_source(spark: SparkSession, options: argparse.Namespace) -> PoseSource:
     if options.detections:
         return spark.read.parquet(options.detections)
@@ -104,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="posewright", description="Pose features and classifier comparison on Spark.")
     parser.add_argument("--master", help="Spark master URL; leave out under spark-submit")
     parser.add_argument("--quiet", action="store_true", help="write the reports without printing them")
+    parser.add_argument("--fit-memory-mb", type=int, metavar="N", help="memory for running fits on this machine")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(function, **paths: str) -> argparse.ArgumentParser:
@@ -124,8 +170,14 @@ def _parser() -> argparse.ArgumentParser:
         tunes.add_argument(flag, nargs="+", type=kind, default=getattr(Grid, name), metavar="N", help="values to try")
     command(_predict, features="feature CSV to read", models="folder of saved models", output="CSV to write")
     classify = command(_classify, models="folder of saved models", output="new folder for predictions and failures")
-    for learns in (train, run, fits, tunes):
-        learns.add_argument("--max-fit-rows", type=int, metavar="N", help="fit each classifier on a sample of N rows")
+    log = "Parquet table of recorded detections"
+    retrains = command(_retrain, detections=log, table="stored feature table", store="folder of promoted models")
+    reviews = command(_review, features="feature CSV to read", output="CSV of suspects to write")
+    explains = command(_explain, features="feature CSV to read", output="CSV to write")
+    command(_drift, features="feature CSV to read", detections=log, output="CSV to write")
+    for learns in (train, run, fits, tunes, retrains, reviews, explains):
+        for name, purpose in LEARNER_OPTIONS.items():
+            learns.add_argument(f"--{name.replace('_', '-')}", type=int, metavar="N", help=purpose)
     extract.add_argument("--images-per-step", type=int, metavar="N", help="with --state, save after every N images")
     for resumable in (extract, train):
         resumable.add_argument("--state", metavar="PATH", help="keep progress here and continue from it")
@@ -136,5 +188,5 @@ def _parser() -> argparse.ArgumentParser:
         source = reads_images.add_mutually_exclusive_group(required=True)
         source.add_argument("--network", metavar="MODEL", help="pose landmark model (.task) to run")
         source.add_argument("--detector", metavar="MODULE:NAME", help="your own detector factory")
-        source.add_argument("--detections", metavar="PATH", help="Parquet table of recorded detections")
+        source.add_argument("--detections", metavar="PATH", help=log)
     return parser

@@ -34,6 +34,11 @@ def utc_day(timestamp: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
 
 
+def utc_month(timestamp: str) -> str:
+    """The first day of a timestamp's UTC month."""
+    return f"trunc({utc_day(timestamp)}, 'month')"
+
+
 def uniform(*keys: str) -> str:
     """A pseudo-random number in [0, 1) that depends on ``keys`` alone, so a retried task draws it again."""
     return f"(shiftrightunsigned(xxhash64({', '.join(keys)}), 11) / {2**53}D)"

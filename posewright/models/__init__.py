@@ -1,6 +1,8 @@
-"""Classifiers that Spark trains where the rows lie, each with the preprocessing of its own training set.
+"""Classifiers that Spark trains, each with the preprocessing of its own training set.
 
 ``svm`` exchanges gradients over a kernel map, and ``forest`` is MLlib's, which exchanges histograms.
-``training`` prepares the sets and fits both; ``fitted`` applies, saves and loads them. ``grouped_forest``
-grows the forests of any number of groups in one job, which MLlib cannot.
+``grouped_forest`` grows the forests of any number of groups in one job, which MLlib cannot. All three make an
+``ensemble`` of small voters, ``machines`` or ``trees``, which scores rows at any size of model or table.
+``training`` prepares the sets and fits them; ``fitted`` applies, saves and loads the result, and ``importance``
+explains it.
 """

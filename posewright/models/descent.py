@@ -12,44 +12,48 @@ import numpy as np
 REMEMBERED_STEPS = 10
 # A problem is solved once its next step promises to lower the objective by less than this share.
 TOLERANCE = 1e-5
+# The remembered steps in single precision, and about ten arrays in double.
+BYTES_PER_WEIGHT = 8 * REMEMBERED_STEPS + 80
 
 
 class Descent:
-    """Minimises one convex objective per column. ``curvature`` is a rough guess at each row's second derivative."""
+    """Minimises one convex objective per row. ``curvature`` is a rough guess at each column's second derivative."""
 
     def __init__(self, curvature: np.ndarray, problems: int):
-        self.best = self.trial = np.zeros((len(curvature), problems))
+        self.best = self.trial = np.zeros((problems, len(curvature)))
+        self.unsolved = np.ones(problems, bool)
         self._objectives, self._gradients = np.full(problems, np.inf), np.zeros_like(self.best)
         self._curvature, self._history = curvature, deque(maxlen=REMEMBERED_STEPS)
-        self._scales, self._lengths, self._solved = np.full(problems, 0.3), np.ones(problems), np.zeros(problems, bool)
-
-    @property
-    def done(self) -> bool:
-        return bool(self._solved.all())
+        self._scales, self._lengths = np.full(problems, 0.3), np.ones(problems)
 
     def advance(self, objectives: np.ndarray, gradients: np.ndarray) -> None:
-        """Take the objectives and gradients at ``trial``, and choose the next. A failed step is halved."""
+        """Take those of the ``unsolved`` problems at ``trial``, and choose the next. A failed step is halved."""
+        found = self._objectives.copy(), self._gradients.copy()
+        found[0][self.unsolved], found[1][self.unsolved] = objectives, gradients
+        objectives, gradients = found
+
         step, change = self.trial - self.best, gradients - self._gradients
-        product, size = (step * change).sum(axis=0), (change * change / self._curvature).sum(axis=0)
+        product, size = np.vecdot(step, change), np.vecdot(change, change / self._curvature)
         curved = product > 1e-12
-        self._history.append((step, change, np.divide(1, product, out=np.zeros_like(product), where=curved)))
+        inverse = np.divide(1, product, out=np.zeros_like(product), where=curved)
+        self._history.append([part.astype(np.float32) for part in (step, change, inverse)])
         np.divide(product, size, out=self._scales, where=curved)
 
         better = objectives < self._objectives
-        self.best = np.where(better, self.trial, self.best)
-        self._gradients = np.where(better, gradients, self._gradients)
+        self.best = np.where(better[:, None], self.trial, self.best)
+        self._gradients = np.where(better[:, None], gradients, self._gradients)
         self._objectives = np.minimum(objectives, self._objectives)
         self._lengths = np.where(better, 1, self._lengths / 2)
         direction = self._direction()
-        self._solved |= (direction * self._gradients).sum(axis=0) <= TOLERANCE * self._objectives
-        self.trial = self.best - np.where(self._solved, 0, self._lengths) * direction
+        self.unsolved &= np.vecdot(direction, self._gradients) > TOLERANCE * self._objectives
+        self.trial = self.best - (self.unsolved * self._lengths)[:, None] * direction
 
     def _direction(self) -> np.ndarray:
-        direction, shares = self._gradients.copy(), []
+        direction, shares = self._gradients.astype(np.float32), []
         for step, change, inverse in reversed(self._history):
-            shares.append(inverse * (step * direction).sum(axis=0))
-            direction -= shares[-1] * change
-        direction *= self._scales / self._curvature
+            shares.append(inverse * np.vecdot(step, direction))
+            direction -= shares[-1][:, None] * change
+        direction *= self._scales[:, None] / self._curvature
         for step, change, inverse in self._history:
-            direction += (shares.pop() - inverse * (change * direction).sum(axis=0)) * step
+            direction += (shares.pop() - inverse * np.vecdot(change, direction))[:, None] * step
         return direction

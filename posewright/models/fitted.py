@@ -6,20 +6,24 @@ import json
 import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from posewright.functions.sql import text
+from posewright.models.ensemble import VOTES, WINNER, Ensemble, Question, load_ensemble
 from posewright.models.forest import RandomForest
 from posewright.models.inputs import TrainingSets, input_of, label_id_of
-from posewright.models.learner import Learner, Model
-from posewright.models.svm import KernelSvm, SvmModel
+from posewright.models.learner import Learner
+from posewright.models.machines import Machines
+from posewright.models.svm import KernelSvm
 from posewright.operators.samples import gather_features, labelled
 from posewright.runtime import storage
 from posewright.runtime.shaping import Lookup
 
 LEARNER_TYPES = {kind.__name__: kind for kind in (KernelSvm, RandomForest)}
+MARGINS = Question("margins", "array<double>", Machines.margins, inputs=("x", "own_labels"))
 
 
 @dataclass(frozen=True)
@@ -27,14 +31,15 @@ class FittedModels:
     """Each learner with its model. ``features`` names the inputs in order, if the training table named them."""
 
     learners: tuple[Learner, ...]
-    models: tuple[Model, ...]
+    models: tuple[Ensemble, ...]
     features: tuple[str, ...]
     sets: TrainingSets
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Each sample once for every model, with ``model`` and ``predicted`` in place of its features.
 
-        Samples have a ``features`` array or the named feature columns, and are scored where they lie.
+        Samples have a ``features`` array or the named feature columns. Unless a model is too large to broadcast,
+        they are scored where they lie, in one pass for all groups.
         Samples of a group that had no training rows have no model and are left out.
         """
         classified = self.predict_side_by_side(samples)
@@ -46,23 +51,38 @@ class FittedModels:
         for learner, model in zip(self.learners, self.models):
             # The last model leaves the wide columns behind.
             kept = "* EXCEPT (features, fills, scales)" if learner is self.learners[-1] else "*"
-            rows = model.classify(rows.selectExpr(kept, input_of(learner)))
+            rows = model.answer(rows.selectExpr(kept, input_of(learner)), WINNER)
             rows = rows.withColumnRenamed("label_id", f"label_id{len(entries)}")
             entries.append(f"{text(learner.name)}, labels[label_id{len(entries)}]")
         return rows.selectExpr("sample.*", f"map({', '.join(entries)}) AS classes")
 
+    def label_support(self, samples: DataFrame) -> DataFrame:
+        """``predict`` of the labelled samples, with the ``support`` for their own label: its share of all votes.
+
+        For a forest, that is the label's probability. A label that the model has not learnt has none.
+        """
+
+        def by(learner: Learner, model: Ensemble) -> DataFrame:
+            return model.answer(self.inputs(labelled(samples), learner), VOTES).selectExpr(
+                "sample.*",
+                f"{text(learner.name)} AS model",
+                "labels[int(array_position(votes, array_max(votes))) - 1] AS predicted",
+                "coalesce(try_divide(get(votes, own_label), aggregate(votes, 0D, (a, b) -> a + b)), 0) AS support",
+            )
+
+        return reduce(DataFrame.union, map(by, self.learners, self.models))
+
     def pair_margins(self, samples: DataFrame) -> DataFrame:
         """Each labelled sample's decision value in every class pair that has its label; positive for ``label_a``."""
-        ((svm, model),) = (both for both in zip(self.learners, self.models) if isinstance(both[1], SvmModel))
-        rows = self._rows_to_score(labelled(samples))
-        rows = rows.selectExpr("set_id", "sample", "labels", label_id_of("sample.label"), input_of(svm))
-        rivals = "explode(array_remove(sequence(0, size(labels) - 1), label_id)) AS rival"
-        paired = model.margins(rows.where("label_id >= 0")).selectExpr("*", rivals)
-        return paired.selectExpr("*", "least(label_id, rival) AS a", "greatest(label_id, rival) AS b").selectExpr(
-            "labels[a] AS label_a",
-            "labels[b] AS label_b",
+        ((svm, model),) = (both for both in zip(self.learners, self.models) if both[0].voter is Machines)
+        rows = self.inputs(labelled(samples), svm).where("own_label >= 0")
+        margins = model.answer(rows.selectExpr("*", "array(own_label) AS own_labels"), MARGINS)
+        paired = margins.selectExpr("*", "posexplode_outer(margins) AS (rival, margin)").where("rival != own_label")
+        return paired.selectExpr(
+            "labels[least(own_label, rival)] AS label_a",
+            "labels[greatest(own_label, rival)] AS label_b",
             "sample.*",
-            "margins[int(a * (2 * size(labels) - a - 1) div 2) + b - a - 1] AS margin",
+            "margin",
         )
 
     def describe(self) -> DataFrame:
@@ -77,6 +97,19 @@ class FittedModels:
             "scaled",
         )
 
+    def named(self, name: str) -> tuple[Learner, Ensemble]:
+        return {learner.name: (learner, model) for learner, model in zip(self.learners, self.models)}[name]
+
+    def inputs(self, samples: DataFrame, learner: Learner) -> DataFrame:
+        """The ``sample`` and ``x`` of each of ``samples``, and its ``own_label``'s place in ``labels``, or -1."""
+        own_label = f"{label_id_of('sample.label')} AS own_label"
+        return self._rows_to_score(samples).selectExpr("set_id", "sample", "labels", own_label, input_of(learner))
+
+    def release(self) -> None:
+        """Free the models' memory on all machines. Predictions must have been stored or fetched by now."""
+        for model in self.models:
+            model.release()
+
     def only(self, new_names: Mapping[str, str]) -> FittedModels:
         """The models that ``new_names`` lists, each under the name that it gives."""
         kept = [(learner, model) for learner, model in zip(self.learners, self.models) if learner.name in new_names]
@@ -90,7 +123,7 @@ class FittedModels:
         folder = f"{path}/version={storage.next_number(spark, path, 'version')}"
         parameters.table.write.parquet(f"{folder}/sets")
         for number, model in enumerate(self.models):
-            model.save(spark, f"{folder}/model={number}")
+            model.save(f"{folder}/model={number}")
         manifest = {
             "learners": [{"type": type(learner).__name__, "settings": asdict(learner)} for learner in self.learners],
             "by": self.sets.by,
@@ -115,7 +148,7 @@ class FittedModels:
         parameters = Lookup(table, ["set_id"], manifest["sets"]["size_bytes"], "train_rows")
         sets = TrainingSets(tuple(manifest["by"]), parameters)
         learners = tuple(LEARNER_TYPES[learner["type"]](**learner["settings"]) for learner in manifest["learners"])
-        models = tuple(one.load(spark, f"{folder}/model={number}", sets.shapes) for number, one in enumerate(learners))
+        models = tuple(load_ensemble(spark, f"{folder}/model={n}", one.voter) for n, one in enumerate(learners))
         return cls(learners, models, tuple(manifest["features"]), sets)
 
     def _rows_to_score(self, samples: DataFrame) -> DataFrame:

@@ -1,116 +1,118 @@
 """A random forest from MLlib: bootstrap samples, Gini impurity and floor(sqrt(d)) candidate features per node.
 
-MLlib grows its trees level by level and waits for each level. The forest is therefore fitted as several groves
-at once, each with a seed of its own, and their class shares are added up.
+MLlib grows its trees level by level and waits for each level. The forest is therefore fitted as several *groves*
+at once, as many as keep the cluster's cores busy, each with a seed of its own. A finished grove is turned into
+flat arrays, and MLlib's much larger form of it is let go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 from math import isqrt
 from typing import ClassVar
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posewright.models.learner import TrainingSet
-from posewright.runtime.concurrency import together
-from posewright.runtime.storage import literal_path, materialize
+from posewright.models.ensemble import Assembly, Ensemble
+from posewright.models.learner import TrainingSet, require_positive
+from posewright.models.trees import Trees
+from posewright.runtime.concurrency import room_to_fit, together
+from posewright.runtime.storage import materialize
 
-TREES_PER_GROVE = 50
-# Every training task sends a histogram for every node, and every scoring task unpacks the forest, so both
-# need this many rows to be worth their while.
+# Fewer trees would not be worth a grove's jobs, and more would take too much memory while they grow.
+FEWEST_TREES_PER_GROVE, MOST_TREES_PER_GROVE, MOST_GROVE_BYTES = 10, 50, 256 << 20
+# Every training task sends a histogram for every node, so it needs this many rows to be worth its while.
 ROWS_PER_TRAINING_TASK = 10_000
-TRAINING_ROWS_PER_SCORING_TASK = 200_000
+# A further grove pays off for every so many pairs of row and tree.
+MEMBERS_PER_GROVE = 100_000
+DEEPEST = 30
 
 
 @dataclass(frozen=True)
 class RandomForest:
     """Trees grow until pure or ``max_depth`` (30 at most). A node tries about ``thresholds_per_node`` splits.
 
-    Such trees have about one node for every six rows, and the machine that coordinates the job holds them all:
-    some 250 MB for a forest at the default ``max_fit_rows``.
+    The number of ``groves`` follows from the rows and the cores unless it is given. Give it to get the very same
+    trees on clusters of different sizes.
     """
 
     name: str = "RandomForest"
     trees: int = 300
-    max_depth: int = 30
+    max_depth: int = DEEPEST
     thresholds_per_node: int = 128
     max_fit_rows: int = 20_000
     seed: int = 42
+    groves: int | None = None
     scaled: ClassVar[bool] = False
-
-    def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> ForestModel:
-        def training_table(set_id: str) -> DataFrame:
-            """In an order of the rows' own, since MLlib draws its bootstrap samples by position."""
-            tasks = -(-min(sets[set_id].rows, self.max_fit_rows) // ROWS_PER_TRAINING_TASK)
-            ordered = rows.where(F.col("set_id") == set_id).repartition(tasks, "draw").sortWithinPartitions("draw")
-            # A model with two classes keeps a summary that holds the session, and then cannot be sent to tasks.
-            classes = {"ml_attr": {"type": "nominal", "num_vals": max(sets[set_id].classes, 3)}}
-            label = F.col("label_id").cast("double").alias("label", metadata=classes)
-            return materialize(ordered.select(label, array_to_vector("x").alias("x")))
-
-        def fit_grove(key: tuple[str, int]) -> RandomForestClassificationModel:
-            set_id, first_tree = key
-            candidates = isqrt(sets[set_id].width)
-            return RandomForestClassifier(
+    voter: ClassVar[type] = Trees
+
+    def __post_init__(self):
+        optional = () if self.groves is None else ("groves",)
+        require_positive(self, "trees", "max_depth", "thresholds_per_node", "max_fit_rows", *optional)
+        if self.max_depth > DEEPEST:
+            raise ValueError(f"max_depth must not be above {DEEPEST}.")
+
+    def cohorts(self, sets: Mapping[str, TrainingSet]) -> list[list[str]]:
+        return [[set_id] for set_id in sets]
+
+    def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> Ensemble:
+        spark = rows.sparkSession
+        assembly = Assembly(spark, Trees)
+
+        def fit_set(set_id: str) -> None:
+            shape = sets[set_id]._replace(rows=min(sets[set_id].rows, self.max_fit_rows))
+            table = _training_table(rows.where(F.col("set_id") == set_id), shape)
+            groves = self.tree_numbers(shape, spark.sparkContext.defaultParallelism)
+            together(spark, lambda numbers: assembly.add(set_id, self._fit_grove(table, shape, numbers)), groves)
+
+        together(spark, fit_set, sets)
+        return assembly.finish()
+
+    def tree_numbers(self, shape: TrainingSet, cores: int) -> list[range]:
+        """The trees of each grove."""
+        busy = min(cores // _tasks(shape), self.trees // FEWEST_TREES_PER_GROVE)
+        worthwhile = -(-shape.rows * self.trees // MEMBERS_PER_GROVE)
+        wanted = min(max(busy, -(-self.trees // MOST_TREES_PER_GROVE)), worthwhile)
+        needed = -(-self.trees // max(1, MOST_GROVE_BYTES // _growing_bytes(shape, 1)))
+        groves = min(self.groves or max(wanted, needed), self.trees)
+        return [range(first, self.trees, groves) for first in range(groves)]
+
+    def bins(self, width: int) -> int:
+        """Into how many ranges a feature's values are cut."""
+        return max(8, self.thresholds_per_node // isqrt(width))
+
+    def _fit_grove(self, table: DataFrame, shape: TrainingSet, numbers: range) -> Trees:
+        with room_to_fit(table.sparkSession, _tasks(shape), _growing_bytes(shape, len(numbers))):
+            grove = RandomForestClassifier(
                 featuresCol="x",
-                numTrees=min(TREES_PER_GROVE, self.trees - first_tree),
+                numTrees=len(numbers),
                 maxDepth=self.max_depth,
-                featureSubsetStrategy=str(candidates),
-                maxBins=max(8, self.thresholds_per_node // candidates),
-                seed=self.seed + (first_tree << 20),
+                featureSubsetStrategy=str(isqrt(shape.width)),
+                maxBins=self.bins(shape.width),
+                seed=self.seed + (numbers.start << 20),
                 maxMemoryInMB=64,
                 cacheNodeIds=True,
                 checkpointInterval=-1,
-            ).fit(tables[set_id])
+            )
+            return Trees.of_mllib(table.sparkSession, grove.fit(table), shape.classes)
 
-        tables = dict(zip(sets, together(rows.sparkSession, training_table, sets)))
-        keys = self._groves_of(sets)
-        return ForestModel(sets, dict(zip(keys, together(rows.sparkSession, fit_grove, keys))))
 
-    def load(self, spark: SparkSession, path: str, sets: Mapping[str, TrainingSet]) -> ForestModel:
-        keys = self._groves_of(sets)
-        folders = [literal_path(f"{path}/grove={number}") for number in range(len(keys))]
-        return ForestModel(sets, dict(zip(keys, together(spark, RandomForestClassificationModel.load, folders))))
+def _tasks(shape: TrainingSet) -> int:
+    return -(-shape.rows // ROWS_PER_TRAINING_TASK)
 
-    def _groves_of(self, sets: Mapping[str, TrainingSet]) -> list[tuple[str, int]]:
-        return [(set_id, first_tree) for set_id in sets for first_tree in range(0, self.trees, TREES_PER_GROVE)]
 
+def _growing_bytes(shape: TrainingSet, trees: int) -> int:
+    """About what MLlib holds of trees with a node for every three rows. Pose features give half as many."""
+    return trees * (1 + shape.rows // 3) * (350 + 24 * shape.classes)
 
-@dataclass(frozen=True)
-class ForestModel:
-    """``groves`` is keyed by set and by the number of the grove's first tree."""
-
-    sets: Mapping[str, TrainingSet]
-    groves: Mapping[tuple[str, int], RandomForestClassificationModel]
-
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Nothing is shuffled. Several sets are scored by a job each, so that a task unpacks one forest only."""
-
-        def classify_own(set_id: str) -> DataFrame:
-            tasks = -(-self.sets[set_id].rows // TRAINING_ROWS_PER_SCORING_TASK)
-            return materialize(self._vote(rows.where(F.col("set_id") == set_id).coalesce(tasks), set_id))
-
-        if len(self.sets) == 1:
-            return self._vote(rows, *self.sets)
-        nothing = rows.limit(0).selectExpr("* EXCEPT (x)", "0 AS label_id")
-        return reduce(DataFrame.union, together(rows.sparkSession, classify_own, self.sets), nothing)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        groves = list(self.groves.values())
-        together(spark, lambda number: groves[number].save(f"{path}/grove={number}"), range(len(groves)))
-
-    def _vote(self, rows: DataFrame, set_id: str) -> DataFrame:
-        rows, ballots = rows.withColumn("x", array_to_vector("x")), []
-        for (owner, first_tree), grove in self.groves.items():
-            if owner == set_id:
-                ballots.append(f"shares_{first_tree}")
-                rows = grove.setRawPredictionCol(ballots[-1]).setProbabilityCol("").setPredictionCol("").transform(rows)
-        total = reduce(lambda a, b: F.zip_with(a, b, lambda p, q: p + q), map(vector_to_array, ballots))
-        summed = rows.withColumn("shares", total).drop("x", *ballots)
-        return summed.selectExpr("* EXCEPT (shares)", "int(array_position(shares, array_max(shares)) - 1) AS label_id")
+
+def _training_table(rows: DataFrame, shape: TrainingSet) -> DataFrame:
+    """In an order of the rows' own, since MLlib draws its bootstrap samples by position."""
+    ordered = rows.repartition(_tasks(shape), "draw").sortWithinPartitions("draw")
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(shape.classes, 2)}}
+    label = F.col("label_id").cast("double").alias("label", metadata=classes)
+    return materialize(ordered.select(label, array_to_vector("x").alias("x")))

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posewright.functions.sql import names, uniform
+from posewright.functions.sql import names, texts, uniform
 from posewright.models.learner import Learner, TrainingSet
 from posewright.operators.samples import labelled
 from posewright.operators.scaling import FILLED, KERNEL_SCALED, each_cell, feature_moments, scaler_table
@@ -28,6 +28,7 @@ class TrainingSets:
 
     by: tuple[str, ...]
     parameters: Lookup
+    known_shapes: dict[str, TrainingSet] | None = None
 
     @classmethod
     def of(cls, samples: DataFrame, by: Sequence[str]) -> TrainingSets:
@@ -43,17 +44,25 @@ class TrainingSets:
 
     @cached_property
     def shapes(self) -> dict[str, TrainingSet]:
+        if self.known_shapes is not None:
+            return self.known_shapes
         columns = "set_id", "train_rows", "size(labels)", "greatest(feature_count, 1)"
         if len(rows := self.parameters.table.selectExpr(*columns).take(MAX_KEPT_SETS + 1)) > MAX_KEPT_SETS:
             raise ValueError(f"Models can be kept for at most {MAX_KEPT_SETS} groups at a time.")
         return {set_id: TrainingSet(*shape) for set_id, *shape in sorted(rows)}
 
+    def only(self, set_ids: Sequence[str]) -> TrainingSets:
+        """These sets alone. Samples of the others are neither fitted on nor scored."""
+        table = self.parameters.table.where(f"set_id IN ({texts(set_ids) or 'NULL'})")
+        return TrainingSets(self.by, self.parameters.narrowed(table), {one: self.shapes[one] for one in set_ids})
+
     def rows_to_fit(self, samples: DataFrame, learner: Learner) -> DataFrame:
         """What ``Learner.fit`` takes. Beyond ``max_fit_rows``, each class keeps its share, and one row at least."""
         draw = uniform(str(learner.seed), names(samples.columns))
         keyed = labelled(samples).selectExpr(_set_id_of(self.by), "label", "features", f"{draw} AS draw")
         # Training rows may be equal in every column, so they are told apart by the task that reads them.
-        rows = self.parameters.attach(keyed, "spark_partition_id()").selectExpr("*", label_id_of("label"))
+        rows = self.parameters.attach(keyed, "spark_partition_id()")
+        rows = rows.selectExpr("*", f"{label_id_of('label')} AS label_id")
         if self.parameters.totals["largest"] <= learner.max_fit_rows:
             return rows.selectExpr("set_id", "label_id", "draw", input_of(learner))
 
@@ -74,8 +83,8 @@ class TrainingSets:
 
 
 def label_id_of(label: str) -> str:
-    """The column with a label's place among its set's sorted ``labels``, or -1."""
-    return f"int(array_position(labels, {label}) - 1) AS label_id"
+    """A label's place among its set's sorted ``labels``, or -1."""
+    return f"int(array_position(labels, {label}) - 1)"
 
 
 def input_of(learner: Learner) -> str:

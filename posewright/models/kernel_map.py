@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posewright.models.learner import as_lists, as_matrix
+from posewright.models.matrices import as_lists, as_matrix, on_grid
 from posewright.operators.scaling import Scaler
 from posewright.operators.splits import SEED
 from posewright.runtime.shipping import ship_python
@@ -48,19 +48,20 @@ def whitening(basis: np.ndarray, gamma: float = 1.0) -> tuple[np.ndarray, np.nda
 
 
 def gaussian_kernel(rows: np.ndarray, basis: np.ndarray, gamma: float = 1.0) -> np.ndarray:
-    """exp(-gamma x squared distance) between each row and each basis row. A distance that overflows gives 0."""
-    with np.errstate(over="ignore", invalid="ignore"):
-        exponents = rows @ (2 * basis.T)
-        exponents -= np.square(rows).sum(axis=1)[:, None]
-        exponents -= np.square(basis).sum(axis=1)
-        exponents *= gamma
-    return np.exp(np.minimum(np.fmax(exponents, -700, out=exponents), 0, out=exponents), out=exponents)
+    """exp(-gamma x squared distance) between each row and each basis row."""
+    return gaussian(squared_distances(rows, basis), gamma)
+
 
+def squared_distances(rows: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore", invalid="ignore"):
+        distances = rows @ (-2 * basis.T)
+        distances += np.square(rows).sum(axis=1)[:, None]
+        distances += np.square(basis).sum(axis=1)
+    return distances
 
-def on_grid(values: np.ndarray, bits: int = 18) -> np.ndarray:
-    """Multiples of a power of two multiply and add up without error.
 
-    Equal rows therefore get equal results, in whatever order a matrix product or Spark sums their terms.
-    """
-    with np.errstate(over="ignore"):
-        return np.rint(values * 2**bits) / 2**bits
+def gaussian(distances: np.ndarray, gamma: float) -> np.ndarray:
+    """exp(-gamma x ``distances``), in their place. A distance that has overflowed gives 0."""
+    np.maximum(np.fmin(distances, 700 / gamma, out=distances), 0, out=distances)
+    distances *= -gamma
+    return np.exp(distances, out=distances)

@@ -1,13 +1,13 @@
-"""What the training and scoring jobs ask of a classifier, and how its data travels."""
+"""What the training and scoring jobs ask of a classifier."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple, Protocol
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from posewright.models.ensemble import Ensemble, Voter
 
 
 class TrainingSet(NamedTuple):
@@ -18,46 +18,24 @@ class TrainingSet(NamedTuple):
     width: int
 
 
-class Model(Protocol):
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the winning ``label_id`` in place of ``x``, each by the model of its ``set_id``."""
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder."""
-
-
 class Learner(Protocol):
     name: str
+    voter: type[Voter]
     # Whether features are standardised and multiplied by the square root of gamma, or only imputed.
     scaled: bool
     # A larger training set is sampled down to this, by seeded hash within each class. All rows are still scored.
     max_fit_rows: int
     seed: int
 
-    def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> Model:
-        """Fit each set to its ``rows``: ``set_id``, ``label_id``, ``x``, and a pseudo-random ``draw`` in [0, 1)."""
-
-    def load(self, spark: SparkSession, path: str, sets: Mapping[str, TrainingSet]) -> Model:
-        """Read what ``Model.save`` wrote."""
-
-
-def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long lists as the rows of a matrix. Empty lists become one constant feature."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(vectors), -1) if len(values) else np.zeros((len(vectors), 1))
+    def cohorts(self, sets: Mapping[str, TrainingSet]) -> list[list[str]]:
+        """The sets in the groups that gain from sharing their jobs."""
 
-
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> Ensemble:
+        """Fit each set to its ``rows``: ``set_id``, ``label_id``, ``x``, and a pseudo-random ``draw`` in [0, 1)."""
 
 
-def rows_by_set(set_ids: pa.Array, most: int) -> Iterator[tuple[str, np.ndarray]]:
-    """Each set in a batch with the numbers of its rows, ``most`` of them at a time."""
-    coded = set_ids.dictionary_encode()
-    codes = coded.indices.to_numpy()
-    groups = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))
-    for set_id, rows in zip(coded.dictionary.to_pylist(), groups):
-        yield from ((set_id, rows[start : start + most]) for start in range(0, len(rows), most))
+def require_positive(learner: Learner, *settings: str) -> None:
+    """Refuse a setting that cannot work when the learner is made, before any job has run."""
+    for setting in settings:
+        if not 0 < getattr(learner, setting) < float("inf"):
+            raise ValueError(f"{setting} must be above 0 for {learner.name}.")

@@ -1,48 +1,69 @@
 """A soft-margin SVM with a Gaussian kernel: one machine for each pair of classes, each with one vote.
 
-The kernel is approximated by a map of fixed size, which makes every machine a linear model. Training rows stay
-where they are. In each round, one pass over them sums the hinge-loss gradients of all pairs of all training
-sets, and a quasi-Newton step follows. A model's size does not depend on its number of rows, and scoring is a
-projection.
+The kernel is approximated by a map of fixed size, which makes every machine a linear model. In each round, Spark
+sums the hinge-loss gradients of many pairs in one pass over the training rows, and a quasi-Newton step follows.
+
+The pairs are cut into *blocks*, each between two ranges of classes. As many blocks as fit into a bounded memory,
+from any training sets, share their passes as a *wave*, which reads only the rows of its own classes. So the
+number of classes decides how many waves there are, and never the size of the basis or whether a fit is possible.
 """
 
 from __future__ import annotations
 
-import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from math import comb
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posewright.models.descent import REMEMBERED_STEPS, Descent
-from posewright.models.kernel_map import gaussian_kernel, on_grid, whitening
-from posewright.models.learner import TrainingSet, as_lists, as_matrix, rows_by_set
-from posewright.runtime import storage
-from posewright.runtime.shipping import ship_python
-
-# The most memory that the bases and weights of all sets of one fit may take.
-MAX_STATE_BYTES = 1 << 30
-ROWS_PER_BLOCK = 512
-# The hinge's corner is rounded within this distance of it, so that the loss has a gradient everywhere.
-ROUNDING = 0.1
+from posewright.models.descent import BYTES_PER_WEIGHT, Descent
+from posewright.models.ensemble import Assembly, Ensemble
+from posewright.models.hinge import ROWS_PER_SLAB, KernelRows, Trial
+from posewright.models.kernel_map import whitening
+from posewright.models.learner import TrainingSet, require_positive
+from posewright.models.machines import PLACES, Machines
+from posewright.models.matrices import as_matrix, on_grid, rows_by_key
+from posewright.runtime.concurrency import fit_memory, packed, room_to_fit, together
+from posewright.runtime.storage import materialize_columns
+
+CLASSES_PER_RANGE = 20
+# The most that a wave's weights and remembered steps take, and the most that the bases of a cohort of sets take.
+WAVE_BYTES = COHORT_BYTES = 256 << 20
+# Fewer rows are not worth a task in every pass, and more would make a task's cache large.
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 4096, 32_768
 # About the loss's mean curvature per row, from which the first steps take their length.
-CURVATURE = 0.1
-# Kernel values, weights and slopes are rounded to this many binary places. Their sums are then exact, and no
-# result depends on how the rows are partitioned.
-PLACES = 15
+CURVATURE = 0.25
+
+
+class PairBlock(NamedTuple):
+    """The pairs of a class in ``firsts`` with a higher one in ``seconds``."""
+
+    set_id: str
+    firsts: range
+    seconds: range
+
+    @property
+    def size(self) -> int:
+        return comb(len(self.firsts), 2) if self.firsts == self.seconds else len(self.firsts) * len(self.seconds)
 
+    @property
+    def pairs(self) -> np.ndarray:
+        return np.array([(a, b) for a in self.firsts for b in self.seconds if a < b], np.int32).reshape(-1, 2)
 
-class Machines(NamedTuple):
-    """One set's model. ``weights`` has a column per class pair, a row per basis row and the intercepts last."""
 
+class _Space(NamedTuple):
+    """A set's sample and the map from its kernel values to features, with each feature's mean square."""
+
+    shape: TrainingSet
     basis: np.ndarray
-    weights: np.ndarray
+    whitening: np.ndarray
+    mean_squares: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -60,171 +81,123 @@ class KernelSvm:
     max_fit_rows: int = 1_000_000
     seed: int = 42
     scaled: ClassVar[bool] = True
+    voter: ClassVar[type] = Machines
 
-    def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> SvmModel:
-        if sum(map(self.state_bytes, sets.values())) > MAX_STATE_BYTES:
-            raise ValueError("An SVM for so many classes or groups needs too much memory; lower basis_rows.")
-        spark = rows.sparkSession
-        ship_python(spark)
-        bases = self._draw_bases(rows, sets)
-        problems = {set_id: _Problem(self, bases[set_id], shape) for set_id, shape in sets.items()}
-        blocks = _kernel_blocks(rows, spark.sparkContext.broadcast(bases), self.gamma_factor).persist()
-        try:
-            for _ in range(self.max_rounds):
-                trials = {set_id: problem.trial() for set_id, problem in problems.items() if not problem.descent.done}
-                if not trials:
-                    break
-                for set_id, sums in _hinge_sums(blocks, trials).items():
-                    problems[set_id].advance(sums)
-        finally:
-            blocks.unpersist()
-        machines = {set_id: Machines(bases[set_id], problem.best()) for set_id, problem in problems.items()}
-        return SvmModel(spark.sparkContext.broadcast(machines), self.gamma_factor)
-
-    def load(self, spark: SparkSession, path: str, sets: Mapping[str, TrainingSet]) -> SvmModel:
-        saved = io.BytesIO(storage.read_file(spark, f"{path}/machines.npy"))
-        machines = {set_id: Machines(np.load(saved), np.load(saved)) for set_id in sets}
-        return SvmModel(spark.sparkContext.broadcast(machines), self.gamma_factor)
-
-    def state_bytes(self, shape: TrainingSet) -> int:
-        """The memory that fitting one set takes outside the executors."""
-        basis = min(shape.rows, self.basis_rows)
-        return 8 * basis * (basis + shape.width + 3 * REMEMBERED_STEPS * comb(shape.classes, 2))
-
-    def _draw_bases(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> dict[str, np.ndarray]:
-        """The distinct ones among each set's ``basis_rows`` rows with the lowest draws."""
-        reach = [(2 * self.basis_rows + 40) / min(shape.rows, self.max_fit_rows) for shape in sets.values()]
-        limits = pa.table({"set_id": pa.array(sets, pa.string()), "reach": pa.array(reach, pa.float64())})
-        likely = rows.join(F.broadcast(rows.sparkSession.createDataFrame(limits)), "set_id").where("draw < reach")
-        ranked = likely.selectExpr("set_id", "x", "row_number() OVER (PARTITION BY set_id ORDER BY draw) AS rank")
-        drawn = ranked.where(F.col("rank") <= self.basis_rows).toArrow().combine_chunks()
-        return {
-            set_id: np.unique(on_grid(as_matrix(drawn["x"].take(members))), axis=0)
-            for set_id, members in rows_by_set(drawn["set_id"].combine_chunks(), self.basis_rows)
-        }
-
+    def __post_init__(self):
+        require_positive(self, "cost", "gamma_factor", "basis_rows", "max_rounds", "max_fit_rows")
 
-@dataclass(frozen=True)
-class SvmModel:
-    """``machines`` holds each set's ``Machines``."""
-
-    machines: Broadcast
-    gamma_factor: float
+    def cohorts(self, sets: Mapping[str, TrainingSet]) -> list[list[str]]:
+        def space_bytes(set_id: str) -> int:
+            basis = min(sets[set_id].rows, self.basis_rows)
+            return 8 * basis * (basis + sets[set_id].width)
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """The label with the most votes wins, the first label breaking ties."""
-        return self._apply(rows, "label_id", "int", lambda margins: pa.array(_winners(margins), pa.int32()))
+        return packed(sorted(sets), space_bytes, COHORT_BYTES)
 
-    def margins(self, rows: DataFrame) -> DataFrame:
-        """Replace ``x`` by ``margins``: for the pairs (0, 1), (0, 2), ... (1, 2), ..., positive for the first."""
-        return self._apply(rows, "margins", "array<double>", as_lists)
+    def waves(self, sets: Mapping[str, TrainingSet], limit: int) -> list[list[PairBlock]]:
+        """Every pair of classes of every set once, in waves of at most ``limit`` bytes or of one block."""
+        return packed(_pair_blocks(sets), lambda block: self.state_bytes(block, sets[block.set_id]), limit)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        saved = io.BytesIO()
-        for machines in self.machines.value.values():
-            for array in machines:
-                np.save(saved, array)
-        storage.write_new_file(spark, f"{path}/machines.npy", saved.getvalue())
+    def state_bytes(self, block: PairBlock, shape: TrainingSet) -> int:
+        """The memory that solving a block takes outside the executors."""
+        return BYTES_PER_WEIGHT * (min(shape.rows, self.basis_rows) + 1) * block.size
 
-    def _apply(self, rows: DataFrame, name: str, returns: str, from_margins) -> DataFrame:
-        @F.arrow_udf(returns)
-        def score(set_ids: pa.Array, vectors: pa.Array) -> pa.Array:
-            results, order = [], []
-            for set_id, members in rows_by_set(set_ids, ROWS_PER_BLOCK):
-                basis, weights = self.machines.value[set_id]
-                kernel = _kernel_values(as_matrix(vectors.take(members)), basis, self.gamma_factor)
-                results.append(from_margins(_margins(kernel.astype(float), weights)))
-                order.append(members)
-            return pa.concat_arrays(results).take(np.argsort(np.concatenate(order)))
-
-        ship_python(rows.sparkSession)
-        return rows.withColumn(name, score("set_id", "x")).drop("x")
+    def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> Ensemble:
+        spark = rows.sparkSession
+        sets = {set_id: shape._replace(rows=min(shape.rows, self.max_fit_rows)) for set_id, shape in sets.items()}
+        cohorts = [{set_id: sets[set_id] for set_id in cohort} for cohort in self.cohorts(sets)]
+        waves = [self.waves(cohort, min(WAVE_BYTES, fit_memory(spark))) for cohort in cohorts]
+        if sum(map(len, waves)) > 1:
+            # In this order, a wave's filter skips the parts of the table that hold other sets and classes.
+            rows = materialize_columns(rows.orderBy("set_id", "label_id", "draw"))
+
+        assembly = Assembly(spark, Machines)
+        for cohort, own_waves in zip(cohorts, waves):
+            spaces = self._draw_spaces(_of_sets(rows, list(cohort)), cohort)
+            together(spark, lambda wave: self._fit_wave(rows, wave, spaces, assembly), own_waves)
+        return assembly.finish()
+
+    def _draw_spaces(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> dict[str, _Space]:
+        """A set's basis is the distinct ones among its ``basis_rows`` rows with the lowest draws."""
+        reach = [(2 * self.basis_rows + 40) / shape.rows for shape in sets.values()]
+        limits = pa.table({"set_id": pa.array(sets, pa.string()), "reach": pa.array(reach, pa.float64())})
+        likely = rows.join(F.broadcast(rows.sparkSession.createDataFrame(limits)), "set_id").where("draw < reach")
+        ranked = likely.selectExpr("set_id", "x", "row_number() OVER (PARTITION BY set_id ORDER BY draw) AS rank")
+        drawn, spaces = ranked.where(F.col("rank") <= self.basis_rows).toArrow().combine_chunks(), {}
+        for set_id, members in rows_by_key(drawn["set_id"].combine_chunks(), self.basis_rows):
+            basis = np.unique(on_grid(as_matrix(drawn["x"].take(members))), axis=0)
+            spaces[set_id] = _Space(sets[set_id], basis, *whitening(basis, self.gamma_factor))
+        return spaces
+
+    def _fit_wave(
+        self, rows: DataFrame, wave: Sequence[PairBlock], spaces: Mapping[str, _Space], assembly: Assembly
+    ) -> None:
+        spaces = {block.set_id: spaces[block.set_id] for block in wave}
+        rows, tasks = _rows_of_wave(rows, wave, {set_id: space.shape for set_id, space in spaces.items()})
+        state_bytes = sum(self.state_bytes(block, spaces[block.set_id].shape) for block in wave)
+        bases = {set_id: space.basis for set_id, space in spaces.items()}
+        with (
+            room_to_fit(rows.sparkSession, tasks, state_bytes),
+            closing(KernelRows(rows, bases, self.gamma_factor)) as kernel_rows,
+        ):
+            problems = [_Problems(self, block, spaces[block.set_id]) for block in wave]
+            for _ in range(self.max_rounds):
+                unsolved = [some for some in problems if some.descent.unsolved.any()]
+                if not unsolved:
+                    break
+                for some, sums in zip(unsolved, kernel_rows.hinge_sums([some.trial() for some in unsolved])):
+                    some.advance(sums)
+            for block, some in zip(wave, problems):
+                assembly.add(block.set_id, some.machines())
 
 
-class _Problem:
-    """One set's objectives, half the squared weights plus ``cost`` times the losses, over the mapped features.
+class _Problems:
+    """A block's objectives, half the squared weights plus ``cost`` times the losses, over the mapped features.
 
     Tasks see plain kernel values. Whitening is applied here instead, to the weights and the summed gradients.
     """
 
-    def __init__(self, svm: KernelSvm, basis: np.ndarray, shape: TrainingSet):
-        self._cost = svm.cost
-        self._whitening, mean_squares = whitening(basis, svm.gamma_factor)
-        self._penalised = np.append(np.ones_like(mean_squares), 0)[:, None]
-        loss_curvature = CURVATURE * svm.cost * min(shape.rows, svm.max_fit_rows) * np.append(mean_squares, 1)
-        self.descent = Descent(self._penalised + loss_curvature[:, None], comb(shape.classes, 2))
+    def __init__(self, svm: KernelSvm, block: PairBlock, space: _Space):
+        self._svm, self._set_id, self._pairs, self._space = svm, block.set_id, block.pairs, space
+        self._penalised = np.append(np.ones_like(space.mean_squares), 0)
+        rows_per_pair = 2 * space.shape.rows / space.shape.classes
+        loss_curvature = CURVATURE * svm.cost * rows_per_pair * np.append(space.mean_squares, 1)
+        self.descent = Descent(self._penalised + loss_curvature, block.size)
 
-    def trial(self) -> np.ndarray:
-        return self._on_kernel_values(self.descent.trial)
-
-    def best(self) -> np.ndarray:
-        return self._on_kernel_values(self.descent.best)
+    def trial(self) -> Trial:
+        unsolved = self.descent.unsolved
+        return Trial(self._set_id, self._pairs[unsolved], self._on_kernel_values(self.descent.trial[unsolved]))
 
     def advance(self, sums: np.ndarray) -> None:
-        """``sums`` has the trial's gradients by kernel value and by intercept, and its losses last."""
-        penalised = self._penalised * self.descent.trial
-        gradients = penalised + self._cost * np.vstack([self._whitening.T @ sums[:-2], sums[-2]])
-        self.descent.advance(np.square(penalised).sum(axis=0) / 2 + self._cost * sums[-1], gradients)
-
-    def _on_kernel_values(self, weights: np.ndarray) -> np.ndarray:
-        return on_grid(np.vstack([self._whitening @ weights[:-1], weights[-1]]), PLACES)
-
+        penalised, cost = self._penalised * self.descent.trial[self.descent.unsolved], self._svm.cost
+        gradients = penalised + cost * np.column_stack([sums[:, :-2] @ self._space.whitening, sums[:, -2]])
+        self.descent.advance(np.vecdot(penalised, penalised) / 2 + cost * sums[:, -1], gradients)
 
-def _kernel_blocks(rows: DataFrame, bases: Broadcast, gamma: float) -> DataFrame:
-    """The rows' labels and kernel values as packed blocks, made in place."""
+    def machines(self) -> Machines:
+        weights = self._on_kernel_values(self.descent.best)
+        return Machines(self._space.shape.classes, self._svm.gamma_factor, self._space.basis, self._pairs, weights)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for set_id, members in rows_by_set(batch["set_id"], ROWS_PER_BLOCK):
-                kernel = _kernel_values(as_matrix(batch["x"].take(members)), bases.value[set_id], gamma)
-                labels = batch["label_id"].to_numpy()[members]
-                yield pa.record_batch({"set_id": [set_id], "labels": [labels.tobytes()], "kernel": [kernel.tobytes()]})
-
-    return rows.select("set_id", "label_id", "x").mapInArrow(pack, "set_id string, labels binary, kernel binary")
-
-
-def _hinge_sums(blocks: DataFrame, trials: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """One pass over the blocks. Each task returns one sum for each set, as ``_Problem.advance`` takes it."""
-    shared = blocks.sparkSession.sparkContext.broadcast(trials)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for set_id, labels, kernel in (block for batch in batches for block in zip(*batch.columns)):
-            if (weights := shared.value.get(set_id := set_id.as_py())) is not None:
-                labels = np.frombuffer(labels.as_buffer(), np.int32)[:, None]
-                kernel = np.frombuffer(kernel.as_buffer(), np.uint16).reshape(len(labels), -1).astype(float)
-                first, second = _pairs(weights.shape[1])
-                sides = (labels == first).astype(float) - (labels == second)
-                shortfalls = np.abs(sides) * (1 + ROUNDING) - sides * _margins(kernel, weights)
-                slopes = on_grid(np.clip(shortfalls / (2 * ROUNDING), 0, 1), PLACES)
-                losses, pulls = on_grid(slopes * (shortfalls - ROUNDING * slopes), PLACES), -sides * slopes
-                found = np.vstack([kernel.T @ pulls / 2**PLACES, pulls.sum(axis=0), losses.sum(axis=0)])
-                sums[set_id] = sums.get(set_id, 0) + found
-        if sums:
-            yield pa.record_batch({"set_id": list(sums), "sums": [found.tobytes() for found in sums.values()]})
-
-    totals = {}
-    for set_id, sums in blocks.mapInArrow(add_up, "set_id string, sums binary").collect():
-        totals[set_id] = totals.get(set_id, 0) + np.frombuffer(sums).reshape(-1, trials[set_id].shape[1])
-    shared.destroy()
-    return totals
-
-
-def _kernel_values(x: np.ndarray, basis: np.ndarray, gamma: float) -> np.ndarray:
-    return np.rint(gaussian_kernel(on_grid(x), basis, gamma) * 2**PLACES).astype(np.uint16)
+    def _on_kernel_values(self, weights: np.ndarray) -> np.ndarray:
+        return on_grid(np.column_stack([weights[:, :-1] @ self._space.whitening.T, weights[:, -1]]), PLACES)
 
 
-def _margins(kernel: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return kernel @ weights[:-1] / 2**PLACES + weights[-1]
+def _pair_blocks(sets: Mapping[str, TrainingSet]) -> Iterator[PairBlock]:
+    for set_id, shape in sets.items():
+        classes = range(shape.classes)
+        ranges = [classes[start : start + CLASSES_PER_RANGE] for start in classes[::CLASSES_PER_RANGE]]
+        yield from (PairBlock(set_id, *both) for both in combinations_with_replacement(ranges, 2))
 
 
-def _pairs(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and the second label id of each of ``count`` class pairs."""
-    return np.triu_indices(int((2 * count) ** 0.5) + 1, 1)
+def _of_sets(rows: DataFrame, set_ids: Sequence[str]) -> DataFrame:
+    """The rows of sets that follow each other in sorted order."""
+    return rows.where(F.col("set_id").between(set_ids[0], set_ids[-1]))
 
 
-def _winners(margins: np.ndarray) -> np.ndarray:
-    first, second = _pairs(margins.shape[1])
-    votes = np.zeros((len(margins), second.max(initial=0) + 1), int)
-    np.add.at(votes, (np.arange(len(margins))[:, None], np.where(margins > 0, first, second)), 1)
-    return votes.argmax(axis=1)
+def _rows_of_wave(rows: DataFrame, wave: Sequence[PairBlock], sets: Mapping[str, TrainingSet]) -> tuple[DataFrame, int]:
+    """The rows of a wave's classes and their number of tasks. A class is dealt out in pieces of about a slab."""
+    classes = {(block.set_id, label) for block in wave for label in (*block.firsts, *block.seconds)}
+    sizes = [-(-sets[set_id].rows // sets[set_id].classes) for set_id, _ in classes]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, -(-sum(sizes) // FEWEST_ROWS_PER_TASK)), -(-sum(sizes) // MOST_ROWS_PER_TASK))
+    piece = F.floor(F.col("draw") * -(-max(sizes) // ROWS_PER_SLAB))
+    own = _of_sets(rows, list(sets)).where(f"label_id IN ({', '.join({str(label) for _, label in classes})})")
+    return own.repartition(tasks, "set_id", "label_id", piece), tasks

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -10,24 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posewright.functions.sql import quote
-from posewright.models import svm
+from posewright.models.ensemble import HELD_BYTES
 from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
-from posewright.models.grouped_forest import classify_by_set
-from posewright.models.inputs import MAX_CLASSES, MAX_KEPT_SETS, TrainingSets, input_of
-from posewright.models.learner import Learner, TrainingSet
+from posewright.models.grouped_forest import grow_forests
+from posewright.models.inputs import MAX_CLASSES, MAX_KEPT_SETS, TrainingSets
+from posewright.models.learner import Learner
 from posewright.models.svm import KernelSvm
 from posewright.operators.samples import feature_names, gather_features, labelled
-from posewright.runtime.concurrency import together
+from posewright.runtime.concurrency import fit_memory, together
 from posewright.runtime.storage import materialize
 
 # The two models that are compared, in the order in which they are reported.
 LEARNERS = (KernelSvm(), RandomForest())
 
 
-def standard_learners(max_fit_rows: int | None = None) -> tuple[Learner, ...]:
-    """``LEARNERS``, each fitted on at most ``max_fit_rows`` labelled rows in place of its own default."""
-    return tuple(replace(learner, max_fit_rows=max_fit_rows or learner.max_fit_rows) for learner in LEARNERS)
+def with_settings(learners: Sequence[Learner] = LEARNERS, **settings) -> tuple[Learner, ...]:
+    """The ``learners``, each with those of the ``settings`` that it has and that are not None."""
+    given = {name: value for name, value in settings.items() if value is not None}
+    return tuple(replace(one, **{name: given[name] for name in given if hasattr(one, name)}) for one in learners)
 
 
 def fit_table(table: DataFrame, learners: Sequence[Learner] = LEARNERS) -> FittedModels:
@@ -45,33 +46,47 @@ def fit(
     """Fit every learner to each of a few groups of the columns ``by``, from that group's labelled samples alone.
 
     Imputation and scaling use all of those samples, and the classifier up to its ``max_fit_rows``. Rows are drawn
-    by a hash of all their columns, of which one should identify them.
+    by a hash of all their columns, of which one should identify them. One learner's error ends the others' fits.
     """
-    if len({learner.name for learner in learners}) < len(learners):
-        raise ValueError("Every learner needs a name of its own.")
-    sets = TrainingSets.of(samples, by)
-    if not (sets.shapes or by):
-        raise ValueError("There are no labelled samples to fit on.")
+    sets = _sets_for(samples, learners, by)
     models = together(samples.sparkSession, lambda one: one.fit(sets.rows_to_fit(samples, one), sets.shapes), learners)
     return FittedModels(tuple(learners), tuple(models), tuple(features), sets)
 
 
-def predict_within_groups(training: DataFrame, scored: DataFrame, learner: Learner, by: Sequence[str]) -> DataFrame:
-    """``fit(training, [learner], by).predict(scored)`` for any number of groups, without keeping the models.
+def fit_and_release(
+    samples: DataFrame, learners: Sequence[Learner], by: Sequence[str], use: Callable[[FittedModels], DataFrame]
+) -> DataFrame:
+    """What ``use`` makes of the models of ``fit``, without holding them all.
 
-    All groups share their jobs. Only if the SVMs' weights exceed the memory set aside for them are the groups
-    dealt by hash into as few waves as fit.
+    ``use`` gets one learner's models of a few groups at a time. Its result is stored, and those models are
+    released before further ones are fitted. As many are under way at once as ``fit_memory`` has room for.
     """
-    sets = TrainingSets.of(training, by)
+    spark, sets = samples.sparkSession, _sets_for(samples, learners, by)
+
+    def run(job: tuple[Learner, list[str]]) -> DataFrame:
+        learner, own = job[0], sets.only(job[1])
+        model = learner.fit(own.rows_to_fit(samples, learner), own.shapes)
+        return _use_once(FittedModels((learner,), (model,), (), own), use)
+
+    jobs = [(learner, cohort) for learner in learners for cohort in learner.cohorts(sets.shapes) or [[]]]
+    # A broadcast model exists in about three copies on the machine that sends it.
+    at_once = max(1, min(fit_memory(spark) // (3 * HELD_BYTES), spark.sparkContext.defaultParallelism))
+    return reduce(DataFrame.unionByName, together(spark, run, jobs, at_once))
+
+
+def predict_within_groups(training: DataFrame, scored: DataFrame, learner: Learner, by: Sequence[str]) -> DataFrame:
+    """``fit(training, [learner], by).predict(scored)`` for any number of groups, which share their jobs."""
     if isinstance(learner, RandomForest):
-        rows = sets.rows_to_score(scored).selectExpr("set_id", "sample", "labels", input_of(learner))
-        winners = classify_by_set(sets.rows_to_fit(training, learner), rows, learner)
-        return winners.select("sample.*", F.lit(learner.name).alias("model"), F.expr("labels[label_id] AS predicted"))
+        sets = TrainingSets.of(training, by)
+        forests = FittedModels((learner,), (grow_forests(training, sets, learner),), (), sets)
+        return _use_once(forests, lambda models: models.predict(scored))
+
+    def predict_part(part: int) -> DataFrame:
+        own = F.pmod(F.xxhash64(*map(quote, by)), F.lit(parts)) == part
+        return fit_and_release(training.where(own), [learner], by, lambda models: models.predict(scored.where(own)))
 
-    waves = _waves(sets, learner)
-    in_waves = (F.pmod(F.xxhash64(*map(quote, by)), F.lit(waves)) == wave for wave in range(waves))
-    predicted = (fit(training.where(wave), [learner], by).predict(scored.where(wave)) for wave in in_waves)
-    return reduce(DataFrame.union, map(materialize, predicted))
+    parts = 1 + 2 * training.select(*map(quote, by)).distinct().count() // MAX_KEPT_SETS
+    return reduce(DataFrame.union, map(predict_part, range(parts)))
 
 
 def class_labels(table: DataFrame) -> list:
@@ -82,11 +97,17 @@ def class_labels(table: DataFrame) -> list:
     return sorted(row.label for row in labels)
 
 
-def _waves(sets: TrainingSets, learner: KernelSvm) -> int:
-    """Enough for each to take half of what is allowed, on average."""
-    shapes = sets.parameters.table.groupBy(
-        F.least("train_rows", F.lit(learner.basis_rows)), F.size("labels"), F.greatest("feature_count", F.lit(1))
-    )
-    counts = {TrainingSet(*shape): count for *shape, count in shapes.count().collect()}
-    state_bytes = sum(count * learner.state_bytes(shape) for shape, count in counts.items())
-    return 1 + max(2 * state_bytes // svm.MAX_STATE_BYTES, 2 * sum(counts.values()) // MAX_KEPT_SETS)
+def _sets_for(samples: DataFrame, learners: Sequence[Learner], by: Sequence[str]) -> TrainingSets:
+    if len({learner.name for learner in learners}) < len(learners):
+        raise ValueError("Every learner needs a name of its own.")
+    sets = TrainingSets.of(samples, by)
+    if not (sets.shapes or by):
+        raise ValueError("There are no labelled samples to fit on.")
+    return sets
+
+
+def _use_once(models: FittedModels, use: Callable[[FittedModels], DataFrame]) -> DataFrame:
+    try:
+        return materialize(use(models))
+    finally:
+        models.release()

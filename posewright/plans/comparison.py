@@ -1,7 +1,8 @@
 """The model comparison: split, cross-validate, fit on train, score validation and test, and summarise.
 
 The split table is stored once. The six fits of each model, five folds and the final one, select
-their rows from it, and run side by side.
+their rows from it. They run side by side as far as cores and memory allow, and each model is released
+as soon as its confusion counts are stored.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from posewright.functions.sql import over, quote, text, texts
 from posewright.models.forest import RandomForest
 from posewright.models.learner import Learner
-from posewright.models.training import LEARNERS, fit, predict_within_groups
+from posewright.models.training import LEARNERS, fit_and_release, predict_within_groups
 from posewright.operators import metrics
 from posewright.operators.profiles import class_distribution
 from posewright.operators.samples import picked
@@ -112,8 +113,9 @@ def score_fits(
     by: Sequence[str] = (),
 ) -> Comparison:
     """Make the given fits of every learner, preprocessing included, and score each on the rows it held out."""
-    training, scored = _rows_of_fits(assigned, id_column, fits, by)
-    return _count(fit(training, learners, [*by, "held_out"]).predict(scored), by)
+    training, scored = rows_of_fits(assigned, id_column, fits, by)
+    counts = fit_and_release(training, learners, [*by, "held_out"], lambda models: _count(models.predict(scored), by))
+    return Comparison(materialize(counts.hint("rebalance")), by)
 
 
 def all_fits(design: SplitDesign) -> list[int]:
@@ -158,11 +160,11 @@ def compare_within_groups(
     """The summary of a separate comparison in every group. One that cannot be split has the status ``too_small``."""
     plan = SplitPlan(samples, id_column, design, by)
     assigned = materialize(plan.assign_evenly(min_classes=2))
-    training, scored = _rows_of_fits(assigned, id_column, all_fits(design), by)
+    training, scored = rows_of_fits(assigned, id_column, all_fits(design), by)
     predictions = together(
         samples.sparkSession, lambda one: predict_within_groups(training, scored, one, [*by, "held_out"]), learners
     )
-    summary = _count(reduce(DataFrame.unionByName, predictions), by).summary()
+    summary = Comparison(materialize(_count(reduce(DataFrame.unionByName, predictions), by)), by).summary()
     expected = plan.groups().selectExpr(
         *map(quote, by),
         f"explode(array({texts(learner.name for learner in learners)})) AS model",
@@ -192,8 +194,8 @@ def compare_feature_groups(
     )
 
 
-def _rows_of_fits(
-    assigned: DataFrame, id_column: str, fits: Sequence[int], by: Sequence[str]
+def rows_of_fits(
+    assigned: DataFrame, id_column: str, fits: Sequence[int], by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Views of the stored table with the rows that each fit, named by ``held_out``, learns from and scores."""
     fold = "fold" if "fold" in assigned.columns else "int(NULL) AS fold"
@@ -203,6 +205,6 @@ def _rows_of_fits(
     return training, rows.where(f"if(split = 'train', fold, {FINAL_FIT}) = held_out")
 
 
-def _count(predictions: DataFrame, by: Sequence[str]) -> Comparison:
+def _count(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     logged = predictions.selectExpr("* EXCEPT (split)", "if(split = 'train', 'cv', split) AS split", "label AS actual")
-    return Comparison(materialize(metrics.confusion_counts(logged, [*by, "model", "split", "fold"])), by)
+    return metrics.confusion_counts(logged, [*by, "model", "split", "fold"])

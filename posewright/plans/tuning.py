@@ -60,6 +60,7 @@ def tune(
     chosen = {max(rivals, key=lambda learner: known[learner]["valid"]): name for name, rivals in candidates.items()}
     tested = _accuracies(fitted, list(chosen), assigned.where("split = 'test'"))
     fitted.only({learner.name: name for learner, name in chosen.items()}).save(models_path)
+    fitted.release()
 
     rows = []
     for name, rivals in candidates.items():

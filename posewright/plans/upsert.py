@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from posewright.functions.paths import filename_of
-from posewright.functions.sql import utc_day
+from posewright.functions.sql import utc_month
 from posewright.operators.features import feature_columns
 from posewright.operators.poses import current_detections
 from posewright.runtime.shaping import Lookup
@@ -43,14 +42,19 @@ def merge_detections(table: StoredTable, detections: DataFrame) -> None:
     table.commit(feature_columns(changes))
 
 
-def monthly_batches(detections: DataFrame) -> Iterator[DataFrame]:
-    """A detection log by UTC month of arrival, oldest first, to fill a table from it. An empty log is one batch."""
-    months = detections.selectExpr(f"trunc({utc_day('received_at')}, 'month') AS month").distinct().collect()
-    if not months:
-        yield detections
+def monthly_batches(detections: DataFrame) -> list[DataFrame]:
+    """The ``batches_by_month`` with which to fill a table from a log. An empty log is one batch."""
+    return list(batches_by_month(detections).values()) or [detections]
+
+
+def batches_by_month(detections: DataFrame) -> dict[date, DataFrame]:
+    """A detection log by UTC month of arrival, oldest first, each under the month's first day."""
+    months = detections.selectExpr(f"{utc_month('received_at')} AS month").distinct().collect()
+    batches = {}
     for start in sorted(row.month for row in months):
         end = date(start.year + start.month // 12, start.month % 12 + 1, 1)
-        yield detections.where(f"received_at >= {_midnight(start)} AND received_at < {_midnight(end)}")
+        batches[start] = detections.where(f"received_at >= {_midnight(start)} AND received_at < {_midnight(end)}")
+    return batches
 
 
 def _midnight(day: date) -> str:

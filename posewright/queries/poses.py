@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from posewright.operators import features, profiles
 from posewright.operators.poses import complete_poses, first_poses, once_per_detection
 from posewright.operators.samples import gather_features
-from posewright.plans import upsert
+from posewright.plans import monitoring, upsert
+from posewright.runtime.shaping import spread
 from posewright.runtime.storage import scratch_path
 from posewright.skeleton import FEATURES, GEOMETRY_FEATURES
 from posewright.sources.tables import read_joints, read_table
@@ -195,6 +196,40 @@ CURRENT_FEATURES_SQL = f"""{_CURRENT_POSES}
 """
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each month's detected poses lies from the labelled rows of the feature table."""
+    training = gather_features(spread(read_table(spark, data_dir, "pose_features")), FEATURES)
+    return monitoring.monthly_drift(training, read_table(spark, data_dir, "pose_detections"))
+
+
+FEATURE_DRIFT_SQL = f"""{_EVERY_POSE},
+    vectors AS (
+        SELECT date_trunc('month', make_timestamp(epoch_us(detected_at)))::DATE AS month, features FROM measured
+        UNION ALL
+        SELECT NULL, [{', '.join(FEATURES)}] FROM pose_features WHERE label IS NOT NULL),
+    cells AS (
+        SELECT month, feature, CASE WHEN isfinite(value) THEN value END AS value
+        FROM (SELECT month, unnest({list(FEATURES)}) AS feature, unnest(features) AS value FROM vectors)),
+    sides AS (
+        SELECT m.month, feature, value, c.month IS NULL AS trained
+        FROM (SELECT DISTINCT month FROM vectors WHERE month IS NOT NULL) m, cells c
+        WHERE c.month IS NULL OR c.month = m.month),
+    gaps AS (
+        SELECT *, abs(
+            count(value) FILTER (trained) OVER upto / nullif(count(value) FILTER (trained) OVER whole, 0)
+            - count(value) FILTER (NOT trained) OVER upto / nullif(count(value) FILTER (NOT trained) OVER whole, 0)
+        ) AS gap
+        FROM sides
+        WINDOW whole AS (PARTITION BY month, feature), upto AS (PARTITION BY month, feature ORDER BY round(value, 5)))
+    SELECT month, feature, count(value) FILTER (trained) AS train_count,
+           count(value) FILTER (NOT trained) AS value_count,
+           count(*) FILTER (NOT trained AND value IS NULL) AS missing_count,
+           avg(value) FILTER (trained) AS train_mean, avg(value) FILTER (NOT trained) AS month_mean,
+           max(gap) AS distance, distance > 1.63 * sqrt(1 / train_count + 1 / value_count) AS drifted
+    FROM gaps GROUP BY month, feature
+"""
+
+
 def class_geometry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical angles, lengths and ratios of each class."""
     return profiles.geometry_profile(read_table(spark, data_dir, "pose_detections"))

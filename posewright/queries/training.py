@@ -13,7 +13,7 @@ from posewright.operators.features import identified_poses
 from posewright.operators.metrics import rank_models
 from posewright.operators.samples import feature_names, gather_features, labelled, list_as_features, with_collection
 from posewright.operators.splits import FOLDS, SplitDesign
-from posewright.plans import classification, comparison, tuning
+from posewright.plans import classification, comparison, explanation, retraining, review, tuning, upsert
 from posewright.plans.comparison import FINAL_FIT, assign, score_fits, write_summary
 from posewright.plans.end_to_end import summarize_images
 from posewright.plans.reporting import write_reports
@@ -83,6 +83,24 @@ def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.tune(gather_features(table), "filepath", scratch_path(spark, "models"), features=feature_names(table))
 
 
+def retrain_and_promote_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month of arriving detections: both refitted models' scores, and the model that serves afterwards."""
+    folder = scratch_path(spark, "retraining")
+    features, store = upsert.feature_store(spark, f"{folder}/features"), retraining.ModelStore(spark, f"{folder}/store")
+    return retraining.retrain_monthly(read_table(spark, data_dir, "pose_detections"), features, store)
+
+
+def find_mislabelled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled sample's classes by models that never saw it, and whether it seems to lie in the wrong folder."""
+    return review.review_labels(select_features(spark, data_dir), "filepath", scratch_path(spark, "suspects"))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's part in the forest's splits, and the accuracy that each model loses when it is shuffled."""
+    table = read_table(spark, data_dir, "pose_features")
+    return explanation.explain_features(select_features(spark, data_dir), "filepath", feature_names(table))
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' scores on each of five folds of the training split."""
     return score_fits(assign(select_features(spark, data_dir), "filepath"), "filepath", range(FOLDS)).fold_scores()

@@ -2,18 +2,96 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-JOBS_AT_ONCE = 8
+# What all running fits may hold on the coordinating machine, in MB. By default it is half of Spark's heap there.
+FIT_MEMORY_SETTING = "spark.posewright.fitMemoryMb"
 
 
-def together[Item, Result](spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``run`` of each item, in order. The jobs keep the caller's job group and tags."""
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+def together[Item, Result](
+    spark: SparkSession, run: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
+) -> list[Result]:
+    """``run`` of each item, in order, by default as many at once as there are cores.
+
+    The jobs keep the caller's job group and tags. The first error, or an interrupt, cancels the others' Spark jobs
+    and the items that have not begun, and is then raised.
+    """
+    context, tag = spark.sparkContext, f"posewright-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        context.addJobTag(tag)
+        return run(item)
+
+    with ThreadPoolExecutor(at_once or max(2, context.defaultParallelism)) as pool:
         # Wrapped item by item, since threads that share one copy of Spark's job properties disturb each other.
-        results = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        results = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
+        try:
+            for result in as_completed(results):
+                result.result()
+        except BaseException:
+            running = [result for result in results if not result.cancel()]
+            # An item may be between two of its jobs, so one cancellation would miss it.
+            while running:
+                context.cancelJobsWithTag(tag)
+                running = wait(running, timeout=0.02).not_done
+            raise
         return [result.result() for result in results]
+
+
+def fit_memory(spark: SparkSession) -> int:
+    """The bytes that ``FIT_MEMORY_SETTING`` allows."""
+    if megabytes := spark.conf.get(FIT_MEMORY_SETTING, None):
+        return int(megabytes) << 20
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // 2
+
+
+class Budget:
+    """Something limited that threads take from in turn. A claim for more than there is waits until it is alone."""
+
+    def __init__(self):
+        self._turn, self._changed, self._used = threading.Lock(), threading.Condition(), 0
+
+    @contextmanager
+    def claim(self, amount: int, total: int) -> Iterator[None]:
+        with self._turn, self._changed:
+            self._changed.wait_for(lambda: not self._used or self._used + amount <= total)
+            self._used += amount
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._used -= amount
+                self._changed.notify_all()
+
+
+_TASKS, _MEMORY = Budget(), Budget()
+
+
+@contextmanager
+def room_to_fit(spark: SparkSession, tasks: int, memory_bytes: int) -> Iterator[None]:
+    """Wait until the cluster has cores for a fit's ``tasks``, and ``fit_memory`` has room for its state.
+
+    A fit's tasks rest while it decides on its next step, so every core is promised twice.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    with _TASKS.claim(min(tasks, cores), 2 * cores), _MEMORY.claim(memory_bytes, fit_memory(spark)):
+        yield
+
+
+def packed[Item](items: Iterable[Item], size: Callable[[Item], int], limit: int) -> list[list[Item]]:
+    """``items`` in their order, cut into lists whose sizes add up to ``limit`` at most, or that hold one item."""
+    packs, used = [], 0
+    for item in items:
+        if not packs or used + size(item) > limit:
+            packs.append([])
+            used = 0
+        packs[-1].append(item)
+        used += size(item)
+    return packs

@@ -10,8 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Room for the six forests of a comparison. Under spark-submit, its own memory option decides.
-    "spark.driver.memory": "6g",
+    # On one machine the tasks share this too. Under spark-submit, its own memory option decides.
+    "spark.driver.memory": "4g",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

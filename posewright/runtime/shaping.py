@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from posewright.functions.sql import quote
-from posewright.runtime.storage import materialize_and_measure
+from posewright.functions.sql import over, quote
+from posewright.runtime.storage import materialize, materialize_and_measure
 
 # A lookup table up to this measured size is broadcast.
 BROADCAST_BYTES = 32 << 20
@@ -40,6 +40,20 @@ def numbered_copies(frame: DataFrame, count: str, number: str) -> DataFrame:
     return parts.selectExpr("* EXCEPT (_first)", numbers)
 
 
+def in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows, stored, with the number of their ``_range``: a stretch of the ``order`` that is one task's share."""
+    return materialize(frame.repartitionByRange(*map(quote, order)).withColumn("_range", F.spark_partition_id()))
+
+
+def numbered_in_order(frame: DataFrame, order: Sequence[str], number: str) -> DataFrame:
+    """The rows with ``number``, their place from 1 in the ``order``. Each range is sorted by a task of its own."""
+    ranges = in_ranges(frame, order)
+    sizes = ranges.groupBy("_range").agg(F.expr("count(*) AS _rows"))
+    starts = Lookup.of(sizes.selectExpr("_range", f"sum(_rows) {over([], '_range')} - _rows AS _before"), ["_range"])
+    place = f"_before + row_number() {over(['_range'], ', '.join(map(quote, order)))} AS {number}"
+    return starts.attach(ranges).selectExpr("* EXCEPT (_range, _before)", place)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A computed table with one row per key, to be joined to rows among which a few keys may dominate.

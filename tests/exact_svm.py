@@ -36,14 +36,14 @@ def predictions(kernel: np.ndarray, labels: np.ndarray, training: np.ndarray) ->
 
 
 def _dual_weights(kernel: np.ndarray, side: np.ndarray) -> np.ndarray:
-    """The alternating direction method: solve with the equality constraint, clip to the box, repeat."""
-    size = len(side)
-    system = np.block([[kernel + np.eye(size), np.ones((size, 1))], [np.ones((1, size)), 0]])
-    # Not inv, which has been seen to hang inside OpenBLAS in a process that has started Spark.
-    inverse = np.linalg.pinv(system, hermitian=True)[:size, :size]
-    boxed, drift = np.zeros(size), np.zeros(size)
-    for _ in range(2000):
-        balanced = inverse @ (side + boxed - drift)
-        boxed = np.clip(balanced + drift, np.minimum(side, 0), np.maximum(side, 0))
-        drift += balanced - boxed
-    return boxed
+    """Sequential minimal optimisation: shift weight between the two rows that violate optimality most."""
+    weights, slopes, low, high = np.zeros(len(side)), side.copy(), np.minimum(side, 0), np.maximum(side, 0)
+    while True:
+        up = np.where(weights < high - 1e-12, slopes, -np.inf).argmax()
+        down = np.where(weights > low + 1e-12, slopes, np.inf).argmin()
+        if (violation := slopes[up] - slopes[down]) < 1e-5:
+            return weights
+        curvature = max(kernel[up, up] + kernel[down, down] - 2 * kernel[up, down], 1e-12)
+        step = min(high[up] - weights[up], weights[down] - low[down], violation / curvature)
+        weights[[up, down]] += step, -step
+        slopes -= step * (kernel[up] - kernel[down])

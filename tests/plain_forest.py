@@ -9,13 +9,20 @@ import numpy as np
 
 def predictions(x: np.ndarray, labels: np.ndarray, training: np.ndarray, trees: int = 100) -> np.ndarray:
     """The label of every row outside ``training``, after imputing the training means."""
+    return _grow_forest(x, labels, training, trees)[0]
+
+
+def importance(x: np.ndarray, labels: np.ndarray, trees: int = 150) -> np.ndarray:
+    """Each feature's mean share of a tree's decrease in impurity."""
+    return _grow_forest(x, labels, np.ones(len(x), bool), trees)[1]
+
+
+def _grow_forest(x: np.ndarray, labels: np.ndarray, training: np.ndarray, trees: int) -> tuple[np.ndarray, np.ndarray]:
     x = np.where(np.isnan(x), np.nanmean(x[training], axis=0), x)
     classes, random = np.unique(labels[training]), np.random.default_rng(7)
     is_class, votes = labels[:, None] == classes, np.zeros((len(x), len(classes)))
 
-    def grow(rows: np.ndarray, asked: np.ndarray) -> None:
-        if not len(asked):
-            return
+    def grow(rows: np.ndarray, asked: np.ndarray, gains: np.ndarray) -> None:
         counts = is_class[rows].sum(axis=0)
         candidates = random.choice(x.shape[1], math.isqrt(x.shape[1]), replace=False)
         order = rows[np.argsort(x[np.ix_(rows, candidates)], axis=0)]
@@ -27,9 +34,11 @@ def predictions(x: np.ndarray, labels: np.ndarray, training: np.ndarray, trees:
             return
         place, best = np.unravel_index(purity.argmax(), purity.shape)
         goes_left = x[:, candidates[best]] <= values[place, best]
+        gains[candidates[best]] += purity.max() - counts @ counts / len(rows)
         for side in (goes_left, ~goes_left):
-            grow(rows[side[rows]], asked[side[asked]])
+            grow(rows[side[rows]], asked[side[asked]], gains)
 
-    for _ in range(trees):
-        grow(random.choice(np.flatnonzero(training), training.sum()), np.flatnonzero(~training))
-    return classes[votes[~training].argmax(axis=1)]
+    gains = np.zeros((trees, x.shape[1]))
+    for own_gains in gains:
+        grow(random.choice(np.flatnonzero(training), training.sum()), np.flatnonzero(~training), own_gains)
+    return classes[votes[~training].argmax(axis=1)], (gains / gains.sum(axis=1, keepdims=True)).mean(axis=0)

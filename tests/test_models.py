@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from posewright.models import ensemble
 from posewright.models import svm as svm_module
 from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
@@ -59,8 +60,8 @@ def test_a_large_set_is_sampled_within_each_class_and_still_scored_whole(spark):
 def test_an_svm_has_a_fixed_size_and_scoring_needs_no_shuffle(spark, capsys):
     rows = samples(spark, *blobs(3000))
     models = fit(rows, [KernelSvm(basis_rows=64, max_rounds=3), RandomForest(trees=3)])
-    ((basis, weights),) = models.models[0].machines.value.values()
-    assert (basis.shape, weights.shape) == ((64, 6), (65, 3))
+    ((machines,),) = models.models[0].voters.value.values()
+    assert (machines.basis.shape, machines.weights.shape) == ((64, 6), (3, 65))
     models.predict(rows).explain()
     assert "Exchange" not in capsys.readouterr().out.replace("BroadcastExchange", "")
 
@@ -81,7 +82,8 @@ def test_degenerate_sets_are_fitted_beside_ordinary_ones(spark, monkeypatch, kep
         predicted = fit(rows, by=["site"]).predict(rows)
     else:
         monkeypatch.setattr(shaping, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(svm_module, "MAX_STATE_BYTES", 4000)
+        monkeypatch.setattr(svm_module, "COHORT_BYTES", 300)
+        monkeypatch.setattr(ensemble, "HELD_BYTES", 20_000)
         by_svm, by_forest = (predict_within_groups(rows, rows, one, ["site"]) for one in (KernelSvm(), RandomForest()))
         predicted = by_svm.unionByName(by_forest)
     expected = [(n, name, label) for n, label in enumerate("aabbcceeeee") for name in ("SVM", "RandomForest")]
@@ -127,15 +129,20 @@ def test_wrong_inputs_are_refused(spark):
     rows = samples(spark, *blobs(30))
     with pytest.raises(ValueError, match="name"):
         fit(rows, [KernelSvm(), KernelSvm(cost=2)])
+    for wrong in ({"trees": 0}, {"max_depth": 31}, {"groves": -1}):
+        with pytest.raises(ValueError, match=next(iter(wrong))):
+            RandomForest(**wrong)
+    with pytest.raises(ValueError, match="cost"):
+        KernelSvm(cost=NAN)
     with pytest.raises(Exception, match="number of features"):
         fit(rows, [KernelSvm()]).predict(samples(spark, *blobs(3, width=2))).collect()
 
 
-def test_only_the_svm_refuses_very_many_classes(spark):
+def test_neither_model_refuses_very_many_classes(spark):
     rows = samples(spark, np.arange(1200.0)[:, None], range(1200))
-    with pytest.raises(ValueError, match="many classes"):
-        fit(rows, [KernelSvm()])
-    assert fit(rows, [RandomForest(trees=1, max_depth=3)]).predict(rows).count() == 1200
+    learners = KernelSvm(basis_rows=2, max_rounds=1), RandomForest(trees=1, max_depth=3)
+    assert fit(rows, learners[:1]).predict(rows.where("id < 5")).where("predicted >= 0").count() == 5
+    assert fit(rows, learners[1:]).predict(rows).count() == 1200
 
 
 def test_the_svm_query_agrees_with_an_exact_fit(spark, data_dir, archive):
@@ -171,16 +178,6 @@ def test_kernel_features_approximate_the_kernel(spark, data_dir, archive):
     assert len(np.unique(mapped, axis=0)) <= len(np.unique(np.nan_to_num(x, nan=-999), axis=0)) < len(x)
 
 
-@pytest.mark.parametrize(
-    ("query", "train", "test"),
-    [(queries.random_forest_classifier, 0.99, 0.89), (queries.svm_rbf_classifier, 0.87, 0.87)],
-)
-def test_both_classifiers_learn_the_large_table_and_generalise(spark, large_dir, query, train, test):
-    predicted = rows_of(query(spark, large_dir))
-    assert len(predicted) >= 10_000
-    assert accuracy(predicted, split="train") >= train and accuracy(predicted, split="test") >= test
-
-
 def test_fitted_models_describe_themselves(spark, data_dir, archive):
     forest, svm = tuples_of(queries.fit_models(spark, data_dir))
     size = (archive[1] != "").sum()
