@@ -130,7 +130,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     All windows of a text count, each by its bytes, and a tie goes to the first language in code point order.
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no
-    language. Nothing is shuffled.
+    language. Other columns are ignored, whatever their names, and an empty table gives no rows. Nothing is shuffled.
     """
     predict = text_function(docs.sparkSession, model, "lang_pred string, score double")
     return docs.select("doc_id", predict("text").alias("language")).select("doc_id", "language.*")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posewright.functions.sql import uniform
+from posewright.runtime.storage import materialize
 
 MAX_LABELS = 10_000
+# A long text of a sample is not cut shorter than this to make room for further rows.
+SHORTEST_WINDOW = 1024
 
 Weights = dict[str, np.ndarray]
 
@@ -35,15 +40,45 @@ def balanced_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
 
 
 def collect_texts(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """The first rows of a bounded ``sample``, in the order of ``draw``, whose texts add up to ``max_bytes``."""
+    """The rows of a bounded ``sample``, in the order of ``draw``, with at most ``max_bytes`` of text in all.
+
+    The bytes are shared evenly, and what short texts leave goes to the others. A text beyond its share gives a
+    window at a place that its draw decides, and its ``spans``, if it has any, move along. Only if the shortest
+    windows are still too many do the last rows go. A label that is left without any text is warned about.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
+    sample = materialize(sample)
+    offered = sample.select("label", size.alias("size")).toArrow()
+    share = max(int(_quota(offered["size"].to_pylist(), max_bytes)), min(SHORTEST_WINDOW, max_bytes))
     running = Window.orderBy("draw", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, 0)
-    sized = sample.where(size <= max_bytes).withColumn("bytes", F.sum(size).over(running))
-    return sized.where(F.col("bytes") <= max_bytes).drop("bytes", "draw").toArrow()
+    sized = _in_windows(sample, share).withColumn("bytes", F.sum(size).over(running))
+    taken = sized.where(F.col("bytes") <= max_bytes).drop("bytes", "draw").toArrow()
+    taught = taken.filter(pc.field("text") != "")["label"]
+    if lost := set(offered["label"].to_pylist()) - set(taught.to_pylist()):
+        warnings.warn(f"The training sample has no text for these labels: {sorted(lost)}", stacklevel=3)
+    return taken
+
+
+def _in_windows(sample: DataFrame, most_bytes: int) -> DataFrame:
+    start, length, cut = F.col("_start"), F.col("_length"), F.octet_length("text") > most_bytes
+    window = F.substring("text", start + 1, most_bytes)
+    rows = sample.selectExpr("*", f"int({uniform('draw')} * greatest(length(text) - {most_bytes}, 0)) AS _start")
+    # A character has from one to four bytes, so either length fits.
+    fitting = F.length(window) + most_bytes - F.octet_length(window), F.lit(most_bytes // 4)
+    rows = rows.withColumn("_length", F.greatest(*fitting))
+
+    def moved(span: Column) -> Column:
+        begun = span.withField("start", F.greatest(span["start"] - start, F.lit(0)))
+        return begun.withField("end", F.least(span["end"] - start, length))
+
+    if "spans" in sample.columns:
+        inside = F.filter("spans", lambda span: (span["end"] > start) & (span["start"] < start + length))
+        rows = rows.withColumn("spans", F.when(cut, F.transform(inside, moved)).otherwise(F.col("spans")))
+    return rows.withColumn("text", F.when(cut, F.left(window, length)).otherwise(F.col("text"))).select(sample.columns)
 
 
 def _quota(counts: list[int], total: int) -> float:
-    """The most rows of one label if ``total`` is shared evenly and what small labels leave goes to the others."""
+    """The most that one of ``counts`` gets if ``total`` is shared evenly and the small leave the rest to others."""
     for taken, count in enumerate(sorted(counts)):
         if count * (len(counts) - taken) >= total:
             return total / (len(counts) - taken)

@@ -6,6 +6,7 @@ from the words that set the toxic documents apart.
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 from itertools import compress
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from posewright.llm.batches import Ragged, starts_character, struct_of, text_function
 from posewright.llm.learning import balanced_sample, collect_texts
 from posewright.llm.word_crf import WordCrf, Words, features_of
+from posewright.runtime.storage import materialize
 
 # Words less likely toxic than this do not add up, or mere length would make a text toxic.
 SUSPECT = 0.2
@@ -58,11 +60,12 @@ def fit_from_labels(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) of whole documents.
 
-    The sample is balanced, and holds at most ``max_fit_rows`` rows and ``max_fit_bytes`` of text. Null labels are
-    ignored, and a document with conflicting ones is toxic. A toxic document in which no word stands out teaches
-    nothing; if none does, the model finds nothing toxic.
+    The sample is balanced, and holds at most ``max_fit_rows`` rows and ``max_fit_bytes`` of text. Null labels and
+    those of absent documents are ignored, and a document with conflicting ones is toxic. A toxic document in which
+    no word stands out teaches nothing. If none does, a warning says that the model will find nothing toxic.
     """
     known = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg((F.max("toxic").cast("int") == 1).alias("label"))
+    known = materialize(known.join(docs.select("doc_id").distinct().hint("merge"), "doc_id"))
     chosen = balanced_sample(known, max_fit_rows, seed)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = collect_texts(texts.orderBy("draw", F.xxhash64("text")).limit(max_fit_rows), max_fit_bytes)
@@ -103,7 +106,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score weighs the most suspect word, the expected number of toxic words and their share of the text. A
     span is a run of words that are more likely toxic than not, in code points with the end exclusive. A null
-    or wordless text scores like one without a suspect word, and a long one is read whole. Nothing is shuffled.
+    or wordless text scores like one without a suspect word, and a long one is read whole. Other columns are
+    ignored, whatever their names, and an empty table gives no rows. Nothing is shuffled.
     """
     return docs.select("doc_id", _toxicity(docs, model).alias("toxicity")).select("doc_id", "toxicity.*")
 
@@ -149,6 +153,8 @@ def _fit_documents(texts: Ragged, toxic: np.ndarray, steps: int, seed: int, clea
     originals = _without_copies(words.codes, toxic)
     telling = _telling_words(words, originals, toxic)
     marked = telling[words.codes.values] & np.repeat(toxic, words.codes.lengths)
+    if not marked.any():
+        warnings.warn("No word sets the toxic documents apart, so the model will find nothing toxic.", stacklevel=3)
     explained = np.flatnonzero(originals & (_has_marks(words, marked) == toxic))
     return _fit_words(words, marked, explained, steps, seed, clean_weight)
 

@@ -67,3 +67,25 @@ def test_the_sample_is_bounded_balanced_and_reproducible(spark):
     assert counts["rare"] == 20 and sum(counts.values()) == 420 and min(counts["0"], counts["1"]) > 160
     assert bag(sample) == bag(learning.balanced_sample(rows.repartition(3), 420, 1))
     assert len(learning.collect_texts(sample, 1005)) == 100
+
+
+def test_a_text_beyond_the_whole_budget_still_teaches_its_language(spark):
+    rows = [(0, prose(20_000, 0, SYLLABLES["bb"]), "bb"), *((n, prose(60, n), "aa") for n in range(1, 4))]
+    fitted = language_id.fit_language_model(documents(spark, rows), max_fit_bytes=20_000, steps=80)
+    unseen = documents(spark, [(n, prose(40, 9, syllables)) for n, syllables in enumerate(SYLLABLES.values())])
+    assert bag(language_id.identify_languages(unseen, fitted).select("doc_id", "lang_pred")) == [(0, "aa"), (1, "bb")]
+
+
+def test_long_texts_share_the_budget_and_their_spans_move_with_their_windows(spark):
+    def marked(repeats: int):
+        return "日本 NAME " * repeats, [(8 * n + 3, 8 * n + 7) for n in range(repeats)]
+
+    rows = [(n / 4, label, *marked(repeats)) for n, (label, repeats) in enumerate(zip("aabc", (9000, 3, 5000, 0)))]
+    columns = "draw double, label string, text string, spans array<struct<start int, end int>>"
+    with pytest.warns(UserWarning, match="'c'"):
+        taken = learning.collect_texts(spark.createDataFrame(rows, columns), 10_000).to_pylist()
+    sizes = [len(row["text"].encode()) for row in taken]
+    assert sum(sizes) <= 10_000 and sizes[1] == 36 and min(sizes[::2]) > 2000
+    for row in taken[:3]:
+        covered = "".join(row["text"][span["start"] : span["end"]] for span in row["spans"])
+        assert covered == "".join(filter(str.isupper, row["text"]))

@@ -65,10 +65,28 @@ def test_awkward_rows_are_clean_and_stay(spark, model):
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_labels_nothing_is_toxic(spark, labels):
     labels = spark.createDataFrame(labels, "doc_id long, toxic int")
-    untaught = toxicity.fit_from_labels(documents(spark, AWKWARD), labels)
+    with pytest.warns(UserWarning, match="find nothing toxic"):
+        untaught = toxicity.fit_from_labels(documents(spark, AWKWARD), labels)
     assert max(untaught(pa.array([rude(1), AWKWARD[0][1], None])).field("score").to_pylist()) < 0.5
 
 
+def test_neither_labels_of_absent_documents_nor_a_huge_text_crowd_out_the_examples(spark):
+    rows = [(n, rude(n) if n % 4 == 0 else prose(60, n)) for n in range(200)] + [(201, prose(40_000, 1)[:199_000])]
+    labels = spark.range(1_000_000).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    fitted = toxicity.fit_from_labels(documents(spark, rows), labels, max_fit_bytes=200_000)
+    scores = fitted(pa.array([text for n in range(500, 520) for text in (rude(n), prose(60, n))])).field("score")
+    assert [score > 0.5 for score in scores.to_pylist()] == [True, False] * 20
+
+
+def test_the_score_is_the_logistic_of_a_texts_own_marginals(model):
+    texts = [rude(1), prose(30, 2), "", "blarg " * 5]
+    for text, score in zip(texts, model(pa.array(texts)).field("score").to_pylist()):
+        chances = model.crf.marginals(word_crf.Words.of(Ragged.of_bytes([text]))).tolist()
+        expected = sum(chance for chance in chances if chance >= toxicity.SUSPECT)
+        evidence = [1, max(chances, default=0), np.log1p(expected), np.log1p(1000 * expected / max(len(chances), 1))]
+        assert score == pytest.approx(1 / (1 + np.exp(-model.weights @ evidence)))
+
+
 def test_learning_from_annotated_spans(spark):
     rows = [(n, f"é {INSULTS[n % 3]} {prose(40, n)}", [(2, 2 + len(INSULTS[n % 3]))]) for n in range(30)]
     rows += [(n, prose(40, n), []) for n in range(30, 60)] + [(60, "blarg", None), (61, None, [None])]
