@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from posewright.functions.sql import over
 from posewright.llm import cube
 from posewright.runtime.shaping import Lookup, numbered_copies
 from posewright.runtime.shipping import ship_python
@@ -43,12 +44,14 @@ def plan_mix(
 
     The sources share ``total_share`` times all words by weight; a source without a weight gets none. No target
     exceeds ``max_copies`` times its source's size, and the excess is shared again. Documents stay whole. A null
-    source is a source, and a null text has no words. Rows equal in id, source and text are drawn together. The
-    result depends on the rows and the ``seed`` only, and an empty table gives an empty plan.
+    source is a source, a null text has no words, and a long one is counted whole. Rows equal in id, source and text
+    share their copies as evenly as possible. Other columns are ignored, whatever their names. The result depends on
+    the rows and the ``seed`` only, and an empty table gives an empty plan.
     """
     sources, units = _draw(docs, weights, total_share, max_copies, seed)
     planned = replace(sources, keys=["stratum"]).attach(numbered_copies(units, "rows", "row"))
-    return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
+    copies = "int(copies div rows + int(row <= copies % rows)) AS copies"
+    return planned.selectExpr("doc_id", "source", "size", "source_size", "target", copies)
 
 
 def mix_sources(
@@ -56,9 +59,18 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with each row, unchanged, as many times as ``plan_mix`` takes it."""
     _, units = _draw(docs, weights, total_share, max_copies, seed)
-    copies = Lookup.of(units.where("copies > 0").drop("stratum", "size"), ["doc_id", "row_hash"], "rows")
+    identity, uneven = ["doc_id", "row_hash"], "copies % rows > 0"
+    wanted = units.where("copies > 0").drop("stratum", "size")
+    copies = Lookup.of(wanted, identity, "rows", uneven=f"count_if({uneven})")
     taken = copies.attach(docs.select(*_identity(), F.struct("*").alias("row")), "spark_partition_id()")
-    return taken.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
+    mixed = taken.where(f"NOT {uneven}").selectExpr("row", "explode(array_repeat(0, int(copies div rows)))")
+    if copies.totals["uneven"]:
+        # Only repeated rows that do not all get the same number are shuffled, and equal ones are counted first.
+        alike = taken.where(uneven).groupBy(*identity, "rows", "copies", "row").agg(F.expr("count(*) AS alike"))
+        extra = f"least(alike, greatest(0, copies % rows + alike - sum(alike) {over(identity, 'to_json(row)')}))"
+        shared = alike.selectExpr("row", f"alike * (copies div rows) + {extra} AS copies").where("copies > 0")
+        mixed = mixed.union(numbered_copies(shared, "copies", "number").select("row", "number"))
+    return mixed.select("row.*")
 
 
 def share_out(
@@ -84,7 +96,7 @@ def _identity() -> list[Column]:
 def _draw(
     docs: DataFrame, weights: SourceWeights, total_share: float, max_copies: int, seed: int
 ) -> tuple[Lookup, DataFrame]:
-    """The sources' figures, and the ``copies`` of each distinct row."""
+    """The sources' figures, and for each distinct row the ``copies`` of all its ``rows`` together."""
     ship_python(docs.sparkSession)
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select(*_identity(), "source", size.alias("size"))
@@ -93,7 +105,7 @@ def _draw(
     sources = Lookup(units.sparkSession.createDataFrame(table), ["source"], table.nbytes, "units")
     undecided = sources.attach(units).selectExpr(
         *("stratum", "pmod(row_hash, blocks) AS block", "doc_id", "row_hash", "size", "rows"),
-        *("floor(rate) AS certain", "rate - floor(rate) AS chance"),
+        *("floor(rate * rows) AS certain", "rate * rows - floor(rate * rows) AS chance"),
     )
 
     decided, blocks = [], max(table["blocks"].to_pylist(), default=1)
@@ -107,7 +119,7 @@ def _draw(
     decided.append(undecided.groupBy("stratum").applyInArrow(landing, _UNIT))
 
     drawn = reduce(DataFrame.union, decided)
-    return sources, drawn.selectExpr("* EXCEPT (block, certain, chance)", "int(certain + chance) AS copies")
+    return sources, drawn.selectExpr("* EXCEPT (block, certain, chance)", "certain + int(chance) AS copies")
 
 
 def _sources(units: DataFrame, weights: SourceWeights, total_share: float, max_copies: int) -> pa.Table:
@@ -138,8 +150,8 @@ def _block_decider(seed: int, level: int, lands: bool) -> Callable[[pa.Table], p
     def decide(units: pa.Table) -> pa.Table:
         units = units.sort_by([("size", "descending"), ("row_hash", "ascending"), ("doc_id", "ascending")])
         random = np.random.default_rng([seed, level, units["stratum"][0].as_py(), units["block"][0].as_py()])
-        rows, chances = units["rows"].to_numpy(), units["chance"].to_numpy().copy()
-        amounts = np.column_stack([units["size"].to_numpy() * rows, rows]).astype(float)
+        chances = units["chance"].to_numpy().copy()
+        amounts = np.column_stack([units["size"].to_numpy(), np.ones(len(units))])
         cube.fly(chances, amounts, random, left_undecided)
         if lands:
             cube.land(chances, amounts, random)

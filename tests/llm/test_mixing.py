@@ -89,5 +89,27 @@ def test_awkward_rows_are_planned_and_repeated_as_planned(spark):
     assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in plan for _ in range(row.copies))
 
 
+def test_a_thousand_equal_rows_land_on_their_target(spark):
+    docs = spark.range(1001).selectExpr("7 AS doc_id", "repeat('w ', 10) AS text", "'a' AS source", "id % 3 AS shelf")
+    plan = mixing.plan_mix(docs, {"a": 1}, 1.5, 2).collect()
+    assert len(plan) == 1001 and {row.copies for row in plan} == {1, 2}
+    assert abs(sum(row.size * row.copies for row in plan) - 15_015) <= 10
+    mixed = Counter(row.shelf for row in mixing.mix_sources(docs, {"a": 1}, 1.5, 2).collect())
+    assert mixed.total() == sum(row.copies for row in plan) and all(333 <= count <= 668 for count in mixed.values())
+
+
+def test_targets_are_those_of_sharing_the_excess_again_and_again(spark):
+    rows = [(n, "w " * (n % 9) * (1 + n % 5) ** 2, "en", ["b", "a", None, "é", "Z"][n % 5]) for n in range(200)]
+    order = ["Z", "a", "b", "é", None]
+    sizes = np.array([sum(size_of(row[1]) for row in rows if row[3] == source) for source in order])
+    weights, targets = np.array([3, 1, 2, 3, 1]), np.zeros(5)
+    while (left := 1.5 * sizes.sum() - targets.sum()) > 1e-6:
+        open_weights = weights * (targets < 2 * sizes)
+        targets = np.minimum(targets + left * open_weights / open_weights.sum(), 2 * sizes)
+    plan = by_source(mixing.plan_mix(documents(spark, rows), queries.repeating_weights, 1.5, 2).collect())
+    assert [plan[source][0].source_size for source in order] == sizes.tolist()
+    assert [plan[source][0].target for source in order] == pytest.approx(targets) and (targets == 2 * sizes).any()
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     assert mixing.plan_mix(documents(spark, []), queries.repeating_weights).collect() == []
