@@ -11,6 +11,7 @@ Tag 0 is outside any span; kind ``k`` begins with tag ``2k + 1`` and continues w
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -19,7 +20,7 @@ from posewright.llm.learning import Weights, random_weights
 
 OUTSIDE = 0
 EMBEDDING = 7
-# A character's symbol is its first UTF-8 byte, which is never this one.
+# The first 256 symbols are first UTF-8 bytes, which are never this one. Those of the tagger's alphabet follow.
 PADDING = 0x80
 WINDOW, OVERLAP = 384, 64
 WINDOWS_PER_STEP = 512
@@ -27,21 +28,23 @@ WINDOWS_PER_STEP = 512
 HALF_WAY = 0.5
 
 
-def symbols_of(texts: Ragged) -> Ragged:
-    """One symbol per code point of UTF-8 texts."""
-    return texts.where(starts_character(texts.values))
-
-
 @dataclass(frozen=True)
 class CharTagger:
+    """A character is embedded by its first UTF-8 byte, which for ASCII is all of it and otherwise tells its script.
+
+    Each character of the sorted ``alphabet`` adds a vector of its own. Any other is known by its script alone.
+    """
+
     kinds: tuple[str, ...]
     weights: Weights
+    alphabet: str = ""
 
     @classmethod
-    def untrained(cls, kinds: tuple[str, ...], hidden: int, random: np.random.Generator) -> CharTagger:
+    def untrained(cls, kinds: tuple[str, ...], alphabet: str, hidden: int, random: np.random.Generator) -> CharTagger:
         tags = 1 + 2 * len(kinds)
         weights = {
             "embedding": random_weights(random, 0.3, EMBEDDING, 256),
+            "letters": np.zeros((EMBEDDING, len(alphabet)), np.float32),
             # By direction, from the last output, the symbol and a constant to the forget and output gates and
             # the candidate.
             "gates": random_weights(random, 0.15, 2, 3 * hidden, hidden + EMBEDDING + 1),
@@ -50,7 +53,18 @@ class CharTagger:
             "transitions": np.zeros((tags, tags), np.float32),
         }
         weights["gates"][:, :hidden, -1] = np.linspace(0, 1, hidden)
-        return cls(kinds, weights)
+        return cls(kinds, weights, alphabet)
+
+    def symbols_of(self, texts: Ragged) -> Ragged:
+        """One symbol per code point of UTF-8 texts."""
+        first_bytes = texts.where(starts_character(texts.values))
+        symbols = first_bytes.values.astype(np.uint16)
+        if self.alphabet:
+            spelled = _beyond_ascii(texts.values)
+            places = np.searchsorted(self._spellings, spelled)
+            known = self._spellings.take(places, mode="clip") == spelled
+            symbols[np.flatnonzero(first_bytes.values >= 0xC0)[known]] = 256 + places[known]
+        return Ragged(symbols, first_bytes.offsets)
 
     def tag(self, symbols: Ragged) -> dict[int, np.ndarray]:
         """The tags of the rows in which a window found a span.
@@ -110,11 +124,17 @@ class CharTagger:
             "transitions": by_transition,
         }
 
+    @cached_property
+    def _spellings(self) -> np.ndarray:
+        return _beyond_ascii(np.frombuffer(self.alphabet.encode(), np.uint8))
+
     def _outputs(self, windows: np.ndarray, tape: list | None = None) -> np.ndarray:
         """Both directions' outputs, by position, unit and window. ``tape`` receives what training needs."""
         gates = self.weights["gates"]
         hidden, (count, length) = gates.shape[1] // 3, windows.shape
-        embedded = self.weights["embedding"].T.take(windows.T, axis=0).transpose(0, 2, 1).copy()
+        by_byte = self.weights["embedding"]
+        embedding = np.hstack([by_byte, by_byte[:, self._spellings >> 24] + self.weights["letters"]])
+        embedded = embedding.T.take(windows.T, axis=0).transpose(0, 2, 1).copy()
         outputs = np.empty((length, 2 * hidden, count), gates.dtype)
         inputs, cell = np.zeros((2, gates.shape[2], count), gates.dtype), np.zeros((2, hidden, count), gates.dtype)
         inputs[:, -1] = 1
@@ -158,12 +178,21 @@ class CharTagger:
 
         symbols = np.stack([windows.T, windows.T[::-1]], axis=1).ravel()
         by_symbol = by_input[:, :, hidden:-1].transpose(2, 0, 1, 3).reshape(EMBEDDING, -1)
+        first_bytes = np.append(np.arange(256), self._spellings >> 24)
         return {
-            "embedding": np.stack([np.bincount(symbols, share, 256) for share in by_symbol]),
+            "embedding": np.stack([np.bincount(first_bytes[symbols], share, 256) for share in by_symbol]),
+            "letters": np.stack([np.bincount(symbols, share, len(first_bytes))[256:] for share in by_symbol]),
             "gates": (by_gate @ inputs.transpose(0, 1, 3, 2)).sum(axis=0),
         }
 
 
+def _beyond_ascii(utf8: np.ndarray) -> np.ndarray:
+    """The bytes of each such character, filled up to four with zeros, as a number. It grows with the code point."""
+    starts = np.flatnonzero(utf8 >= 0xC0)
+    first, second, third, fourth = (utf8.take(starts + place, mode="clip").astype(np.int64) for place in range(4))
+    return first << 24 | second << 16 | (first >= 0xE0) * third << 8 | (first >= 0xF0) * fourth
+
+
 def _softsign(arguments: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     out = np.abs(arguments, out=out)
     out += HALF_WAY

@@ -21,27 +21,34 @@ Model = LanguageModel | CharTagger | ToxicityModel | QualityModel
 
 def save_model(spark: SparkSession, model: Model, path: str) -> None:
     """Write ``model`` to a new file at any path that Spark can reach."""
+    header = {"type": type(model).__name__}
     match model:
-        case LanguageModel(names, weights) | CharTagger(names, weights):
-            arrays = weights
+        case LanguageModel(names, arrays):
+            header["names"] = names
+        case CharTagger(names, arrays, alphabet):
+            header |= {"names": names, "alphabet": alphabet}
         case ToxicityModel(WordCrf(features, weights), document_weights):
-            names, arrays = features.to_pylist(), weights | {"document": document_weights}
+            header["names"], arrays = features.to_pylist(), weights | {"document": document_weights}
         case QualityModel(log_priors, means, factors):
-            names, arrays = (), {"log_priors": log_priors, "means": means, "factors": factors}
+            arrays = {"log_priors": log_priors, "means": means, "factors": factors}
         case _:
             raise TypeError(f"A {type(model).__name__} cannot be saved.")
-    header, content = json.dumps({"type": type(model).__name__, "names": names}).encode(), io.BytesIO()
-    np.savez_compressed(content, header=np.frombuffer(header, np.uint8), **arrays)
+    content = io.BytesIO()
+    np.savez_compressed(content, header=np.frombuffer(json.dumps(header).encode(), np.uint8), **arrays)
     storage.write_new_file(spark, path, content.getvalue())
 
 
 def load_model(spark: SparkSession, path: str) -> Model:
     weights = dict(np.load(io.BytesIO(storage.read_file(spark, path))))
     header = json.loads(weights.pop("header").tobytes())
-    if header["type"] == ToxicityModel.__name__:
-        document_weights = weights.pop("document")
-        return ToxicityModel(WordCrf(pa.array(header["names"], pa.string()), weights), document_weights)
-    if header["type"] == QualityModel.__name__:
-        return QualityModel(**weights)
-    kinds = {kind.__name__: kind for kind in (LanguageModel, CharTagger)}
-    return kinds[header["type"]](tuple(header["names"]), weights)
+    match header["type"]:
+        case LanguageModel.__name__:
+            return LanguageModel(tuple(header["names"]), weights)
+        case CharTagger.__name__:
+            return CharTagger(tuple(header["names"]), weights, header["alphabet"])
+        case ToxicityModel.__name__:
+            document_weights = weights.pop("document")
+            return ToxicityModel(WordCrf(pa.array(header["names"], pa.string()), weights), document_weights)
+        case QualityModel.__name__:
+            return QualityModel(**weights)
+    raise ValueError(f"{path} holds a model of the unknown type {header['type']}.")

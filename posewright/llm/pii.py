@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 import string
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posewright.llm.batches import Ragged, text_function
-from posewright.llm.char_tagger import OUTSIDE, PADDING, CharTagger, symbols_of
+from posewright.llm.char_tagger import OUTSIDE, PADDING, CharTagger
 from posewright.llm.learning import Adam, balanced_sample, collect_texts
 from posewright.llm.pii_rules import KINDS, Span, disguise, harmless_number, plausible, rule_spans
 from posewright.runtime.shaping import compute_once
@@ -29,6 +29,8 @@ from posewright.runtime.shaping import compute_once
 TRAINING_WINDOW = 72
 WINDOWS_PER_UPDATE = 48
 LARGEST_GRADIENT = 300.0
+# So many of the sample's commonest characters beyond ASCII get an embedding of their own.
+ALPHABET_SIZE = 8192
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()}))
 
@@ -59,11 +61,12 @@ def fit_pii_tagger(
     else:
         spans = rule_spans(sample["text"].combine_chunks())
 
-    lessons = _Lessons(sample["text"].fill_null("").to_pylist(), spans, Random(seed))
-    tagger = CharTagger.untrained(lessons.kinds, hidden, np.random.default_rng(seed))
+    texts = sample["text"].fill_null("").to_pylist()
+    lessons = _Lessons(texts, spans, Random(seed))
+    tagger = CharTagger.untrained(lessons.kinds, _alphabet(texts), hidden, np.random.default_rng(seed))
     optimizer = Adam(tagger.weights, 0.04, steps)
     for _ in range(steps if lessons.kinds else 0):
-        _, gradients = tagger.gradients(*lessons.draw(WINDOWS_PER_UPDATE))
+        _, gradients = tagger.gradients(*lessons.draw(WINDOWS_PER_UPDATE, tagger))
         norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients.values()))
         optimizer.descend({name: value / max(1, norm / LARGEST_GRADIENT) for name, value in gradients.items()})
     return tagger
@@ -74,7 +77,8 @@ def find_personal_data(docs: DataFrame, tagger: CharTagger) -> DataFrame:
 
     Offsets are code points, the end exclusive. Spans are ordered by kind (email, ip, card, phone, then any
     others) and start. All the rules' spans stay; what the tagger marks beside them is added where it is
-    plausible. A null or empty text has no spans, and a long one is read whole. Nothing is shuffled.
+    plausible. A null or empty text has no spans, and a long one is read whole. Other columns are ignored,
+    whatever their names, and an empty table gives no rows. Nothing is shuffled.
     """
     returns = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
     find = text_function(docs.sparkSession, partial(_span_lists, tagger), returns)
@@ -91,10 +95,17 @@ def redact_personal_data(docs: DataFrame, tagger: CharTagger) -> DataFrame:
 
 def tagged_spans(tagger: CharTagger, batch: pa.Array) -> dict[int, list[Span]]:
     """What the tagger alone marks, by row of ``batch``."""
-    tagged = tagger.tag(symbols_of(Ragged.of_bytes(batch)))
+    tagged = tagger.tag(tagger.symbols_of(Ragged.of_bytes(batch)))
     return {row: list(_read_tags(batch[row].as_py(), tags, tagger.kinds)) for row, tags in tagged.items()}
 
 
+def _alphabet(texts: Sequence[str]) -> str:
+    counts, plain = Counter(), bytes(range(128))
+    for text in texts:
+        counts.update(text.encode().translate(None, plain).decode())
+    return "".join(sorted(dict(counts.most_common(ALPHABET_SIZE))))
+
+
 def _read_tags(text: str, tags: np.ndarray, kinds: Sequence[str]) -> Iterator[Span]:
     """The spans that ``tags`` mark, without white space at their ends."""
     kind = (tags + 1) // 2
@@ -107,7 +118,7 @@ def _read_tags(text: str, tags: np.ndarray, kinds: Sequence[str]) -> Iterator[Sp
 def _all_spans(tagger: CharTagger, batch: pa.Array) -> list[list[tuple[str, int, int, bool]]]:
     spans = [[(*span, True) for span in row] for row in rule_spans(batch)]
     order = {kind: place for place, kind in enumerate(dict.fromkeys((*KINDS, *tagger.kinds)))}
-    for row, tags in tagger.tag(symbols_of(Ragged.of_bytes(batch))).items():
+    for row, tags in tagger.tag(tagger.symbols_of(Ragged.of_bytes(batch))).items():
         text = batch[row].as_py()
         for _, start, end, _ in spans[row]:
             tags[start:end] = OUTSIDE
@@ -152,11 +163,12 @@ class _Lessons:
                 self._examples[span.kind].append((text, marked, span))
         self.kinds = tuple(sorted(self._examples))
 
-    def draw(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def draw(self, count: int, tagger: CharTagger) -> tuple[np.ndarray, np.ndarray]:
         texts, tags = zip(*(self._excerpt() for _ in range(count)))
         filled = np.arange(TRAINING_WINDOW) < np.array([len(text) for text in texts])[:, None]
-        windows, truth = np.full(filled.shape, PADDING, np.uint8), np.full(filled.shape, OUTSIDE)
-        windows[filled], truth[filled] = symbols_of(Ragged.of_bytes(texts)).values, [tag for row in tags for tag in row]
+        windows, truth = np.full(filled.shape, PADDING, np.uint16), np.full(filled.shape, OUTSIDE)
+        windows[filled] = tagger.symbols_of(Ragged.of_bytes(texts)).values
+        truth[filled] = [tag for row in tags for tag in row]
         return windows, truth
 
     def _excerpt(self) -> tuple[str, list[int]]:

@@ -8,7 +8,7 @@ from posewright.llm.model_files import load_model, save_model
 from tests.llm.corpus import documents, prose
 
 # The address and the insult are made up.
-ROWS = [(n, prose(20, n) + " blarg jo@example.org" * (n % 2), "ab"[n % 2]) for n in range(40)]
+ROWS = [(n, prose(20, n) + " blärg jo@example.org" * (n % 2), "ab"[n % 2]) for n in range(40)]
 TEXTS = pa.array([row[1] for row in ROWS] + [None])
 
 
