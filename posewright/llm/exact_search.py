@@ -1,9 +1,9 @@
 """Exact top-k search by integer inner product, with block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-A vector's components are its term weights. A shard's vectors lie in id order in blocks, each with a forward
-index and the extremes of every term. A query's weights times those extremes bound the scores in a block, so
-blocks are scored from the highest bound down, until the bound falls below the k-th score. Pruning pays on
-sparse or clustered vectors; on dense random ones nearly all blocks are scored.
+A vector's components are its term weights. A shard is a range of ids, cut into blocks, each with a forward index
+and the extremes of every term. A query's weights times those extremes bound the scores in a block, so blocks are
+scored from the highest bound down, until the bound falls below the k-th score that the task has found so far.
+Pruning pays on sparse or clustered vectors; on dense random ones nearly all blocks are scored.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from posewright.llm.vector_search import Arrays, Hits, ShardedIndex, with_width
+from posewright.llm.batches import places
+from posewright.llm.vector_search import Arrays, Hits, ShardedIndex, by_id_range, with_width
 
 _FIELDS = (
     "scale array<double>, ids array<long>, block_starts array<long>, "
@@ -29,7 +30,7 @@ def build_block_index(
     vectors: DataFrame, scale: float = 256, block_rows: int = 64, shard_rows: int = 16_384
 ) -> ShardedIndex:
     """Index ``vectors`` with each component ``x`` as the integer ``floor(scale * x)``."""
-    return ShardedIndex.build(vectors, shard_rows, partial(index_blocks, scale, block_rows), _FIELDS)
+    return ShardedIndex.build(vectors, shard_rows, by_id_range, partial(index_blocks, scale, block_rows), _FIELDS)
 
 
 def exact_top_k(index: ShardedIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -37,7 +38,8 @@ def exact_top_k(index: ShardedIndex, queries: DataFrame, k: int) -> DataFrame:
 
     Ties go to the smaller ``vec_id``, and a query never finds its own id. On both sides, rows without an id or
     with a null vector or a null or non-finite component take no part, a repeated id counts once, and a shorter
-    vector continues with zeros. A score beyond the range of a long counts as the nearest long.
+    vector continues with zeros. A score beyond the range of a long counts as the nearest long. Other columns are
+    ignored, whatever their names, and an empty table on either side gives no rows.
     """
     return index.search(queries, k, partial(_search, k), "long")
 
@@ -57,7 +59,10 @@ def index_blocks(scale: float, block_rows: int, ids: np.ndarray, matrix: np.ndar
 class BlockSearch:
     """The search of one shard for some queries. ``scored`` counts the pairs of query and block that were scored."""
 
-    def __init__(self, index: Arrays, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(
+        self, index: Arrays, query_ids: np.ndarray, queries: np.ndarray, k: int, to_beat: np.ndarray | int = _NO_SCORE
+    ):
+        self._to_beat = np.reshape(to_beat, (-1, 1))
         self._ids, self._starts, self._query_ids = index["ids"], index["block_starts"], query_ids
         self._weights = index["weights"].reshape(len(self._ids), -1)
         self._queries = with_width(queries, self._weights.shape[1])
@@ -65,7 +70,7 @@ class BlockSearch:
         terms = np.hstack([np.maximum(self._queries, 0), np.minimum(self._queries, 0)])
         extremes = np.hstack([index[name].reshape(len(self._starts) - 1, -1) for name in ("maxima", "minima")])
         self._bounds = _products(terms, extremes)
-        self._scores = np.full((len(queries), k), _NO_SCORE)
+        self._scores = np.full((len(queries), k), self._to_beat)
         self._found = np.zeros((len(queries), k), np.int64)
         self.scored = 0
 
@@ -81,7 +86,7 @@ class BlockSearch:
                 self._score(block, rows[self._bounds[rows, block] >= self._scores[rows, -1]])
             done += turn.shape[1]
             active = active[self._bounds[active, turn[:, -1]] >= self._scores[active, -1]]
-        rows, ranks = np.nonzero(self._scores > _NO_SCORE)
+        rows, ranks = np.nonzero(self._scores > self._to_beat)
         return rows, self._found[rows, ranks], self._scores[rows, ranks]
 
     def _score(self, block: int, rows: np.ndarray) -> None:
@@ -97,11 +102,14 @@ class BlockSearch:
         self._scores[rows], self._found[rows] = np.take_along_axis(scores, best, 1), np.take_along_axis(found, best, 1)
 
 
-def _search(k: int, index: Arrays, query_ids: np.ndarray, queries: np.ndarray) -> Hits:
+def _search(k: int, index: Arrays, query_ids: np.ndarray, queries: np.ndarray, earlier: Hits) -> Hits:
     hits, queries = [], _quantized(queries, index["scale"][0])
+    # A tie with the k-th may still win by its id.
+    to_beat, kth = np.full(len(queries), _NO_SCORE), places(np.bincount(earlier[0])) == k - 1
+    to_beat[earlier[0][kth]] = earlier[2][kth] - 1
     for start in range(0, len(queries), QUERIES_PER_STEP):
         step = slice(start, start + QUERIES_PER_STEP)
-        rows, found, scores = BlockSearch(index, query_ids[step], queries[step], k).run()
+        rows, found, scores = BlockSearch(index, query_ids[step], queries[step], k, to_beat[step]).run()
         hits.append((start + rows, found, scores))
     return tuple(map(np.concatenate, zip(*hits)))
 

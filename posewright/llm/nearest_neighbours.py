@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from posewright.llm.batches import Ragged, places
-from posewright.llm.vector_search import Arrays, Hits, ShardedIndex, with_width
+from posewright.llm.vector_search import Arrays, Hits, ShardedIndex, by_id_hash, with_width
 
 _FIELDS = "ids array<long>, id_offsets array<long>, vectors array<{}>, layer_sizes array<long>, links array<int>"
 NODES_PER_WAVE = 256
@@ -28,7 +28,8 @@ def build_graph_index(
 ) -> ShardedIndex:
     """Index every usable vector. A node has ``degree`` links in the upper layers and twice as many in the lowest."""
     fields = _FIELDS.format("float" if dict(vectors.dtypes)["embedding"] == "array<float>" else "double")
-    return ShardedIndex.build(_not_zero(vectors), shard_rows, partial(index_graph, degree, build_beam, seed), fields)
+    index = partial(index_graph, degree, build_beam, seed)
+    return ShardedIndex.build(_not_zero(vectors), shard_rows, by_id_hash, index, fields)
 
 
 def nearest_neighbours(index: ShardedIndex, queries: DataFrame, k: int, beam: int = 96) -> DataFrame:
@@ -37,9 +38,14 @@ def nearest_neighbours(index: ShardedIndex, queries: DataFrame, k: int, beam: in
     ``score`` is the inner product of the original vectors, summed in order in double precision. Ties go to the
     smaller ``vec_id``, and a query never finds its own id. A wider ``beam`` raises recall. On both sides, rows
     without an id or with a null, zero or not wholly finite vector take no part, a repeated id counts once, and
-    a shorter vector continues with zeros.
+    a shorter vector continues with zeros. Other columns are ignored, whatever their names, and an empty table on
+    either side gives no rows.
     """
-    return index.search(_not_zero(queries), k, partial(search_graph, k, max(beam, k + 1)), "double")
+
+    def search(shard: Arrays, query_ids: np.ndarray, matrix: np.ndarray, earlier: Hits) -> Hits:
+        return search_graph(k, max(beam, k + 1), shard, query_ids, matrix)
+
+    return index.search(_not_zero(queries), k, search, "double")
 
 
 def _not_zero(vectors: DataFrame) -> DataFrame:

@@ -1,31 +1,35 @@
 """The distributed part of a vector search: bounded shards, bounded query blocks, and the merge of their results.
 
-Each shard is indexed once and stored as one row. A task searches one shard for one block of queries, so its
-memory does not depend on the size of either table, and neither table is broadcast.
+Each shard is indexed once and stored as one row. Queries are broadcast in blocks of a measured size, so a search
+shuffles no vector. A task takes a block through its shards one by one and keeps each query's best so far; only
+those are merged. Its memory does not depend on the size of either table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from posewright.llm.batches import places
+from posewright.llm.batches import places, prepare_workers
 from posewright.runtime.shipping import ship_python
-from posewright.runtime.storage import materialize
+from posewright.runtime.storage import materialize, materialize_and_measure
 
-QUERIES_PER_BLOCK = 16_384
+QUERIES_PER_BLOCK, QUERY_BLOCK_BYTES = 65_536, 32 << 20
 
 # The flat arrays of one shard's index, by name.
 Arrays = dict[str, np.ndarray]
 # For some pairs: the row of the query, the id of the candidate and their score.
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+# From a shard, the ids and the matrix of some queries, and their best hits in earlier shards.
+ShardSearch = Callable[[Arrays, np.ndarray, np.ndarray, Hits], Hits]
 
 
 @dataclass(frozen=True)
@@ -41,11 +45,17 @@ class ShardedIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, shard_rows: int, index: Callable[[np.ndarray, np.ndarray], Arrays], fields: str
+        cls,
+        vectors: DataFrame,
+        shard_rows: int,
+        deal: Callable[[DataFrame, int], Column],
+        index: Callable[[np.ndarray, np.ndarray], Arrays],
+        fields: str,
     ) -> ShardedIndex:
-        """Deal the usable ``vectors`` to shards, and call ``index`` with each one's sorted ids and matrix."""
+        """``deal`` the usable ``vectors`` to shards, and call ``index`` with each one's sorted ids and matrix."""
         ship_python(vectors.sparkSession)
-        dealt, shards = _dealt(vectors, shard_rows, "shard")
+        shards = max(1, -(-vectors.count() // shard_rows))
+        dealt = _usable(vectors).withColumn("shard", deal(vectors, shards))
         schema = StructType.fromDDL(f"shard int, {fields}")
 
         def index_shard(rows: pa.Table) -> pa.Table:
@@ -57,33 +67,49 @@ class ShardedIndex:
         table = _one_task_each(dealt, "shard", shards).groupBy("shard").applyInArrow(index_shard, schema)
         return cls(materialize(table), shards)
 
-    def search(
-        self, queries: DataFrame, k: int, search: Callable[[Arrays, np.ndarray, np.ndarray], Hits], score_type: str
-    ) -> DataFrame:
-        """Call ``search`` with every shard and every block's ids and matrix, and keep each query's ``k`` best."""
+    def search(self, queries: DataFrame, k: int, search: ShardSearch, score_type: str) -> DataFrame:
+        """Call ``search`` with every shard and every block of usable ``queries``, and keep each one's ``k`` best."""
         if k < 1:
             raise ValueError("k must be at least 1.")
-        ship_python(queries.sparkSession)
-        queries, blocks = _dealt(queries, QUERIES_PER_BLOCK, "block")
-        cells = self.shards * blocks
-        shards = self.table.withColumn("cell", F.expr(f"explode(sequence(0L + shard, {cells - 1}L, {self.shards}L))"))
-        first = f"{self.shards}L * block"
-        queries = queries.withColumn("cell", F.expr(f"explode(sequence({first}, {first} + {self.shards - 1}))"))
-
-        def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-            ids = block["vec_id"].to_numpy()
-            if len(shard) and len(block):
-                names = set(shard.column_names) - {"shard", "cell"}
-                arrays = {name: shard[name][0].values.to_numpy() for name in names}
-                rows, found, scores = search(arrays, ids, _matrix(block["embedding"]))
-            else:
-                rows, found, scores = np.zeros(0, int), ids[:0], np.zeros(0, score_type)
-            return pa.table({"query_id": ids[rows], "vec_id": found, "score": scores})
-
-        sides = [_one_task_each(side, "cell", cells).groupBy("cell") for side in (shards, queries)]
-        hits = sides[0].cogroup(sides[1]).applyInArrow(search_cell, f"query_id long, vec_id long, score {score_type}")
+        prepare_workers(queries.sparkSession)
+        size = "8 * count(*) * coalesce(max(size(embedding)), 0)"
+        queries, found = materialize_and_measure(_usable(queries), rows="count(*)", size=size)
+        blocks = 1 + max(found["rows"] // QUERIES_PER_BLOCK, found["size"] // QUERY_BLOCK_BYTES)
+        in_blocks = (queries.where(by_id_hash(queries, blocks) == block) for block in range(blocks))
+        return reduce(DataFrame.union, (self._search_block(block, k, search, score_type) for block in in_blocks))
+
+    def _search_block(self, queries: DataFrame, k: int, search: ShardSearch, score_type: str) -> DataFrame:
+        block = queries.toArrow()
+        shared = queries.sparkSession.sparkContext.broadcast((block["vec_id"].to_numpy(), _matrix(block["embedding"])))
+
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (ids, matrix), best = shared.value, (np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0, score_type))
+            for batch in batches if len(ids) else ():
+                for shard in zip(*batch.columns):
+                    arrays = {name: values.values.to_numpy() for name, values in zip(batch.column_names, shard)}
+                    rows, found, scores = map(np.concatenate, zip(best, search(arrays, ids, matrix, best)))
+                    kept = np.lexsort((found, -scores, rows))[places(np.bincount(rows)) < k]
+                    best = rows[kept], found[kept], scores[kept]
+            yield pa.record_batch({"query_id": ids[best[0]], "vec_id": best[1], "score": best[2]})
+
+        hits = self.table.drop("shard").mapInArrow(search_shards, f"query_id long, vec_id long, score {score_type}")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        try:
+            return materialize(hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        finally:
+            shared.destroy()
+
+
+def by_id_hash(vectors: DataFrame, parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+
+def by_id_range(vectors: DataFrame, parts: int) -> Column:
+    """Cuts the ids at their quantiles, so that neighbouring ones stay together and the parts are about equal."""
+    quantiles = f"array({', '.join(f'{part / parts}D' for part in range(1, parts + 1))})"
+    ends = vectors.selectExpr(f"percentile_approx(bigint(vec_id), {quantiles}, {20 * parts})").first()[0] or [0]
+    cuts = np.array(ends[:-1], np.int64)
+    return F.arrow_udf(lambda ids: pa.array(np.searchsorted(cuts, ids.to_numpy()), pa.int32()), "int")("vec_id")
 
 
 def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
@@ -91,16 +117,11 @@ def with_width(matrix: np.ndarray, width: int) -> np.ndarray:
     return np.pad(matrix[:, :width], [(0, 0), (0, max(width - matrix.shape[1], 0))])
 
 
-def _dealt(vectors: DataFrame, rows_each: int, name: str) -> tuple[DataFrame, int]:
-    """The rows with an id and a vector of finite numbers, each in a part by a hash of its id; and the parts' number.
-
-    Of different vectors under one id, the smallest in array order stands for it.
-    """
-    parts = max(1, -(-vectors.count() // rows_each))
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows with an id and a vector of finite numbers. Of several under one id, the smallest stands for it."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & finite)
-    distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return distinct.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _one_task_each(frame: DataFrame, group: str, groups: int) -> DataFrame:
