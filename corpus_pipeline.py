@@ -3,6 +3,9 @@
 Toxic documents go, one document of each group of near duplicates stays, personal data is redacted, the sources
 are mixed to their weights, and the mix is tokenized and packed. Each stage takes ``(spark, docs, sf_dir)``, and
 all but the last return the columns of ``docs``.
+
+In every stage a text of any length is read whole, and an empty table gives an empty one. Further columns pass
+through unchanged, whatever their names, until packing leaves them behind.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks, and keep ``n_chars`` true where it is known. Every row stays."""
     redacted = pii.redact_personal_data(spread(docs), pii.fit_pii_tagger(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.expr("nvl2(n_chars, coalesce(length(text), n_chars), NULL)"))
 
 
