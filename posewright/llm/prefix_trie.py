@@ -76,8 +76,9 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     levels = [level]
     while left["keys"]:
         keys = level.where("key IS NOT NULL").select("key", "tallies")
-        last = not _is_full(left["keys"], left["bytes"])
-        level, left = _grow(keys.repartitionByRange(max(1, left["keys"] // KEYS_PER_RUN), "key"), last)
+        tasks = left["keys"] // KEYS_PER_RUN
+        keys = keys.repartitionByRange(tasks, "key") if tasks > 1 else keys.repartition(1)
+        level, left = _grow(keys, last=not _is_full(left["keys"], left["bytes"]))
         levels.append(level)
 
     first, *later = (level.where("key IS NULL").drop("key", "tallies") for level in levels)
