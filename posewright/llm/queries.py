@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from itertools import cycle
 
@@ -107,16 +108,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by the site rules or, where none fits, by the words in its host."""
-    rules = [*(url_filter.site_rule(*rule) for rule in SITE_RULES), *url_filter.unwanted_host_rules()]
+    """Whether each page is allowed: by the site rules or, where none fits, by patterns over its host and its URL."""
+    sites = [url_filter.site_rule(*rule) for rule in SITE_RULES]
+    rules = [*sites, *url_filter.unwanted_host_rules(), *url_filter.unwanted_url_rules()]
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+_UNWANTED_URL = "|".join(
+    re.escape(pattern).replace(r"\*", ".*").replace(r"\^", "(^|[^a-z0-9]|$)")
+    for pattern in url_filter.UNWANTED_URL_PATTERNS
+)
+
 URL_VERDICTS_SQL = f"""
 WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, SITE_RULES))}),
 parts AS (
-    SELECT page_id,
+    SELECT page_id, translate(url, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -124,6 +131,7 @@ parts AS (
 )
 SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, CASE
     WHEN regexp_matches(p.host, '(^|[^a-z0-9])({"|".join(url_filter.UNWANTED_HOST_WORDS)})([^a-z0-9]|$)')
+        OR regexp_matches(lowered, '{_UNWANTED_URL}', 's')
     THEN 'block' ELSE 'allow' END) AS verdict
 FROM parts p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1

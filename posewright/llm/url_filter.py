@@ -31,6 +31,13 @@ UNWANTED_HOST_WORDS = (
     *("pills", "viagra", "spam"),
     *("ads", "adserver"),
 )
+# Patterns over whole URLs that mark advertising, tracking, log-in pages, shop plumbing and pirated downloads.
+UNWANTED_URL_PATTERNS = (
+    *("/ads/*^banner^", "^affiliate^*^click^", "://track.*/pixel^", "://click.*/redirect^"),
+    *("/wp-login.php^", "/wp-admin/", "/login^*^redirect_to=", "/account/*/password/"),
+    *("/cart/add^", "/checkout/*^session="),
+    *("^free^*^download^*.exe^", "^crack^*^keygen^"),
+)
 
 _TOKEN = re.compile("[a-z0-9]+")
 _HOST_AND_PATH = re.compile("://([^/?#]*)([^?#]*)")
@@ -77,6 +84,10 @@ def unwanted_host_rules() -> list[Rule]:
     return [pattern_rule(BLOCK, f"^{word}^", "host") for word in UNWANTED_HOST_WORDS]
 
 
+def unwanted_url_rules() -> list[Rule]:
+    return [pattern_rule(BLOCK, pattern) for pattern in UNWANTED_URL_PATTERNS]
+
+
 class RuleIndex:
     """Rules by their rarest token. The few rules without a whole token are candidates for every URL."""
 
@@ -111,7 +122,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) ->
     The host runs from the first ``://`` to ``/``, ``?`` or ``#`` and has A to Z lower-cased; the path follows,
     up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. ``rule`` is the longest site rule
     that fits and ``pattern`` the longest pattern rule, or null; at equal length, blocking wins. The verdict is
-    the site rule's, else the pattern rule's, else ``default``. Every row is judged in place, repeats included.
+    the site rule's, else the pattern rule's, else ``default``. Every row is judged in place, repeats included, and
+    a long URL is read whole. An empty table gives no rows.
     """
     if sum(len(rule.name) + len(rule.regex) for rule in rules) > MAX_RULE_BYTES:
         raise ValueError(f"The rules take more than {MAX_RULE_BYTES} bytes.")

@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import random
+import re
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,6 +37,28 @@ def test_the_query_matches_sql(spark, data_dir):
     assert_matches_sql(queries.url_verdicts(spark, data_dir), queries.URL_VERDICTS_SQL, data_dir, 0)
 
 
+def test_the_query_agrees_with_a_plain_loop_over_all_rules(spark, tmp_path):
+    def fits(pattern: str, text: str) -> bool:
+        wild = {"*": ".*", "^": "(^|[^a-z0-9]|$)"}
+        return bool(re.search("".join(wild.get(sign, re.escape(sign)) for sign in pattern), text.lower()))
+
+    chance, expected = random.Random(0), []
+    for page_id in range(2000):
+        host = chance.choice(["track.", "ADS.", "", "a.b-"]) + chance.choice(["example.net", "example.com", "x.org"])
+        pieces = "en de fr ads banner-1 pixel.gif Free download a.exe cart add wp-admin freedom".split()
+        path = "/" + "/".join(chance.choices(pieces, k=chance.randrange(5)))
+        sites = [rule for rule in queries.SITE_RULES if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        unwanted = [fits(f"^{word}^", host) for word in url_filter.UNWANTED_HOST_WORDS]
+        unwanted += [fits(pattern, f"http://{host}{path}") for pattern in url_filter.UNWANTED_URL_PATTERNS]
+        site = max(sites, key=lambda rule: len(rule[1] + rule[2]), default=None)
+        verdict = (site[1] + site[2], site[0]) if site else (None, BLOCK if any(unwanted) else ALLOW)
+        expected.append((f"http://{host}{path}", page_id, host.lower(), path, *verdict))
+    pq.write_table(pa.table(list(zip(*expected))[:2], ["url", "page_id"]), tmp_path / "pages.parquet")
+    found = queries.url_verdicts(spark, str(tmp_path))
+    assert bag(found) == bag(row[1:] for row in expected)
+    assert_matches_sql(found, queries.URL_VERDICTS_SQL, str(tmp_path), 0)
+
+
 def test_awkward_and_repeated_urls(spark):
     rows = [(case[0], 1, 2) for case in CASES * 2]
     pages = with_clashes(spark.createDataFrame(rows, "url string, host int, token int"))
