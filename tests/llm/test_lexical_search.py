@@ -98,7 +98,8 @@ def test_many_shards_and_item_blocks_give_the_plain_ranking(spark, monkeypatch,
 def test_awkward_documents_and_items(spark):
     items = [
         *[(1, "ONE plain, plain sentence"), (2, None), (3, ""), (4, "?!"), (5, "unheard"), (None, "text id")],
-        *[(6, "GRÖßE größe 😀 İ X nul"), (7, "a" * 30_000), (8, prose(20_000, 3)), (9, "more"), (9, "same more")],
+        *[(6, "GRÖßE größe 😀 İ X nul"), (7, "a" * 30_000), (8, prose(20_000, 3))],
+        *[(9, "more"), (9, "same more")],
     ]
     index = build_lexical_index(with_clashes(documents(spark, AWKWARD)))
     asked = with_clashes(spark.createDataFrame(items, ITEMS)).selectExpr("*", "1 AS term", "2 AS doc_id")
