@@ -14,15 +14,17 @@ from posewright.models.ensemble import HELD_BYTES
 from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
 from posewright.models.grouped_forest import grow_forests
-from posewright.models.inputs import MAX_CLASSES, MAX_KEPT_SETS, TrainingSets
+from posewright.models.inputs import MAX_CLASSES, TrainingSets
 from posewright.models.learner import Learner
 from posewright.models.svm import KernelSvm
 from posewright.operators.samples import feature_names, gather_features, labelled
 from posewright.runtime.concurrency import fit_memory, together
-from posewright.runtime.storage import materialize
+from posewright.runtime.storage import materialize, materialize_columns
 
 # The two models that are compared, in the order in which they are reported.
 LEARNERS = (KernelSvm(), RandomForest())
+# Very many groups are dealt into parts of about this load. A group's load is its rows, up to those of a full basis.
+LOAD_PER_PART, FULL_LOAD = 100_000, KernelSvm.basis_rows
 
 
 def with_settings(learners: Sequence[Learner] = LEARNERS, **settings) -> tuple[Learner, ...]:
@@ -81,11 +83,18 @@ def predict_within_groups(training: DataFrame, scored: DataFrame, learner: Learn
         forests = FittedModels((learner,), (grow_forests(training, sets, learner),), (), sets)
         return _use_once(forests, lambda models: models.predict(scored))
 
+    group = list(map(quote, by))
+    load = training.groupBy(*group).count().selectExpr(f"coalesce(sum(least(count, {FULL_LOAD})), 0)").first()[0]
+    parts = 1 + load // LOAD_PER_PART
+    sides = [side.withColumn("_part", F.pmod(F.xxhash64(*group), F.lit(parts))) for side in (training, scored)]
+    if parts > 1:
+        # Stored in this order, a part is read without the others.
+        sides = [materialize_columns(side.orderBy("_part", F.xxhash64(*map(quote, side.columns)))) for side in sides]
+
     def predict_part(part: int) -> DataFrame:
-        own = F.pmod(F.xxhash64(*map(quote, by)), F.lit(parts)) == part
-        return fit_and_release(training.where(own), [learner], by, lambda models: models.predict(scored.where(own)))
+        own_training, own_scored = (side.where(F.col("_part") == part).drop("_part") for side in sides)
+        return fit_and_release(own_training, [learner], by, lambda models: models.predict(own_scored))
 
-    parts = 1 + 2 * training.select(*map(quote, by)).distinct().count() // MAX_KEPT_SETS
     return reduce(DataFrame.union, map(predict_part, range(parts)))
 
 

@@ -33,11 +33,13 @@ def explain_features(
     """
     assigned = assign(samples, id_column, SplitDesign())
     models, valid = fit(assigned.where("split = 'train'"), [svm, forest]), assigned.where("split = 'valid'")
+
+    def drops_of(name: str) -> np.ndarray:
+        return accuracy_drops(models, name, valid, id_column, shuffles)
+
     try:
         shares = impurity_shares(models, forest.name)
-        svm_drops, forest_drops = together(
-            samples.sparkSession, lambda one: accuracy_drops(models, one.name, valid, id_column, shuffles), [svm, forest]
-        )
+        svm_drops, forest_drops = together(samples.sparkSession, drops_of, [svm.name, forest.name])
     finally:
         models.release()
     explained = {

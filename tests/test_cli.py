@@ -54,3 +54,25 @@ def test_training_with_state_fits_nothing_the_second_time(spark, tmp_path):
 def test_a_refused_input_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not exist"):
         main(["--quiet", "train", "--features", f"{tmp_path}/absent.csv", "--summary", f"{tmp_path}/summary"])
+
+
+def test_the_upkeep_commands_write_their_results(spark, tmp_path):
+    log = [
+        (n, f"gym/{n}.png", "ab"[n % 2], day(1), day(1), [pose(n % 2, {0: (n / 60, 0.5, 0, 1)})]) for n in range(60)
+    ]
+    pq.write_table(table(log, DETECTIONS), tmp_path / "log.parquet")
+    # Record 7 has the wrong label.
+    lines = (f"{n}.png,{'ab'[n % 2 and n != 7]},{100 + 50 * (n % 2)},1" for n in range(40))
+    (tmp_path / "features.csv").write_text("\n".join(["filepath,label,hip_width,torso_len", *lines]))
+
+    def run(command: str, output: str, *columns: str) -> list[tuple]:
+        main(["--quiet", *(word.replace("@", f"{tmp_path}/") for word in command.split())])
+        return tuples_of(spark.read.csv(f"{tmp_path}/{output}", header=True).selectExpr(*columns))
+
+    given = "--features @features.csv --trees 5"
+    assert run(f"review {given} --output @suspects", "suspects", "sample_id", "suggested_label") == [("7.png", "b")]
+    assert run(f"explain {given} --output @why", "why", "position", "feature")[0] == ("1", "hip_width")
+    drift = "drift --features @features.csv --detections @log.parquet --output @drift"
+    assert run(drift, "drift", "month", "drifted") == [("2025-01-01", "true")] * 2
+    retrain = "retrain --detections @log.parquet --table @table --store @store --trees 5"
+    assert run(retrain, "store-reports/run=0/history", "sample_count", "serving_model") == [("60", "SVM")]

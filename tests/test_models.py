@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from posewright.models import ensemble
+from posewright.models import ensemble, training
 from posewright.models import svm as svm_module
 from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
@@ -83,6 +83,7 @@ def test_degenerate_sets_are_fitted_beside_ordinary_ones(spark, monkeypatch, kep
     else:
         monkeypatch.setattr(shaping, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(svm_module, "COHORT_BYTES", 300)
+        monkeypatch.setattr(training, "LOAD_PER_PART", 8)
         monkeypatch.setattr(ensemble, "HELD_BYTES", 20_000)
         by_svm, by_forest = (predict_within_groups(rows, rows, one, ["site"]) for one in (KernelSvm(), RandomForest()))
         predicted = by_svm.unionByName(by_forest)
