@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from posewright.models.matrices import as_lists, as_matrix, on_grid
 from posewright.operators.scaling import Scaler
 from posewright.operators.splits import SEED
+from posewright.runtime.blas import single_threaded_blas
 from posewright.runtime.shipping import ship_python
 
 BASIS_ROWS = 512
@@ -40,6 +41,7 @@ def kernel_features(samples: DataFrame, id_column: str, basis_rows: int = BASIS_
     return scaler.for_kernel(samples).withColumn("mapped", mapped).drop("features")
 
 
+@single_threaded_blas()
 def whitening(basis: np.ndarray, gamma: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """The matrix from kernel values to mapped features, and each of those features' mean square over the basis."""
     spread, directions = np.linalg.eigh(gaussian_kernel(basis, basis, gamma))

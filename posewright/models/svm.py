@@ -11,6 +11,7 @@ number of classes decides how many waves there are, and never the size of the ba
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -29,12 +30,14 @@ from posewright.models.kernel_map import whitening
 from posewright.models.learner import TrainingSet, require_positive
 from posewright.models.machines import PLACES, Machines
 from posewright.models.matrices import as_matrix, on_grid, rows_by_key
+from posewright.runtime.blas import single_threaded_blas
 from posewright.runtime.concurrency import fit_memory, packed, room_to_fit, together
 from posewright.runtime.storage import materialize_columns
 
 CLASSES_PER_RANGE = 20
 # The most that a wave's weights and remembered steps take, and the most that the bases of a cohort of sets take.
 WAVE_BYTES = COHORT_BYTES = 256 << 20
+BASES_AT_ONCE = 4
 # Fewer rows are not worth a task in every pass, and more would make a task's cache large.
 FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 4096, 32_768
 # About the loss's mean curvature per row, from which the first steps take their length.
@@ -101,6 +104,7 @@ class KernelSvm:
         """The memory that solving a block takes outside the executors."""
         return BYTES_PER_WEIGHT * (min(shape.rows, self.basis_rows) + 1) * block.size
 
+    @single_threaded_blas()
     def fit(self, rows: DataFrame, sets: Mapping[str, TrainingSet]) -> Ensemble:
         spark = rows.sparkSession
         sets = {set_id: shape._replace(rows=min(shape.rows, self.max_fit_rows)) for set_id, shape in sets.items()}
@@ -122,11 +126,15 @@ class KernelSvm:
         limits = pa.table({"set_id": pa.array(sets, pa.string()), "reach": pa.array(reach, pa.float64())})
         likely = rows.join(F.broadcast(rows.sparkSession.createDataFrame(limits)), "set_id").where("draw < reach")
         ranked = likely.selectExpr("set_id", "x", "row_number() OVER (PARTITION BY set_id ORDER BY draw) AS rank")
-        drawn, spaces = ranked.where(F.col("rank") <= self.basis_rows).toArrow().combine_chunks(), {}
-        for set_id, members in rows_by_key(drawn["set_id"].combine_chunks(), self.basis_rows):
-            basis = np.unique(on_grid(as_matrix(drawn["x"].take(members))), axis=0)
-            spaces[set_id] = _Space(sets[set_id], basis, *whitening(basis, self.gamma_factor))
-        return spaces
+        drawn = ranked.where(F.col("rank") <= self.basis_rows).toArrow().combine_chunks()
+        members = dict(rows_by_key(drawn["set_id"].combine_chunks(), self.basis_rows))
+
+        def space_of(set_id: str) -> _Space:
+            basis = np.unique(on_grid(as_matrix(drawn["x"].take(members[set_id]))), axis=0)
+            return _Space(sets[set_id], basis, *whitening(basis, self.gamma_factor))
+
+        with ThreadPoolExecutor(BASES_AT_ONCE) as pool:
+            return dict(zip(sets, pool.map(space_of, sets)))
 
     def _fit_wave(
         self, rows: DataFrame, wave: Sequence[PairBlock], spaces: Mapping[str, _Space], assembly: Assembly

@@ -11,6 +11,7 @@ from posewright.models.ensemble import BroadcastEnsemble
 from posewright.models.forest import RandomForest
 from posewright.models.training import fit
 from posewright.plans.comparison import assign, score_fits
+from posewright.runtime import blas
 from posewright.runtime.concurrency import FIT_MEMORY_SETTING, Budget, packed, together
 from tests.builders import blobs, samples
 
@@ -71,6 +72,16 @@ def test_claims_never_exceed_the_budget_and_an_outsize_one_runs_alone():
     assert packed([3, 4, 50, 3, 6, 2], int, 10) == [[3, 4], [50], [3, 6], [2]]
 
 
+def test_matrix_threads_come_back_when_the_last_fit_has_left(monkeypatch):
+    counts = [8]
+    monkeypatch.setattr(blas, "_thread_setter", lambda: lambda count: counts.append(count) or counts[-2])
+    with blas.single_threaded_blas():
+        with blas.single_threaded_blas():
+            assert counts[-1] == 1
+        assert counts[-1] == 1
+    assert counts[-1] == 8
+
+
 def test_with_little_memory_each_fold_is_scored_and_released_before_the_next(spark, monkeypatch):
     events, fit_forest, release = [], RandomForest.fit, BroadcastEnsemble.release
     monkeypatch.setattr(RandomForest, "fit", lambda *given: events.append("fit") or fit_forest(*given))
