@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,9 @@ def merge_detections(table: StoredTable, detections: DataFrame) -> None:
     table.commit(feature_columns(changes))
 
 
-def monthly_batches(detections: DataFrame) -> list[DataFrame]:
+def monthly_batches(detections: DataFrame) -> Iterator[DataFrame]:
     """The ``batches_by_month`` with which to fill a table from a log. An empty log is one batch."""
-    return list(batches_by_month(detections).values()) or [detections]
+    yield from batches_by_month(detections).values() or [detections]
 
 
 def batches_by_month(detections: DataFrame) -> dict[date, DataFrame]:
