@@ -2,27 +2,26 @@
 
 Every rule names the whole tokens (runs of ASCII letters and digits) that a matching URL must contain, and is
 filed under the one that is rarest among the URLs. A URL's tokens fetch the rules filed under them, and only
-these run their regular expressions.
+these run their regular expressions. Judging is one projection of built-in functions: no shuffle and no Python.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import string
-from collections import Counter, defaultdict
+import zlib
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from posewright.llm.batches import text_function
-
 ALLOW, BLOCK = "allow", "block"
-# The rules are broadcast, so a list with more text than this is refused.
+# The rules go to every task, so a list with more text than this is refused.
 MAX_RULE_BYTES = 64 << 20
 # Words that mark gambling, adult, pharmacy spam and advertising hosts.
 UNWANTED_HOST_WORDS = (
@@ -39,15 +38,19 @@ UNWANTED_URL_PATTERNS = (
     *("^free^*^download^*.exe^", "^crack^*^keygen^"),
 )
 
-_TOKEN = re.compile("[a-z0-9]+")
-_HOST_AND_PATH = re.compile("://([^/?#]*)([^?#]*)")
+_TOKEN = "[a-z0-9]+"
+_HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_SEPARATOR_OR_END = r"(?:\A|[^a-z0-9]|(?!.))"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_FIELDS = ("host", "path", "rule", "pattern", "verdict")
+_FILED_RULE = "struct<precedence int, token string, name string, verdict string, part string, regex string>"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``regex`` is searched in one ``part`` of a URL, and can only match if the URL has all ``tokens``."""
+    """``regex`` is searched in one ``part`` of a URL, and can only match if the URL has all ``tokens``.
+
+    It is in Java's syntax, and its dot matches line breaks too.
+    """
 
     name: str
     verdict: str
@@ -59,10 +62,6 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {self.verdict}.")
 
-    @cached_property
-    def search(self):
-        return re.compile(self.regex, re.DOTALL).search
-
 
 def site_rule(verdict: str, host: str, path: str = "/") -> Rule:
     """Fits ``host`` and all its subdomains, where the URL's path starts with ``path``."""
@@ -74,7 +73,7 @@ def site_rule(verdict: str, host: str, path: str = "/") -> Rule:
 def pattern_rule(verdict: str, pattern: str, part: Literal["host", "url"] = "url") -> Rule:
     """Fits anywhere in ``part``, in any ASCII case. ``*`` is any text; ``^`` is a separator or either end."""
     lowered = pattern.translate(_LOWER)
-    first, *others = (r"(?:\A|[^a-z0-9]|\Z)".join(map(re.escape, piece.split("^"))) for piece in lowered.split("*"))
+    first, *others = (_SEPARATOR_OR_END.join(map(re.escape, piece.split("^"))) for piece in lowered.split("*"))
     # Each piece takes its first fit and keeps it, so a pattern with many wildcards cannot take exponential time.
     regex = "".join([r"\A", *(f"(?>.*?{piece})" for piece in (first, *others))]) if others else first
     return Rule(pattern, verdict, part, regex, _whole_tokens(lowered))
@@ -89,31 +88,37 @@ def unwanted_url_rules() -> list[Rule]:
 
 
 class RuleIndex:
-    """Rules by their rarest token. The few rules without a whole token are candidates for every URL."""
+    """Rules by their rarest token. The few rules without a whole token are candidates for every URL.
 
-    def __init__(self, rules: Sequence[Rule], frequencies: Mapping[str, int], default: str = ALLOW):
-        self._default, self._filed = default, defaultdict(list)
+    Spark searches a map key by key, so the rules lie in an array instead, at the hash of their token.
+    """
+
+    def __init__(self, rules: Sequence[Rule], frequencies: Mapping[str, int]):
         sharers = Counter(token for rule in rules for token in set(rule.tokens))
-        for rule in rules:
+        slots = [[] for _ in range(2 * len(rules) + 1)]
+        for precedence, rule in enumerate(sorted(rules, key=_precedence)):
             rarest = min(rule.tokens, key=lambda token: (frequencies.get(token, 0), sharers[token]), default="")
-            self._filed[rarest].append(rule)
+            filed = {"name": rule.name, "verdict": rule.verdict, "part": rule.part, "regex": f"(?s){rule.regex}"}
+            slots[zlib.crc32(rarest.encode()) % len(slots)].append({"precedence": precedence, "token": rarest, **filed})
+        self._slots, self._size = F.from_json(F.lit(json.dumps(slots)), f"array<array<{_FILED_RULE}>>"), len(slots)
+
+    def candidates(self, lowered_url: Column) -> Column:
+        """The rules that are filed under one of the URL's tokens."""
+
+        def filed_under(token: Column) -> Column:
+            slot = F.get(self._slots, (F.crc32(token) % self._size).cast("int"))
+            return F.filter(slot, lambda rule: rule["token"] == token)
 
-    def candidates(self, lowered_url: str) -> list[Rule]:
-        return [rule for token in {"", *_TOKEN.findall(lowered_url)} for rule in self._filed.get(token, ())]
+        return F.flatten(F.transform(F.array_append(_tokens(lowered_url), ""), filed_under))
 
-    def judge(self, url: str) -> tuple[str, str, str | None, str | None, str]:
-        found, lowered = _HOST_AND_PATH.search(url), url.translate(_LOWER)
-        host, path = (found[1].translate(_LOWER), found[2]) if found else ("", "")
-        parts = {"site": host + path, "host": host, "url": lowered}
-        fitting = [rule for rule in self.candidates(lowered) if rule.search(parts[rule.part])]
-        fitting.sort(key=lambda rule: (rule.part != "site", -len(rule.name), rule.verdict != BLOCK, rule.name))
-        site = next((rule.name for rule in fitting if rule.part == "site"), None)
-        pattern = next((rule.name for rule in fitting if rule.part != "site"), None)
-        return host, path, site, pattern, fitting[0].verdict if fitting else self._default
+    def fitting(self, lowered_url: Column, host: Column, path: Column) -> Column:
+        """The candidates whose regular expressions match, the deciding one first."""
 
-    def __call__(self, urls: pa.Array) -> pa.Array:
-        judged = [self.judge(url or "") for url in urls.to_pylist()]
-        return pa.array(judged, pa.struct([(name, pa.string()) for name in _FIELDS]))
+        def fits(rule: Column) -> Column:
+            searched = F.when(rule["part"] == "site", F.concat(host, path)).when(rule["part"] == "host", host)
+            return F.regexp_like(searched.otherwise(lowered_url), rule["regex"])
+
+        return F.sort_array(F.filter(self.candidates(lowered_url), fits))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
@@ -127,21 +132,43 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) ->
     """
     if sum(len(rule.name) + len(rule.regex) for rule in rules) > MAX_RULE_BYTES:
         raise ValueError(f"The rules take more than {MAX_RULE_BYTES} bytes.")
-    index = RuleIndex(rules, token_frequencies(pages, rules), default)
-    judge = text_function(pages.sparkSession, index, ", ".join(f"{name} string" for name in _FIELDS))
-    judgement = judge("url")
-    return pages.withColumns({name: judgement[name] for name in _FIELDS})
+    index, url = RuleIndex(rules, token_frequencies(pages, rules)), F.coalesce("url", F.lit(""))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    parsed = pages.withColumns({"host": _lowered(host), "path": path})
+    # For one step, "rule" holds all the fitting rules, so that they are found once for the three results.
+    matched = parsed.withColumn("rule", index.fitting(_lowered(url), F.col("host"), F.col("path")))
+    return matched.withColumns(
+        {
+            "rule": F.get(F.filter("rule", lambda rule: rule["part"] == "site"), 0)["name"],
+            "pattern": F.get(F.filter("rule", lambda rule: rule["part"] != "site"), 0)["name"],
+            "verdict": F.coalesce(F.get("rule", 0)["verdict"], F.lit(default)),
+        }
+    )
 
 
 def token_frequencies(pages: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
     """In how many of all URLs each of the rules' tokens occurs. Other tokens are dropped before the shuffle."""
     wanted = pa.table({"token": pa.array(sorted({token for rule in rules for token in rule.tokens}), pa.string())})
-    in_url = F.array_distinct(F.regexp_extract_all(F.lower("url"), F.lit(_TOKEN.pattern), 0))
-    tokens = pages.select(F.explode(in_url).alias("token"))
+    tokens = pages.select(F.explode(_tokens(_lowered(F.col("url")))).alias("token"))
     known = tokens.join(F.broadcast(pages.sparkSession.createDataFrame(wanted)), "token", "left_semi")
     return dict(known.groupBy("token").count().collect())
 
 
+def _precedence(rule: Rule) -> tuple:
+    """Site rules come before patterns, longer rules before shorter ones, and blocking before allowing."""
+    return rule.part != "site", -len(rule.name), rule.verdict != BLOCK, rule.name
+
+
+def _lowered(text: Column) -> Column:
+    """With only A to Z lower-cased. ``lower`` is much faster, but does just that only to ASCII texts."""
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_letter)
+
+
+def _tokens(lowered_url: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(lowered_url, F.lit(_TOKEN), 0))
+
+
 def _whole_tokens(pattern: str) -> tuple[str, ...]:
     """The tokens with a separator on both sides. One at a wildcard or an end may be part of a longer one."""
     return tuple(re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", pattern))

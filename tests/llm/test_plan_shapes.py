@@ -37,7 +37,7 @@ def test_texts_are_read_once_and_judged_where_they_lie(spark, tiny_dir, plan_of,
 def test_urls_are_judged_once_without_reading_the_pages(spark, tiny_dir, plan_of):
     plan = plan_of(queries.url_verdicts(spark, tiny_dir))
     assert re.findall("ReadSchema: struct<(.*)>", plan) == ["page_id:bigint,url:string"]
-    assert plan.count("in_batches(") == 1 and "Exchange" not in plan
+    assert plan.count("regexp_extract_all(") == 1 and not re.search("Exchange|Python|Arrow|Join|from_json", plan)
 
 
 def test_few_decisions_reach_the_documents_without_moving_their_texts(spark, tiny_dir, plan_of):

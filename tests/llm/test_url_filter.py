@@ -6,8 +6,7 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from posewright.llm import queries, url_filter
 from posewright.llm.url_filter import ALLOW, BLOCK, RuleIndex, pattern_rule, site_rule
@@ -68,23 +67,41 @@ def test_awkward_and_repeated_urls(spark):
     assert {row.verdict for row in url_filter.judge_urls(pages, [], BLOCK).collect()} == {BLOCK}
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.lists(st.text("abA./*^", max_size=6), max_size=6), st.text("abA./?", max_size=10))
-def test_the_index_misses_no_rule_that_fits(patterns, rest):
-    rules, url = [pattern_rule(BLOCK, pattern) for pattern in patterns], f"a://{rest}".lower()
-    assert {rule for rule in rules if rule.search(url)} <= set(RuleIndex(rules, {"a": 5}).candidates(url))
+def candidate_names(spark, index: RuleIndex, urls: list[str]) -> dict[str, list[str]]:
+    pages = spark.createDataFrame(pa.table({"url": urls}))
+    return dict(pages.select("url", index.candidates(F.col("url"))["name"]).collect())
+
+
+def judgement(spark, rules, url: str) -> tuple:
+    return url_filter.judge_urls(spark.createDataFrame(pa.table({"url": [url]})), rules).first()[3:]
+
+
+def test_the_index_misses_no_rule_that_fits(spark):
+    chance = random.Random(1)
+    rules = [pattern_rule(BLOCK, "".join(chance.choices("abA./*^", k=chance.randrange(7)))) for _ in range(1000)]
+    urls = ["a://" + "".join(chance.choices("ab./?", k=chance.randrange(11))) for _ in range(400)]
+    searches = {rule.name: re.compile(rule.regex, re.DOTALL).search for rule in rules}
+    for url, names in candidate_names(spark, RuleIndex(rules, {"a": 5}), urls).items():
+        assert {name for name, search in searches.items() if search(url)} <= set(names)
 
 
 def test_rules_are_filed_under_the_token_that_is_rarest_among_the_urls(spark):
     rules = [site_rule(BLOCK, f"shop{n}.example.com") for n in range(2000)] + [pattern_rule(BLOCK, "^com/*/banner/")]
     pages = spark.createDataFrame([(f"http://shop{n}.example.com/",) for n in range(50)], "url string")
-    index = RuleIndex(rules, url_filter.token_frequencies(pages, rules))
-    assert [rule.name for rule in index.candidates("http://shop7.example.com/")] == ["shop7.example.com/"]
-    assert index.judge("http://a.com/img/BANNER/1")[3:] == ("^com/*/banner/", BLOCK)
+    index, url = RuleIndex(rules, url_filter.token_frequencies(pages, rules)), "http://shop7.example.com/"
+    assert candidate_names(spark, index, [url]) == {url: ["shop7.example.com/"]}
+    assert judgement(spark, rules, "http://a.com/img/BANNER/1") == (None, "^com/*/banner/", BLOCK)
 
 
-def test_blocking_wins_a_tie_and_wildcards_stay_fast():
+def test_blocking_wins_a_tie_and_wildcards_stay_fast(spark):
     rules = [site_rule(ALLOW, "a.org"), site_rule(BLOCK, "a.org"), pattern_rule(BLOCK, "a*a*a*a*a*a*a*b")]
-    assert RuleIndex(rules, {}).judge("http://a.org/" + "a" * 5000)[2:] == ("a.org/", None, BLOCK)
+    assert judgement(spark, rules, "http://a.org/" + "a" * 5000) == ("a.org/", None, BLOCK)
     with pytest.raises(ValueError, match="verdict"):
         site_rule("maybe", "a.org")
+
+
+def test_signs_in_a_rule_stand_for_themselves(spark):
+    path = "/a+b (c)[d]{2}$|\\Q'\"&~\n\tÉ😀/"
+    rules = [site_rule(ALLOW, "a.org", path), pattern_rule(BLOCK, path)]
+    assert judgement(spark, rules, f"http://a.org{path}x") == (f"a.org{path}", path, ALLOW)
+    assert judgement(spark, rules, f"http://a.org{path.replace('É', 'é')}x") == (None, None, ALLOW)
