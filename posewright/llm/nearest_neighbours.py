@@ -20,6 +20,8 @@ _FIELDS = "ids array<long>, id_offsets array<long>, vectors array<{}>, layer_siz
 NODES_PER_WAVE = 256
 QUERIES_PER_STEP = 256
 NODES_PER_EXPANSION = 4
+# The vectors gathered for this many queries stay in the processor's cache until they are multiplied.
+QUERIES_PER_GATHER = 16
 NO_NODE = -1
 
 
@@ -109,6 +111,25 @@ def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray
     return np.take_along_axis(nodes, order, 1), np.take_along_axis(scores, order, 1)
 
 
+def _beam_keys(nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """One integer per place, so that a plain sort merges beams: falling score, node, and 1 while it is unexpanded."""
+    falling = _in_float_order((-scores).view(np.int32))
+    return falling.astype(np.int64) << 32 | ((nodes + 1) << 1 | (nodes != NO_NODE))
+
+
+def _nodes_of(keys: np.ndarray) -> np.ndarray:
+    return (keys.astype(np.int32) >> 1) - 1
+
+
+def _scores_of(keys: np.ndarray) -> np.ndarray:
+    return -_in_float_order((keys >> 32).astype(np.int32)).view(np.float32)
+
+
+def _in_float_order(bits: np.ndarray) -> np.ndarray:
+    """From the bits of single-precision numbers to integers in the same order, and back."""
+    return bits ^ (bits >> 31 & 0x7FFFFFFF)
+
+
 class _Graph:
     """A view of one shard's flat links as a matrix per layer, with the steps of HNSW for many nodes at once."""
 
@@ -142,43 +163,57 @@ class _Graph:
 
     def _walk(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int):
         """Best-first search of one layer: each query expands its best unexpanded nodes until none is left."""
-        everyone = np.arange(len(queries))
-        nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-        nodes[:, 0] = entries
-        scores = self._scores(queries, nodes)
-        waiting = nodes != NO_NODE
+        beams = np.full((len(queries), beam), NO_NODE, np.int32)
+        beams[:, 0] = entries
+        beams = _beam_keys(beams, self._scores(queries, beams))
+        rows, held = np.arange(len(queries)), beams.copy()
         # NO_NODE leads to the spare last column of the row before.
         seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[everyone, entries] = seen[:, NO_NODE] = True
-        while len(rows := everyone[waiting.any(axis=1)]):
-            held, pending, offsets = nodes[rows], waiting[rows], seen.shape[1] * rows[:, None]
-            place, reached = everyone[: len(rows)], []
+        seen[rows, entries] = seen[:, NO_NODE] = True
+        while len(rows):
+            place, waiting, reached = np.arange(len(rows)), (held & 1).astype(bool), []
             for _ in range(min(NODES_PER_EXPANSION, beam)):
-                first = pending.argmax(axis=1)
-                pending[place, first] = False
-                linked = layer[held[place, first]]
-                reached.append(np.where(seen.take(offsets + linked), NO_NODE, linked))
-                seen.put(offsets + linked, True)
-            # Sorting gathers the places without a new node in front, where most can be cut off.
-            linked = np.sort(np.hstack(reached))
-            linked = linked[:, (linked == NO_NODE).sum(axis=1).min() :]
-            merged = np.hstack([scores[rows], self._scores(queries[rows], linked)])
-            best = np.argsort(-merged)[:, :beam] + merged.shape[1] * place[:, None]
-            scores[rows] = merged.take(best)
-            nodes[rows] = np.hstack([held, linked]).take(best)
-            waiting[rows] = np.hstack([pending, linked != NO_NODE]).take(best)
-        return nodes, scores
+                first = place, waiting.argmax(axis=1)
+                waiting[first] = False
+                held[first] &= ~1
+                linked = layer.take(_nodes_of(held[first]), axis=0)
+                cells = seen.shape[1] * rows[:, None] + linked
+                # All bits of NO_NODE are set, so this replaces the nodes seen before without a branch.
+                reached.append(linked | -seen.take(cells).view(np.int8))
+                seen.ravel()[cells] = True
+            # Sorting gathers the places without a new node at one end, where most can be cut off.
+            linked = np.sort(np.hstack(reached))[:, ::-1]
+            linked = np.ascontiguousarray(linked[:, : np.count_nonzero(linked.max(axis=0) != NO_NODE)])
+            held = np.sort(np.hstack([held, _beam_keys(linked, self._scores(queries[rows], linked))]))[:, :beam]
+            going = (np.bitwise_or.reduce(held, axis=1) & 1).astype(bool)
+            beams[rows[~going]] = held[~going]
+            rows, held = rows[going], held[going]
+        return _nodes_of(beams), _scores_of(beams)
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return np.where(nodes != NO_NODE, (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0], -np.inf)
+        """Each query's products with its row of ``nodes``. The empty places of a row must be its last."""
+        empty = nodes == NO_NODE
+        counts = nodes.shape[1] - np.count_nonzero(empty, axis=1)
+        # Rows of about equal length are gathered together, so few empty places are multiplied.
+        order = np.argsort(-counts)
+        columns, nodes, products = queries[order, :, None], nodes[order], np.zeros((*nodes.shape, 1), np.float32)
+        for start in range(0, len(nodes), QUERIES_PER_GATHER):
+            rows, filled = slice(start, start + QUERIES_PER_GATHER), slice(counts[order[start]])
+            np.matmul(self.vectors.take(nodes[rows, filled], axis=0), columns[rows], out=products[rows, filled])
+        return np.where(empty, -np.inf, products[np.argsort(order), :, 0])
 
     def _diverse(self, nodes: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
         """``count`` of each row's sorted candidates: first those to which no chosen one is nearer, then the rest."""
-        vectors = self.vectors.take(nodes, axis=0)
-        covers = vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]
+        covers = np.empty((nodes.shape[1], *nodes.shape), bool)
+        for start in range(0, len(nodes), QUERIES_PER_GATHER):
+            rows = slice(start, start + QUERIES_PER_GATHER)
+            vectors = self.vectors.take(nodes[rows], axis=0)
+            np.greater(vectors @ vectors.mT.copy(), scores[rows, None, :], out=covers[:, rows].swapaxes(0, 1))
+        covers &= ~np.tri(nodes.shape[1], dtype=bool)[:, None, :]
         passed_over = nodes == NO_NODE
-        for place in range(nodes.shape[1] - 1):
-            passed_over[:, place + 1 :] |= covers[:, place, place + 1 :] & ~passed_over[:, place, None]
+        for place, covered in enumerate(covers):
+            covered[passed_over[:, place]] = False
+            passed_over |= covered
         return np.take_along_axis(nodes, np.argsort(passed_over, kind="stable")[:, :count], 1)
 
     def _link_back(self, layer: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
