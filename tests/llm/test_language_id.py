@@ -28,6 +28,33 @@ def test_held_out_documents_are_identified(spark, data_dir):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) >= 0.98
 
 
+def plain_probabilities(model, text: str) -> np.ndarray:
+    """Window by window, filter by filter and position by position."""
+    weights, utf8, total = model.weights, text.encode(), 0
+    overlap = max(language_id.WIDTHS) - 1
+    widths = np.repeat(language_id.WIDTHS, len(weights["filter_bias"]) // len(language_id.WIDTHS))
+    for start in range(0, max(len(utf8) - overlap, 1), language_id.STRIDE):
+        window = utf8[start : start + language_id.WINDOW]
+        embedded = weights["embedding"][list(window.ljust(language_id.WINDOW, b"\xff"))].astype(float)
+        peaks = []
+        for width, taps in zip(widths, weights["filters"].T):
+            patches = (embedded[at : at + width].ravel() for at in range(language_id.STRIDE))
+            peaks.append(max(patch @ taps[: len(patch)] for patch in patches))
+        odds = np.exp(np.maximum(peaks + weights["filter_bias"], 0) @ weights["output"] + weights["output_bias"])
+        total += len(window) * odds / odds.sum()
+    return total / total.sum()
+
+
+def test_batched_windows_agree_with_plain_loops(spark, model):
+    around_window_ends = [prose(100, size)[:size] for size in (1, 5, 124, 125, 128, 129, 252, 253)]
+    mixed = [f"{prose(7 * n, n)} {prose(40 - 7 * n, n, SYLLABLES['bb'])}" for n in range(6)]
+    texts = around_window_ends + mixed
+    found = sorted(language_id.identify_languages(documents(spark, list(enumerate(texts))), model).collect())
+    for row, text in zip(found, texts, strict=True):
+        expected = plain_probabilities(model, text)
+        assert row[1:] == (model.languages[expected.argmax()], pytest.approx(expected.max(), abs=1e-5))
+
+
 def test_the_whole_text_counts(spark, model):
     text = prose(400, 1, SYLLABLES["aa"]) + " " + prose(1200, 2, SYLLABLES["bb"])
     (row,) = language_id.identify_languages(documents(spark, [(1, text)]), model).collect()
