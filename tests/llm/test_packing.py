@@ -48,6 +48,24 @@ def test_a_plan_uses_every_piece_once_and_wastes_no_sequence(histogram):
     assert sum(pattern.repeats for pattern in patterns if pattern.gap >= 20) <= 1
 
 
+def fewest_sequences(lengths: list[int], capacity: int, gaps: tuple[int, ...] = ()) -> int:
+    """By trying each piece in each sequence."""
+    if not lengths:
+        return len(gaps)
+    first, *others = lengths
+    ways = {(*gaps[:place], gap - first, *gaps[place + 1 :]) for place, gap in enumerate((*gaps, capacity))}
+    return min(fewest_sequences(others, capacity, way) for way in ways if min(way) >= 0)
+
+
+def test_small_plans_are_nearly_always_the_exhaustive_optimum():
+    random, excess = np.random.default_rng(0), Counter()
+    for longest in (10, 14, 20) * 100:
+        lengths = sorted(random.integers(3, longest + 1, 8).tolist(), reverse=True)
+        planned = sum(pattern.repeats for pattern in plan_sequences(Counter(lengths), 20))
+        excess[planned - fewest_sequences(lengths, 20)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 0.97 * excess.total()
+
+
 def test_exact_complements_beat_plain_best_fit():
     # Best fit alone pairs the two 4s, and then needs three sequences.
     assert plan_sequences({4: 2, 3: 4}, 10) == [(0, (4, 3, 3), 2)]
