@@ -6,6 +6,7 @@ into slots; every piece then finds its slot from its rank among the pieces of it
 
 from __future__ import annotations
 
+import os
 import string
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
@@ -41,13 +42,16 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``: little-endian unsigned 32-bit
     integers as one binary. A null or empty text is one piece that holds ``end_id``; repeated rows give
-    repeated pieces. Special tokens are never added, but their strings in a text are recognised.
+    repeated pieces. Special tokens are never added, but their strings in a text are recognised. Other columns are
+    ignored, whatever their names, and an empty table gives no pieces.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every core has a task already, and each thread of the tokenizer would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encode = _encoder(definition.value)
         for batch in batches:
             for rows in bounded_slices(batch["text"]):
