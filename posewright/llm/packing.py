@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from itertools import chain, compress, groupby
 
@@ -29,6 +29,8 @@ TOKEN_ID = np.dtype("<u4")
 # The pieces of one length are ranked in buckets of about this many tokens, and never in fewer buckets than this.
 TOKENS_PER_BUCKET = 1 << 19
 LEAST_BUCKETS = 32
+# Only repeated rows fill a bucket to this many times its share. Such a bucket is split.
+CROWDED = 4
 WORDS_PER_TEXT = 64
 
 # A rare word that is a single token in the common vocabularies.
@@ -65,22 +67,19 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pieces`` with the ``sequence_id`` (from 0) and gapless ``offset`` of each; these two replace namesakes.
 
     Needs ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``; other columns are carried along. Every
-    row is placed, repeats included. Pieces of equal length are placed by a hash of their ids, so the result
-    does not depend on row order or partitioning. An empty table gives no sequences.
+    row is placed, repeats included. Pieces of equal length are placed by a hash of all their columns, so the
+    result does not depend on row order or partitioning. Neither many rows under one ``doc_id``, null included, nor
+    many repeats of one row gather in a task. An empty table gives no sequences.
     """
-    pieces = materialize_columns(pieces.drop("sequence_id", "offset"), compression="zstd")
+    stored = "length", "struct(*) AS row", "xxhash64(*) AS hash", "monotonically_increasing_id() AS place"
+    pieces = materialize_columns(pieces.drop("sequence_id", "offset").selectExpr(*stored), compression="zstd")
     histogram = dict(pieces.groupBy(F.coalesce("length", F.lit(0))).count().take(capacity + 1))
     find_slot = _slot_finder(pieces, plan_sequences(histogram, capacity))
 
-    buckets = [max(LEAST_BUCKETS, histogram.get(n, 0) * n // TOKENS_PER_BUCKET) for n in range(capacity + 1)]
-    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.expr(f"array({', '.join(map(str, buckets))})[int(length)]"))
-    keyed = pieces.select("length", bucket.alias("bucket"), F.struct("*").alias("row"))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
-    firsts = keyed.groupBy("length", "bucket").count().select("length", "bucket", earlier.alias("first_rank"))
-    keyed = Lookup.of(firsts, ["length", "bucket"]).attach(keyed)
-
-    in_bucket = Window.partitionBy("length", "bucket").orderBy("row.doc_id", "row.piece", F.xxhash64("row"))
-    ranked = keyed.select("row", (F.col("first_rank") + F.row_number().over(in_bucket) - 1).alias("rank"))
+    keyed, buckets = _in_buckets(pieces, histogram, capacity)
+    in_bucket = Window.partitionBy(*buckets.keys).orderBy("hash", "row.doc_id", "row.piece")
+    rank = F.col("first_rank") + F.row_number().over(in_bucket) - 1
+    ranked = buckets.attach(keyed).select("row", rank.alias("rank"))
     return ranked.select("row", find_slot("row.length", "rank").alias("slot")).select("row.*", "slot.*")
 
 
@@ -151,6 +150,32 @@ def _pieces(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> pa
     )
 
 
+def _in_buckets(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> tuple[DataFrame, Lookup]:
+    """The pieces with the keys of buckets of bounded size, and each bucket's ``first_rank`` within its length.
+
+    A crowded bucket is split by row, and each row's repeats by where they are stored. Repeats can stand in for
+    each other, so it does not matter which of them gets which of their ranks.
+    """
+    counts = [max(LEAST_BUCKETS, histogram.get(n, 0) * n // TOKENS_PER_BUCKET) for n in range(capacity + 1)]
+    keyed = pieces.selectExpr("*", f"pmod(hash, array({', '.join(map(str, counts))})[int(length)]) AS bucket")
+    buckets = _first_ranks(keyed, "bucket")
+    if buckets.totals["most_tokens"] <= CROWDED * TOKENS_PER_BUCKET:
+        return keyed, buckets
+
+    shares = f"ceil(count * length / {TOKENS_PER_BUCKET}) AS shares"
+    crowded = buckets.table.selectExpr(*buckets.keys, "count", shares).where(F.col("shares") > CROWDED)
+    keyed = Lookup.of(crowded, buckets.keys, "count").attach(keyed, "place", "left")
+    split = "nvl2(shares, hash, 0) AS repeated", "nvl(pmod(xxhash64(place), shares), 0) AS share"
+    keyed = keyed.selectExpr("* EXCEPT (count, shares)", *split)
+    return keyed, _first_ranks(keyed, "bucket", "repeated", "share")
+
+
+def _first_ranks(keyed: DataFrame, *bucket: str) -> Lookup:
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy(*bucket)) - F.col("count")
+    firsts = keyed.groupBy("length", *bucket).count().withColumn("first_rank", earlier)
+    return Lookup.of(firsts, ["length", *bucket], most_tokens="coalesce(max(count * length), 0)")
+
+
 def _slot_finder(pieces: DataFrame, patterns: Sequence[Pattern]) -> Callable[[str, str], Column]:
     """A column function from a piece's length and its rank within that length to its place in the plan."""
     runs, sequence = [], 0

@@ -14,6 +14,7 @@ from posewright.llm import packing, queries
 from posewright.llm.batches import Ragged
 from posewright.llm.packing_plan import SumIndex, plan_sequences
 from posewright.llm.vocabulary import WordMemo, read_tokenizer
+from posewright.runtime import shaping
 from tests.llm.corpus import AWKWARD, bag, documents, table, with_clashes
 
 LIBRARY = Tokenizer.from_str(read_tokenizer(queries.PACKING_TOKENIZER))
@@ -107,6 +108,24 @@ def test_places_do_not_depend_on_partitioning(spark):
     assert bag(packing.pack_pieces(pieces, 50)) == bag(packing.pack_pieces(pieces.repartition(3), 50))
 
 
+@pytest.mark.parametrize("content", ["0", "id"], ids=["repeats of one row", "rows without an id"])
+def test_a_third_of_all_pieces_under_one_id_is_shared_among_tasks(spark, monkeypatch, content):
+    monkeypatch.setattr(packing, "TOKENS_PER_BUCKET", 140)
+    lookups, first_ranks = [], packing._first_ranks
+    monkeypatch.setattr(packing, "_first_ranks", lambda *given: lookups.append(first_ranks(*given)) or lookups[-1])
+    pieces = spark.range(3000).selectExpr(
+        *("if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "if(id % 3 = 0, 7, 1 + id % 50) AS length"),
+        f"if(id % 3 = 0, {content}, id) AS ids",
+    )
+    placed = packing.pack_pieces(pieces, 50).collect()
+    assert lookups[-1].totals["most_tokens"] <= packing.CROWDED * 140
+    assert bag(row[:4] for row in placed) == bag(pieces) and checked_sequences(placed, 50)
+
+    monkeypatch.setattr(shaping, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(shaping, "ROWS_PER_SALT", 100)
+    assert bag(packing.pack_pieces(pieces.repartition(3), 50)) == bag(placed)
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert packing.pack_pieces(queries.checksummed_pieces(documents(spark, [])), 2048).collect() == []
 
