@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from posewright.llm.workers import turn_to
 from posewright.runtime.shipping import ship_python
 
 # A batch holds about this much text, or one longer text.
@@ -130,10 +132,11 @@ def text_function(
 ) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to bounded batches. ``compute``, with its model, is broadcast."""
     prepare_workers(spark)
-    shared = spark.sparkContext.broadcast(compute)
+    shared, work = spark.sparkContext.broadcast(compute), uuid.uuid4().hex
 
     @F.arrow_udf(returns)
     def in_batches(texts: pa.Array) -> pa.Array:
+        turn_to(work)
         return pa.concat_arrays([shared.value(texts[rows]) for rows in bounded_slices(texts)])
 
     return in_batches

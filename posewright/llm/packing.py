@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, compress, groupby
 
 import numpy as np
@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from posewright.llm.batches import Ragged, bounded_slices, places, prepare_workers, struct_of
 from posewright.llm.packing_plan import Pattern, plan_sequences
 from posewright.llm.vocabulary import WordMemo, read_tokenizer
+from posewright.llm.workers import turn_to
 from posewright.runtime.shaping import Lookup
 from posewright.runtime.shipping import ship_python
 from posewright.runtime.storage import materialize_columns
@@ -54,7 +55,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Every core has a task already, and each thread of the tokenizer would keep memory of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = _encoder(definition.value)
+        encode = turn_to(definition.value, partial(_encoder, definition.value))
         for batch in batches:
             for rows in bounded_slices(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], encode(Ragged.of_bytes(batch["text"][rows])), capacity, end_id)
@@ -98,7 +99,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[Ragged], Ragged]:
     """Encodes word by word through a memo, or whole texts if the tokenizer looks across words."""
     tokenizer = Tokenizer.from_str(definition)
