@@ -11,8 +11,10 @@ import pyarrow as pa
 from posewright.cli import main
 from posewright.models import svm as svm_module
 from posewright.models.forest import RandomForest
-from posewright.models.hinge import ROUNDING, KernelRows, Trial
+from posewright.models.hinge import ROUNDING, KernelRows, Trial, hinge_sums_of
+from posewright.models.kernel_map import squared_distances
 from posewright.models.learner import TrainingSet
+from posewright.models.machines import kernel_values
 from posewright.models.matrices import as_lists, on_grid
 from posewright.models.svm import KernelSvm
 from posewright.models.training import fit
@@ -49,6 +51,18 @@ def test_a_pass_returns_one_gradient_per_pair_however_many_tasks_it_has(spark):
         assert np.allclose(sums[:-1], -(sides * slopes) @ kernel, atol=0.02)
 
 
+def test_kernel_values_are_cached_in_small_arrays_and_summed_exactly(spark):
+    x, y = blobs(1500, width=2)
+    x, weights = on_grid(x / 4), on_grid(np.random.default_rng(0).normal(size=(3, 1024)) / 8, 15)
+    rows = spark.createDataFrame(pa.table({"set_id": ["s"] * 1500, "label_id": y, "x": as_lists(x)}))
+    trial = Trial("s", np.array([(0, 1), (0, 2), (1, 2)]), weights)
+    with closing(KernelRows(rows.coalesce(1), {"other": x[:5], "s": x[:1023]}, 1.0)) as kernel_rows:
+        (sums,) = kernel_rows.hinge_sums([trial])
+        sizes = [len(slab.getAs("slab")) for slab in kernel_rows._slabs.collect()]
+    assert sum(sizes) == 1500 * 1023 * 2 and max(sizes) < 512 << 10
+    assert np.array_equal(sums, hinge_sums_of(kernel_values(squared_distances(x, x[:1023]), 1.0), y, trial))
+
+
 def test_pairs_solved_in_several_waves_have_the_exact_margins(spark, monkeypatch):
     monkeypatch.setattr(svm_module, "CLASSES_PER_RANGE", 3)
     monkeypatch.setattr(svm_module, "WAVE_BYTES", 450_000)
