@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 
-from posewright.models import ensemble, tree_growth
+from posewright.models import ensemble, forest, tree_growth
 from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
 from posewright.models.learner import TrainingSet
@@ -51,6 +51,18 @@ def test_a_larger_cluster_grows_more_groves_at_once():
     assert max(map(len, RandomForest().tree_numbers(shape._replace(classes=500), 2))) <= 3
 
 
+def test_only_a_bushy_forest_is_kept_off_the_coordinating_machine(spark, monkeypatch):
+    monkeypatch.setattr(forest, "MOST_GROVE_BYTES", 1 << 20)
+    monkeypatch.setattr(forest, "MOST_BUSHY_BYTES", 1 << 20)
+    (x, y), learner = blobs(600), RandomForest(trees=25, groves=2)
+    assert isinstance(fit(samples(spark, x, y), [learner]).models[0], ensemble.BroadcastEnsemble)
+    monkeypatch.delattr(forest, "RandomForestClassifier")
+    noise = samples(spark, x, np.random.default_rng(0).integers(10, size=600))
+    models = fit(noise, [learner])
+    assert models.models[0].total(lambda trees: np.array([trees.count], float)).tolist() == [25]
+    assert models.predict(noise).where("predicted = label").count() >= 590
+
+
 def test_a_grown_stump_takes_the_split_with_the_least_impurity():
     random = np.random.default_rng(3)
     x, y = random.integers(8, size=(200, 1)).astype(float), random.integers(3, size=200)
