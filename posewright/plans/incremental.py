@@ -62,7 +62,7 @@ def update_extraction(
         run, pending = 1, candidates.selectExpr("filepath")
 
     images_per_step = images_per_step or IMAGES_PER_CORE_AND_STEP * files.sparkSession.sparkContext.defaultParallelism
-    ranges = _path_ranges(pending, max(2, -(-pending.count() // images_per_step)))
+    ranges = _path_ranges(pending, images_per_step)
     for done, in_range in enumerate(ranges, 1):
         answers = poses.where(in_range) if isinstance(poses, DataFrame) else poses
         examined = image_outcomes(candidates.where(in_range), answers)
@@ -109,12 +109,17 @@ def _tombstones(stored: DataFrame, paths: DataFrame, run: int) -> DataFrame:
     return stored.where("false").unionByName(marks, allowMissingColumns=True)
 
 
-def _path_ranges(paths: DataFrame, count: int) -> list[str]:
+def _path_ranges(paths: DataFrame, per_range: int) -> list[str]:
     """Conditions that divide the paths into about equal ranges.
 
     Unlike a hash, a range reaches the Parquet scan, so each step skips the other steps' row groups.
     """
-    sample = sorted(row.filepath for row in paths.orderBy(F.xxhash64("filepath")).take(SAMPLED_PATHS_PER_STEP * count))
+    total = paths.count()
+    count = max(2, -(-total // per_range))
+    wanted = SAMPLED_PATHS_PER_STEP * count
+    # The lowest hashes lie well within this share of all. Without the filter, every task would send a full sample.
+    likely = paths.where(F.xxhash64("filepath") / 2.0**64 + 0.5 <= 2 * wanted / max(total, 1))
+    sample = sorted(row.filepath for row in likely.orderBy(F.xxhash64("filepath")).take(wanted))
     places = sorted({step * len(sample) // count for step in range(count)} - {0})
     limits = [f"filepath >= {text(sample[place])}" for place in places]
     return [f"{start} AND NOT {end}" for start, end in pairwise(["true", *limits, "false"])]

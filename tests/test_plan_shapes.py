@@ -7,6 +7,7 @@ import re
 import pytest
 
 from posewright.operators import features
+from posewright.operators.outcomes import image_outcomes
 from posewright.operators.poses import complete_poses
 from posewright.plans.upsert import monthly_batches
 from posewright.queries import evaluation, feature_files, images, poses, preparation
@@ -41,6 +42,11 @@ def test_images_are_decoded_once_and_neither_bytes_nor_unused_poses_are_joined(s
     assert "max_by(has_pose" in plan and "max_by(pose" not in plan
 
 
+def test_poses_are_not_broadcast_however_few_they_are(spark, tiny_dir, plan_of):
+    files, detections, _ = images.extraction_inputs(spark, tiny_dir)
+    assert "Broadcast" not in plan_of(image_outcomes(files, detections))
+
+
 def test_csv_text_is_parsed_once_where_it_lies(spark, tiny_dir, plan_of):
     files = read_table(spark, tiny_dir, "feature_csv_files")
     plan = plan_of(feature_csv.typed_cells(feature_csv.parse_contents(files)))
