@@ -6,20 +6,21 @@ and catching up with grown folders are therefore the same job.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from posewright.functions.sql import text
+from posewright.functions.sql import text, texts
 from posewright.operators import images
 from posewright.operators.features import feature_columns
 from posewright.operators.images import Classes
 from posewright.operators.outcomes import PoseSource, image_outcomes
 from posewright.plans.extraction import Extraction
 from posewright.plans.reporting import logger
-from posewright.runtime.shaping import Lookup
+from posewright.runtime.shaping import Lookup, spread
+from posewright.runtime.storage import literal_path, scratch_path
 from posewright.skeleton import DEFAULT_CLASSES, FEATURES, IDENTITY_COLUMNS
 from posewright.sources.csv_output import write_csv
 from posewright.sources.stored_table import StoredTable
@@ -28,6 +29,8 @@ from posewright.sources.stored_table import StoredTable
 IMAGES_PER_CORE_AND_STEP = 2_000
 # The paths, for each step, from which the boundaries between steps are estimated.
 SAMPLED_PATHS_PER_STEP = 100
+# Up to this many steps each scan the inputs. For more, it is cheaper to sort the inputs into their steps once.
+MOST_SCANS = 4
 
 
 def update_extraction(
@@ -62,15 +65,16 @@ def update_extraction(
         run, pending = 1, candidates.selectExpr("filepath")
 
     images_per_step = images_per_step or IMAGES_PER_CORE_AND_STEP * files.sparkSession.sparkContext.defaultParallelism
-    ranges = _path_ranges(pending, images_per_step)
-    for done, in_range in enumerate(ranges, 1):
-        answers = poses.where(in_range) if isinstance(poses, DataFrame) else poses
-        examined = image_outcomes(candidates.where(in_range), answers)
+    limits = _path_limits(pending, images_per_step)
+    steps = len(limits) + 1
+    answers = _by_step(poses, limits, only=pending) if isinstance(poses, DataFrame) else repeat(poses)
+    for done, (own_files, own_answers) in enumerate(zip(_by_step(candidates, limits), answers), 1):
+        examined = image_outcomes(own_files, own_answers)
         bookkeeping = "class_position", "modified_at", "status", f"{run} AS run", "false AS deleted"
         table.commit(feature_columns(examined.selectExpr(*IDENTITY_COLUMNS, *bookkeeping, "pose")))
-        logger.info("Saved step %d of %d", done, len(ranges))
+        logger.info("Saved step %d of %d", done, steps)
         if on_saved:
-            on_saved(done, len(ranges))
+            on_saved(done, steps)
     return table.read()
 
 
@@ -109,11 +113,8 @@ def _tombstones(stored: DataFrame, paths: DataFrame, run: int) -> DataFrame:
     return stored.where("false").unionByName(marks, allowMissingColumns=True)
 
 
-def _path_ranges(paths: DataFrame, per_range: int) -> list[str]:
-    """Conditions that divide the paths into about equal ranges.
-
-    Unlike a hash, a range reaches the Parquet scan, so each step skips the other steps' row groups.
-    """
+def _path_limits(paths: DataFrame, per_range: int) -> list[str]:
+    """The paths at which the second and later of about equal ranges begin."""
     total = paths.count()
     count = max(2, -(-total // per_range))
     wanted = SAMPLED_PATHS_PER_STEP * count
@@ -121,5 +122,26 @@ def _path_ranges(paths: DataFrame, per_range: int) -> list[str]:
     likely = paths.where(F.xxhash64("filepath") / 2.0**64 + 0.5 <= 2 * wanted / max(total, 1))
     sample = sorted(row.filepath for row in likely.orderBy(F.xxhash64("filepath")).take(wanted))
     places = sorted({step * len(sample) // count for step in range(count)} - {0})
-    limits = [f"filepath >= {text(sample[place])}" for place in places]
-    return [f"{start} AND NOT {end}" for start, end in pairwise(["true", *limits, "false"])]
+    return [sample[place] for place in places]
+
+
+def _by_step(rows: DataFrame, limits: Sequence[str], only: DataFrame | None = None) -> Iterator[DataFrame]:
+    """The rows of each range of paths. Rows whose paths are not among ``only`` may be left out.
+
+    A scan can skip other ranges only in a table that is sorted by path. So for many steps, the rows are read once
+    and stored in a folder for each step.
+    """
+    if len(limits) < MOST_SCANS:
+        reached = ["true", *(f"filepath >= {text(limit)}" for limit in limits), "false"]
+        return (rows.where(f"{start} AND NOT {end}") for start, end in pairwise(reached))
+
+    if only is not None:
+        rows = rows.join(only.hint("shuffle_hash"), "filepath", "left_semi")
+    # A binary search for the number of limits that a path has reached.
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(limits).bit_length())))
+    advance = f"if(filepath >= get(array({texts(limits)}), _found + _stride - 1), _found + _stride, _found)"
+    rows = rows.selectExpr("*", f"aggregate(array({strides}), 0, (_found, _stride) -> {advance}) AS _step")
+    path, writer = scratch_path(rows.sparkSession, "steps"), rows.hint("rebalance", "_step").write
+    writer.partitionBy("_step").option("maxRecordsPerFile", IMAGES_PER_CORE_AND_STEP).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return (spread(stored.where(F.col("_step") == step).drop("_step")) for step in range(len(limits) + 1))
