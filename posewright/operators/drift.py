@@ -2,6 +2,7 @@
 
 Equal values are counted first. The counts are then cut into ranges by feature and value, and a running total is
 that of the earlier ranges plus that within its own. So the statistic is exact, and no task sorts a whole feature.
+The number of tasks follows the number of cells, which take far more room in memory than their shuffled bytes suggest.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from posewright.runtime.shaping import Lookup, in_ranges
 DECIMALS = 5
 # The test's critical value at the 1% level.
 CRITICAL_VALUE = 1.63
+CELLS_PER_TASK = 2_000_000
 
 
 def feature_drift(training: DataFrame, later: DataFrame, period: str, features: Sequence[str]) -> DataFrame:
@@ -31,15 +33,18 @@ def feature_drift(training: DataFrame, later: DataFrame, period: str, features:
     """
     dated = later.selectExpr(f"{quote(period)} AS period", "features").where("period IS NOT NULL")
     # The training values go by the null period.
-    cells = dated.unionByName(training.select("features"), allowMissingColumns=True)
-    cells = cells.selectExpr("period", EACH_FEATURE).selectExpr("period", "place", f"{finite('value')} AS value")
+    samples = dated.unionByName(training.select("features"), allowMissingColumns=True)
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, -(-samples.count() * len(features) // CELLS_PER_TASK))
+    cells = samples.repartition(tasks).selectExpr("period", EACH_FEATURE)
+    cells = cells.selectExpr("period", "place", f"{finite('value')} AS value")
     levels = cells.groupBy("place", F.expr(f"round(value * 1e{DECIMALS}) AS level"), "period")
-    counts = in_ranges(levels.agg(F.expr("count(*) AS cells"), F.expr("sum(value) AS total")), ["place", "level"])
-    counts = counts.selectExpr("*", "nvl2(level, cells, 0) AS own")
+    counts = levels.agg(F.expr("count(*) AS cells"), F.expr("sum(value) AS total"))
+    counts = in_ranges(counts, ["place", "level"], tasks).selectExpr("*", "nvl2(level, cells, 0) AS own")
     counts = counts.selectExpr("*", "nvl2(period, 0, own) AS trained")
 
     ranges = Lookup.of(_range_totals(counts), ["place", "_range", "period"])
-    running = counts.repartition("place", "_range").selectExpr(
+    running = counts.repartitionById(tasks, "_range").selectExpr(
         *("place", "_range", "period", "own"),
         f"sum(trained) {over(['place', '_range'], 'level')} AS trained_upto",
         f"sum(trained) {over(['place', '_range', 'level'])} AS trained_here",
