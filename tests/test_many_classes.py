@@ -99,3 +99,16 @@ def test_the_command_line_compares_forty_classes(spark, tmp_path):
     main(["--quiet", "train", *paths, "--trees=20", "--basis-rows=200"])
     summary = spark.read.csv(f"{tmp_path}/summary", header=True)
     assert tuples_of(summary.selectExpr("model", "test_accuracy > 0.9")) == [("RandomForest", True), ("SVM", True)]
+
+
+def test_evenly_spread_rows_are_not_shuffled_and_give_the_same_machines(spark, monkeypatch, capsys):
+    monkeypatch.setattr(svm_module, "MOST_ROWS_PER_TASK", 1024)
+    tasks, weights = spark.sparkContext.defaultParallelism + 1, []
+    sets, svm = {"s": TrainingSet(1024 * tasks, 2, 2)}, KernelSvm(basis_rows=20, max_rounds=3)
+    columns = "'s' AS set_id", "int(id % 2) AS label_id", "array(sin(id), id % 2 + cos(id)) AS x"
+    for parts in (1, tasks):
+        rows = spark.range(0, 1024 * tasks, 1, parts).selectExpr(*columns, f"id / {1024 * tasks} AS draw")
+        svm_module._rows_of_wave(rows, svm.waves(sets, svm_module.WAVE_BYTES)[0], sets)[0].explain()
+        assert ("Exchange" in capsys.readouterr().out) == (parts == 1)
+        weights.append(svm.fit(rows, sets).total(lambda machines: machines.weights))
+    assert weights[0].any() and np.array_equal(*weights)
