@@ -240,3 +240,16 @@ def test_output_never_replaces_anything_but_earlier_output(spark, tmp_path):
         with pytest.raises(FileExistsError):
             write_csv(spark.range(1), str(path))
     assert (tmp_path / "photo.png").read_bytes() == b"precious"
+
+
+def test_cells_become_the_nearest_doubles_without_an_interpreted_loop(spark, capsys):
+    draw = random.Random(3)
+    cells = [f"{draw.uniform(-1, 1) * 10 ** draw.randrange(12):.{draw.randrange(20)}f}" for _ in range(3000)]
+    cells += ["-0", "-0.0", "+.5", "1.", " 7 ", "1e999", "4.9E-324", "9007199254740993", "0." + "0" * 30 + "1"]
+    typed = feature_csv.typed_cells(parse(spark, {"f": "a,label\n" + "\n".join(cells)}))
+    typed.explain()
+    assert "lambda" not in capsys.readouterr().out
+    assert [repr(row.value) for row in sorted(typed.collect())] == [repr(float(cell)) for cell in cells]
+    others = ".", "-", " ", "1e", "e1", "1e+", "1..2", "1 2", "0x1p3", "٣", "1\0"
+    refused = parse(spark, {cell: f"a,label\n{cell}" for cell in others})
+    assert {row.status for row in refused.collect()} == {"malformed"}
