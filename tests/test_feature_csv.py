@@ -8,6 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from posewright.functions import csv_text
 from posewright.functions.csv_text import MISSING_MARKERS
 from posewright.plans.comparison import assign
 from posewright.plans.loading import load_feature_files
@@ -253,3 +254,13 @@ def test_cells_become_the_nearest_doubles_without_an_interpreted_loop(spark, cap
     others = ".", "-", " ", "1e", "e1", "1e+", "1..2", "1 2", "0x1p3", "٣", "1\0"
     refused = parse(spark, {cell: f"a,label\n{cell}" for cell in others})
     assert {row.status for row in refused.collect()} == {"malformed"}
+
+
+def test_a_chunks_first_record_and_quote_state_need_no_look_at_its_fields(spark):
+    draw = random.Random(5)
+    contents = ["".join(draw.choices('""",\n\ra', k=draw.randrange(12))) for _ in range(3000)]
+    found = spark.createDataFrame([(content,) for content in contents], "content string").selectExpr(
+        f"{csv_text.first_record('content')} <=> get({csv_text.records('content')}, 0)",
+        csv_text.ends_inside_quotes("content"),
+    )
+    assert list(map(tuple, found.collect())) == [(True, split_records(content)[1]) for content in contents]
