@@ -12,7 +12,7 @@ from posewright.cli import main
 from posewright.models import svm as svm_module
 from posewright.models.forest import RandomForest
 from posewright.models.hinge import ROUNDING, KernelRows, Trial, hinge_sums_of
-from posewright.models.kernel_map import squared_distances
+from posewright.models.kernel_map import distances_from, squared_distances
 from posewright.models.learner import TrainingSet
 from posewright.models.machines import kernel_values
 from posewright.models.matrices import as_lists, on_grid
@@ -112,3 +112,9 @@ def test_evenly_spread_rows_are_not_shuffled_and_give_the_same_machines(spark, m
         assert ("Exchange" in capsys.readouterr().out) == (parts == 1)
         weights.append(svm.fit(rows, sets).total(lambda machines: machines.weights))
     assert weights[0].any() and np.array_equal(*weights)
+
+
+def test_a_basis_that_is_prepared_once_gives_exact_distances_slab_by_slab():
+    x = on_grid(blobs(90)[0] / 4)
+    found = np.vstack(list(map(distances_from(x[:20]), np.array_split(x, 7))))
+    assert np.array_equal(found, np.square(x[:, None] - x[:20]).sum(axis=2))
