@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +13,7 @@ from posewright.models.fitted import FittedModels
 from posewright.models.forest import RandomForest
 from posewright.models.learner import TrainingSet
 from posewright.models.machines import Machines
-from posewright.models.matrices import on_grid
+from posewright.models.matrices import as_lists, on_grid
 from posewright.models.svm import KernelSvm
 from posewright.models.training import fit
 from posewright.models.tree_growth import grow_trees
@@ -115,3 +116,20 @@ def test_models_too_large_to_broadcast_give_the_same_answers(spark, sites, monke
     for ask in (FittedModels.predict, FittedModels.pair_margins):
         assert tuples_of(ask(stored, rows)) == tuples_of(ask(broadcast, rows))
     assert np.array_equal(*(models.models[1].total(lambda trees: trees.importance) for models in (stored, broadcast)))
+
+
+def test_forests_name_the_winner_of_their_votes_without_python(spark, capsys):
+    random, assembly, expected = np.random.default_rng(1), ensemble.Assembly(spark, Trees), []
+    # Halves lie on the thresholds between whole numbers.
+    x, scored = random.integers(-2, 3, size=(300, 9)) * 1.0, random.integers(-5, 6, size=(400, 9)) / 2
+    for set_id, classes, depth in (("mixed leaves", 5, 3), ("tied votes", 2, 30), ("no splits", 1, 30)):
+        groves = [grow_trees(x, random.integers(classes, size=300), count, 8, depth, random) for count in (1, 3)]
+        for grove in groves:
+            assembly.add(set_id, ensemble.unpack(Trees, ensemble.pack(grove)))
+        expected += [(row, set_id, won) for row, won in enumerate(sum(one.votes(scored) for one in groves).argmax(1))]
+    rows = spark.createDataFrame(pa.table({"id": range(400), "x": as_lists(scored)}))
+    rows = rows.selectExpr("*", "explode(array('mixed leaves', 'tied votes', 'no splits')) AS set_id")
+    winners = assembly.finish().answer(rows, ensemble.WINNER)
+    winners.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert sorted(map(tuple, winners.collect())) == sorted(expected)
