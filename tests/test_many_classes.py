@@ -12,6 +12,7 @@ from posewright.cli import main
 from posewright.models import svm as svm_module
 from posewright.models.forest import RandomForest
 from posewright.models.hinge import ROUNDING, KernelRows, Trial, hinge_sums_of
+from posewright.models.inputs import TrainingSets
 from posewright.models.kernel_map import distances_from, squared_distances
 from posewright.models.learner import TrainingSet
 from posewright.models.machines import kernel_values
@@ -118,3 +119,15 @@ def test_a_basis_that_is_prepared_once_gives_exact_distances_slab_by_slab():
     x = on_grid(blobs(90)[0] / 4)
     found = np.vstack(list(map(distances_from(x[:20]), np.array_split(x, 7))))
     assert np.array_equal(found, np.square(x[:, None] - x[:20]).sum(axis=2))
+
+
+def test_a_large_class_among_many_rare_ones_is_shared_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(svm_module, "MOST_ROWS_PER_TASK", 2048)
+    table = spark.range(0, 60_000, 1, 4).selectExpr("if(id < 400, id, 3) AS label", "array(sin(id)) AS features")
+    sets, svm = TrainingSets.of(table, []), KernelSvm()
+    rows, waves = sets.rows_to_fit(table, svm), svm.waves(sets.shapes, svm_module.WAVE_BYTES)
+    dealt, _ = svm_module._rows_of_wave(rows, waves[0], sets.shapes)
+    by_task = dealt.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(size for _, size in by_task.collect()) < 3 * 2048
+    assert dealt.where("label_id = 3").count() == 59_601
+    assert svm_module._rows_of_wave(rows, waves[-1], sets.shapes)[1] == 1
